@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ordermill.schema import ORDER_FIELDS, TEXT_FIELDS
 
+_MEMBERS = "MAP<STRING, STRING>"
+
 
 def field_profile(orders: DataFrame) -> DataFrame:
     """For each order field, its nulls, blank texts, negative numbers and exact distinct values."""
@@ -40,29 +42,33 @@ def field_profile(orders: DataFrame) -> DataFrame:
 
 
 def extra_fields(orders: DataFrame) -> DataFrame:
-    """The top-level members of ``raw_json`` that are not order fields, by name and JSON type."""
+    """The top-level members of ``raw_json`` that are not order fields, by name and JSON type.
+
+    Read as text, ``7`` and ``"7"`` look alike. So the documents that have extras are read again
+    with a space after every quote, which keeps them valid and starts each string with a space.
+    """
+    spaced = F.regexp_replace("raw_json", "[\"']", "$0 ")
     # The parser keeps every occurrence of a repeated name; reversed, the one that counts is first.
-    members = F.reverse(F.map_entries(F.from_json("raw_json", "MAP<STRING, VARIANT>")))
-    extras = F.filter(members, lambda member: ~member["key"].isin(*ORDER_FIELDS))
-    names = F.col("extras.key")
-    last_of_each_name = F.when(
-        F.size(F.array_distinct(names)) == F.size(names), F.col("extras")
-    ).otherwise(F.filter("extras", lambda extra, i: F.array_position(names, extra["key"]) == i + 1))
+    names = F.reverse(F.map_keys(F.from_json("raw_json", _MEMBERS)))
+    texts = F.reverse(F.map_values(F.from_json(spaced, _MEMBERS)))
+    text = F.get("texts", (F.array_position("names", F.col("field_name")) - 1).cast("int"))
     return (
-        orders.select(extras.alias("extras"))
-        .select(F.inline(last_of_each_name))
-        .groupBy(F.col("key").alias("field_name"), _json_type(F.col("value")).alias("json_type"))
+        orders.withColumn("names", names)
+        .withColumn("extras", F.array_except("names", F.lit(list(ORDER_FIELDS))))
+        .withColumn("texts", F.when(F.size("extras") > 0, texts))
+        .withColumn("field_name", F.explode_outer("extras"))
+        .where(F.col("field_name").isNotNull())
+        .groupBy("field_name", _json_type(text).alias("json_type"))
         .agg(F.count("*").alias("order_count"))
     )
 
 
-def _json_type(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
+def _json_type(text: Column) -> Column:
     return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
+        F.when(text.isNull(), "null")
+        .when(text.startswith(" "), "string")
+        .when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text.isin("true", "false"), "boolean")
         .otherwise("number")
     )

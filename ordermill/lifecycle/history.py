@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import money_sum, ratio, reported
 from ordermill.functions.times import order_date, timed
-from ordermill.lifecycle.cold import COLD_ORDERS
+from ordermill.lifecycle.cold import COLD_ORDERS, compact_archive
 from ordermill.lifecycle.imports import IMPORTED_ORDERS
 from ordermill.lifecycle.snapshots import snapshot_names, snapshot_table
 from ordermill.operators.dedup import first_per_key
@@ -37,6 +37,11 @@ def archived_copies(warehouse: Warehouse) -> DataFrame:
     return copies.select(*ORDER_FIELDS, "raw_json", "archived_at")
 
 
+def compact_all_archives(warehouse: Warehouse) -> None:
+    """Fold every archive of the warehouse into one that holds each order once."""
+    compact_archive(warehouse, archived_copies(warehouse).drop("raw_json"))
+
+
 def merged_history(
     live: DataFrame, archived: DataFrame, fields: Sequence[str] = ORDER_FIELDS[1:]
 ) -> DataFrame:

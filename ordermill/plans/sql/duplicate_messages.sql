@@ -1,6 +1,13 @@
-WITH texts AS (
-    SELECT msg_offset, order_id, COLUMNS(* EXCLUDE (msg_offset, order_id))::VARCHAR
-    FROM (SELECT msg_offset, {{order_fields}} FROM {{messages}} WHERE order_id IS NOT NULL)
+WITH storable AS (
+    SELECT msg_offset, {{order_fields}} FROM {{messages}} WHERE order_id IS NOT NULL
+), texts AS (
+    -- Adding zero turns -0.0 into 0.0, so that equal amounts have equal text.
+    SELECT msg_offset, order_id,
+        (COLUMNS('unit_price|discount|tax|shipping_cost|total_amount') + 0.0)::VARCHAR,
+        COLUMNS(* EXCLUDE (
+            msg_offset, order_id, unit_price, discount, tax, shipping_cost, total_amount
+        ))::VARCHAR
+    FROM storable
 ), compared AS (
     SELECT *, first_value(msg_offset) OVER arrivals AS first_offset,
         content IS DISTINCT FROM first_value(content) OVER arrivals AS is_changed

@@ -16,6 +16,10 @@ class Folder:
         """The path in full, so that it means the same from any working directory."""
         return self._files.makeQualified(self._root).toString()
 
+    def is_file(self) -> bool:
+        """Whether the path names a file and not a folder."""
+        return self._files.isFile(self._root)
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         if not self._files.exists(self._root):

@@ -33,7 +33,10 @@ _FILE_OPTIONS = {
 
 
 class _Write(NamedTuple):
-    """A folder that stands for the appends ``first`` to ``last``. The origin is number 0."""
+    """A folder that stands for the appends ``first`` to ``last``, the origin being number 0.
+
+    An append has ``revision`` 0 and stands for itself. A later revision takes the others' place.
+    """
 
     last: int
     revision: int
@@ -150,7 +153,8 @@ class Table:
         for write in reversed(writes):
             if write.last < covered_from and self._is_complete(write):
                 current.append(write)
-                covered_from = write.first
+                if write.revision:
+                    covered_from = write.first
         has_origin = covered_from > 0 and _ORIGIN_NOTE in names
         origin = self.folder.read_text(_ORIGIN_NOTE) if has_origin else None
         return _State(writes, current[::-1], origin)

@@ -76,9 +76,11 @@ class FileTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, oldest file first."""
-        # The file source takes a folder or a pattern. A one-name pattern also fits a single file.
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
         reader = spark.readStream.schema(ORDER_MESSAGES.ddl).options(**self.options)
+        if not Folder(spark, self.path).is_file():
+            return reader.parquet(self.path)
+        # The file source takes only folders and patterns, so one file is named by a pattern.
+        parent, slash, name = self.path.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -87,12 +89,9 @@ class FileTopic:
 
     def publish(self, payloads: DataFrame) -> None:
         """Add files whose offsets follow, with gaps, those already in the folder."""
+        offset = F.monotonically_increasing_id() + self._next_offset(payloads.sparkSession)
         messages = payloads.select(
-            (F.monotonically_increasing_id() + self._next_offset(payloads.sparkSession)).alias(
-                "msg_offset"
-            ),
-            F.current_timestamp().alias("arrived_at"),
-            "payload",
+            offset.alias("msg_offset"), F.current_timestamp().alias("arrived_at"), "payload"
         )
         messages.write.mode("append").parquet(self.path)
 

@@ -4,6 +4,8 @@ Dimensions use natural keys. A customer states a tier with every order and a pro
 category, so those two dimensions may hold several values for one key.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +77,15 @@ def rebuild_dimension(warehouse: Warehouse, dimension: TableSpec) -> None:
     warehouse[dimension].replace(dimension_rows(warehouse[FACT_ORDERS].read(), dimension))
 
 
+def repair_dimensions(warehouse: Warehouse) -> None:
+    """Make all five dimensions distinct, rebuilding from the facts those that the facts hold."""
+    for dimension in DIMENSION_FIELDS:
+        if dimension in DIMENSIONS_IN_FACTS:
+            rebuild_dimension(warehouse, dimension)
+        else:
+            warehouse[dimension].rewrite(partial(dimension_rows, dimension=dimension))
+
+
 def merge_dimension(warehouse: Warehouse, dimension: TableSpec, orders: DataFrame) -> None:
     """Rewrite the customer or product dimension with each stored or newly ordered pair once.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ordermill.lifecycle.sizing import HOT_LIMIT_MB
 from ordermill.lifecycle.snapshots import snapshot_if_large
+from ordermill.session import run_together
 from ordermill.sources.warehouse import Warehouse
 from ordermill.star.summaries import refresh_city_kpis
 from ordermill.streaming.loaders import start_live_orders, start_star_schema
@@ -23,10 +24,12 @@ def run_cycle(
     A stage that fails ends the cycle with its error. The two loads use the checkpoints of the
     continuous jobs, so a cycle resumes after whichever of them read the topic last.
     """
-    log.info("Landing raw orders")
-    start_live_orders(messages, warehouse, UNTIL_DONE).awaitTermination()
-    log.info("Loading the star schema")
-    start_star_schema(messages, warehouse, UNTIL_DONE).awaitTermination()
+    log.info("Loading unread messages into the hot table and the star schema")
+    run_together(
+        warehouse.spark,
+        lambda: start_live_orders(messages, warehouse, UNTIL_DONE).awaitTermination(),
+        lambda: start_star_schema(messages, warehouse, UNTIL_DONE).awaitTermination(),
+    )
     log.info("Recomputing city KPIs")
     refresh_city_kpis(warehouse)
     snapshot_if_large(warehouse, datetime.now(UTC), threshold_mb)

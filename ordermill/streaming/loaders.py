@@ -1,6 +1,7 @@
 """The jobs that load the order topic: into the star schema, the hot table, or both."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +44,11 @@ def start_live_kpis(
 ) -> StreamingQuery:
     """Land orders like ``start_live_orders``, and keep the dashboard's all-time totals current.
 
-    This job takes the other's place for good. They share a checkpoint, so it carries on from there.
+    Run one job or the other; they share a checkpoint. The totals start from the hot table as it is,
+    and once they exist either job keeps them current.
     """
-    parsed = _counted(parse_messages(messages))
-    return start_job("live_orders", parsed, warehouse, _land_and_total, every)
+    land = partial(_land, start_totals=True)
+    return start_job("live_orders", _counted(parse_messages(messages)), warehouse, land, every)
 
 
 def _counted(parsed: DataFrame) -> DataFrame:
@@ -65,16 +67,14 @@ def _load_star_schema(warehouse: Warehouse, batch: Batch) -> None:
         load_batch(warehouse, clean, batch.number, batch.label)
 
 
-def _land(warehouse: Warehouse, batch: Batch) -> None:
+def _land(warehouse: Warehouse, batch: Batch, start_totals: bool = False) -> None:
     with cached(batch.rows) as parsed:
         warehouse[QUARANTINE].append(rejections(parsed), batch.label)
         land_orders(warehouse, parsed, batch.label)
 
-
-def _land_and_total(warehouse: Warehouse, batch: Batch) -> None:
-    """Add the orders that this batch landed to the snapshot, which starts from the hot table."""
-    _land(warehouse, batch)
-    hot, snapshot = warehouse[ORDERS_LIVE], warehouse[LIVE_KPIS]
-    uncounted = hot.read_write(batch.label) if snapshot.exists() else hot.read()
-    totals = snapshot.read().unionByName(dashboard.snapshot(uncounted))
-    snapshot.replace(totals.groupBy("scope", "city").agg(*sums_of(*TOTALS)), batch.label)
+    hot, totals = warehouse[ORDERS_LIVE], warehouse[LIVE_KPIS]
+    if totals.exists():
+        parts = totals.read().unionByName(dashboard.snapshot(hot.read_write(batch.label)))
+        totals.replace(parts.groupBy("scope", "city").agg(*sums_of(*TOTALS)), batch.label)
+    elif start_totals:
+        totals.replace(dashboard.snapshot(hot.read()), batch.label)

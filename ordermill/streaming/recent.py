@@ -42,8 +42,8 @@ def _land_and_forget(warehouse: Warehouse, batch: Batch, memory: timedelta) -> N
     landed.append(first_arrivals(batch.rows).join(remembered, "order_id", "left_anti"), batch.label)
 
     # An order's time is taken to be no later than its arrival, or one wrong clock would wipe the
-    # memory. A late order counts as seen now, so that its resends are caught too.
-    order_clock = F.least(order_time(), "arrived_at")
+    # memory. A late or undated order counts as seen now, so that its resends are caught too.
+    order_clock = F.when(order_time().isNotNull(), F.least(order_time(), "arrived_at"))
     seen_at = F.greatest(order_clock, F.timestamp_micros(F.lit(_latest_micros(remembered))))
     known = remembered.union(landed.read_write(batch.label).select("order_id", seen_at))
     horizon = _latest_micros(known) - micros_in(memory)
