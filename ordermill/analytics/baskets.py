@@ -33,9 +33,11 @@ def product_pairs(orders: DataFrame) -> DataFrame:
         lambda: checkpointed(members.groupBy("item").count()),
         lambda: members.select("group").distinct().count(),
     )
+    counted = pairs
     for side in ("a", "b"):
-        pairs = lookup(pairs, support.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
-    return pairs.select(
+        item = f"item_{side}"
+        counted = lookup(counted, support.toDF(item, f"baskets_{side}"), item, keys_from=pairs)
+    return counted.select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         F.col("shared").alias("basket_count"),

@@ -38,10 +38,10 @@ class Draws:
 
     def weighted(self, name: str, shares: Mapping) -> Column:
         """One key of ``shares``, with the probability given for it. The last takes the rest."""
-        *others, last = shares
         level = self.uniform(name)
-        bounds = zip(others, accumulate(shares.values()), strict=False)
-        return F.coalesce(*(F.when(level < bound, key) for key, bound in bounds), F.lit(last))
+        bounds = list(accumulate(shares.values()))[:-1]
+        index = sum(((level >= bound).cast("int") for bound in bounds), F.lit(0))
+        return F.get(F.lit(list(shares)), index)
 
     def normal(self, name: str, mean: Column | float, deviation: Column | float) -> Column:
         """A normally distributed number, by the Box-Muller transform."""

@@ -55,14 +55,10 @@ def utc_minute(instant: Column | str) -> Column:
 
 def utc_text(instant: Column | str) -> Column:
     """An instant as UTC ISO-8601 text, with six fractional digits and no zone."""
-    return F.format_string(
-        "%sT%02d:%02d:%02d.%06d",
-        utc_date(instant).cast("string"),
-        utc_hour(instant),
-        utc_minute(instant),
-        F.pmod(F.unix_seconds(instant), F.lit(60)),
-        F.pmod(F.unix_micros(instant), F.lit(MICROS_PER_SECOND)),
-    )
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
+    # The cast leaves out a fraction's trailing zeros, which the template underneath supplies.
+    return F.overlay(F.lit(f"{'0' * 19}.000000"), F.replace(wall_clock, F.lit(" "), F.lit("T")), 1)
 
 
 def period_number(instant: Column | str, length: timedelta) -> Column:

@@ -10,7 +10,7 @@ may enter the hot table.
 """
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -31,15 +31,11 @@ def parse_json_object(text: Column, ddl: str) -> Column:
     return F.from_json(text, f"{ddl}, unparsed STRING", {"columnNameOfCorruptRecord": "unparsed"})
 
 
-def usable_fields(order: str) -> list[Column]:
-    """The 17 typed fields of a struct column that was read with ``UNCHECKED_ORDER_DDL``."""
-    numbers = {name: _money(order, name) for name in MONEY_FIELDS}
-    usable = {name: F.when(_in_range(amount), amount) for name, amount in numbers.items()}
-    usable["quantity"] = _quantity(order)
-    return [
-        usable[name].alias(name) if name in usable else F.col(f"{order}.{name}")
-        for name in ORDER_FIELDS
-    ]
+def usable_fields(unchecked: Column) -> list[Column]:
+    """The 17 typed fields of a struct that was read with ``UNCHECKED_ORDER_DDL``."""
+    fields = _typed_fields(unchecked)
+    fields |= {name: F.when(_in_range(fields[name]), fields[name]) for name in MONEY_FIELDS}
+    return [fields[name].alias(name) for name in ORDER_FIELDS]
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -47,31 +43,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     The reason is the first that fits of ``empty``, ``malformed``, ``type_mismatch``,
     ``incomplete`` (a field is missing, null or NaN) and ``out_of_range``.
-
-    Every payload is parsed straight into the order's types. That settles the clean ones, and only
-    the few others are parsed again, more slowly, to learn what is wrong with them.
     """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    is_clean = F.expr(
-        " AND ".join(
-            [
-                "typed.unparsed IS NULL",
-                *(f"typed.{name} IS NOT NULL" for name in ORDER_FIELDS),
-                *(f"abs(typed.{name}) < {MONEY_LIMIT}" for name in MONEY_FIELDS),
-            ]
-        )
-    )
-    accepted = F.col("typed").dropFields("unparsed").withField("reason", F.lit(None).cast("string"))
-    examined = F.struct(*usable_fields("unchecked"), _reason("unchecked").alias("reason"))
     # The one-row generator keeps Catalyst from copying the parsing into every later filter.
-    fields = F.inline(F.array(F.when(F.col("is_clean"), accepted).otherwise(examined)))
     return (
-        messages.withColumn("typed", parse_json_object(text, order_ddl()))
-        .withColumn("is_clean", is_clean)
-        .withColumn(
-            "unchecked", F.when(~F.col("is_clean"), parse_json_object(text, UNCHECKED_ORDER_DDL))
-        )
-        .select(*messages.columns, fields)
+        messages.withColumn("typed", parse_json_object(_payload_text(), order_ddl()))
+        .withColumn("judged", _judged_order())
+        .selectExpr(*messages.columns, "inline(array(judged))")
     )
 
 
@@ -90,36 +67,65 @@ def is_incomplete() -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in ORDER_FIELDS))
 
 
-def _reason(order: str) -> Column:
-    """Why a message is not clean, from its ``payload`` and its unchecked fields."""
-    amounts = {name: _money(order, name) for name in MONEY_FIELDS}
-    numbers = {"quantity": _quantity(order), **amounts}
+def _payload_text() -> Column:
+    return F.try_validate_utf8(F.col("payload").cast("string"))
+
+
+@cache
+def _judged_order() -> Column:
+    """A struct of the usable fields and the reason, from ``payload`` and its ``typed`` reading.
+
+    The typed reading settles the clean messages. Only the few others are parsed again, more slowly,
+    to learn what is wrong. That step sits in a lambda so that it stays out of the generated code,
+    which would otherwise grow too long for the JVM to compile.
+    """
+    typed = F.col("typed")
+    is_clean = ~_any(
+        [
+            typed["unparsed"].isNotNull(),
+            *(F.isnull(typed[name]) for name in ORDER_FIELDS),
+            *(~_in_range(typed[name]) for name in MONEY_FIELDS),
+        ]
+    )
+    accepted = F.struct(*(f"typed.{name}" for name in ORDER_FIELDS), F.lit(None).alias("reason"))
+    examined = F.transform(
+        F.array(parse_json_object(_payload_text(), UNCHECKED_ORDER_DDL)),
+        lambda unchecked: F.struct(*usable_fields(unchecked), _reason(unchecked).alias("reason")),
+    )
+    return F.when(is_clean, accepted).otherwise(examined[0])
+
+
+def _typed_fields(unchecked: Column) -> dict[str, Column]:
+    """Each field in its own type, or null if the message gave it another."""
+
+    def number(name: str, json_types: str, sql_type: str) -> Column:
+        value = unchecked[name]
+        return F.when(F.schema_of_variant(value).rlike(f"^({json_types})"), value.try_cast(sql_type))
+
+    return {
+        **{name: unchecked[name] for name in TEXT_FIELDS},
+        **{name: number(name, "BIGINT|DECIMAL|DOUBLE", "double") for name in MONEY_FIELDS},
+        "quantity": number("quantity", "BIGINT", "int"),
+    }
+
+
+def _reason(unchecked: Column) -> Column:
+    fields = _typed_fields(unchecked)
+    amounts = [fields[name] for name in MONEY_FIELDS]
     is_blank = F.coalesce(F.col("payload").cast("string"), F.lit("")).rlike(r"^\s*\z")
     is_mistyped = _any(
-        number.isNull() & (F.schema_of_variant(f"{order}.{name}") != "VOID")
-        for name, number in numbers.items()
+        F.isnull(fields[name]) & (F.schema_of_variant(unchecked[name]) != "VOID")
+        for name in ("quantity", *MONEY_FIELDS)
     )
-    values = [*(F.col(f"{order}.{name}") for name in TEXT_FIELDS), *numbers.values()]
     return (
         F.when(is_blank, "empty")
-        .when(F.col(order).isNull() | F.col(f"{order}.unparsed").isNotNull(), "malformed")
+        .when(F.isnull(unchecked) | unchecked["unparsed"].isNotNull(), "malformed")
         .when(is_mistyped, "type_mismatch")
-        .when(_any(map(F.isnull, values)) | _any(map(F.isnan, amounts.values())), "incomplete")
-        .when(_any(~_in_range(amount) for amount in amounts.values()), "out_of_range")
+        .when(_any([*map(F.isnull, fields.values()), *map(F.isnan, amounts)]), "incomplete")
+        .when(_any(~_in_range(amount) for amount in amounts), "out_of_range")
     )
 
 
-def _quantity(order: str) -> Column:
-    value = f"{order}.quantity"
-    return F.expr(f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS INT), NULL)")
-
-
-def _money(order: str, name: str) -> Column:
-    value = f"{order}.{name}"
-    is_number = f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    return F.expr(f"if({is_number}, try_cast({value} AS DOUBLE), NULL)")
-
-
 def _in_range(amount: Column) -> Column:
     return F.abs(amount) < MONEY_LIMIT
 

@@ -58,7 +58,7 @@ def file_records(parsed_files: DataFrame) -> DataFrame:
             "file_name",
             (F.col("index") + 1).alias("position"),
             "archived_at",
-            *usable_fields("record"),
+            *usable_fields(F.col("record")),
         )
     )
 

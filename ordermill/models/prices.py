@@ -1,122 +1,121 @@
 """Each product's usual price, by discarding outliers again and again until none is left.
 
-The facts are first reduced to a histogram of cents. A product with a modest number of distinct
-prices is then finished within one row. The others are clipped by passes over the whole cluster.
+The facts are first reduced to a histogram of cents. A product whose histogram is checked to be
+small is then finished in one step. Any other is clipped by passes over the whole cluster.
 
-Both routes describe the kept prices by ``n``, ``total`` and ``squares``: their count and the sums
-of their distances, plain and squared, from a kept price ``base``. These are whole numbers, so a
-price that lies exactly on the limit is recognised and kept.
+With n prices that add up to ``total``, a price p is usual if ``abs(n * p - total)`` is at most n
+times the allowed deviation. In that form a price exactly on the limit is recognised and kept.
 """
 
-from pyspark.sql import Column, DataFrame
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from itertools import accumulate
+from math import isqrt, sqrt
+from operator import mul
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.functions.money import cents
 from ordermill.operators.skew import lookup
 from ordermill.session import checkpointed
 
 MAX_DEVIATIONS = 3
-PRICES_PER_ROW = 50_000
+# The most distinct prices that are gathered in one row: 16 MB of prices and counts.
+PRICES_PER_ROW = 1_000_000
+
+_CLIPPED = pa.schema(
+    {
+        "product_id": pa.string(),
+        "kept_count": pa.int64(),
+        "outlier_count": pa.int64(),
+        "mean_price": pa.float64(),
+        "price_stddev": pa.float64(),
+    }
+)
 
 
 def usual_prices(facts: DataFrame, prices_per_row: int = PRICES_PER_ROW) -> DataFrame:
     """Per product: the numbers of kept and discarded prices, and the kept ones' mean and spread."""
-    histogram = checkpointed(facts.groupBy("product_id", cents("unit_price").alias("price")).count())
+    prices = facts.groupBy("product_id", cents("unit_price").alias("price"))
+    histogram = checkpointed(prices.count())
     varied = checkpointed(_price_ranges(histogram).where(F.col("prices") > prices_per_row))
     if varied.isEmpty():
-        clipped = _clip_within_rows(histogram)
-    else:
-        marked = lookup(histogram, varied.select("product_id", "prices"), "product_id")
-        clipped = _clip_within_rows(marked.where("prices IS NULL")).unionByName(
-            _clip_in_passes(checkpointed(marked.where("prices IS NOT NULL").drop("prices")))
-        )
-    kept = F.col("kept")
-    variance = F.try_divide(_scatter(kept), kept["n"] * (kept["n"] - 1))
-    return clipped.select(
-        "product_id",
-        kept["n"].cast("long").alias("kept_count"),
-        (F.col("rows") - kept["n"].cast("long")).alias("outlier_count"),
-        ((kept["base"] + kept["total"] / kept["n"]) / 100).alias("mean_price"),
-        (F.sqrt(variance) / 100).alias("price_stddev"),
+        return _clip_in_one_step(histogram)
+    marked = lookup(histogram, varied.select("product_id", "prices"), "product_id")
+    return _clip_in_one_step(marked.where("prices IS NULL")).union(
+        _clip_in_passes(checkpointed(marked.where("prices IS NOT NULL").drop("prices")))
     )
 
 
-def _scatter(moments: Column) -> Column:
-    """The sample variance times n(n - 1)."""
-    return F.greatest(moments["n"] * moments["squares"] - F.pow(moments["total"], 2), F.lit(0.0))
-
-
-def _is_usual(price: Column, moments: Column) -> Column:
-    """Whether a price is within the limit, with the comparison multiplied out to avoid division."""
-    n = moments["n"]
-    distance = n * (price - moments["base"]) - moments["total"]
-    return F.pow(distance, 2) * (n - 1) <= MAX_DEVIATIONS**2 * n * _scatter(moments)
-
-
-def _moments(base: Column, n: Column, total: Column, squares: Column) -> Column:
-    sums = {"n": n, "total": total, "squares": squares}
-    return F.struct(base.alias("base"), *(v.cast("double").alias(k) for k, v in sums.items()))
-
+def _clip_in_one_step(histogram: DataFrame) -> DataFrame:
+    """Clip with running sums in unbounded integers. The kept prices are always one range."""
+
+    def clip(product_id: str, prices: list[int], counts: list[int]) -> tuple:
+        amounts = list(map(mul, prices, counts))
+        sums = [[0, *accumulate(terms)] for terms in (counts, amounts, map(mul, prices, amounts))]
+        first, end, before = 0, len(prices), None
+        while (first, end) != before:
+            n, total, squares = (running[end] - running[first] for running in sums)
+            scatter = n * squares - total**2
+            reach = isqrt(MAX_DEVIATIONS**2 * n * scatter // max(n - 1, 1))
+            before = (first, end)
+            first = bisect_left(prices, total - reach, *before, key=n.__mul__)
+            end = bisect_right(prices, total + reach, *before, key=n.__mul__)
+        deviation = sqrt(scatter / (n * (n - 1))) / 100 if n > 1 else None
+        return product_id, n, sum(counts) - n, total / (100 * n), deviation
+
+    def clip_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = list(map(clip, *(column.to_pylist() for column in batch.columns)))
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_CLIPPED)))
 
-def _clip_within_rows(histogram: DataFrame) -> DataFrame:
-    def add(moments: Column, bar: Column) -> Column:
-        distance = (bar["price"] - moments["base"]).cast("double")
-        return _moments(
-            moments["base"],
-            moments["n"] + bar["count"],
-            moments["total"] + bar["count"] * distance,
-            moments["squares"] + bar["count"] * distance * distance,
-        )
-
-    def nothing(bars: Column) -> Column:
-        return _moments(bars[0]["price"], F.lit(0), F.lit(0), F.lit(0))
-
-    def clip_once(state: Column, _turn: Column) -> Column:
-        bars = state["bars"]
-        usual = F.aggregate(
-            bars,
-            nothing(bars),
-            add,
-            lambda moments: F.filter(bars, lambda bar: _is_usual(bar["price"], moments)),
-        )
-        clipped = F.struct(usual.alias("bars"), F.size(bars).alias("size_before"))
-        return F.when(F.size(bars) == state["size_before"], state).otherwise(clipped)
-
-    # Each turn that changes anything discards a bar, so one turn per bar is always enough.
-    start = F.struct("bars", F.lit(0).alias("size_before"))
     return (
-        histogram.groupBy("product_id")
-        .agg(
-            F.sum("count").alias("rows"),
-            F.sort_array(F.collect_list(F.struct("price", "count"))).alias("bars"),
-        )
-        .withColumn("bars", F.aggregate("bars", start, clip_once)["bars"])
-        .select("product_id", "rows", F.aggregate("bars", nothing(F.col("bars")), add).alias("kept"))
+        histogram.repartition("product_id")
+        .groupBy("product_id")
+        .agg(F.sort_array(F.collect_list(F.struct("price", "count"))).alias("bars"))
+        .select("product_id", "bars.price", "bars.count")
+        .mapInArrow(clip_all, from_arrow_schema(_CLIPPED))
     )
 
 
 def _clip_in_passes(histogram: DataFrame) -> DataFrame:
+    """Narrow each product's range of prices, one pass over the histogram after another."""
+
+    def bars_within(ranges: DataFrame) -> DataFrame:
+        return lookup(histogram, ranges, "product_id").where("price BETWEEN lowest AND highest")
+
+    # Measured from the lowest kept price, the sums lose no precision to the size of the prices.
     distance = (F.col("price") - F.col("lowest")).cast("double")
-    weighted = F.col("count") * distance
-    kept = _moments(F.min("lowest"), F.sum("count"), F.sum(weighted), F.sum(weighted * distance))
-    ranges = checkpointed(_price_ranges(histogram))
-    while True:
-        bars = lookup(histogram, ranges, "product_id").where("price BETWEEN lowest AND highest")
-        moments = checkpointed(
-            bars.groupBy("product_id", "lowest", "highest").agg(kept.alias("kept"))
-        )
-        usual = (
-            lookup(histogram, moments, "product_id")
-            .where("price BETWEEN lowest AND highest")
-            .where(_is_usual(F.col("price"), F.col("kept")))
-        )
-        previous, ranges = ranges, checkpointed(_price_ranges(usual))
-        if ranges.subtract(previous).isEmpty():
-            rows = histogram.groupBy("product_id").agg(F.sum("count").alias("rows"))
-            return rows.join(moments.select("product_id", "kept"), "product_id")
+    sums = [
+        F.sum(F.col("count") * F.pow(distance, power)).alias(name)
+        for power, name in enumerate(("n", "total", "squares"))
+    ]
+    n, total = F.col("n"), F.col("total")
+    scatter = F.greatest(n * F.col("squares") - total * total, F.lit(0.0))
+    is_usual = F.pow(n * distance - total, 2) * (n - 1) <= MAX_DEVIATIONS**2 * n * scatter
+
+    ranges, is_settled = checkpointed(_price_ranges(histogram)), False
+    while not is_settled:
+        moments = checkpointed(bars_within(ranges).groupBy(ranges.columns).agg(*sums))
+        before, ranges = ranges, checkpointed(_price_ranges(bars_within(moments).where(is_usual)))
+        is_settled = ranges.subtract(before).isEmpty()
+
+    all_rows = histogram.groupBy("product_id").agg(F.sum("count").alias("rows"))
+    return all_rows.join(moments, "product_id").select(
+        "product_id",
+        n.cast("long"),
+        F.col("rows") - n.cast("long"),
+        (F.col("lowest") + total / n) / 100,
+        F.sqrt(F.try_divide(scatter, n * (n - 1))) / 100,
+    )
 
 
 def _price_ranges(histogram: DataFrame) -> DataFrame:
     return histogram.groupBy("product_id").agg(
-        F.count("*").alias("prices"), F.min("price").alias("lowest"), F.max("price").alias("highest")
+        F.count("*").alias("prices"),
+        F.min("price").alias("lowest"),
+        F.max("price").alias("highest"),
     )

@@ -18,7 +18,7 @@ from ordermill.operators.skew import lookup, tiled_join
 from ordermill.session import checkpointed
 
 # Up to this size a group is paired directly, which costs a bounded number of pairs per member.
-SMALL_GROUP = 32
+SMALL_GROUP = 128
 
 
 def items_sharing_groups(members: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
@@ -29,8 +29,9 @@ def items_sharing_groups(members: DataFrame, small_group: int = SMALL_GROUP) ->
         return _tally(_meetings_in_small_groups(members))
 
     degrees = members.groupBy("item").agg(F.count("*").alias("degree")).where("degree > 1")
+    sized = lookup(members, large_groups, "group")
     weighed = checkpointed(
-        lookup(lookup(members, large_groups, "group"), checkpointed(degrees), "item")
+        lookup(sized, checkpointed(degrees), "item", keys_from=members)
         .where(F.col("degree").isNotNull())
         .fillna({"size": 0})
         .withColumn("is_rare", F.col("size") > F.pow("degree", 2))
@@ -67,11 +68,10 @@ def _meetings_in_small_groups(members: DataFrame) -> DataFrame:
     return (
         members.repartition("group")
         .groupBy("group")
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .where(F.size("items") > 1)
-        .select(F.explode("items").alias("item_a"), "items")
-        .select("item_a", F.explode("items").alias("item_b"))
-        .where(F.col("item_a") < F.col("item_b"))
+        .select(F.posexplode("items").alias("lesser", "item_b"), "items")
+        .select(F.explode(F.slice("items", 1, F.col("lesser"))).alias("item_a"), "item_b")
     )
 
 

@@ -47,16 +47,21 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Left join ``rows`` to a ``table`` that has one row per ``key``.
 
     The table is measured first, so pass it checkpointed. Within ``broadcast_limit`` bytes it is
     broadcast and ``rows`` stay where they are. Beyond that both are shuffled, hot keys salted.
+    If ``rows`` are costly to compute, name a cheaper source of the same keys in ``keys_from``.
     """
     if size_in_bytes(table) <= broadcast_limit:
         return rows.join(F.broadcast(table), key, "left")
-    return salted_join(rows, table, key, hot_keys(rows, key))
+    return salted_join(rows, table, key, hot_keys(rows if keys_from is None else keys_from, key))
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list) -> DataFrame:

@@ -57,7 +57,7 @@ def live_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extra_fields_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undeclared fields that senders add to orders, by JSON type and frequency."""
-    return quality.extra_fields(read_table(spark, data_dir, ORDERS_LIVE))
+    return quality.extra_fields(read_table(spark, data_dir, ORDERS_LIVE, for_json=True))
 
 
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archived orders to a new topic, and return its messages as a reader sees them."""
     topic = FileTopic(new_work_folder(spark))
-    publish(read_table(spark, data_dir, ARCHIVED_ORDERS), topic)
+    publish(read_table(spark, data_dir, ARCHIVED_ORDERS, for_json=True), topic)
     return parse_messages(topic.read(spark)).select(*ORDER_FIELDS, F.col("payload").cast("string"))
 
 

@@ -29,7 +29,7 @@ def archive_snapshot(
     threshold_mb: float = 0,
     archived_at: datetime = datetime(2025, 5, 30, 4, 5, 6, tzinfo=UTC),
 ) -> DataFrame:
-    """Copy a hot table that is above the threshold to a JSON snapshot, and read that back."""
+    """Copy the hot table to a JSON snapshot and read it back; a threshold of 0 forces the copy."""
     warehouse = working_copy(spark, data_dir, ORDERS_LIVE)
     snapshots.snapshot_if_large(warehouse, archived_at, threshold_mb)
     name = manifest.archive_name(archived_at)
@@ -70,7 +70,7 @@ def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import old snapshot files as typed archive rows, setting broken files aside."""
     warehouse = empty_warehouse(spark)
-    imports.import_files(warehouse, read_table(spark, data_dir, ARCHIVE_FILES))
+    imports.import_files(warehouse, read_table(spark, data_dir, ARCHIVE_FILES, for_json=True))
     return warehouse[imports.IMPORTED_ORDERS].read()
 
 

@@ -83,6 +83,16 @@ def live_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.reconciliation(*read_tables(spark, data_dir, ORDERS_LIVE, FACT_ORDERS))
 
 
+def repeated_loads_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each load batch repeats earlier ones, which shows where restarts replayed."""
+    return checks.repeats_per_batch(read_table(spark, data_dir, FACT_ORDERS))
+
+
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings that split a city's KPIs, with the orders and revenue under each."""
+    return checks.city_variants(read_table(spark, data_dir, FACT_ORDERS))
+
+
 def customer_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's loyalty tiers, with the periods in which they held."""
     return tiers.tier_history(read_table(spark, data_dir, DIM_CUSTOMERS))

@@ -26,6 +26,11 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
 
+    def files_and_bytes(self) -> tuple[int, int]:
+        """The number and total size of the files at or below this path."""
+        summary = self._files.getContentSummary(self._root)
+        return summary.getFileCount(), summary.getLength()
+
     def holds(self, name: str) -> bool:
         """Whether something exists at this relative path."""
         return self._files.exists(self._new_path(self._root, name))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.schema import ORDER_MESSAGES
 from ordermill.sources.folders import Folder
-from ordermill.sources.warehouse import table_path
+from ordermill.sources.warehouse import spread, table_path
 
 MAX_KAFKA_PARTITIONS = 2**16
 
@@ -77,15 +77,16 @@ class FileTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, oldest file first."""
         reader = spark.readStream.schema(ORDER_MESSAGES.ddl).options(**self.options)
-        if not Folder(spark, self.path).is_file():
-            return reader.parquet(self.path)
-        # The file source takes only folders and patterns, so one file is named by a pattern.
-        parent, slash, name = self.path.rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        source = self.path
+        if Folder(spark, source).is_file():
+            # The file source takes only folders and patterns, so one file is named by a pattern.
+            parent, slash, name = source.rpartition("/")
+            source = f"{parent}{slash}{{{name}}}"
+        return spread(reader.parquet(source), self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now."""
-        return spark.read.schema(ORDER_MESSAGES.ddl).parquet(self.path)
+        return spread(spark.read.schema(ORDER_MESSAGES.ddl).parquet(self.path), self.path)
 
     def publish(self, payloads: DataFrame) -> None:
         """Add files whose offsets follow, with gaps, those already in the folder."""

@@ -1,18 +1,20 @@
-"""Checks on what the star schema does not enforce: its keys, and agreement with the hot table.
+"""Checks on what the star schema does not enforce: keys, single loads, spelling and completeness.
 
-Each check stacks its tables and aggregates once, instead of joining them. Repeats of a key then
-collapse within each task and can neither multiply rows nor crowd one reducer.
+Two tables are compared by stacking them and aggregating once, instead of joining them. Repeats of
+a key then collapse within each task, and can neither multiply rows nor crowd one reducer.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import money_sum, reported
 from ordermill.ingest.parsing import is_incomplete
 from ordermill.operators.dedup import row_digest
+from ordermill.operators.skew import lookup
 from ordermill.schema import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_FIELDS, TableSpec
+from ordermill.session import checkpointed
 from ordermill.star.dimensions import DIMENSION_FIELDS
 
 
@@ -81,6 +83,55 @@ def reconciliation(live: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def repeats_per_batch(facts: DataFrame) -> DataFrame:
+    """Per load batch: its facts, and those of orders that an earlier batch had loaded already.
+
+    A ``repeated_share`` near 1 marks a restart that read the topic again, and ``repeated_revenue``
+    is what the batch added to the KPIs in error.
+    """
+    loads = checkpointed(
+        facts.groupBy("order_id", "loaded_at").agg(
+            F.count("*").alias("rows"), money_sum("total_amount").alias("revenue")
+        )
+    )
+    reloaded = (
+        loads.groupBy("order_id")
+        .agg(F.min("loaded_at").alias("first_load"), F.count("*").alias("loads"))
+        .where("loads > 1")
+    )
+
+    def repeated(measure: str) -> Column:
+        is_repeat = F.col("loaded_at") > F.col("first_load")
+        return F.zeroifnull(F.sum(F.when(is_repeat, F.col(measure))))
+
+    return (
+        lookup(loads, checkpointed(reloaded), "order_id")
+        .groupBy("loaded_at")
+        .agg(
+            F.sum("rows").alias("fact_rows"),
+            repeated("rows").alias("repeated_rows"),
+            (repeated("rows") / F.sum("rows")).alias("repeated_share"),
+            reported(repeated("revenue")).alias("repeated_revenue"),
+        )
+    )
+
+
+def city_variants(facts: DataFrame) -> DataFrame:
+    """The spellings that split a city's KPIs, each beside the city's most common spelling.
+
+    Spellings belong together if they differ only in case, outer spaces or Unicode form.
+    """
+    name = F.collate(F.trim("city"), "UNICODE_CI")
+    most_common_first = Window.partitionBy("country", name).orderBy(F.desc("order_count"), "city")
+    return (
+        facts.groupBy("country", "city")
+        .agg(F.count("*").alias("order_count"), money_sum("total_amount").alias("revenue"))
+        .withColumn("usual_spelling", F.first("city").over(most_common_first))
+        .where(F.col("city") != F.col("usual_spelling"))
+        .select("country", "city", "usual_spelling", "order_count", F.col("revenue").cast("double"))
+    )
+
+
 def _key_counts(facts: DataFrame, stored: DataFrame, dimension: TableSpec) -> DataFrame:
     key, value = DIMENSION_FIELDS[dimension]
     rows = facts.select(key, F.lit(True).alias("is_fact")).unionByName(

@@ -1,5 +1,7 @@
 """Joining facts to their dimensions without losing or multiplying any."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from ordermill.functions.times import order_time, utc_date, utc_hour, utc_minute
@@ -9,10 +11,14 @@ from ordermill.session import checkpointed
 from ordermill.star.dimensions import DIMENSION_FIELDS, current_values
 
 
-def with_current_value(facts: DataFrame, stored: DataFrame, dimension: TableSpec) -> DataFrame:
-    """Add the customer's current tier or the product's current category, null if unknown."""
-    key, _ = DIMENSION_FIELDS[dimension]
-    return lookup(facts, checkpointed(current_values(stored, dimension)), key)
+def with_current_values(facts: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Add the customer's current tier, the product's current category or both; null if unknown."""
+    joined = facts
+    for dimension, stored in dimensions.items():
+        key, _ = DIMENSION_FIELDS[dimension]
+        current = checkpointed(current_values(stored, dimension))
+        joined = lookup(joined, current, key, keys_from=facts)
+    return joined
 
 
 def with_time_parts(facts: DataFrame) -> DataFrame:
@@ -30,6 +36,5 @@ def with_time_parts(facts: DataFrame) -> DataFrame:
 
 def wide_facts(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per fact with all its attributes. Location and payment are in the fact already."""
-    with_tier = with_current_value(facts, customers, DIM_CUSTOMERS)
-    with_category = with_current_value(with_tier, products, DIM_PRODUCTS)
-    return with_time_parts(with_category.select(*FACT_FIELDS, "loyalty_tier", "category"))
+    joined = with_current_values(facts, {DIM_CUSTOMERS: customers, DIM_PRODUCTS: products})
+    return with_time_parts(joined.select(*FACT_FIELDS, "loyalty_tier", "category"))

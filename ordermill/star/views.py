@@ -16,7 +16,7 @@ from ordermill.schema import (
     TableSpec,
 )
 from ordermill.sources.warehouse import Warehouse
-from ordermill.star.joins import with_current_value, with_time_parts
+from ordermill.star.joins import with_current_values, with_time_parts
 
 SQL_TABLES = (*STAR_TABLES, KPI_CITY, ORDERS_LIVE, ARCHIVED_ORDERS)
 WIDE_VIEW = "wide_orders"
@@ -40,12 +40,11 @@ def register_views(warehouse: Warehouse, tables: Iterable[TableSpec] = SQL_TABLE
     ``wide_orders`` offers each fact once, with its time parts and with the current tier and
     category from whichever of those two dimensions are among ``tables``.
     """
-    wide = with_time_parts(warehouse[FACT_ORDERS].read())
-    for spec in tables:
-        rows = warehouse[spec].read()
+    stored = {spec: warehouse[spec].read() for spec in {FACT_ORDERS, *tables}}
+    for spec, rows in stored.items():
         rows.createOrReplaceTempView(spec.name)
-        if spec in (DIM_CUSTOMERS, DIM_PRODUCTS):
-            wide = with_current_value(wide, rows, spec)
+    joined = {spec: stored[spec] for spec in (DIM_CUSTOMERS, DIM_PRODUCTS) if spec in stored}
+    wide = with_time_parts(with_current_values(stored[FACT_ORDERS], joined))
     wide.createOrReplaceTempView(WIDE_VIEW)
 
 
