@@ -94,7 +94,8 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
         [merit.cast(EXACT_TOTAL).alias(score) for score, merit in merits.items()]
     ).unpivot([], None, "score", "merit")
     ranks = {f"cut_{k}": ceiling_rank(k, SCORE_LEVELS) for k in range(1, SCORE_LEVELS)}
-    cuts = {row[0]: row[1:] for row in values_at_ranks(stacked, ["score"], "merit", ranks).collect()}
+    cut_points = values_at_ranks(stacked, ["score"], "merit", ranks)
+    cuts = {score: points for score, *points in cut_points.collect()}
     scores = {
         score: sum(((merit > cut).cast("int") for cut in cuts.get(score, ())), F.lit(1))
         for score, merit in merits.items()

@@ -16,6 +16,7 @@ from ordermill.functions.measures import (
     is_failed,
     order_kpis,
     order_totals,
+    orders_and_revenue,
     sums_of,
 )
 from ordermill.functions.money import CENT, cents, money_sum, ratio, reported
@@ -106,7 +107,7 @@ def weekly_load(orders: DataFrame) -> DataFrame:
             (F.weekday("order_date") + 1).alias("weekday"),
             utc_hour("order_ts").alias("order_hour"),
         )
-        .agg(F.count("*").alias("order_count"), reported(money_sum("total_amount")).alias("revenue"))
+        .agg(*orders_and_revenue())
     )
     country = Window.partitionBy("country")
     return hours.select(

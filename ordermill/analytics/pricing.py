@@ -22,7 +22,8 @@ def clamp(orders: DataFrame) -> DataFrame:
         name: F.when(too_low[name], least).otherwise(F.col(name))
         for name, least in MINIMUMS.items()
     }
-    return orders.withColumns({**raised, "was_clamped": F.greatest(F.lit(False), *too_low.values())})
+    was_clamped = F.greatest(F.lit(False), *too_low.values())
+    return orders.withColumns({**raised, "was_clamped": was_clamped})
 
 
 def reprice(
@@ -32,8 +33,8 @@ def reprice(
 
     Half cents go away from zero, and a result is null if a value that it needs is.
     """
-    price = F.col("exact_price")
-    total = _total(price, F.col("discount"), F.col("tax"), F.col("shipping_cost").cast(EXACT_AMOUNT))
+    price, shipping = F.col("exact_price"), F.col("shipping_cost").cast(EXACT_AMOUNT)
+    total = _total(price, F.col("discount"), F.col("tax"), shipping)
     return (
         orders.withColumn("exact_price", F.col("unit_price").cast(EXACT_AMOUNT))
         .withColumn("discount", F.round(price * discount_rate, 2))
@@ -50,9 +51,8 @@ def inconsistent_totals(facts: DataFrame) -> DataFrame:
     Senders total a price that they then store in whole cents, so half a cent for each unit, and
     one more half cent, is allowed.
     """
-    expected = _total(
-        cents("unit_price").cast("DECIMAL(18, 0)"), *map(cents, ("discount", "tax", "shipping_cost"))
-    )
+    price = cents("unit_price").cast("DECIMAL(18, 0)")
+    expected = _total(price, cents("discount"), cents("tax"), cents("shipping_cost"))
     allowed_half_cents = F.abs(F.col("quantity").cast("long")) + 1
     return (
         facts.withColumn("expected", expected)

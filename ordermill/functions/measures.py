@@ -7,7 +7,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import EXACT_TOTAL, money_sum, ratio
+from ordermill.functions.money import EXACT_TOTAL, money_sum, ratio, reported
 
 TOTALS = ("order_count", "amount_count", "revenue", "failed_payments", "cancelled_orders")
 TOTALS_DDL = (
@@ -37,6 +37,11 @@ def order_totals() -> list[Column]:
     ]
 
 
+def orders_and_revenue() -> list[Column]:
+    """Aggregates for reports that need only the order count and the revenue, as a double."""
+    return [F.count("*").alias("order_count"), reported(money_sum("total_amount")).alias("revenue")]
+
+
 def sums_of(*names: str) -> list[Column]:
     """Aggregates that add up columns under their own names, such as ``sums_of(*TOTALS)``."""
     return [F.sum(name).alias(name) for name in names]

@@ -16,8 +16,8 @@ from ordermill.session import checkpointed
 def outcomes_by_hour(parsed: DataFrame) -> DataFrame:
     """Messages stored, skipped as duplicates and rejected per hour of arrival.
 
-    Messages are judged against an empty hot table. ``consumed_so_far`` is the running number of
-    those that were not rejected.
+    Messages are counted against an empty hot table. ``consumed_so_far`` is the running number of
+    those that were not rejected, summed over one row per hour.
     """
     arrivals = parsed.select(
         "order_id",

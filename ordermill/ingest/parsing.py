@@ -47,8 +47,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     # The one-row generator keeps Catalyst from copying the parsing into every later filter.
     return (
         messages.withColumn("typed", parse_json_object(_payload_text(), order_ddl()))
-        .withColumn("judged", _judged_order())
-        .selectExpr(*messages.columns, "inline(array(judged))")
+        .withColumn("checked", _checked_order())
+        .selectExpr(*messages.columns, "inline(array(checked))")
     )
 
 
@@ -72,7 +72,7 @@ def _payload_text() -> Column:
 
 
 @cache
-def _judged_order() -> Column:
+def _checked_order() -> Column:
     """A struct of the usable fields and the reason, from ``payload`` and its ``typed`` reading.
 
     The typed reading settles the clean messages. Only the few others are parsed again, more slowly,
@@ -99,8 +99,8 @@ def _typed_fields(unchecked: Column) -> dict[str, Column]:
     """Each field in its own type, or null if the message gave it another."""
 
     def number(name: str, json_types: str, sql_type: str) -> Column:
-        value = unchecked[name]
-        return F.when(F.schema_of_variant(value).rlike(f"^({json_types})"), value.try_cast(sql_type))
+        fits = F.schema_of_variant(unchecked[name]).rlike(f"^({json_types})")
+        return F.when(fits, unchecked[name].try_cast(sql_type))
 
     return {
         **{name: unchecked[name] for name in TEXT_FIELDS},

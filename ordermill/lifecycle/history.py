@@ -68,9 +68,13 @@ def stored_history(warehouse: Warehouse) -> DataFrame:
 
 
 def revenue_trend(orders: DataFrame) -> DataFrame:
-    """Daily revenue, its seven-day and running totals, and its ratio to that of a week before."""
+    """Daily revenue, its seven-day and running totals, and its ratio to that of a week before.
+
+    The window sees one row per date, however many orders there are.
+    """
     days = Window.orderBy(F.unix_date("order_date"))
     revenue = F.sum("exact")
+    week_before = revenue.over(days.rangeBetween(-7, -7))
     return (
         timed(orders)
         .groupBy("order_date")
@@ -81,7 +85,7 @@ def revenue_trend(orders: DataFrame) -> DataFrame:
             reported(F.col("exact")).alias("revenue"),
             reported(revenue.over(days.rangeBetween(-6, 0))).alias("revenue_7d"),
             reported(revenue.over(days)).alias("running_revenue"),
-            ratio(F.zeroifnull("exact"), revenue.over(days.rangeBetween(-7, -7))).alias("week_ratio"),
+            ratio(F.zeroifnull("exact"), week_before).alias("week_ratio"),
         )
     )
 
@@ -89,15 +93,18 @@ def revenue_trend(orders: DataFrame) -> DataFrame:
 def restore_dates(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """Put the archived orders of a range of dates back in the hot table, and return them.
 
-    Orders that are hot already stay as they are. Where the archive kept no document, one is made
-    from the order's fields.
+    An order is restored as its earliest copy, and only if that copy is in the range and the order
+    is not hot. Where the archive kept no document, one is made from the order's fields.
     """
-    hot = warehouse[ORDERS_LIVE]
-    document = F.coalesce("raw_json", F.to_json(F.struct(*ORDER_FIELDS)))
+    hot, copies = warehouse[ORDERS_LIVE], archived_copies(warehouse)
+    # Whole rows are shuffled only for the range. The rest of the archive adds just ids and times.
+    in_range = copies.where(order_date().between(first, last))
+    others = copies.selectExpr("order_id AS other_id", "archived_at AS other_archived_at")
     restored = checkpointed(
-        first_per_key(archived_copies(warehouse), "order_id", "archived_at")
-        .where(order_date().between(first, last))
-        .join(hot.read().select("order_id"), "order_id", "left_anti")
+        first_per_key(in_range, "order_id", "archived_at")
+        .join(others, F.expr("other_id = order_id AND other_archived_at < archived_at"), "anti")
+        .join(hot.read().select("order_id"), "order_id", "anti")
     )
+    document = F.coalesce("raw_json", F.to_json(F.struct(*ORDER_FIELDS)))
     hot.append(restored.withColumn("raw_json", document))
     return restored.drop("raw_json")

@@ -21,7 +21,7 @@ _STAMPED_NAME = rf"^{NAME_PREFIX}(\d{{4}})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\.json\z
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder as rows of ``file_name`` and ``file_text``."""
+    """The files of a folder as ``file_name`` and ``file_text``. Spark skips those of zero bytes."""
     files = spark.read.text(path, wholetext=True)
     return files.select("_metadata.file_name", F.col("value").alias("file_text"))
 
@@ -42,10 +42,11 @@ def parse_files(files: DataFrame) -> DataFrame:
         & F.forall(records, F.isnotnull)
     )
     reason = F.when(is_whole, None).when(F.size("arrays") == 0, "empty").otherwise("malformed")
-    return files.select(
-        "file_name", F.octet_length("file_text").alias("file_bytes"), F.inline(F.array(envelope))
-    ).select(
-        "file_name", "file_bytes", reason.alias("reason"), F.when(is_whole, records).alias("records")
+    return (
+        files.withColumn("file_bytes", F.octet_length("file_text"))
+        .select("file_name", "file_bytes", F.inline(F.array(envelope)))
+        .withColumns({"reason": reason, "records": F.when(is_whole, records)})
+        .select("file_name", "file_bytes", "reason", "records")
     )
 
 

@@ -19,7 +19,8 @@ def size_verdict(live: DataFrame, threshold_mb: float = HOT_LIMIT_MB) -> DataFra
 def size_by_date(live: DataFrame) -> DataFrame:
     """Rows and bytes per order date, and the size of keeping that date and all newer ones.
 
-    Rows without a readable time share the null date, and are no part of ``retained_mb``.
+    Rows without a readable time share the null date, and are no part of ``retained_mb``. The
+    running sum sees one row per date.
     """
     newest_first = Window.orderBy(F.desc_nulls_last("order_date"))
     retained = F.when(F.col("order_date").isNotNull(), F.sum("size_bytes").over(newest_first))

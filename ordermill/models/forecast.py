@@ -37,7 +37,7 @@ def forecast_city_demand(facts: DataFrame, cutoff: date, days: int = 14) -> Data
     middle_week, week_variance = -(weeks + 1) / 2, (weeks**2 - 1) / 12 or 1
     growth = (per_order(F.col("week_sum"), F.lit(shop.week_sum)) - middle_week) / week_variance
     week_total = F.col("orders") / weeks * (1 + growth * (_week() - middle_week))
-    day_share = per_order(F.get("by_weekday", _weekday()), F.get(F.lit(shop.by_weekday), _weekday()))
+    day_share = per_order(F.col("by_weekday")[_weekday()], F.lit(shop.by_weekday)[_weekday()])
     return (
         cities.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .join(demand, ["city", "day"], "left")

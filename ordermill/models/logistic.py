@@ -28,7 +28,9 @@ def fit_probability(
     """
     gridded = ((F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in numbers)
     label = F.col(outcome).cast("double").alias("label")
-    cells = checkpointed(examples.groupBy(*gridded, *categories, label).count())
+    cells = examples.groupBy(*gridded, *categories, label).count()
+    # In a fixed order, the same examples give the same model however they were partitioned.
+    cells = checkpointed(cells.orderBy(cells.columns))
     seen = dict(cells.groupBy("label").sum("count").collect())
     if len(seen) < 2:
         # With one outcome or none there is nothing to tell apart: use the smoothed share.

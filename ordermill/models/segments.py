@@ -16,8 +16,7 @@ _TOLERANCE = 0.01
 def segment_customers(facts: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Give each customer a ``segment``, numbered from 0 by rising typical spend.
 
-    The measures are put on a logarithmic scale and standardised, so that they weigh alike and a
-    shared account does not take a segment for itself.
+    The measures are put on a logarithmic scale and standardised, so that they weigh alike.
     """
     customers = recency_frequency_spend(facts).withColumn("spend", reported(F.col("spend")))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]
@@ -25,7 +24,7 @@ def segment_customers(facts: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     if None in scales[0]:
         return customers.withColumn("segment", F.lit(0))
 
-    scaled = [(log - mean) / (spread or 1) for log, (mean, spread) in zip(logs, scales, strict=True)]
+    scaled = [(log - mean) / (unit or 1) for log, (mean, unit) in zip(logs, scales, strict=True)]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=_TOLERANCE).fit(points)
     spend = [centre[_MEASURES.index("spend")] for centre in model.clusterCenters()]

@@ -18,9 +18,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     root = F.least("link_start", "link_end")
     reached = checkpointed(
-        links.select(
-            "node", F.col("node").alias("link_start"), F.coalesce("target", "node").alias("link_end")
-        )
+        links.selectExpr("node", "node AS link_start", "coalesce(target, node) AS link_end")
     )
     for _ in range(_MAX_DOUBLINGS):
         onward = reached.select("node", "link_start", "link_end").withColumnRenamed("node", "via")

@@ -52,8 +52,8 @@ def least_companions(members: DataFrame) -> DataFrame:
 
     Linking every member to its group's least item, both ways, is enough to find it.
     """
-    leaders = members.groupBy("group").agg(F.min("item").alias("leader"), F.count("*").alias("size"))
-    leaders = checkpointed(leaders.where("size > 1").drop("size"))
+    groups = members.groupBy("group").agg(F.min("item").alias("leader"), F.count("*").alias("size"))
+    leaders = checkpointed(groups.where("size > 1").drop("size"))
     links = lookup(members, leaders, "group").where(F.col("item") != F.col("leader"))
     both_ways = links.selectExpr("stack(2, item, leader, leader, item) AS (item, companion)")
     return both_ways.groupBy("item").agg(F.min("companion").alias("companion"))

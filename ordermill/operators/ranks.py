@@ -43,11 +43,12 @@ def values_at_ranks(
         .where(F.array_contains(F.array(*map(holds, ranks.values())), True))
         .drop("count")
     )
+    picks = [F.max(F.when(holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()]
     return (
         banded.groupBy(*in_band, value)
         .count()
         .join(wanted_bands, in_band)
         .withColumn("below", F.col("below") + counted_before(in_band, value))
         .groupBy(*keys)
-        .agg(*(F.max(F.when(holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()))
+        .agg(*picks)
     )

@@ -19,7 +19,8 @@ SELECT file_name, position,
     doc ->> 'customer_id' AS customer_id,
     doc ->> 'product_id' AS product_id,
     doc ->> 'category' AS category,
-    if(json_type(doc, 'quantity') LIKE '%INT', try_cast(doc ->> 'quantity' AS INT), NULL) AS quantity,
+    if(json_type(doc, 'quantity') LIKE '%INT', try_cast(doc ->> 'quantity' AS INT), NULL)
+        AS quantity,
     money[1] AS unit_price,
     money[2] AS discount,
     money[3] AS tax,

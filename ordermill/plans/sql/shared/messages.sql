@@ -17,7 +17,9 @@
     ), typed AS (
         SELECT *,
             list_transform(
-                json_extract(doc, ['unit_price', 'discount', 'tax', 'shipping_cost', 'total_amount']),
+                json_extract(
+                    doc, ['unit_price', 'discount', 'tax', 'shipping_cost', 'total_amount']
+                ),
                 lambda member: nullif(member::VARCHAR, 'null')
             ) AS money_texts,
             list_transform(money_texts, lambda member: try_cast(member AS DOUBLE)) AS numbers,

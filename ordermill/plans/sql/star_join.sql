@@ -1,5 +1,6 @@
 WITH tiers AS (
-    SELECT customer_id, first(loyalty_tier ORDER BY loaded_at DESC, loyalty_tier DESC) AS loyalty_tier
+    SELECT customer_id,
+        first(loyalty_tier ORDER BY loaded_at DESC, loyalty_tier DESC) AS loyalty_tier
     FROM dim_customers
     GROUP BY ALL
 )

@@ -61,13 +61,15 @@ class TableSpec:
     """Name, columns and layout of a stored table.
 
     In a table with a ``key``, the rows of a write take the place of all earlier rows with the
-    same key. In a table without one, writes add up.
+    same key. In a table without one, writes add up. Filters on ``partition_by`` skip folders, and
+    filters on ``sort_by`` skip most of each file.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     format: str = "parquet"
 
 
@@ -85,7 +87,9 @@ DIM_CUSTOMERS = TableSpec(
     "dim_customers", "customer_id STRING, loyalty_tier STRING, loaded_at TIMESTAMP"
 )
 DIM_PRODUCTS = TableSpec("dim_products", "product_id STRING, category STRING, loaded_at TIMESTAMP")
-DIM_TIME = TableSpec("dim_time", "order_timestamp STRING, date DATE, hour INT, minute INT")
+DIM_TIME = TableSpec(
+    "dim_time", "order_timestamp STRING, date DATE, hour INT, minute INT", sort_by=("date",)
+)
 DIM_LOCATION = TableSpec("dim_location", "city STRING, country STRING")
 DIM_PAYMENTS = TableSpec("dim_payments", "payment_type STRING, payment_status STRING")
 

@@ -55,7 +55,7 @@ def new_work_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where a lost executor can't hurt."""
+    """Compute ``rows`` once and keep them in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -13,15 +13,14 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.window import Window
 
 from ordermill.schema import TableSpec
 from ordermill.sources.folders import Folder
 
-# A keyed table is folded into one folder before a reader has to reconcile more than this many.
+# The writes of a keyed table are merged before a reader has to reconcile more than this many.
 MAX_KEYED_WRITES = 32
 
 _ORIGIN_NOTE = "_origin"
@@ -59,8 +58,8 @@ class _State(NamedTuple):
 class Table:
     """A Parquet or JSON table in a folder.
 
-    A write may carry a ``label``, such as the name of a micro-batch. It is skipped if a complete
-    write with that label exists, which makes a replay harmless.
+    A write may carry a ``label`` of the form ``<job>-<batch>``. It is skipped if a complete write
+    with that label exists, which makes a replay harmless.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str) -> None:
@@ -113,7 +112,9 @@ class Table:
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key")
         if len(self._state().current) >= MAX_KEYED_WRITES:
-            self.rewrite(lambda stored: stored)
+            self.compact()
+            if len(self._state().current) > MAX_KEYED_WRITES // 2:
+                self.rewrite(lambda stored: stored)
         self.append(rows, label)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
@@ -131,17 +132,23 @@ class Table:
         """Merge the appends since the last compaction into one folder of well-sized files."""
         state = self._state()
         appends = [write for write in state.current if write.revision == 0]
-        if len(appends) > 1:
-            rows = self._rows(appends).hint("rebalance", *self.spec.partition_by)
-            self._save(rows, _revision_of(state, appends[0].first, label=""))
+        if len(appends) < 2:
+            return
+        rows = self._rows(appends)
+        if self.spec.sort_by:
+            rows = rows.repartitionByRange(*self.spec.sort_by, *self._schema.names)
+        else:
+            rows = rows.hint("rebalance", *self.spec.partition_by)
+        self._save(rows, _revision_of(state, appends[0].first, label=""))
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that neither a new reader nor a replay of the latest batch will need."""
+        """Folders that neither a new reader nor a replay of a job's latest batch will need."""
         state = self._state()
         if not state.current:
             return []
-        labelled = (write for write in reversed(state.writes) if write.label)
-        needed = {*state.current, next(filter(self._is_complete, labelled), None)}
+        labelled = (write for write in state.writes if write.label and self._is_complete(write))
+        latest_per_job = {write.label.partition("-")[0]: write for write in labelled}
+        needed = {*state.current, *latest_per_job.values()}
         earlier = (write for write in state.writes if write < state.current[-1])
         return [self._path(write) for write in earlier if write not in needed]
 
@@ -174,7 +181,10 @@ class Table:
     def _save(self, rows: DataFrame, write: _Write) -> None:
         if not _FOLDER_NAME.fullmatch(write.name):
             raise ValueError(f"A label has only letters, digits, '_' and '-': {write.label!r}")
-        rows.to(self._schema).write.save(
+        rows = rows.to(self._schema)
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*self.spec.sort_by)
+        rows.write.save(
             self._path(write),
             format=self.spec.format,
             partitionBy=list(self.spec.partition_by) or None,
@@ -184,17 +194,29 @@ class Table:
     def _rows(
         self, writes: Sequence[_Write], origin: str | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
-        rows = self._scan(writes)
+        """The rows that an origin and the writes after it add up to."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else _sifted(rows, matching, "left_semi")
+
         if origin:
-            first_rows = self.spark.read.schema(self._schema).parquet(origin)
-            rows = rows.unionByName(first_rows.withColumn("write", F.lit("")))
-        if matching is not None:
-            same = [F.expr(f"stored.{name} <=> wanted.{name}") for name in matching.columns]
-            rows = rows.alias("stored").join(matching.alias("wanted"), same, "left_semi")
-        if self.spec.key and len(writes) + bool(origin) > 1:
+            base, later = self.spark.read.schema(self._schema).parquet(origin), writes
+        elif self.spec.key:
+            base, later = self._scan(writes[:1]), writes[1:]
+        else:
+            base, later = self._scan(writes), []
+        base = wanted(base).selectExpr(*self._schema.names)
+        if not later:
+            return base
+
+        changes = wanted(self._scan(later))
+        if self.spec.key:
+            # The base is usually by far the largest part, and is kept out of the ranking.
+            base = _sifted(base, changes.select(*self.spec.key), "left_anti")
+        if self.spec.key and len(later) > 1:
             newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("write"))
-            rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-        return rows.selectExpr(*self._schema.names)
+            changes = changes.withColumn("age", F.rank().over(newest_first)).where("age = 1")
+        return base.union(changes.selectExpr(*self._schema.names))
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         """The rows of these folders, each with its folder's name in the column ``write``."""
@@ -211,6 +233,12 @@ class Table:
         )
 
 
+def _sifted(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which null matches null."""
+    same = [F.expr(f"stored.{name} <=> keys.{name}") for name in keys.columns]
+    return rows.alias("stored").join(keys.alias("keys"), same, how)
+
+
 def _revision_of(state: _State, first: int, label: str) -> _Write:
     """A folder that takes the place of all complete writes from number ``first`` on."""
     last = state.current[-1].last if state.current else 0

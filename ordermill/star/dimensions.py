@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import order_time, utc_date, utc_hour, utc_minute
+from ordermill.functions.times import order_date, order_time, utc_date, utc_hour, utc_minute
 from ordermill.operators.dedup import not_yet_stored
 from ordermill.schema import (
     DIM_CUSTOMERS,
@@ -66,10 +66,17 @@ def current_values(stored: DataFrame, dimension: TableSpec) -> DataFrame:
 def extend_dimension(
     warehouse: Warehouse, dimension: TableSpec, orders: DataFrame, label: str = ""
 ) -> None:
-    """Append the rows of ``orders`` that a dimension does not hold yet."""
+    """Append the rows of ``orders`` that a dimension does not hold yet.
+
+    The time dimension grows with the facts, so it is searched only on the dates of these orders.
+    """
     table = warehouse[dimension]
+    stored = table.read()
+    if dimension == DIM_TIME and table.exists():
+        dates = [row.order_date for row in orders.select(order_date()).distinct().collect()]
+        stored = stored.where(F.col("date").isin(*filter(None, dates)) | F.col("date").isNull())
     rows = dimension_rows(orders, dimension)
-    table.append(not_yet_stored(rows, table.read(), DIMENSION_FIELDS[dimension]), label)
+    table.append(not_yet_stored(rows, stored, DIMENSION_FIELDS[dimension]), label)
 
 
 def rebuild_dimension(warehouse: Warehouse, dimension: TableSpec) -> None:

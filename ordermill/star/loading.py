@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ordermill.analytics.kpis import kpis_by
 from ordermill.ingest.parsing import is_incomplete
 from ordermill.lifecycle.history import stored_history
-from ordermill.operators.dedup import not_yet_stored
 from ordermill.schema import FACT_FIELDS, FACT_ORDERS, KPI_LOG
 from ordermill.session import run_together
 from ordermill.sources.warehouse import Warehouse

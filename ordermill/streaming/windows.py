@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.analytics.kpis import kpi_trend
-from ordermill.functions.measures import is_failed
-from ordermill.functions.money import money_sum, reported
+from ordermill.functions.measures import is_failed, orders_and_revenue
 from ordermill.functions.times import HOUR, MINUTE, interval, period_start
 from ordermill.ingest.parsing import clean_messages, parse_messages
 from ordermill.schema import KPI_DDL, TableSpec
@@ -71,7 +70,7 @@ def start_closed_minutes(
         timed_orders(messages)
         .withWatermark("order_ts", interval(wait))
         .groupBy(F.window("order_ts", interval(MINUTE)))
-        .agg(F.count("*").alias("order_count"), reported(money_sum("total_amount")).alias("revenue"))
+        .agg(*orders_and_revenue())
         .withColumn("minute_start", F.col("window.start"))
     )
     return start_job(CLOSED_MINUTES.name, minutes, warehouse, _publish_minutes, every)

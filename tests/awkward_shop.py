@@ -18,7 +18,7 @@ EDGE_TIMES = (
 CITIES = ("Avon", "Avon", "Avon", "avon", "Avon ", "", " ", "Éze", "Éze", "～", "😀", "a\nb")
 AMOUNTS = (24.8, 24.8, 0.0, -0.01, -7.35, 0.1, 0.2, 1234.55, 99999.99)
 PRICES = (10.0, 10.0, 10.0, 10.0, 10.05, 9.95, 10.15, 4.99, 5.0, -0.25, 1000.0)
-BROKEN_PAYLOADS = (None, b"", b" \t\n", b"\xff{}", b"[]", b"{}", b'{"quantity": "2"}', b'{"city": "')
+BAD_PAYLOADS = (None, b"", b" \t\n", b"\xff{}", b"[]", b"{}", b'{"quantity": "2"}', b'{"city": "')
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -97,13 +97,14 @@ class _Shop:
             self.order() | {"order_id": None},
             self.order() | {"quantity": self.dice.choice(("2", 2.0, 2**31))},
             self.order() | {"tax": self.dice.choice(("1", 1e16, float("nan"), float("-inf")))},
-            self.dice.choice(BROKEN_PAYLOADS),
+            self.dice.choice(BAD_PAYLOADS),
             repr(self.raw_order()),
         )
         return self.dice.choice(faulty) if self.dice.random() < 0.25 else self.order()
 
     def files(self) -> list[dict]:
-        whole = json.dumps([self.raw_order(), order(None, quantity="2", gift=True), order(tax=1e17)])
+        records = [self.raw_order(), order(None, quantity="2", gift=True), order(tax=1e17)]
+        whole = json.dumps(records)
         texts = (whole, whole, "", "[]", whole[:-1], json.dumps(order()), "[{}, null]", "[{}, 7]")
         names = ["notes.json", *(f"archive_2025041209300{n}.json" for n in range(7))]
         return [{"file_name": n, "file_text": text} for n, text in zip(names, texts, strict=True)]

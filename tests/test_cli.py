@@ -73,7 +73,8 @@ def test_a_query_is_printed_or_written_to_a_new_folder(spark, run, empty_data, t
 
 
 @pytest.mark.parametrize(
-    "words", [("query", "unknown", "--data", "x"), ("compact", "--warehouse", "x", "--location", "y")]
+    "words",
+    [("query", "unknown", "--data", "x"), ("compact", "--warehouse", "x", "--location", "y")],
 )
 def test_wrong_arguments_are_refused(run, words):
     with pytest.raises(SystemExit):

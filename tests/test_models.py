@@ -55,7 +55,7 @@ def test_price_clipping_is_exact_on_both_routes(spark, prices_per_row):
         "equal": [1010] * 30,
         "exactly on the limit": [1010] * 17 + [1000, 1020],
         "just past the limit": [1010] * 18 + [1000, 1020],
-        "layers of outliers": [dice.randrange(900, 1100) for _ in range(60)] + [10**4, 10**6, 10**17],
+        "in layers": [dice.randrange(900, 1100) for _ in range(60)] + [10**4, 10**6, 10**17],
         "negative": [dice.randrange(-20, 20) for _ in range(40)] + [-900],
     }
     rows = [order(product_id=n, unit_price=c / 100) for n, cents in products.items() for c in cents]
@@ -197,8 +197,9 @@ def test_failure_scores_use_neither_the_future_nor_the_outcome(spark, sample_dat
     facts, live = read_tables(spark, sample_data, FACT_ORDERS, ORDERS_LIVE)
     cutoff = date(2025, 5, 10)
     hidden = dict.fromkeys(("payment_status", "order_status", "raw_json"), F.lit("failed"))
+    past = facts.where(order_date() < cutoff)
     assert_same_predictions(
         score_payment_failures(facts, live, cutoff),
-        score_payment_failures(facts.where(order_date() < cutoff), live.withColumns(hidden), cutoff),
+        score_payment_failures(past, live.withColumns(hidden), cutoff),
         "is_failed",
     )

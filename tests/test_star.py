@@ -83,7 +83,8 @@ def test_half_cents_go_away_from_zero(spark):
 def test_sql_sees_each_fact_once_with_its_current_tier(spark, star):
     views.register_views(star)
     assert spark.sql("SELECT count(*) FROM dim_customers").first()[0] == 6
-    sales = views.sales_by(spark, ["loyalty_tier", "order_date"], "city != 'Cair'", "revenue > 1500")
+    by = ["loyalty_tier", "order_date"]
+    sales = views.sales_by(spark, by, where="city != 'Cair'", having="revenue > 1500")
     assert rows_of(sales) == [("top", date(2025, 5, 30), 4, 3404.55, 3404.55 / 4)]
 
 

@@ -133,7 +133,8 @@ def test_a_timed_job_keeps_running_and_reports_its_message_counts(shop):
         query.stop()
     assert shop.rows(ORDERS_LIVE, "order_id", "msg_offset") == [("a", 0), ("b", 2)]
     (progress,) = (progress for progress in query.recentProgress if progress.numInputRows)
-    assert progress.observedMetrics["messages"].asDict() == {"received": 4, "storable": 3, "clean": 2}
+    counts = progress.observedMetrics["messages"]
+    assert counts.asDict() == {"received": 4, "storable": 3, "clean": 2}
 
 
 def test_live_totals_start_from_the_hot_table_and_either_job_keeps_them(spark, shop):
