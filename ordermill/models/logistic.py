@@ -1,50 +1,56 @@
 """Logistic regression on grouped examples, shared by the models that predict an outcome."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from operator import mul
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.session import checkpointed
 
-Scorer = Callable[[DataFrame], DataFrame]
-
 _GRID_STEP = 0.1
-_HASHED_FEATURES = 2**12
 _PENALTY = 1e-3
+# A category's value gets a weight of its own if at least this share of the examples has it.
+_MIN_VALUE_SHARE = 0.005
 
 
 def fit_probability(
     examples: DataFrame, outcome: str, numbers: Sequence[str], categories: Sequence[str] = ()
-) -> Scorer:
-    """Learn a boolean ``outcome``, and return a function that adds ``probability`` to rows.
+) -> Column:
+    """Learn a boolean ``outcome``, and return its probability as an expression on the features.
 
     ``numbers`` are non-null features on a logarithmic scale, and ``categories`` are text. For the
     fit the numbers are put on a grid and equal examples become one weighted row. All examples
-    count, yet the solver's passes cost the same for a thousand of them as for a trillion.
+    count, yet the cost of the solver's passes does not grow with their number.
     """
     gridded = ((F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in numbers)
-    label = F.col(outcome).cast("double").alias("label")
+    label = F.col(outcome).cast("int").alias("label")
     cells = examples.groupBy(*gridded, *categories, label).count()
     # In a fixed order, the same examples give the same model however they were partitioned.
     cells = checkpointed(cells.orderBy(cells.columns))
     seen = dict(cells.groupBy("label").sum("count").collect())
+    total = sum(seen.values())
     if len(seen) < 2:
         # With one outcome or none there is nothing to tell apart: use the smoothed share.
-        share = (seen.get(1.0, 0) + 1) / (sum(seen.values()) + 2)
-        return lambda rows: rows.withColumn("probability", F.lit(share))
+        return F.lit((seen.get(1, 0) + 1) / (total + 2))
 
-    hasher = FeatureHasher(
-        inputCols=[*numbers, *categories], outputCol="features", numFeatures=_HASHED_FEATURES
-    )
+    features = [*map(F.col, numbers), *_indicators(cells, categories, total * _MIN_VALUE_SHARE)]
     solver = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-4)
-    model = solver.fit(hasher.transform(cells))
-
-    def score(rows: DataFrame) -> DataFrame:
-        scored = model.transform(hasher.transform(rows))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
-
-    return score
+    model = solver.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
+    terms = map(mul, features, model.coefficients.toArray().tolist())
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def _indicators(cells: DataFrame, categories: Sequence[str], min_examples: float) -> list[Column]:
+    """A feature of 0 or 1 for each common value of each category."""
+    if not categories:
+        return []
+    common = (
+        cells.unpivot("count", list(categories), "name", "value")
+        .groupBy("name", "value")
+        .agg(F.sum("count").alias("examples"))
+        .where(F.col("value").isNotNull() & (F.col("examples") >= min_examples))
+    )
+    return [F.col(row.name).eqNullSafe(row.value).cast("int") for row in sorted(common.collect())]

@@ -33,20 +33,21 @@ def score_payment_failures(facts: DataFrame, orders: DataFrame, cutoff: date) ->
     ).first()
 
     def with_record(rows: DataFrame, own_orders: int, own_failures: Column | int) -> DataFrame:
+        """Add the customer's smoothed failure rate, less what the row itself put into it."""
         failures = F.zeroifnull("failures") - own_failures + _PRIOR_ORDERS * shop_rate
         rate = failures / (F.zeroifnull("orders") - own_orders + _PRIOR_ORDERS)
         filled = rows.fillna({"log_amount": usual_amount, "customer_id": ""})
         return lookup(filled, records, "customer_id").withColumn("log_rate", F.log(rate))
 
-    score = fit_probability(
+    probability = fit_probability(
         with_record(past, own_orders=1, own_failures=F.col("is_failed").cast("int")),
         outcome="is_failed",
         numbers=["log_amount", "log_rate"],
         categories=["payment_type", "day_part"],
     )
     upcoming = _described(timed(orders).where(F.col("order_date") >= cutoff))
-    return score(with_record(upcoming, own_orders=0, own_failures=0)).select(
-        "order_id", F.col("probability").alias("failure_probability"), "is_failed"
+    return with_record(upcoming, own_orders=0, own_failures=0).select(
+        "order_id", probability.alias("failure_probability"), "is_failed"
     )
 
 

@@ -21,16 +21,16 @@ def score_repeat_purchases(facts: DataFrame, cutoff: date, horizon_days: int = 2
     orders = timed(facts)
     days = checkpointed(orders.select("customer_id", "order_date").distinct())
     earlier = _customers_at(days, cutoff - timedelta(days=horizon_days), horizon_days)
-    score = fit_probability(earlier, "did_return", _FEATURES)
+    probability = fit_probability(earlier, "did_return", _FEATURES)
     past_orders = (
         orders.where(F.col("order_date") < cutoff)
         .groupBy("customer_id")
         .agg(F.count_distinct("order_id").alias("past_orders"))
     )
     return (
-        score(_customers_at(days, cutoff, horizon_days))
+        _customers_at(days, cutoff, horizon_days)
         .join(past_orders, "customer_id")
-        .selectExpr("customer_id", "past_orders", "probability AS return_probability", "did_return")
+        .select("customer_id", "past_orders", probability.alias("return_probability"), "did_return")
     )
 
 

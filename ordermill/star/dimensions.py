@@ -60,7 +60,9 @@ def dimension_rows(orders: DataFrame, dimension: TableSpec) -> DataFrame:
 def current_values(stored: DataFrame, dimension: TableSpec) -> DataFrame:
     """One row per customer or product: the value loaded last, and of several such the greatest."""
     key, value = DIMENSION_FIELDS[dimension]
-    return stored.groupBy(key).agg(F.max(F.struct("loaded_at", value))[value].alias(value))
+    # Comparing structs needs a sort, so the many repeats of a pair are hashed away first.
+    pairs = dimension_rows(stored, dimension)
+    return pairs.groupBy(key).agg(F.max(F.struct("loaded_at", value))[value].alias(value))
 
 
 def extend_dimension(

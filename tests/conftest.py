@@ -9,8 +9,20 @@ from ordermill.sources.warehouse import Warehouse
 from tests.awkward_shop import awkward_tables
 from tests.support import write_data_folder
 
-# Thousands of tiny jobs finish sooner without the optimising compiler.
-SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# These only shorten thousands of tiny jobs on a local disk; none of them changes a result.
+QUICK_LOCAL_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -21,10 +33,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_LOCAL_JOBS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
