@@ -16,24 +16,21 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.documents import json_number, mark_strings, parse_json_object
 from ordermill.functions.money import MONEY_LIMIT
-from ordermill.schema import MONEY_FIELDS, ORDER_FIELDS, TEXT_FIELDS, order_ddl
+from ordermill.schema import MONEY_FIELDS, ORDER_FIELDS, ORDER_TYPES, TEXT_FIELDS, order_ddl
 
-# Numbers are read as VARIANT, which takes any JSON value and remembers its type. Under this
-# schema the parser reports a record only if it is not JSON, and never for a mistyped field.
-UNCHECKED_ORDER_DDL = ", ".join(
-    f"{name} {'STRING' if name in TEXT_FIELDS else 'VARIANT'}" for name in ORDER_FIELDS
-)
+NUMBER_FIELDS = ("quantity", *MONEY_FIELDS)
 
+# An order that may be faulty is read twice as text: its text fields from the document itself, and
+# its numbers from the marked document, in which names start with a space.
+TEXTS_DDL = order_ddl(TEXT_FIELDS)
+MARKED_NUMBERS_DDL = ", ".join(f"` {name}` STRING" for name in NUMBER_FIELDS)
 
-def parse_json_object(text: Column, ddl: str) -> Column:
-    """A struct of the fields in ``ddl`` and of ``unparsed``, which is set if parsing failed."""
-    return F.from_json(text, f"{ddl}, unparsed STRING", {"columnNameOfCorruptRecord": "unparsed"})
 
-
-def usable_fields(unchecked: Column) -> list[Column]:
-    """The 17 typed fields of a struct that was read with ``UNCHECKED_ORDER_DDL``."""
-    fields = _typed_fields(unchecked)
+def usable_fields(texts: Column, marked: Column) -> list[Column]:
+    """The 17 typed fields, from structs of ``TEXTS_DDL`` and of ``MARKED_NUMBERS_DDL``."""
+    fields = _typed_fields(texts, marked)
     fields |= {name: F.when(_in_range(fields[name]), fields[name]) for name in MONEY_FIELDS}
     return [fields[name].alias(name) for name in ORDER_FIELDS]
 
@@ -88,39 +85,36 @@ def _checked_order() -> Column:
         ]
     )
     accepted = F.struct(*(f"typed.{name}" for name in ORDER_FIELDS), F.lit(None).alias("reason"))
-    examined = F.transform(
-        F.array(parse_json_object(_payload_text(), UNCHECKED_ORDER_DDL)),
-        lambda unchecked: F.struct(*usable_fields(unchecked), _reason(unchecked).alias("reason")),
+    examined = F.zip_with(
+        F.array(parse_json_object(_payload_text(), TEXTS_DDL)),
+        F.array(F.from_json(mark_strings(_payload_text()), MARKED_NUMBERS_DDL)),
+        _examined_order,
     )
     return F.when(is_clean, accepted).otherwise(examined[0])
 
 
-def _typed_fields(unchecked: Column) -> dict[str, Column]:
-    """Each field in its own type, or null if the message gave it another."""
+def _examined_order(texts: Column, marked: Column) -> Column:
+    is_object = F.isnotnull(texts) & F.isnull(texts["unparsed"])
+    salvaged = F.struct(*usable_fields(texts, marked), _fault(texts, marked).alias("reason"))
+    is_blank = F.coalesce(F.col("payload").cast("string"), F.lit("")).rlike(r"^\s*\z")
+    nothing = F.struct(
+        *(F.lit(None).alias(name) for name in ORDER_FIELDS),
+        F.when(is_blank, "empty").otherwise("malformed").alias("reason"),
+    )
+    return F.when(is_object, salvaged).otherwise(nothing)
 
-    def number(name: str, json_types: str, sql_type: str) -> Column:
-        fits = F.schema_of_variant(unchecked[name]).rlike(f"^({json_types})")
-        return F.when(fits, unchecked[name].try_cast(sql_type))
 
-    return {
-        **{name: unchecked[name] for name in TEXT_FIELDS},
-        **{name: number(name, "BIGINT|DECIMAL|DOUBLE", "double") for name in MONEY_FIELDS},
-        "quantity": number("quantity", "BIGINT", "int"),
-    }
+def _typed_fields(texts: Column, marked: Column) -> dict[str, Column]:
+    numbers = {name: json_number(marked[f" {name}"], ORDER_TYPES[name]) for name in NUMBER_FIELDS}
+    return {name: texts[name] for name in TEXT_FIELDS} | numbers
 
 
-def _reason(unchecked: Column) -> Column:
-    fields = _typed_fields(unchecked)
+def _fault(texts: Column, marked: Column) -> Column:
+    fields = _typed_fields(texts, marked)
     amounts = [fields[name] for name in MONEY_FIELDS]
-    is_blank = F.coalesce(F.col("payload").cast("string"), F.lit("")).rlike(r"^\s*\z")
-    is_mistyped = _any(
-        F.isnull(fields[name]) & (F.schema_of_variant(unchecked[name]) != "VOID")
-        for name in ("quantity", *MONEY_FIELDS)
-    )
+    mistyped = (F.isnull(fields[name]) & F.isnotnull(marked[f" {name}"]) for name in NUMBER_FIELDS)
     return (
-        F.when(is_blank, "empty")
-        .when(F.isnull(unchecked) | unchecked["unparsed"].isNotNull(), "malformed")
-        .when(is_mistyped, "type_mismatch")
+        F.when(_any(mistyped), "type_mismatch")
         .when(_any([*map(F.isnull, fields.values()), *map(F.isnan, amounts)]), "incomplete")
         .when(_any(~_in_range(amount) for amount in amounts), "out_of_range")
     )

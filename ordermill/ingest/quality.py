@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.documents import json_type, mark_strings
 from ordermill.schema import ORDER_FIELDS, TEXT_FIELDS
 
 _MEMBERS = "MAP<STRING, STRING>"
@@ -44,13 +45,11 @@ def field_profile(orders: DataFrame) -> DataFrame:
 def extra_fields(orders: DataFrame) -> DataFrame:
     """The top-level members of ``raw_json`` that are not order fields, by name and JSON type.
 
-    Read as text, ``7`` and ``"7"`` look alike. So the documents that have extras are read again
-    with a space after every quote, which keeps them valid and starts each string with a space.
+    Names come from one pass over all documents, and types from a second over those with extras.
     """
-    spaced = F.regexp_replace("raw_json", "[\"']", "$0 ")
     # The parser keeps every occurrence of a repeated name; reversed, the one that counts is first.
     names = F.reverse(F.map_keys(F.from_json("raw_json", _MEMBERS)))
-    texts = F.reverse(F.map_values(F.from_json(spaced, _MEMBERS)))
+    texts = F.reverse(F.map_values(F.from_json(mark_strings("raw_json"), _MEMBERS)))
     text = F.get("texts", (F.array_position("names", F.col("field_name")) - 1).cast("int"))
     return (
         orders.withColumn("names", names)
@@ -58,17 +57,6 @@ def extra_fields(orders: DataFrame) -> DataFrame:
         .withColumn("texts", F.when(F.size("extras") > 0, texts))
         .withColumn("field_name", F.explode_outer("extras"))
         .where(F.col("field_name").isNotNull())
-        .groupBy("field_name", _json_type(text).alias("json_type"))
+        .groupBy("field_name", json_type(text).alias("json_type"))
         .agg(F.count("*").alias("order_count"))
     )
-
-
-def _json_type(text: Column) -> Column:
-    return (
-        F.when(text.isNull(), "null")
-        .when(text.startswith(" "), "string")
-        .when(text.startswith("{"), "object")
-        .when(text.startswith("["), "array")
-        .when(text.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )

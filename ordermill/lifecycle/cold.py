@@ -3,7 +3,7 @@
 import logging
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import money_sum
@@ -54,7 +54,7 @@ def folder_report(archive: DataFrame) -> DataFrame:
 def dates_to_move(live: DataFrame, budget_mb: float) -> list[date]:
     """The order dates that don't fit when whole dates are kept, newest first, within the budget.
 
-    The newest date stays even if it alone is too large.
+    The newest date stays even if it alone is too large. Only one size per date is collected.
     """
     dated = size_by_date(live).where(F.col("order_date").isNotNull())
     older = sorted(dated.select("order_date", "retained_mb").collect())[:-1]
@@ -72,7 +72,7 @@ def move_to_cold(
     """
     hot = warehouse[ORDERS_LIVE]
     dates = dates_to_move(hot.read(), budget_mb)
-    is_leaving = F.coalesce(order_date().isin(dates), F.lit(False))
+    is_leaving = _is_among(order_date(), dates)
 
     def archive_and_keep_the_rest(live: DataFrame) -> DataFrame:
         _retire(warehouse, live.where(is_leaving), dates, archived_at)
@@ -128,7 +128,7 @@ def _retire(
     """Archive the orders of some dates, check and record that, and remember their ids."""
 
     def archive_of_those_dates() -> DataFrame:
-        rows = warehouse[COLD_ORDERS].read().where(F.col("order_date").isin(dates))
+        rows = warehouse[COLD_ORDERS].read().where(_is_among(F.col("order_date"), dates))
         return rows.select("order_id", "order_timestamp", "archived_at")
 
     _add_to_cold(warehouse, leaving, archive_of_those_dates(), archived_at)
@@ -151,6 +151,11 @@ def _add_to_cold(
     warehouse[COLD_ORDERS].append(_by_date(missing.withColumn("archived_at", F.lit(archived_at))))
 
 
+def _is_among(day: Column, dates: list[date]) -> Column:
+    day_numbers = [(listed - date(1970, 1, 1)).days for listed in dates]
+    return F.coalesce(F.unix_date(day).isin(day_numbers), F.lit(False))
+
+
 def _by_date(orders: DataFrame) -> DataFrame:
     """Bring each date's rows together for writing. Spark splits a date that is too large."""
     return orders.select("*", order_date()).hint("rebalance", "order_date")

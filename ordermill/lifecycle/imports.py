@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.documents import mark_strings, parse_json_object
 from ordermill.functions.times import parse_iso_time
-from ordermill.ingest.parsing import UNCHECKED_ORDER_DDL, parse_json_object, usable_fields
+from ordermill.ingest.parsing import MARKED_NUMBERS_DDL, TEXTS_DDL, usable_fields
 from ordermill.lifecycle.manifest import NAME_PREFIX
 from ordermill.schema import TableSpec, order_ddl
 from ordermill.session import cached
@@ -32,21 +33,23 @@ def parse_files(files: DataFrame) -> DataFrame:
     # Inside this envelope either fault shows.
     envelope = parse_json_object(
         F.concat(F.lit('{"arrays": ['), "file_text", F.lit('], "is_closed": true}')),
-        f"arrays ARRAY<ARRAY<STRUCT<{UNCHECKED_ORDER_DDL}>>>, is_closed BOOLEAN",
+        f"arrays ARRAY<ARRAY<STRUCT<{TEXTS_DDL}>>>, is_closed BOOLEAN",
     )
-    records = F.get("arrays", 0)
+    texts = F.get("arrays", 0)
+    marked = F.from_json(mark_strings("file_text"), f"ARRAY<STRUCT<{MARKED_NUMBERS_DDL}>>")
+    records = F.arrays_zip(texts.alias("texts"), marked.alias("marked"))
     is_whole = (
         F.col("is_closed")
         & F.col("unparsed").isNull()
         & (F.size("arrays") == 1)
-        & F.forall(records, F.isnotnull)
+        & F.forall(texts, F.isnotnull)
     )
     reason = F.when(is_whole, None).when(F.size("arrays") == 0, "empty").otherwise("malformed")
-    return (
-        files.withColumn("file_bytes", F.octet_length("file_text"))
-        .select("file_name", "file_bytes", F.inline(F.array(envelope)))
-        .withColumns({"reason": reason, "records": F.when(is_whole, records)})
-        .select("file_name", "file_bytes", "reason", "records")
+    return files.select("file_name", "file_text", F.inline(F.array(envelope))).select(
+        "file_name",
+        F.octet_length("file_text").alias("file_bytes"),
+        reason.alias("reason"),
+        F.when(is_whole, records).alias("records"),
     )
 
 
@@ -59,7 +62,7 @@ def file_records(parsed_files: DataFrame) -> DataFrame:
             "file_name",
             (F.col("index") + 1).alias("position"),
             "archived_at",
-            *usable_fields(F.col("record")),
+            *usable_fields(F.col("record.texts"), F.col("record.marked")),
         )
     )
 

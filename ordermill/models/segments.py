@@ -26,7 +26,7 @@ def segment_customers(facts: DataFrame, segments: int = 5, seed: int = 1) -> Dat
 
     scaled = [(log - mean) / (unit or 1) for log, (mean, unit) in zip(logs, scales, strict=True)]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=_TOLERANCE).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=_TOLERANCE, solver="row").fit(points)
     spend = [centre[_MEASURES.index("spend")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)
     segment = (F.array_position(F.lit(by_spend), F.col("prediction")) - 1).cast("int")

@@ -80,10 +80,6 @@ class Table:
         state = self._state()
         return bool(state.current or state.origin)
 
-    def has_write(self, label: str) -> bool:
-        """Whether a write with this label is complete."""
-        return self._labelled(self._state(), label) is not None
-
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The rows as of now; later writes don't change the result.
 

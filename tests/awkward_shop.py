@@ -14,6 +14,8 @@ EDGE_TIMES = (
     "2025-04-30T20:00:00.5-04:00",
     "2025-03-09T02:30:00",
     "2001-01-01T00:00:00Z",
+    "1969-12-31T23:59:59.5",
+    "1582-10-10T00:00:00",
 )
 CITIES = ("Avon", "Avon", "Avon", "avon", "Avon ", "", " ", "Éze", "Éze", "～", "😀", "a\nb")
 AMOUNTS = (24.8, 24.8, 0.0, -0.01, -7.35, 0.1, 0.2, 1234.55, 99999.99)

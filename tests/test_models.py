@@ -83,9 +83,13 @@ def test_segments_are_tight_and_ordered_by_spend(spark, data_dir):
     assert distances[customers.index, customers.segment].sum() <= 0.35 * points.size
 
 
-def test_identical_customers_share_one_segment(spark):
-    facts = frame(spark, FACT_ORDERS.ddl, [order(customer_id=name) for name in "abc"])
-    assert rows_of(segment_customers(facts), "segment") == [(0,)] * 3
+@pytest.mark.parametrize(
+    ("amounts", "segments"), [([5], [0]), ([5, 5, 5], [0, 0, 0]), ([900, 5, 5, 70], [2, 0, 0, 1])]
+)
+def test_few_distinct_customers_fill_only_some_segments(spark, amounts, segments):
+    rows = [order(customer_id=str(n), total_amount=amount) for n, amount in enumerate(amounts)]
+    found = rows_of(segment_customers(frame(spark, FACT_ORDERS.ddl, rows)))
+    assert [row[-1] for row in found] == segments
 
 
 def test_payment_failures_are_predicted(spark, data_dir):

@@ -1,6 +1,7 @@
 """Parsing, quarantine and publishing. The corrupted payloads are made up for these tests."""
 
 import json
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -53,6 +54,11 @@ CASES = {
     "null and huge": (order(city=None, tax=1e20), "incomplete", None, {"city": None, "tax": None}),
     "infinite": (order(tax=float("-inf")), "out_of_range", None, {"tax": None}),
     "at the limit": (order(tax=10**16), "out_of_range", None, {"tax": None}),
+    "endless exponent": (followed_by('"tax": 1e9999999999'), "out_of_range", None, {"tax": None}),
+    "many digits": (followed_by(f'"tax": {"9" * 400}'), "out_of_range", None, {"tax": None}),
+    "nested twins": (followed_by('"tax": {"a": 1, "a": 2}'), "type_mismatch", None, {"tax": None}),
+    "endless nesting": (followed_by(f'"tax": {"[" * 50_000}'), "malformed", "malformed", NOTHING),
+    "nested None": (followed_by('"tax": {"a": None}'), "malformed", "malformed", NOTHING),
     "null payload": (None, "empty", "empty", NOTHING),
     "blank": (" \t\r\n", "empty", "empty", NOTHING),
     "cut off": (TEXT[:-1], "malformed", "malformed", NOTHING),
@@ -83,6 +89,36 @@ def test_payload(outcomes, case):
     assert {name: row[name] for name in ORDER_FIELDS} == order() | changes
 
 
+def parsed_by_python(payload: bytes) -> tuple:
+    try:
+        members, _ = json.JSONDecoder().raw_decode(payload.decode().lstrip(" \t\r\n"))
+    except ValueError:
+        members = {}
+
+    def usable(name):
+        value = members.get(name) if isinstance(members, dict) else None
+        if name in TEXT_FIELDS:
+            return value if isinstance(value, str | None) else json.dumps(value)
+        if name == "quantity":
+            return value if type(value) is int else None
+        return value if type(value) in (int, float) and abs(value) < 1e16 else None
+
+    return tuple(map(usable, ORDER_FIELDS))
+
+
+def test_damaged_payloads_are_read_as_pythons_parser_reads_them(spark):
+    dice = random.Random(4)
+    whole = json.dumps(order(city="Éze\n", box={"tags": [1, "a"]}), ensure_ascii=False).encode()
+    payloads = [whole[:end] for end in range(len(whole))]
+    for _ in range(20_000):
+        start = dice.randrange(len(whole))
+        noise = bytes(dice.choices(b'{}[]",:\\ \n\x00-+.e019x\xc3', k=dice.randrange(3)))
+        payloads.append(whole[:start] + noise + whole[start + dice.randrange(3) :])
+    parsed = parse_messages(frame(spark, ORDER_MESSAGES.ddl, messages(payloads)))
+    rows = rows_of(parsed, "payload", *ORDER_FIELDS)
+    assert [row for row in rows if row[1:] != parsed_by_python(row[0])] == []
+
+
 def test_quarantine_keeps_each_rejected_payload_once(warehouse, parsed):
     quarantine_backlog(warehouse, parsed.where("msg_offset < 25"))
     quarantine_backlog(warehouse, parsed)

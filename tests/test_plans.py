@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.analytics.kpis import city_kpis
 from ordermill.operators.skew import lookup, salted_join
 from ordermill.plans.catalog import named_queries
-from ordermill.plans.inputs import clean_backlog
+from ordermill.plans.inputs import clean_backlog, parsed_backlog
 from ordermill.schema import FACT_ORDERS, ORDER_MESSAGES
 from ordermill.sources.warehouse import read_table, working_copy
 from ordermill.star.summaries import DAILY_KPIS, rebuild_daily_kpis
@@ -41,8 +41,10 @@ def test_status_filters_reach_the_scan(spark, sample_data, plan_of):
 
 def test_filters_do_not_multiply_the_parsing(spark, sample_data, plan_of):
     messages = clean_backlog(spark, sample_data).where("city = 'Avon' AND quantity > 1")
-    typed_and_unchecked = 2
-    assert plan_of(messages).count("from_json(") == typed_and_unchecked
+    unfiltered = parsed_backlog(spark, sample_data)
+    typed_texts_and_marked = 3
+    for rows in (messages, unfiltered):
+        assert plan_of(rows).count("from_json(") == typed_texts_and_marked
     assert plan_of(QUERIES["peak_hours"](spark, sample_data)).count("RLIKE(") == 1
 
 
