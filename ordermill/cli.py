@@ -55,11 +55,16 @@ def build_parser() -> ArgumentParser:
     command("snapshot", commands.snapshot, _warehouse, _limit)
     command("move-cold", commands.move_cold, _warehouse, _limit)
 
+    merge = command("merge", commands.merge, _warehouse)
+    merge.add_argument("folder", help="folder of message files")
+    merge.add_argument("--into", nargs="+", required=True, choices=commands.MERGE_JOBS)
+
     restore = command("restore", commands.restore, _warehouse)
     restore.add_argument("first", type=date.fromisoformat, help="first order date, as 2025-05-01")
     restore.add_argument("last", type=date.fromisoformat, help="last order date, included")
 
     command("import-files", commands.import_files, _warehouse).add_argument("folder")
+    command("replay", commands.replay, _warehouse, _topic)
     command("adopt", commands.adopt, _warehouse, _data)
     command("load", commands.load, _warehouse, _external)
     command("export", commands.export, _warehouse, _external)
@@ -68,7 +73,7 @@ def build_parser() -> ArgumentParser:
 
 
 def _data(parser: ArgumentParser) -> None:
-    parser.add_argument("--data", required=True, help="folder of <table>.parquet files")
+    parser.add_argument("--data", required=True, help="warehouse, or folder of <table>.parquet")
 
 
 def _warehouse(parser: ArgumentParser) -> None:

@@ -6,14 +6,17 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analytics import dashboard
-from ordermill.ingest import publishing, quarantine, synthetic
+from ordermill.ingest import landing, publishing, quarantine, synthetic
+from ordermill.ingest.parsing import clean_messages, parse_messages
 from ordermill.lifecycle import cold, history, imports, manifest, snapshots
 from ordermill.plans.catalog import named_queries
 from ordermill.schema import ORDERS_LIVE, RETIRED_ORDER_IDS
+from ordermill.session import cached
 from ordermill.sources.connectors import ExternalTable
 from ordermill.sources.folders import Folder
+from ordermill.sources.parquet import table_path
 from ordermill.sources.topics import FileTopic, KafkaTopic, Topic
-from ordermill.sources.warehouse import Warehouse, table_path
+from ordermill.sources.warehouse import Warehouse
 from ordermill.star import dimensions, loading, summaries, views
 from ordermill.streaming import customers, cycle, loaders, recent, retries, windows
 from ordermill.streaming.runner import UNTIL_DONE
@@ -40,6 +43,14 @@ BATCH_JOBS = {
     "backfill-facts": loading.backfill_facts,
     "compact-archive": history.compact_all_archives,
 }
+# Per table: the job that merges a backlog into it, and whether it takes only clean messages.
+MERGE_JOBS = {
+    "orders_live": (landing.land_orders, False),
+    "rejected_messages": (quarantine.quarantine_backlog, False),
+    "dim_customers": (dimensions.merge_customers, True),
+    "current_products": (dimensions.upsert_categories, True),
+    "daily_kpis": (summaries.add_to_daily_kpis, True),
+}
 TABLES = {
     spec.name: spec
     for spec in (
@@ -70,7 +81,7 @@ TABLES = {
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a data folder."""
+    """Run a named query on a data folder or a warehouse, which it leaves unchanged."""
     _deliver(named_queries()[args.name](spark, args.data), args)
 
 
@@ -109,6 +120,20 @@ def batch(spark: SparkSession, args: Namespace) -> None:
     BATCH_JOBS[args.job](_warehouse(spark, args))
 
 
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Fold a folder of messages into some tables in one go. Repeating it changes nothing."""
+    warehouse = _warehouse(spark, args)
+    with cached(parse_messages(FileTopic(args.folder).read(spark))) as parsed:
+        for target in args.into:
+            apply, takes_only_clean = MERGE_JOBS[target]
+            apply(warehouse, clean_messages(parsed) if takes_only_clean else parsed)
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish every hot or archived order once more."""
+    publishing.publish(history.stored_history(_warehouse(spark, args)), _topic(args))
+
+
 def show_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Show the dashboard's totals and city charts for the hot table."""
     totals = dashboard.snapshot(_warehouse(spark, args)[ORDERS_LIVE].read())

@@ -29,19 +29,18 @@ def items_sharing_groups(members: DataFrame, small_group: int = SMALL_GROUP) ->
         return _tally(_meetings_in_small_groups(members))
 
     degrees = members.groupBy("item").agg(F.count("*").alias("degree")).where("degree > 1")
-    sized = lookup(members, large_groups, "group")
-    weighed = checkpointed(
-        lookup(sized, checkpointed(degrees), "item", keys_from=members)
+    sized = lookup(members, large_groups, "group").fillna({"size": 0})
+    in_large = checkpointed(
+        lookup(sized.where("size > 0"), checkpointed(degrees), "item", keys_from=members)
         .where(F.col("degree").isNotNull())
-        .fillna({"size": 0})
         .withColumn("is_rare", F.col("size") > F.pow("degree", 2))
     )
-    in_small, in_large = weighed.where("size = 0"), weighed.where("size > 0")
+    in_small = sized.where("size = 0")
     direct = _meetings_in_small_groups(in_small).union(_meetings_of_common_items(in_large))
     # Where both routes find a pair, the second has counted all its groups and the first only some.
     return (
         _tally(direct)
-        .union(_overlaps_of_rare_items(weighed))
+        .union(_overlaps_of_rare_items(in_large.where("is_rare"), sized))
         .groupBy("item_a", "item_b")
         .agg(F.max("shared").alias("shared"))
     )
@@ -86,15 +85,15 @@ def _meetings_of_common_items(members: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps_of_rare_items(members: DataFrame) -> DataFrame:
+def _overlaps_of_rare_items(rare: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs that are both rare in their largest shared group and share another one.
 
     They meet once under that group for each of their other shared groups.
     """
     standing = F.struct("size", "group")
-    rare = members.where("is_rare").select("item", standing.alias("larger"))
+    larger = rare.select("item", standing.alias("larger"))
     named = checkpointed(
-        tiled_join(rare, members.select("item", standing.alias("smaller")), "item")
+        tiled_join(larger, members.select("item", standing.alias("smaller")), "item")
         .where(F.col("larger") > F.col("smaller"))
         .select("item", "larger", F.to_json(F.array("larger.group", "smaller.group")).alias("both"))
     )

@@ -1,5 +1,6 @@
 """The named queries. Each takes a session and a data folder and returns a DataFrame.
 
-A data folder holds the shop's tables as ``<name>.parquet`` and is never changed. A query that
-writes does so in a new warehouse under ``spark.checkpoint.dir``, and returns what it stored.
+A data folder holds the shop's tables as ``<name>.parquet``, or is the root of a warehouse. It is
+never changed: a query that writes does so in a new warehouse under ``spark.checkpoint.dir``, and
+returns what it stored.
 """

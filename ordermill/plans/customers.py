@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analytics import customers, sketches
+from ordermill.plans.inputs import read_table
 from ordermill.schema import FACT_ORDERS
-from ordermill.sources.warehouse import read_table
 
 
 def customer_activity(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:

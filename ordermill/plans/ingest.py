@@ -10,11 +10,11 @@ from ordermill.ingest.landing import land_orders
 from ordermill.ingest.parsing import parse_messages
 from ordermill.ingest.publishing import publish
 from ordermill.ingest.quarantine import QUARANTINE, quarantine_backlog
-from ordermill.plans.inputs import parsed_backlog
+from ordermill.plans.inputs import parsed_backlog, read_table, working_copy
 from ordermill.schema import ARCHIVED_ORDERS, FACT_ORDERS, ORDER_FIELDS, ORDERS_LIVE
 from ordermill.session import cached, new_work_folder
 from ordermill.sources.topics import FileTopic
-from ordermill.sources.warehouse import empty_warehouse, read_table, working_copy
+from ordermill.sources.warehouse import empty_warehouse
 
 
 def parse_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +49,12 @@ def arrival_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the backlog into the hot table, leaving out orders that are stored or archived."""
     warehouse = working_copy(spark, data_dir, ORDERS_LIVE, ARCHIVED_ORDERS)
+    hot, label = warehouse[ORDERS_LIVE], "backlog"
+    stored = hot.read().withColumn("is_new", F.lit(False))
     with cached(parsed_backlog(spark, data_dir)) as parsed:
-        land_orders(warehouse, parsed)
-    is_new = F.col("msg_offset").isNotNull().alias("is_new")
-    return warehouse[ORDERS_LIVE].read().select(*ORDER_FIELDS, is_new)
+        land_orders(warehouse, parsed, label)
+    inserted = hot.read_write(label).withColumn("is_new", F.lit(True))
+    return stored.union(inserted).select(*ORDER_FIELDS, "is_new")
 
 
 def extra_fields_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

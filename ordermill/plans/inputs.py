@@ -1,14 +1,51 @@
-"""Inputs that several named queries derive from a data folder."""
+"""What the named queries read. A data folder holds ``<name>.parquet`` tables or is a warehouse."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.ingest.parsing import clean_messages, parse_messages
-from ordermill.lifecycle.history import merged_history
-from ordermill.schema import ARCHIVED_ORDERS, ORDERS_LIVE
-from ordermill.sources.topics import stored_topic
-from ordermill.sources.warehouse import read_tables
+from ordermill.lifecycle.history import archived_copies, merged_history
+from ordermill.schema import ARCHIVED_ORDERS, FACT_ORDERS, ORDER_MESSAGES, ORDERS_LIVE, TableSpec
+from ordermill.sources.folders import Folder
+from ordermill.sources.parquet import spread, table_path
+from ordermill.sources.topics import FileTopic
+from ordermill.sources.warehouse import Warehouse, empty_warehouse
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, spec: TableSpec, for_json: bool = False
+) -> DataFrame:
+    """Read a table with its declared schema. ``for_json`` spreads it for costly work per row."""
+    if _is_in_warehouse(spark, data_dir, spec):
+        warehouse = Warehouse(spark, data_dir)
+        if spec == ARCHIVED_ORDERS:
+            return archived_copies(warehouse).drop("raw_json")
+        return warehouse[spec].read()
+    path = table_path(data_dir, spec)
+    rows = spark.read.schema(spec.ddl).parquet(path)
+    return spread(rows, path) if for_json else rows
+
+
+def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
+    """Read several tables."""
+    return [read_table(spark, data_dir, spec) for spec in specs]
+
+
+def working_copy(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
+    """A new warehouse with copies of some tables. Plain Parquet tables are copied on write."""
+    warehouse = empty_warehouse(spark)
+    for spec in specs:
+        if _is_in_warehouse(spark, data_dir, spec):
+            warehouse[spec].replace(read_table(spark, data_dir, spec))
+        else:
+            warehouse[spec].start_from(table_path(data_dir, spec))
+    return warehouse
+
+
+def stored_topic(data_dir: str) -> FileTopic:
+    """The ``order_messages`` table, as a topic."""
+    return FileTopic(table_path(data_dir, ORDER_MESSAGES))
 
 
 def parsed_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +61,10 @@ def clean_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_and_archived(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
     """Some fields of every hot or archived order, each order once."""
     return merged_history(*read_tables(spark, data_dir, ORDERS_LIVE, ARCHIVED_ORDERS), fields)
+
+
+def _is_in_warehouse(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    folder = Folder(spark, str(data_dir))
+    if folder.holds(f"{spec.name}.parquet"):
+        return False
+    return folder.holds(FACT_ORDERS.name) or folder.holds(ORDERS_LIVE.name)

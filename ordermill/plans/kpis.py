@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from ordermill.analytics import dashboard, kpis, pricing, sketches
 from ordermill.functions.times import MINUTE
-from ordermill.plans.inputs import clean_backlog
+from ordermill.plans.inputs import clean_backlog, read_table, working_copy
 from ordermill.schema import FACT_ORDERS, KPI_CITY, KPI_LOG, ORDERS_LIVE
-from ordermill.sources.warehouse import Warehouse, read_table, working_copy
+from ordermill.sources.warehouse import Warehouse
 from ordermill.star import summaries
 
 

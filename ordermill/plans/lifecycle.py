@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ordermill.analytics.kpis import kpis_by
 from ordermill.functions.times import order_date
 from ordermill.lifecycle import cold, history, imports, manifest, sizing, snapshots
-from ordermill.plans.inputs import hot_and_archived
+from ordermill.plans.inputs import hot_and_archived, read_table, working_copy
 from ordermill.schema import ARCHIVE_FILES, ARCHIVED_ORDERS, ORDER_FIELDS, ORDERS_LIVE
-from ordermill.sources.warehouse import empty_warehouse, read_table, working_copy
+from ordermill.sources.warehouse import empty_warehouse
 
 
 def archive_decision(spark: SparkSession, data_dir: str) -> DataFrame:

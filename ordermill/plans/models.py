@@ -10,8 +10,8 @@ from ordermill.models.prices import usual_prices
 from ordermill.models.recommendations import recommend_products
 from ordermill.models.repeat_purchases import score_repeat_purchases
 from ordermill.models.segments import segment_customers
+from ordermill.plans.inputs import read_table, read_tables
 from ordermill.schema import FACT_ORDERS, ORDERS_LIVE
-from ordermill.sources.warehouse import read_table, read_tables
 
 
 def product_price_model(spark: SparkSession, data_dir: str) -> DataFrame:

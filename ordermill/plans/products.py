@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analytics import baskets, products
-from ordermill.plans.inputs import hot_and_archived
+from ordermill.plans.inputs import hot_and_archived, read_table
 from ordermill.schema import DIM_PRODUCTS, FACT_ORDERS
-from ordermill.sources.warehouse import read_table
 from ordermill.star.dimensions import current_values
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.plans.inputs import clean_backlog
+from ordermill.plans.inputs import clean_backlog, read_table, read_tables, working_copy
 from ordermill.schema import (
     ARCHIVED_ORDERS,
     DIM_CUSTOMERS,
@@ -18,7 +18,6 @@ from ordermill.schema import (
     ORDERS_LIVE,
     TableSpec,
 )
-from ordermill.sources.warehouse import read_table, read_tables, working_copy
 from ordermill.star import checks, dimensions, joins, loading, tiers, views
 
 
@@ -27,7 +26,7 @@ def dim_customers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir, DIM_CUSTOMERS)
     pair = list(dimensions.DIMENSION_FIELDS[DIM_CUSTOMERS])
     before = warehouse[DIM_CUSTOMERS].read().select(*pair, F.lit(False).alias("is_new")).distinct()
-    dimensions.merge_dimension(warehouse, DIM_CUSTOMERS, clean_backlog(spark, data_dir))
+    dimensions.merge_customers(warehouse, clean_backlog(spark, data_dir))
     after = warehouse[DIM_CUSTOMERS].read().select(pair)
     return after.join(before, pair, "left").fillna({"is_new": True})
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.measures import order_kpis
 from ordermill.functions.money import EXACT_TOTAL, money_sum, reported
+from ordermill.plans.inputs import stored_topic, working_copy
 from ordermill.schema import (
     DIM_CUSTOMERS,
     DIM_PRODUCTS,
@@ -21,8 +22,7 @@ from ordermill.schema import (
     STAR_TABLES,
     TableSpec,
 )
-from ordermill.sources.topics import stored_topic
-from ordermill.sources.warehouse import Warehouse, working_copy
+from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming import customers, cycle, drill, loaders, recent, retries, windows
 from ordermill.streaming.runner import UNTIL_DONE
 

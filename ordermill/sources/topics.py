@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.schema import ORDER_MESSAGES
 from ordermill.sources.folders import Folder
-from ordermill.sources.warehouse import spread, table_path
+from ordermill.sources.parquet import spread
 
 MAX_KAFKA_PARTITIONS = 2**16
 
@@ -100,8 +100,3 @@ class FileTopic:
         if not Folder(spark, self.path).names():
             return 0
         return self.read(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
-
-
-def stored_topic(data_dir: str) -> FileTopic:
-    """The ``order_messages`` table of a data folder, as a topic."""
-    return FileTopic(table_path(data_dir, ORDER_MESSAGES))

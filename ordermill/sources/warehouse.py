@@ -1,17 +1,13 @@
-"""The warehouse that jobs write to, and read-only data folders of plain Parquet tables."""
+"""The warehouse that jobs read from and write to."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from ordermill.schema import TableSpec
 from ordermill.session import new_work_folder
-from ordermill.sources.folders import Folder
 from ordermill.sources.tables import Table
 
-_READ_TASK_BYTES = 128 * 2**20
-_JSON_TASK_BYTES = 256 * 2**10
-
 
 class Warehouse:
     """The stored tables and stream checkpoints of one shop.
@@ -42,46 +38,6 @@ class Warehouse:
         return f"{self.location('checkpoints')}/{job}"
 
 
-def table_path(data_dir: str, spec: TableSpec) -> str:
-    """Where a data folder keeps a table: the file or folder ``<name>.parquet``."""
-    return f"{str(data_dir).rstrip('/')}/{spec.name}.parquet"
-
-
-def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a few modest files, by their first column, ahead of costly JSON work.
-
-    Spark sizes its read tasks by compressed bytes, so one task could be left to parse millions of
-    documents while the other cores idle. An input that fills the cluster is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files, size = Folder(rows.sparkSession, path).files_and_bytes()
-    read_tasks, worthwhile_tasks = max(files, size // _READ_TASK_BYTES, 1), size // _JSON_TASK_BYTES
-    tasks = min(cores, worthwhile_tasks)
-    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * read_tasks else rows
-
-
-def read_table(
-    spark: SparkSession, data_dir: str, spec: TableSpec, for_json: bool = False
-) -> DataFrame:
-    """Read a table of a data folder with its declared schema; ``for_json`` adds ``spread``."""
-    path = table_path(data_dir, spec)
-    rows = spark.read.schema(spec.ddl).parquet(path)
-    return spread(rows, path) if for_json else rows
-
-
-def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
-    """Read several tables of a data folder."""
-    return [read_table(spark, data_dir, spec) for spec in specs]
-
-
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A new warehouse in the session's shared folder."""
     return Warehouse(spark, new_work_folder(spark))
-
-
-def working_copy(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
-    """A new warehouse that starts with copy-on-write copies of some tables of a data folder."""
-    warehouse = empty_warehouse(spark)
-    for spec in specs:
-        warehouse[spec].start_from(table_path(data_dir, spec))
-    return warehouse

@@ -95,19 +95,19 @@ def repair_dimensions(warehouse: Warehouse) -> None:
             warehouse[dimension].rewrite(partial(dimension_rows, dimension=dimension))
 
 
-def merge_dimension(warehouse: Warehouse, dimension: TableSpec, orders: DataFrame) -> None:
-    """Rewrite the customer or product dimension with each stored or newly ordered pair once.
+def merge_customers(warehouse: Warehouse, clean: DataFrame) -> None:
+    """Rewrite the customer dimension with each stored or newly sent customer and tier pair once.
 
     A stored pair keeps its latest load time, and a new pair gets the present time.
     """
-    pair = DIMENSION_FIELDS[dimension]
+    pair = DIMENSION_FIELDS[DIM_CUSTOMERS]
     loaded_at = F.coalesce(F.max("loaded_at"), F.current_timestamp())
 
     def merged(stored: DataFrame) -> DataFrame:
-        both = stored.unionByName(orders.select(*pair), allowMissingColumns=True)
+        both = stored.unionByName(clean.select(*pair), allowMissingColumns=True)
         return both.groupBy(*pair).agg(loaded_at.alias("loaded_at"))
 
-    warehouse[dimension].rewrite(merged)
+    warehouse[DIM_CUSTOMERS].rewrite(merged)
 
 
 def stored_categories(warehouse: Warehouse) -> DataFrame:

@@ -40,10 +40,12 @@ def rebuild_daily_kpis(warehouse: Warehouse) -> None:
 def add_to_daily_kpis(warehouse: Warehouse, clean: DataFrame) -> None:
     """Add a backlog of clean messages to the daily summary, rewriting only the rows it touches.
 
-    Backlogs are applied in offset order. Messages up to the highest offset in the summary are
-    counted already, so a backlog may be repeated or may overlap the one before.
+    The summary is built from the facts on first use. Backlogs must come in offset order: messages
+    up to the summary's highest offset are counted already, so one may repeat or overlap the last.
     """
     table = warehouse[DAILY_KPIS]
+    if not table.exists():
+        rebuild_daily_kpis(warehouse)
     applied = table.read().agg(F.max("last_offset")).first()[0]
     unread = clean if applied is None else clean.where(F.col("msg_offset") > applied)
     added = checkpointed(_daily_totals(unread).withColumn("new_orders", F.col("order_count")))

@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.measures import is_failed
-from ordermill.functions.times import (
-    HOUR,
-    MICROS_PER_SECOND,
-    micros_in,
-    order_time,
-    period_number,
-)
+from ordermill.functions.times import HOUR, MICROS_PER_SECOND, micros_in, order_time, period_number
 from ordermill.ingest.parsing import clean_messages, parse_messages
 from ordermill.operators.dedup import first_per_key, not_yet_stored
 from ordermill.operators.running import min_after, minutes_of_hot_keys, with_running

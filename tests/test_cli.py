@@ -3,9 +3,13 @@
 import pytest
 
 from ordermill.cli import main
+from ordermill.commands import MERGE_JOBS
+from ordermill.ingest.quarantine import QUARANTINE
 from ordermill.lifecycle.cold import COLD_ORDERS, COMPACTED_ARCHIVE
+from ordermill.plans.catalog import cross_check_sql
 from ordermill.schema import DIM_CUSTOMERS, DIM_TIME, FACT_ORDERS, KPI_CITY, ORDERS_LIVE
-from tests.support import rows_of, run_sql
+from ordermill.star.summaries import DAILY_KPIS
+from tests.support import assert_same_result, rows_of, run_sql
 
 
 @pytest.fixture
@@ -27,11 +31,12 @@ def test_from_generated_orders_to_reports(run, warehouse, tmp_path):
     assert "500.0" in run("dashboard", *store)
     assert "fact_orders/write=" in run("compact", *store)
     assert "|500|" in run("sql", "SELECT count(category) AS n FROM wide_orders", *store)
+    assert "Lahore" in run("query", "dim_location_build", "--data", warehouse.root)
     assert run("snapshot", *store) == "Archived 0 records\n"
     assert run("snapshot", *store, "--limit-mb", 0) == "Archived 500 records\n"
 
 
-def test_maintaining_adopted_tables(run, warehouse, awkward_data):
+def test_maintaining_adopted_tables(spark, run, warehouse, awkward_data, tmp_path):
     def count(sql):
         return run_sql(awkward_data, sql).num_rows
 
@@ -50,10 +55,29 @@ def test_maintaining_adopted_tables(run, warehouse, awkward_data):
     run("move-cold", *store, "--limit-mb", 0)
     hot, cold = (warehouse[spec].read().count() for spec in (ORDERS_LIVE, COLD_ORDERS))
     assert 0 < cold == count("FROM orders_live") - hot
+    run("query", "history_city_kpis", "--data", warehouse.root, "--output", tmp_path / "kpis")
+    before_archiving = run_sql(awkward_data, cross_check_sql()["history_city_kpis"])
+    assert_same_result(spark.read.parquet(str(tmp_path / "kpis")), before_archiving)
+
     printed = run("restore", "2025-05-01", "2025-05-29", *store)
     assert printed == f"Restored {warehouse[ORDERS_LIVE].read().count() - hot} orders\n"
 
 
+def test_replayed_orders_can_be_merged_into_another_warehouse(
+    run, warehouse, awkward_data, tmp_path
+):
+    first, topic = ("--warehouse", tmp_path / "first"), tmp_path / "topic"
+    run("adopt", "--data", awkward_data, *first)
+    run("replay", "--topic", topic, *first)
+    run("merge", topic, "--warehouse", warehouse.root, "--into", *MERGE_JOBS)
+
+    sent = run_sql(awkward_data, "SELECT {{order_fields}} FROM {{history}}")
+    complete = run_sql(awkward_data, "FROM {{history}} WHERE {{is_complete}}").num_rows
+    assert rows_of(warehouse[ORDERS_LIVE].read(), *sent.column_names) == rows_of(sent)
+    assert warehouse[QUARANTINE].read().count() == sent.num_rows - complete
+    assert warehouse[DAILY_KPIS].read().groupBy().sum("order_count").first()[0] == complete
+
+
 def test_a_table_survives_export_and_load(run, warehouse, awkward_data, tmp_path):
     outside = ("--format", "orc", "--option", f"path={tmp_path / 'outside'}")
     run("adopt", "--data", awkward_data, "--warehouse", tmp_path / "first")

@@ -19,8 +19,8 @@ from ordermill.models.recommendations import recommend_products
 from ordermill.models.repeat_purchases import score_repeat_purchases
 from ordermill.models.segments import segment_customers
 from ordermill.plans import models
+from ordermill.plans.inputs import read_table, read_tables
 from ordermill.schema import FACT_ORDERS, ORDERS_LIVE
-from ordermill.sources.warehouse import read_table, read_tables
 from tests.support import assert_same_result, at, frame, order, rows_of, run_sql
 
 

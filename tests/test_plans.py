@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from ordermill.analytics.kpis import city_kpis
 from ordermill.operators.skew import lookup, salted_join
 from ordermill.plans.catalog import named_queries
-from ordermill.plans.inputs import clean_backlog, parsed_backlog
+from ordermill.plans.inputs import clean_backlog, parsed_backlog, read_table, working_copy
 from ordermill.schema import FACT_ORDERS, ORDER_MESSAGES
-from ordermill.sources.warehouse import read_table, working_copy
 from ordermill.star.summaries import DAILY_KPIS, rebuild_daily_kpis
 
 QUERIES = named_queries()

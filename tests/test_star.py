@@ -90,10 +90,10 @@ def test_sql_sees_each_fact_once_with_its_current_tier(spark, star):
 
 def test_merging_customers_again_changes_nothing(spark, star):
     news = backlog(spark, order(), order(customer_id="new"), order(customer_id="x", city=None))
-    dimensions.merge_dimension(star, DIM_CUSTOMERS, news)
+    dimensions.merge_customers(star, news)
     merged = rows_of(star[DIM_CUSTOMERS].read())
     assert [row[:2] for row in merged] == [("CUST-1", "gold"), ("CUST-1", "top"), ("new", "gold")]
-    dimensions.merge_dimension(star, DIM_CUSTOMERS, news)
+    dimensions.merge_customers(star, news)
     assert rows_of(star[DIM_CUSTOMERS].read()) == merged
 
 

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from ordermill.ingest.quarantine import QUARANTINE
 from ordermill.lifecycle.snapshots import snapshot_names
+from ordermill.plans.inputs import stored_topic
 from ordermill.schema import (
     FACT_ORDERS,
     KPI_CITY,
@@ -18,7 +19,7 @@ from ordermill.schema import (
     ORDERS_LIVE,
     STAR_TABLES,
 )
-from ordermill.sources.topics import FileTopic, stored_topic
+from ordermill.sources.topics import FileTopic
 from ordermill.sources.warehouse import Warehouse
 from ordermill.star.dimensions import DIMENSION_FIELDS
 from ordermill.streaming import customers, loaders, recent, retries, windows
