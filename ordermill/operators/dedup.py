@@ -30,9 +30,9 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     """The rows of ``batch``, which is unique on ``key``, whose key is not in ``stored``.
 
     A plain anti join can only hash its right side, so it would shuffle every stored key for every
-    batch. Here the stored keys are first narrowed to those of the batch, which takes no shuffle
-    whenever Spark finds the batch small enough to broadcast.
+    batch. Here the stored keys are first narrowed to those of the batch. Spark does that during the
+    scan if the batch is small enough to broadcast, and otherwise after collapsing repeated keys.
     """
     key = list(key)
-    known = stored.select(key).join(batch.select(key), key, "left_semi").distinct()
+    known = stored.select(key).distinct().join(batch.select(key), key, "left_semi")
     return batch.join(known, key, "left_anti")

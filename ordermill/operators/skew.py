@@ -95,14 +95,15 @@ def tiled_join(
             F.ceil(F.count_if("is_left") / tile_rows).alias("left_strips"),
             F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("right_strips"),
         )
-        .where(F.col("left_strips") * F.col("right_strips") > 1)
+        .where(F.greatest("left_strips", "right_strips") > 1)
     )
     if crowded.isEmpty():
         return left.join(right, key)
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         own_strips, other_strips = (F.coalesce(f"{name}_strips", F.lit(1)) for name in (own, other))
-        return lookup(side, crowded, key).select(
+        partnered = lookup(side, crowded, key).where(other_strips > 0)
+        return partnered.select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), own_strips).alias(f"{own}_strip"),
             F.explode(F.sequence(F.lit(0), other_strips - 1)).alias(f"{other}_strip"),

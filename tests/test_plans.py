@@ -7,11 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.analytics.kpis import city_kpis
-from ordermill.operators.skew import lookup, salted_join
+from ordermill.lifecycle.cold import COLD_ORDERS, copy_to_cold
+from ordermill.operators.dedup import not_yet_stored
+from ordermill.operators.skew import lookup, salted_join, tiled_join
 from ordermill.plans.catalog import named_queries
 from ordermill.plans.inputs import clean_backlog, parsed_backlog, read_table, working_copy
-from ordermill.schema import FACT_ORDERS, ORDER_MESSAGES
+from ordermill.schema import FACT_ORDERS, ORDER_MESSAGES, ORDERS_LIVE
+from ordermill.sources.warehouse import Warehouse
 from ordermill.star.summaries import DAILY_KPIS, rebuild_daily_kpis
+from tests.support import NOON
 
 QUERIES = named_queries()
 
@@ -72,13 +76,47 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, plan_of):
     assert "salt" in plan_of(lookup(rows, table, "key", broadcast_limit=1000))
 
 
-def test_a_salted_join_spreads_even_identical_rows(spark):
+def test_a_small_batch_narrows_the_stored_keys_before_they_are_shuffled(spark, plan_of):
+    stored = spark.range(10**9).selectExpr("id % 99999999 AS key")
+    tree = plan_of(not_yet_stored(spark.range(5).toDF("key"), stored, ["key"])).split("\n\n")[0]
+    assert "- Exchange" not in tree.partition("BroadcastHashJoin LeftSemi")[2] != ""
+
+
+@pytest.fixture
+def shuffling(spark):
+    """A session that shuffles every join into 16 tasks, as a large one would into thousands."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "16")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = session.range(0, 48_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key")
-    joined = salted_join(rows, session.range(48_000).toDF("key"), "key", hot=[0])
-    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    return session
+
+
+def rows_per_task(rows):
+    return [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_salted_join_spreads_even_identical_rows(shuffling):
+    rows = shuffling.range(0, 48_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    loads = rows_per_task(salted_join(rows, shuffling.range(48_000).toDF("key"), "key", hot=[0]))
     assert sum(loads) == 48_000
     assert max(loads) < 48_000 / 6
+
+
+def test_a_tiled_join_spreads_the_matches_of_one_key(shuffling):
+    left, right = (shuffling.range(300).selectExpr("id div 300 AS key", f"id AS {n}") for n in "ab")
+    loads = rows_per_task(tiled_join(left, right, "key", tile_rows=30))
+    assert sum(loads) == 300 * 300
+    assert max(loads) < 300 * 300 / 6
+
+
+def test_a_large_date_is_archived_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    warehouse = Warehouse(session, str(tmp_path))
+    orders = session.range(0, 20_000, 1, 4).selectExpr(
+        "md5(string(id)) AS order_id", "'2025-05-30T12:00:00.' || id AS order_timestamp"
+    )
+    warehouse[ORDERS_LIVE].append(orders)
+    copy_to_cold(warehouse, NOON)
+    assert len(warehouse[COLD_ORDERS].read().inputFiles()) == 4
