@@ -1,5 +1,6 @@
 """Order times and their calendar parts, always in UTC whatever the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -78,6 +79,11 @@ def calendar_start(date: Column, period: str) -> Column:
     return date if period == "day" else F.trunc(date, period)
 
 
+def is_among(date: Column, days: Iterable[str]) -> Column:
+    """Whether a date is one of ``days``, given as text since Python's dates cover fewer years."""
+    return date.isin([F.lit(day).cast("date") for day in days])
+
+
 def order_time() -> Column:
     """The instant of an order, null if its ``order_timestamp`` is unreadable."""
     return parse_iso_time(F.col("order_timestamp"))

@@ -1,13 +1,13 @@
 """The cold archive: JSON records in one folder per order date, each order once."""
 
 import logging
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import money_sum
-from ordermill.functions.times import order_date, order_time
+from ordermill.functions.times import is_among, order_date, order_time
 from ordermill.lifecycle.manifest import MANIFEST, describe_archives, record_archives
 from ordermill.lifecycle.sizing import HOT_LIMIT_MB, size_by_date
 from ordermill.lifecycle.snapshots import SNAPSHOTS, ArchiveMismatch
@@ -51,19 +51,20 @@ def folder_report(archive: DataFrame) -> DataFrame:
     )
 
 
-def dates_to_move(live: DataFrame, budget_mb: float) -> list[date]:
-    """The order dates that don't fit when whole dates are kept, newest first, within the budget.
+def dates_to_move(live: DataFrame, budget_mb: float) -> list[str]:
+    """The ISO dates that don't fit when whole dates are kept, newest first, within the budget.
 
     The newest date stays even if it alone is too large. Only one size per date is collected.
     """
     dated = size_by_date(live).where(F.col("order_date").isNotNull())
-    older = sorted(dated.select("order_date", "retained_mb").collect())[:-1]
-    return [day for day, retained_mb in older if retained_mb > budget_mb]
+    sizes = dated.select(F.unix_date("order_date"), F.expr("string(order_date)"), "retained_mb")
+    older = sorted(sizes.collect())[:-1]
+    return [day for _, day, retained_mb in older if retained_mb > budget_mb]
 
 
 def move_to_cold(
     warehouse: Warehouse, archived_at: datetime, budget_mb: float = HOT_LIMIT_MB
-) -> list[date]:
+) -> list[str]:
     """Move the oldest dates out of the hot table until it fits its budget, and return them.
 
     The hot table changes last, in one step, after the archive has been read back and checked. A
@@ -72,7 +73,7 @@ def move_to_cold(
     """
     hot = warehouse[ORDERS_LIVE]
     dates = dates_to_move(hot.read(), budget_mb)
-    is_leaving = _is_among(order_date(), dates)
+    is_leaving = F.coalesce(is_among(order_date(), dates), F.lit(False))
 
     def archive_and_keep_the_rest(live: DataFrame) -> DataFrame:
         _retire(warehouse, live.where(is_leaving), dates, archived_at)
@@ -123,12 +124,12 @@ def verify_each_order_once(archive: DataFrame, source: DataFrame) -> None:
 
 
 def _retire(
-    warehouse: Warehouse, leaving: DataFrame, dates: list[date], archived_at: datetime
+    warehouse: Warehouse, leaving: DataFrame, dates: list[str], archived_at: datetime
 ) -> None:
     """Archive the orders of some dates, check and record that, and remember their ids."""
 
     def archive_of_those_dates() -> DataFrame:
-        rows = warehouse[COLD_ORDERS].read().where(_is_among(F.col("order_date"), dates))
+        rows = warehouse[COLD_ORDERS].read().where(is_among(F.col("order_date"), dates))
         return rows.select("order_id", "order_timestamp", "archived_at")
 
     _add_to_cold(warehouse, leaving, archive_of_those_dates(), archived_at)
@@ -151,11 +152,6 @@ def _add_to_cold(
     warehouse[COLD_ORDERS].append(_by_date(missing.withColumn("archived_at", F.lit(archived_at))))
 
 
-def _is_among(day: Column, dates: list[date]) -> Column:
-    day_numbers = [(listed - date(1970, 1, 1)).days for listed in dates]
-    return F.coalesce(F.unix_date(day).isin(day_numbers), F.lit(False))
-
-
 def _by_date(orders: DataFrame) -> DataFrame:
     """Bring each date's rows together for writing. Spark splits a date that is too large."""
     return orders.select("*", order_date()).hint("rebalance", "order_date")

@@ -9,7 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import order_date, order_time, utc_date, utc_hour, utc_minute
+from ordermill.functions.times import (
+    is_among,
+    order_date,
+    order_time,
+    utc_date,
+    utc_hour,
+    utc_minute,
+)
 from ordermill.operators.dedup import not_yet_stored
 from ordermill.schema import (
     DIM_CUSTOMERS,
@@ -75,8 +82,9 @@ def extend_dimension(
     table = warehouse[dimension]
     stored = table.read()
     if dimension == DIM_TIME and table.exists():
-        dates = [row.order_date for row in orders.select(order_date()).distinct().collect()]
-        stored = stored.where(F.col("date").isin(*filter(None, dates)) | F.col("date").isNull())
+        dates = orders.select(order_date().cast("string")).distinct().collect()
+        is_touched = is_among(F.col("date"), (day for (day,) in dates if day))
+        stored = stored.where(is_touched | F.col("date").isNull())
     rows = dimension_rows(orders, dimension)
     table.append(not_yet_stored(rows, stored, DIMENSION_FIELDS[dimension]), label)
 

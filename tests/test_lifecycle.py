@@ -64,7 +64,7 @@ def test_copying_to_the_cold_archive_twice_doubles_nothing(warehouse, hot):
 
 @pytest.mark.parametrize(("rows", "days"), [(4, []), (3.99, [28]), (2, [28]), (0, [28, 29])])
 def test_whole_dates_stay_while_they_fit_and_the_newest_always(hot, rows, days):
-    assert cold.dates_to_move(hot, rows * ROW_MB) == [date(2025, 5, day) for day in days]
+    assert cold.dates_to_move(hot, rows * ROW_MB) == [f"2025-05-{day}" for day in days]
 
 
 @pytest.mark.parametrize(

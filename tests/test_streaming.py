@@ -12,6 +12,7 @@ from ordermill.ingest.quarantine import QUARANTINE
 from ordermill.lifecycle.snapshots import snapshot_names
 from ordermill.plans.inputs import stored_topic
 from ordermill.schema import (
+    DIM_TIME,
     FACT_ORDERS,
     KPI_CITY,
     KPI_LOG,
@@ -124,6 +125,14 @@ def test_a_half_written_batch_is_completed_once(shop, cut_off):
     assert set(facts) == set(log)
 
 
+def test_dates_at_the_ends_of_the_calendar_do_not_stop_the_load(shop):
+    times = ("0000-01-01T00:00:00", "9999-12-31T23:00:00-05:00")
+    for _ in range(2):
+        shop.deliver(*(order(order_timestamp=time) for time in times))
+    shop.run(loaders.start_star_schema)
+    assert shop.rows(DIM_TIME, "order_timestamp", "hour") == [(times[0], 0), (times[1], 4)]
+
+
 def test_a_timed_job_keeps_running_and_reports_its_message_counts(shop):
     query = loaders.start_live_orders(shop.stream(), shop.warehouse, every=timedelta(seconds=1))
     try:
