@@ -9,9 +9,11 @@ Bytes are held as Latin-1 characters, which is what the Aho-Corasick automaton c
 """
 
 import base64
+import re
 import struct
 from collections.abc import Callable, Hashable, Sequence
 from functools import cached_property
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -29,6 +31,20 @@ from ordermill.llm.words import python_strings, utf8_bytes
 # The public GPT-2 split: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers added after Unicode 16, which tiktoken still splits off as other signs.
+_NEWER_CHARACTERS = re.compile(
+    "[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢"
+    "꟱꭬꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    "\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5"
+    "\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f"
+    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+
 _MOST_TOKENS = 2**22
 _MEMO_ENTRIES = 300_000
 _MEMO_PIECE_CHARS = 64
@@ -169,7 +185,15 @@ class _BacktrackingEncoder:
 
     def packed_ids(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
-        return b"".join(map(self._pieces.__getitem__, self._splitter.findall(text)))
+        return b"".join(map(self._pieces.__getitem__, self._split(text)))
+
+    def _split(self, text: str) -> list[str]:
+        is_latin = len(text.encode("latin-1", errors="ignore")) == len(text)
+        masked = text if is_latin else _NEWER_CHARACTERS.sub("�", text)
+        pieces = self._splitter.findall(masked)
+        if masked == text:
+            return pieces
+        return [text[a:b] for a, b in pairwise(accumulate(map(len, pieces), initial=0))]
 
     def _encode_piece(self, piece: str) -> bytes:
         raw = piece.encode().decode("latin-1")
