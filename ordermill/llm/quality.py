@@ -29,7 +29,7 @@ _REPEAT_MARK = 2
 
 @dataclass(frozen=True)
 class Subwords:
-    """What is embedded: words and character n-grams, as they are written, in ``2 ** bits`` rows."""
+    """What is embedded in ``2 ** bits`` rows: words, word pairs and character n-grams, as written."""
 
     char_widths: tuple[int, ...] = (3, 4)
     bits: int = 18
@@ -42,7 +42,9 @@ class Subwords:
     def _hashes(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words, offsets = word_hashes(texts, fold_case=False)
         is_new = arrays.changes(words, arrays.row_numbers(offsets))
-        yield np.where(is_new, words, _REPEAT_MARK), offsets
+        marked = np.where(is_new, words, _REPEAT_MARK)
+        yield marked, offsets
+        yield ngram_hashes(marked, offsets, 2)
         yield np.full(len(texts), _END_MARK, np.uint64), np.arange(len(texts) + 1)
         characters = code_points(texts)
         for width in self.char_widths:
