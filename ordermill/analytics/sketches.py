@@ -1,6 +1,7 @@
 """Estimates from mergeable sketches. Tasks exchange fixed-size summaries instead of orders."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,12 +49,12 @@ def heavy_hitters(
     dimensions: Sequence[str] = ("customer_id", "product_id"),
     share: float = 0.005,
 ) -> DataFrame:
-    """Every value that holds at least ``share`` of the orders, with its estimated count.
+    """Every value that holds at least ``share`` of the orders, with its count.
 
-    Counts are off by under a tenth of that share, so reporting from nine tenths of it misses no
-    such value, and reports none with under eight tenths.
+    These counts are exact. Sketches of frequent values would all have to be merged by one task.
     """
-    leaders = orders.agg(*(frequent_values(name, 0.9 * share).alias(name) for name in dimensions))
-    return leaders.unpivot([], None, "dimension", "leaders").selectExpr(
-        "dimension", "inline(leaders) AS (key_value, order_count)"
+    leaders = (
+        frequent_values(orders, name, share).select(F.lit(name), name, "count")
+        for name in dimensions
     )
+    return reduce(DataFrame.union, leaders).toDF("dimension", "key_value", "order_count")

@@ -26,6 +26,12 @@ def row_digest(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
+def within_offsets_of(batch: DataFrame) -> Column:
+    """Whether ``msg_offset`` is in a batch's range. It skips most of a table sorted by offset."""
+    lowest, highest = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    return F.col("msg_offset").between(F.lit(lowest), F.lit(highest))
+
+
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``batch``, which is unique on ``key``, whose key is not in ``stored``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import MINUTE, period_number
 from ordermill.operators.skew import hot_keys
+from ordermill.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,11 @@ def with_running(
     )
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``range``, which cuts rows along ``order`` into even blocks for ``with_running``."""
+    return checkpointed(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+
+
 def minutes_of_hot_keys(rows: DataFrame, key: str, instant: str) -> Column:
     """Blocks for ``with_running`` that cut the hot keys of ``rows`` by minute, and no others."""
     return F.when(F.col(key).isin(hot_keys(rows, key)), period_number(instant, MINUTE))

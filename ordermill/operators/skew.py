@@ -1,8 +1,6 @@
 """Finding the keys that hold much of a table, and joining in spite of them."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.session import checkpointed, shuffle_partitions
@@ -10,23 +8,16 @@ from ordermill.session import checkpointed, shuffle_partitions
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 TILE_ROWS = 1_000
 
-# A sketch that tracks m values miscounts by less than 3.5 / m of the rows. Tracking this many
-# values per reportable one keeps the error under a tenth of the reporting threshold.
-_TRACKED_PER_REPORTED = 35
 _BYTES_PER_CELL = 16
 
 
-def frequent_values(column: str, min_share: float) -> Column:
-    """Aggregate: the values estimated to fill at least ``min_share`` of the rows.
+def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
+    """The values that fill at least ``min_share`` of the rows, each with its exact ``count``.
 
-    Gives an array of ``(item, count)`` with at most ``1 / min_share`` entries. Each task sends on
-    one sketch of fixed size, so the values themselves are never shuffled.
+    There are at most ``1 / min_share`` of them. Tasks count before they shuffle, and the counts
+    are summed by all tasks.
     """
-    most = math.ceil(1 / min_share)
-    leaders = F.call_function(
-        "approx_top_k", F.col(column), F.lit(most), F.lit(most * _TRACKED_PER_REPORTED)
-    )
-    return F.filter(leaders, lambda leader: leader["count"] >= F.count("*") * min_share)
+    return rows.groupBy(column).count().where(F.col("count") >= rows.count() * min_share)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -35,8 +26,8 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     There are at most 10,000 of them. Callers use them to choose a route, never to choose a result.
     """
     partitions = min(max(shuffle_partitions(rows.sparkSession), 50), 10_000)
-    leaders = rows.agg(frequent_values(key, 1 / partitions)).first()[0]
-    return [leader["item"] for leader in leaders if leader["item"] is not None]
+    leaders = frequent_values(rows, key, 1 / partitions).collect()
+    return [value for value, _ in leaders if value is not None]
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -56,28 +47,23 @@ def lookup(
     """Left join ``rows`` to a ``table`` that has one row per ``key``.
 
     The table is measured first, so pass it checkpointed. Within ``broadcast_limit`` bytes it is
-    broadcast and ``rows`` stay where they are. Beyond that both are shuffled, hot keys salted.
+    broadcast and ``rows`` stay where they are. Beyond that both are shuffled, but for hot keys.
     If ``rows`` are costly to compute, name a cheaper source of the same keys in ``keys_from``.
     """
     if size_in_bytes(table) <= broadcast_limit:
         return rows.join(F.broadcast(table), key, "left")
-    return salted_join(rows, table, key, hot_keys(rows if keys_from is None else keys_from, key))
+    return split_join(rows, table, key, hot_keys(rows if keys_from is None else keys_from, key))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list) -> DataFrame:
-    """Left join that spreads the rows of each ``hot`` key over all shuffle partitions.
+def split_join(rows: DataFrame, table: DataFrame, key: str, hot: list) -> DataFrame:
+    """Left join in which rows with a ``hot`` or null key stay put, and only the rest are shuffled.
 
-    The salt is the number of a row's input partition. Unlike a hash of the row it also spreads
-    identical rows, and unlike a random number it is the same when a task is retried.
+    The table's one row for each hot key is broadcast. ``rows`` are read twice, and later filters
+    reach both scans.
     """
-    if not hot:
-        return rows.join(table, key, "left")
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin(hot)
-    salted = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copies, [key, "salt"], "left").drop("salt")
+    is_hot = F.col(key).isin(hot) | F.col(key).isNull()
+    crowded = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, "left")
+    return crowded.union(rows.where(~is_hot).join(table, key, "left"))
 
 
 def tiled_join(
