@@ -6,35 +6,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import timed
+from ordermill.operators.skew import lookup
 from ordermill.session import checkpointed
 
-HISTORY_WEEKS = 12
+HALF_LIFE_WEEKS = 6
 # A city's own trend and weekday pattern weigh as much as the shop's once it has this many orders.
 _PRIOR_ORDERS = 5_000
+# That of two equal weeks. A shorter history gives a flatter line, and not a wild one.
+_LEAST_WEEK_VARIANCE = 0.25
 
 
-def forecast_city_demand(facts: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
+def forecast_city_demand(
+    facts: DataFrame, cutoff: date, days: int = 14, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """Forecast the distinct orders of each city known at ``cutoff``, for that and the next days.
 
     The model is a least-squares line through a city's weekly totals, shared out over the weekdays.
     Both parts follow from a few sums, to which a day without orders adds nothing. Small cities
     borrow their trend and pattern from the whole shop. ``actual_orders`` is what then happened.
+
+    All history counts. A week's weight halves every ``half_life_weeks`` and is in proportion to the
+    shop's orders in it, so that a few misdated orders do not pass for years of empty weeks.
     """
     demand = checkpointed(
         timed(facts)
         .groupBy("city", F.datediff("order_date", F.lit(cutoff)).alias("day"))
         .agg(F.count_distinct("order_id").alias("actual_orders"))
     )
-    past = demand.where("day < 0")
-    shop = past.agg(*_history_sums()).first()
-    cities = past.groupBy("city").agg(*_history_sums())
+    past = demand.where("day < 0").withColumn("week", _week())
+    weights = checkpointed(_week_weights(past, half_life_weeks))
+    weeks, first_moment, second_moment = weights.agg(
+        *(F.sum(F.col("weight") * F.pow("week", power)) for power in range(3))
+    ).first()
+    if not weeks:
+        weeks, first_moment, second_moment = 1, 0, 0
+    middle_week = first_moment / weeks
+    week_variance = max(second_moment / weeks - middle_week**2, _LEAST_WEEK_VARIANCE)
+    weighted = lookup(past, weights, "week")
+    shop = weighted.agg(*_history_sums()).first()
+    cities = weighted.groupBy("city").agg(*_history_sums())
 
     def per_order(city_sum: Column, shop_sum: Column) -> Column:
-        prior = _PRIOR_ORDERS * shop_sum.cast("double") / max(shop.orders, 1)
+        prior = _PRIOR_ORDERS * shop_sum / max(shop.orders, 1)
         return (city_sum + prior) / (F.col("orders") + _PRIOR_ORDERS)
 
-    weeks = -(shop.first_week or -1)
-    middle_week, week_variance = -(weeks + 1) / 2, (weeks**2 - 1) / 12 or 1
     growth = (per_order(F.col("week_sum"), F.lit(shop.week_sum)) - middle_week) / week_variance
     week_total = F.col("orders") / weeks * (1 + growth * (_week() - middle_week))
     day_share = per_order(F.col("by_weekday")[_weekday()], F.lit(shop.by_weekday)[_weekday()])
@@ -50,15 +65,21 @@ def forecast_city_demand(facts: DataFrame, cutoff: date, days: int = 14) -> Data
     )
 
 
+def _week_weights(past: DataFrame, half_life_weeks: float) -> DataFrame:
+    """A ``weight`` for each ``week`` with orders. The greatest is 1."""
+    log_weight = F.log2(F.sum("actual_orders")) + F.col("week") / half_life_weeks
+    weeks = past.groupBy("week").agg(log_weight.alias("log_weight"))
+    greatest = weeks.agg(F.max("log_weight")).first()[0] or 0
+    return weeks.select("week", F.pow(2, F.col("log_weight") - greatest).alias("weight"))
+
+
 def _history_sums() -> list[Column]:
-    is_recent = _week() >= -HISTORY_WEEKS
-    orders = F.when(is_recent, F.col("actual_orders"))
+    orders = F.col("actual_orders") * F.col("weight")
     by_weekday = (F.zeroifnull(F.sum(F.when(_weekday() == day, orders))) for day in range(7))
     return [
         F.zeroifnull(F.sum(orders)).alias("orders"),
         F.zeroifnull(F.sum(orders * _week())).alias("week_sum"),
         F.array(*by_weekday).alias("by_weekday"),
-        F.min(F.when(is_recent, _week())).alias("first_week"),
     ]
 
 

@@ -1,7 +1,6 @@
 """Logistic regression on grouped examples, shared by the models that predict an outcome."""
 
 from collections.abc import Sequence
-from operator import mul
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -10,24 +9,32 @@ from pyspark.sql import functions as F
 
 from ordermill.session import checkpointed
 
-_GRID_STEP = 0.1
+GRID_STEP = 0.1
+CATEGORY_SLOTS = 1_024
+
 _PENALTY = 1e-3
-# A category's value gets a weight of its own if at least this share of the examples has it.
-_MIN_VALUE_SHARE = 0.005
 
 
 def fit_probability(
-    examples: DataFrame, outcome: str, numbers: Sequence[str], categories: Sequence[str] = ()
+    examples: DataFrame,
+    outcome: str,
+    numbers: Sequence[str],
+    categories: Sequence[str] = (),
+    grid_step: float = GRID_STEP,
+    category_slots: int = CATEGORY_SLOTS,
 ) -> Column:
     """Learn a boolean ``outcome``, and return its probability as an expression on the features.
 
-    ``numbers`` are non-null features on a logarithmic scale, and ``categories`` are text. For the
-    fit the numbers are put on a grid and equal examples become one weighted row. All examples
-    count, yet the cost of the solver's passes does not grow with their number.
+    ``numbers`` are non-null features on a logarithmic scale. For the fit they are rounded to
+    multiples of ``grid_step``, and equal examples become one weighted row. All examples count, yet
+    the cost of the solver's passes does not grow with their number. Every value of ``categories``,
+    however rare, is hashed to one of ``category_slots`` weights.
     """
-    gridded = ((F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in numbers)
+    slots = {name: F.pmod(F.xxhash64(name), F.lit(category_slots)) for name in categories}
+    gridded = [(F.rint(F.col(name) / grid_step) * grid_step).alias(name) for name in numbers]
+    gridded += [slot.alias(name) for name, slot in slots.items()]
     label = F.col(outcome).cast("int").alias("label")
-    cells = examples.groupBy(*gridded, *categories, label).count()
+    cells = examples.groupBy(*gridded, label).count()
     # In a fixed order, the same examples give the same model however they were partitioned.
     cells = checkpointed(cells.orderBy(cells.columns))
     seen = dict(cells.groupBy("label").sum("count").collect())
@@ -36,21 +43,19 @@ def fit_probability(
         # With one outcome or none there is nothing to tell apart: use the smoothed share.
         return F.lit((seen.get(1, 0) + 1) / (total + 2))
 
-    features = [*map(F.col, numbers), *_indicators(cells, categories, total * _MIN_VALUE_SHARE)]
+    used = cells.agg(F.struct(*(F.sort_array(F.collect_set(name)) for name in slots))).first()[0]
+    indicators = (_one_hot(name, own) for name, own in zip(slots, used, strict=True))
+    features = array_to_vector(F.concat(F.array(*numbers), *indicators))
     solver = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-4)
-    model = solver.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
-    terms = map(mul, features, model.coefficients.toArray().tolist())
+    model = solver.fit(cells.withColumn("features", features))
+
+    weights = iter(model.coefficients.toArray().tolist())
+    terms = [F.col(name) * next(weights) for name in numbers]
+    for slot, own in zip(slots.values(), used, strict=True):
+        weight_of = F.map_from_arrays(F.lit(own), F.lit([next(weights) for _ in own]))
+        terms.append(F.zeroifnull(weight_of[slot.cast("int")]))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def _indicators(cells: DataFrame, categories: Sequence[str], min_examples: float) -> list[Column]:
-    """A feature of 0 or 1 for each common value of each category."""
-    if not categories:
-        return []
-    common = (
-        cells.unpivot("count", list(categories), "name", "value")
-        .groupBy("name", "value")
-        .agg(F.sum("count").alias("examples"))
-        .where(F.col("value").isNotNull() & (F.col("examples") >= min_examples))
-    )
-    return [F.col(row.name).eqNullSafe(row.value).cast("int") for row in sorted(common.collect())]
+def _one_hot(column: str, values: list[int]) -> Column:
+    return F.transform(F.lit(values), lambda value: (value == F.col(column)).cast("double"))

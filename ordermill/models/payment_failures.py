@@ -22,14 +22,18 @@ def score_payment_failures(facts: DataFrame, orders: DataFrame, cutoff: date) ->
     ``is_failed`` is reported for evaluation and plays no part in the score.
     """
     # A repeated fact would otherwise be weighed twice and give away its own outcome.
-    past = checkpointed(_described(timed(facts).where(F.col("order_date") < cutoff)).distinct())
+    past = _described(timed(facts).where(F.col("order_date") < cutoff)).distinct()
     records = checkpointed(
         past.groupBy("customer_id").agg(
-            F.count("*").alias("orders"), F.count_if("is_failed").alias("failures")
+            F.count("*").alias("orders"),
+            F.count_if("is_failed").alias("failures"),
+            F.count("log_amount").alias("amounts"),
+            F.sum("log_amount").alias("log_total"),
         )
     )
-    shop_rate, usual_amount = past.agg(
-        (F.count_if("is_failed") + 1) / (F.count("*") + 2), F.zeroifnull(F.avg("log_amount"))
+    shop_rate, usual_amount = records.agg(
+        F.coalesce((F.sum("failures") + 1) / (F.sum("orders") + 2), F.lit(0.5)),
+        F.zeroifnull(F.try_divide(F.sum("log_total"), F.sum("amounts"))),
     ).first()
 
     def with_record(rows: DataFrame, own_orders: int, own_failures: Column | int) -> DataFrame:

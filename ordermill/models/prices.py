@@ -1,121 +1,93 @@
 """Each product's usual price, by discarding outliers again and again until none is left.
 
-The facts are first reduced to a histogram of cents. A product whose histogram is checked to be
-small is then finished in one step. Any other is clipped by passes over the whole cluster.
+The facts are reduced to a histogram of cents. A round is one aggregate and one join, over the
+products that are not settled yet. Every decision is made in exact integers, so a price exactly on
+the limit is kept however large it is.
 
-With n prices that add up to ``total``, a price p is usual if ``abs(n * p - total)`` is at most n
-times the allowed deviation. In that form a price exactly on the limit is recognised and kept.
+A product's n prices are described by four integers. They add up to ``n * centre + excess``, where
+``centre`` is the mean in whole cents. Their squared distances from the centre add up to
+``(n - 1) * spread + rest``, a sum that can itself be too long for a decimal.
 """
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from itertools import accumulate
-from math import isqrt, sqrt
-from operator import mul
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.functions.money import cents
 from ordermill.operators.skew import lookup
 from ordermill.session import checkpointed
 
 MAX_DEVIATIONS = 3
-# The most distinct prices that are gathered in one row: 16 MB of prices and counts.
-PRICES_PER_ROW = 1_000_000
 
-_CLIPPED = pa.schema(
-    {
-        "product_id": pa.string(),
-        "kept_count": pa.int64(),
-        "outlier_count": pa.int64(),
-        "mean_price": pa.float64(),
-        "price_stddev": pa.float64(),
-    }
-)
+_WIDE = "DECIMAL(38, 0)"
+# A price is split into a high and a low digit of this base, whose products can be summed.
+_BASE = 10**9
+# A term of this size outweighs all that follow it, so a larger one need not be carried along.
+_DECISIVE = "1e21BD"
 
 
-def usual_prices(facts: DataFrame, prices_per_row: int = PRICES_PER_ROW) -> DataFrame:
+def usual_prices(facts: DataFrame) -> DataFrame:
     """Per product: the numbers of kept and discarded prices, and the kept ones' mean and spread."""
-    prices = facts.groupBy("product_id", cents("unit_price").alias("price"))
-    histogram = checkpointed(prices.count())
-    varied = checkpointed(_price_ranges(histogram).where(F.col("prices") > prices_per_row))
-    if varied.isEmpty():
-        return _clip_in_one_step(histogram)
-    marked = lookup(histogram, varied.select("product_id", "prices"), "product_id")
-    return _clip_in_one_step(marked.where("prices IS NULL")).union(
-        _clip_in_passes(checkpointed(marked.where("prices IS NOT NULL").drop("prices")))
+    bars = checkpointed(facts.groupBy("product_id", cents("unit_price").alias("price")).count())
+    rounds = [checkpointed(_moments(bars))]
+    while not (unsettled := rounds[-1].where("NOT is_settled")).isEmpty():
+        kept = lookup(bars, unsettled, "product_id").where(_is_usual("price"))
+        bars = checkpointed(kept.select(bars.columns))
+        rounds.append(checkpointed(_moments(bars)))
+
+    settled = reduce(DataFrame.union, rounds).where("is_settled")
+    return settled.join(rounds[0].selectExpr("product_id", "n AS all"), "product_id").selectExpr(
+        "product_id",
+        "n AS kept_count",
+        "`all` - n AS outlier_count",
+        "(centre + double(excess) / n) / 100 AS mean_price",
+        "sqrt(spread + try_divide(rest - pow(excess, 2) / n, n - 1)) / 100 AS price_stddev",
     )
 
 
-def _clip_in_one_step(histogram: DataFrame) -> DataFrame:
-    """Clip with running sums in unbounded integers. The kept prices are always one range."""
-
-    def clip(product_id: str, prices: list[int], counts: list[int]) -> tuple:
-        amounts = list(map(mul, prices, counts))
-        sums = [[0, *accumulate(terms)] for terms in (counts, amounts, map(mul, prices, amounts))]
-        first, end, before = 0, len(prices), None
-        while (first, end) != before:
-            n, total, squares = (running[end] - running[first] for running in sums)
-            scatter = n * squares - total**2
-            reach = isqrt(MAX_DEVIATIONS**2 * n * scatter // max(n - 1, 1))
-            before = (first, end)
-            first = bisect_left(prices, total - reach, *before, key=n.__mul__)
-            end = bisect_right(prices, total + reach, *before, key=n.__mul__)
-        deviation = sqrt(scatter / (n * (n - 1))) / 100 if n > 1 else None
-        return product_id, n, sum(counts) - n, total / (100 * n), deviation
-
-    def clip_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = list(map(clip, *(column.to_pylist() for column in batch.columns)))
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_CLIPPED)))
-
-    return (
-        histogram.repartition("product_id")
-        .groupBy("product_id")
-        .agg(F.sort_array(F.collect_list(F.struct("price", "count"))).alias("bars"))
-        .select("product_id", "bars.price", "bars.count")
-        .mapInArrow(clip_all, from_arrow_schema(_CLIPPED))
+def _moments(bars: DataFrame) -> DataFrame:
+    """Per product: ``n``, the four integers, and whether even its extreme prices are usual."""
+    digits = bars.selectExpr("*", f"CAST(count AS {_WIDE}) AS weight", *_digits("price", "h", "l"))
+    products = {name: " * ".join(["weight", *name]) for name in ("h", "l", "hh", "hl", "ll")}
+    sums = digits.groupBy("product_id").agg(
+        F.sum("count").alias("n"),
+        F.min("price").alias("lowest"),
+        F.max("price").alias("highest"),
+        *(F.expr(f"sum({product}) AS {name}") for name, product in products.items()),
     )
+    # The three digits of the squared distances, highest first, go through a long division.
+    squares = (
+        "hh - 2 * ch * h + ch * ch * count",
+        "2 * (hl - ch * l - cl * h + ch * cl * count)",
+        "ll - 2 * cl * l + cl * cl * count",
+    )
+    moments = (
+        sums.selectExpr("*", f"h * {_BASE} + l AS total", f"CAST(n AS {_WIDE}) AS count")
+        .selectExpr("*", "bigint(round(total / n)) AS centre", "0 AS spread", "0 AS rest")
+        .selectExpr("*", "total - count * centre AS excess", *_digits("centre", "ch", "cl"))
+    )
+    for digit in squares:
+        carried, divisor = f"(rest * {_BASE} + {digit})", "greatest(n - 1, 1)"
+        quotient = F.expr(f"CAST(spread AS {_WIDE}) * {_BASE} + {carried} div {divisor}")
+        moments = moments.withColumns({"spread": quotient, "rest": F.expr(f"{carried} % {divisor}")})
+    is_settled = (_is_usual("lowest") & _is_usual("highest")).alias("is_settled")
+    return moments.select("product_id", "n", "centre", "excess", "spread", "rest", is_settled)
 
 
-def _clip_in_passes(histogram: DataFrame) -> DataFrame:
-    """Narrow each product's range of prices, one pass over the histogram after another."""
-
-    def bars_within(ranges: DataFrame) -> DataFrame:
-        return lookup(histogram, ranges, "product_id").where("price BETWEEN lowest AND highest")
-
-    # Measured from the lowest kept price, the sums lose no precision to the size of the prices.
-    distance = (F.col("price") - F.col("lowest")).cast("double")
-    sums = [
-        F.sum(F.col("count") * F.pow(distance, power)).alias(name)
-        for power, name in enumerate(("n", "total", "squares"))
-    ]
-    n, total = F.col("n"), F.col("total")
-    scatter = F.greatest(n * F.col("squares") - total * total, F.lit(0.0))
-    is_usual = F.pow(n * distance - total, 2) * (n - 1) <= MAX_DEVIATIONS**2 * n * scatter
+def _is_usual(price: str) -> Column:
+    """``(price - mean) ** 2 <= 9 * variance``, multiplied out by ``n - 1`` and then by ``n``."""
 
-    ranges, is_settled = checkpointed(_price_ranges(histogram)), False
-    while not is_settled:
-        moments = checkpointed(bars_within(ranges).groupBy(ranges.columns).agg(*sums))
-        before, ranges = ranges, checkpointed(_price_ranges(bars_within(moments).where(is_usual)))
-        is_settled = ranges.subtract(before).isEmpty()
+    def capped(term: str) -> str:
+        return f"least(greatest({term}, -{_DECISIVE}), {_DECISIVE})"
 
-    all_rows = histogram.groupBy("product_id").agg(F.sum("count").alias("rows"))
-    return all_rows.join(moments, "product_id").select(
-        "product_id",
-        n.cast("long"),
-        F.col("rows") - n.cast("long"),
-        (F.col("lowest") + total / n) / 100,
-        F.sqrt(F.try_divide(scatter, n * (n - 1))) / 100,
-    )
+    limit, distance = MAX_DEVIATIONS**2, f"CAST({price} - centre AS {_WIDE})"
+    shift = f"2 * {distance} * excess"
+    coarse = capped(f"{distance} * {distance} - {limit} * spread")
+    finer = capped(f"{coarse} * (n - 1) - {limit} * rest - {shift}")
+    return F.expr(f"{finer} * n + {shift} + {limit + 1} * excess * excess <= excess * excess div n")
 
 
-def _price_ranges(histogram: DataFrame) -> DataFrame:
-    return histogram.groupBy("product_id").agg(
-        F.count("*").alias("prices"),
-        F.min("price").alias("lowest"),
-        F.max("price").alias("highest"),
-    )
+def _digits(number: str, high: str, low: str) -> list[str]:
+    remainder = f"pmod({number}, {_BASE})"
+    return [f"({number} - {remainder}) div {_BASE} AS {high}", f"{remainder} AS {low}"]

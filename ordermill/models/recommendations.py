@@ -1,121 +1,104 @@
 """Products to suggest to each customer, from association rules backed by best sellers.
 
-A rule says how likely an order of one product is to sit next to an order of another in a basket.
-Only neighbours are counted, so learning is linear in the orders whatever the size of a basket.
+A basket's *main product* is the one that is in the most baskets. Each other product in it is linked
+with that one, in both directions, and the links of a basket weigh 1 together. So every purchase
+counts, learning is linear in the orders, and a shared account's huge baskets do not drown the rest.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import HOUR, period_number, timed
-from ordermill.operators.running import minutes_of_hot_keys, sum_before, with_running
+from ordermill.analytics.baskets import basket_members
+from ordermill.functions.times import timed
+from ordermill.operators.running import in_ranges, sum_before, with_running
 from ordermill.operators.skew import lookup
-from ordermill.session import checkpointed, run_together, shuffle_partitions
+from ordermill.session import checkpointed, shuffle_partitions
 
-# A product's confidences add up to less than 1, so it has fewer than 1 / MIN_CONFIDENCE rules.
-MIN_CONFIDENCE = 0.02
-# Added to a product's sightings, so that one chance meeting does not make a confident rule.
-_PRIOR_SIGHTINGS = 20
+# What a product's share of all purchases adds to its score.
+POPULARITY_WEIGHT = 2
+# Added to the weight of a product's links, so that one chance meeting makes no confident rule.
+_PRIOR_WEIGHT = 20
 _RANKS_PER_ROW = 1_000
-_SHARDS = 1_024
+_BEST_SELLERS = "best sellers"
 
 
 def recommend_products(facts: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
     """Suggest ``count`` products that each customer had not ordered before ``cutoff``, best first.
 
-    A product scores the summed confidence of the rules that lead to it from the customer's own
-    products. Places that the rules leave open go to the products with the most buyers.
+    A product scores its popularity plus the confidence of the best rule that leads to it from one of
+    the customer's own. Ties go to the least id. The result is that of scoring all products.
     """
-    hour = period_number("order_ts", HOUR).alias("hour")
-    basket_items = checkpointed(
-        timed(facts)
-        .where(F.col("order_date") < cutoff)
-        .groupBy("customer_id", "city", hour, "product_id")
-        .agg(F.min("order_ts").alias("order_ts"))
+    past = timed(facts).where(F.col("order_date") < cutoff)
+    owned = checkpointed(past.select("customer_id", "product_id").distinct())
+    share = POPULARITY_WEIGHT * F.count("*") / max(owned.count(), 1)
+    popularity = checkpointed(owned.groupBy("product_id").agg(share.alias("score")))
+    lists = (
+        lookup(_rules(basket_members(past)), popularity, "product_id")
+        .select("product_id", F.col("confidence") + F.col("score"), _list_after("source"))
+        .union(popularity.withColumn("list", F.lit(_BEST_SELLERS)))
+        .toDF("product_id", "score", "list")
     )
-    owned = checkpointed(basket_items.select("customer_id", "product_id").distinct())
-    rules, ranking = run_together(
-        facts.sparkSession,
-        lambda: checkpointed(_rules(basket_items)),
-        lambda: checkpointed(_best_seller_ranking(owned)),
-    )
-    by_rule = lookup(owned, rules, "product_id").select("customer_id", F.inline("rules"))
-    candidates = by_rule.unionByName(
-        _enough_best_sellers(owned, ranking, count), allowMissingColumns=True
-    ).unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-    best_first = Window.partitionBy("customer_id").orderBy(
-        F.desc_nulls_last("score"), F.asc_nulls_last("rank"), "product_id"
+
+    # A customer with n products finds ``count`` new ones among the first n + ``count`` of any list.
+    needs = checkpointed(owned.groupBy("customer_id").agg((F.count("*") + count).alias("wanted")))
+    requests = needs.withColumn("list", F.lit(_BEST_SELLERS)).union(
+        lookup(owned, needs, "customer_id").select(*needs.columns, _list_after("product_id"))
     )
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.groupBy("customer_id", "product_id")
-        .agg(
-            F.sum("confidence").alias("score"),
-            F.min("rank").alias("rank"),
-            F.count("is_owned").alias("owned"),
-        )
+        _heads(requests, lists)
+        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"), F.count("is_owned").alias("owned"))
         .where("owned = 0")
         .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= count)
     )
 
 
-def _rules(basket_items: DataFrame) -> DataFrame:
-    """Per product, an array ``rules`` of the products it leads to, with their confidence."""
-    # Behind a hot account are many shoppers, whose orders belong together only if close in time.
-    minute = minutes_of_hot_keys(basket_items, "customer_id", "order_ts")
-    basket = Window.partitionBy("customer_id", "city", "hour", minute).orderBy(
-        "order_ts", "product_id"
-    )
-    neighbours = F.array(*(F.lead("product_id", step).over(basket) for step in (1, 2)))
-    meetings = checkpointed(
-        basket_items.select(F.col("product_id").alias("a"), neighbours.alias("neighbours"))
-        .select("a", F.explode("neighbours").alias("b"))
-        .where("b IS NOT NULL")
-        .selectExpr("stack(2, a, b, b, a) AS (product_id, other)")
-        .groupBy("product_id", "other")
-        .count()
-    )
-    sightings = checkpointed(meetings.groupBy("product_id").agg(F.sum("count").alias("sightings")))
-    # As decimals, confidences add up to the same score in any order.
-    confidence = (F.col("count") / (F.col("sightings") + _PRIOR_SIGHTINGS)).cast("DECIMAL(7, 6)")
-    rule = F.struct(F.col("other").alias("product_id"), confidence.alias("confidence"))
-    return (
-        lookup(meetings, sightings, "product_id")
-        .where(confidence >= MIN_CONFIDENCE)
-        .groupBy("product_id")
-        .agg(F.collect_list(rule).alias("rules"))
-    )
+def _list_after(product: str) -> Column:
+    return F.concat(F.lit("after "), product)
 
 
-def _best_seller_ranking(owned: DataFrame) -> DataFrame:
-    """All products, with ``rank`` from 0 by falling number of buyers."""
-    # Most products tie on a handful of buyers. A hash breaks the ties and so spreads the work.
-    shard = F.pmod(F.xxhash64("product_id"), F.lit(_SHARDS)).alias("shard")
-    products = owned.groupBy("product_id").agg((-F.count("*")).alias("unpopularity"), shard)
-    ranked = with_running(
-        products,
-        keys=[],
-        order=["unpopularity", "shard", "product_id"],
-        block=F.col("unpopularity") * _SHARDS + F.col("shard"),
-        rank=sum_before(F.lit(1)),
+def _rules(members: DataFrame) -> DataFrame:
+    """``source``, ``product_id``, and the ``confidence`` that the one leads to the other."""
+    spread = checkpointed(members.groupBy("item").agg(F.count("*").alias("baskets")))
+    # As decimals, weights add up to the same sum in any order.
+    weight = F.try_divide(F.lit(1), F.count("*") - 1).cast("DECIMAL(13, 12)").alias("weight")
+    main = F.max(F.struct("baskets", "item"))["item"].alias("main")
+    baskets = lookup(members, spread, "item").groupBy("group").agg(main, weight)
+    links = checkpointed(
+        lookup(members, checkpointed(baskets.dropna()), "group")
+        .where("item != main")
+        .selectExpr("stack(2, item, main, main, item) AS (source, product_id)", "weight")
+        .groupBy("source", "product_id")
+        .agg(F.sum("weight").alias("weight"))
     )
-    return ranked.select("rank", "product_id")
+    totals = checkpointed(links.groupBy("source").agg(F.sum("weight").alias("total")))
+    confidence = F.col("weight").cast("double") / (F.col("total") + _PRIOR_WEIGHT)
+    return lookup(links, totals, "source").withColumn("confidence", confidence)
 
 
-def _enough_best_sellers(owned: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
-    """For a customer with n products, the n + ``count`` best sellers: enough to leave ``count``.
+def _heads(requests: DataFrame, lists: DataFrame) -> DataFrame:
+    """For each request, the ``wanted`` best products of its ``list``.
 
-    A long list is dealt out in stretches before it is spelled out, so no task gets all of it.
+    A long head is dealt out in stretches before it is spelled out, so no task gets all of it.
     """
-    firsts = F.sequence(F.lit(0), "last", F.lit(_RANKS_PER_ROW))
-    ranks = F.sequence("first", F.least("last", F.col("first") + _RANKS_PER_ROW - 1))
+    order, entry = ["cost", "product_id"], F.concat_ws(" ", "rank", "list").alias("entry")
+    ranged = in_ranges(lists.withColumn("cost", -F.col("score")), ["list", *order])
+    ranked = with_running(ranged, ["list"], order, F.col("range"), rank=sum_before(F.lit(1)))
+    lengths = checkpointed(ranged.groupBy("list").count())
+
+    last = F.least("wanted", "count") - 1
+    ranks = F.sequence("first", F.least(last, F.col("first") + _RANKS_PER_ROW - 1))
     wanted = (
-        owned.groupBy("customer_id")
-        .agg((F.count("*") + count - 1).alias("last"))
-        .withColumn("first", F.explode(firsts))
-        .repartition(shuffle_partitions(owned.sparkSession), "customer_id", "first")
-        .select("customer_id", F.explode(ranks).alias("rank"))
+        lookup(requests, lengths, "list")
+        .where("count > 0")
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW))))
+        .repartition(shuffle_partitions(lists.sparkSession), "customer_id", "list", "first")
+        .withColumn("rank", F.explode(ranks))
+        .select("customer_id", entry)
     )
-    return lookup(wanted, ranking, "rank").where(F.col("product_id").isNotNull())
+    return lookup(wanted, checkpointed(ranked.select(entry, "product_id", "score")), "entry")

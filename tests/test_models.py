@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import order_date
 from ordermill.models.forecast import forecast_city_demand
+from ordermill.models.logistic import fit_probability
 from ordermill.models.payment_failures import score_payment_failures
 from ordermill.models.prices import usual_prices
 from ordermill.models.recommendations import recommend_products
@@ -47,8 +48,7 @@ def clipped_by_hand(cents):
     return len(kept), len(cents) - len(kept), float(mean(kept) / 100), deviation
 
 
-@pytest.mark.parametrize("prices_per_row", [2, 1000])
-def test_price_clipping_is_exact_on_both_routes(spark, prices_per_row):
+def test_price_clipping_is_exact(spark):
     dice = random.Random(2)
     products = {
         "single": [999],
@@ -57,9 +57,14 @@ def test_price_clipping_is_exact_on_both_routes(spark, prices_per_row):
         "just past the limit": [1010] * 18 + [1000, 1020],
         "in layers": [dice.randrange(900, 1100) for _ in range(60)] + [10**4, 10**6, 10**17],
         "negative": [dice.randrange(-20, 20) for _ in range(40)] + [-900],
+        "far apart": [-9 * 10**17, 9 * 10**17],
     }
+    for step in (*range(50_000_000, 50_000_040), 3 * 10**17):
+        products[f"on the limit by {step}"] = [2 * step] * 17 + [step, 3 * step]
+    for number in range(300):
+        products[f"close call {number}"] = dice.choices(range(-3, 4), [1, 1, 2, 40, 9, 1, 1], k=25)
     rows = [order(product_id=n, unit_price=c / 100) for n, cents in products.items() for c in cents]
-    found = usual_prices(frame(spark, FACT_ORDERS.ddl, rows), prices_per_row)
+    found = usual_prices(frame(spark, FACT_ORDERS.ddl, rows))
     expected = [(name, *clipped_by_hand(cents)) for name, cents in products.items()]
     assert_same_result(found, frame(spark, found.schema.toDDL().replace(" NOT NULL", ""), expected))
 
@@ -150,6 +155,32 @@ def test_the_forecast_continues_a_trend_on_its_weekday(spark):
     assert [row[2] for row in rows_of(forecast)] == pytest.approx([40, 0, 0, 0, 0, 0, 0, 50])
 
 
+def test_the_forecast_learns_from_old_weeks_too(spark):
+    def forecast(old_orders):
+        weeks = {-7: 10, -14: 10, -140: old_orders}
+        rows = [order(f"o{n}", order_timestamp=at(days=d)) for d in weeks for n in range(weeks[d])]
+        facts = frame(spark, FACT_ORDERS.ddl, rows)
+        return forecast_city_demand(facts, date(2025, 5, 30), days=1).first().forecast_orders
+
+    assert forecast(40) < 9 < 10 == pytest.approx(forecast(10))
+
+
+def test_a_rare_category_gets_its_own_weight(spark):
+    examples = spark.range(20_000).selectExpr(
+        "if(id < 40, 'rare', 'usual') AS kind", "double(id % 3) AS x", "id < 40 OR id % 10 = 0 AS y"
+    )
+    probability = fit_probability(examples, "y", ["x"], ["kind"])
+    (_, rare), (_, usual) = rows_of(examples.groupBy("kind").agg(F.avg(probability)))
+    assert rare > 0.8 and usual == pytest.approx(0.1, abs=0.01)
+
+
+def test_recommendations_do_not_depend_on_the_number_of_partitions(spark, sample_data):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "400")
+    few, many = (rows_of(models.product_recommendations(s, sample_data)) for s in (spark, wide))
+    assert few == many
+
+
 def test_recommendations_are_new_to_the_customer_and_beat_best_sellers(spark, data_dir):
     sql = "SELECT DISTINCT customer_id, product_id, order_date < '2025-05-02' FROM {{timed_facts}}"
     before, after, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
