@@ -48,17 +48,23 @@ def product_pairs(orders: DataFrame) -> DataFrame:
 def best_partners(members: DataFrame) -> DataFrame:
     """For each product, the one that shares most baskets with it; ties go to the least id.
 
-    If no product shares two baskets with it, all its companions tie and the least of them wins.
+    Products with the very same baskets are *twins*, known by a 128-bit digest of those baskets.
+    Only the least of them is paired with other products, and the rest take over its result.
     """
-    regulars = items_sharing_groups(members).selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (item, companion)", "shared"
+    digest = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)))
+    items = checkpointed(
+        members.groupBy("item").agg(digest.alias("digest"), F.count("*").alias("baskets"))
     )
-    candidates = regulars.unionByName(
-        least_companions(members).withColumn("shared", F.lit(1))
-    ).unionByName(members.select("item", F.lit(0).alias("shared")), allowMissingColumns=True)
-    return candidates.groupBy(F.col("item").alias("product_id")).agg(
-        F.min_by("companion", F.struct(-F.col("shared"), "companion")).alias("best_partner")
+    leaders = checkpointed(items.groupBy("digest").agg(F.min("item").alias("leader")))
+    twins = lookup(items, leaders, "digest")
+    followers = checkpointed(twins.where("item != leader").select("item", "leader", "baskets"))
+    led = lookup(members, followers, "item").where("leader IS NULL").select(members.columns)
+    found = _best(_companions(checkpointed(led))).withColumnRenamed("item", "leader")
+    among_twins = followers.selectExpr(
+        "stack(2, item, leader, leader, item) AS (item, companion)", "baskets AS shared"
     )
+    taken_over = lookup(twins, checkpointed(found), "leader").select(among_twins.columns)
+    return _best(among_twins.union(taken_over)).drop("shared").toDF("product_id", "best_partner")
 
 
 def affinity_groups(orders: DataFrame) -> DataFrame:
@@ -69,3 +75,20 @@ def affinity_groups(orders: DataFrame) -> DataFrame:
         F.min("product_id").alias("group_id"), F.count("*").alias("group_size")
     )
     return partners.join(lookup(roots, checkpointed(families), "root").drop("root"), "product_id")
+
+
+def _companions(members: DataFrame) -> DataFrame:
+    """Each item's candidates. Of those that share just one basket with it, the least is enough."""
+    regulars = items_sharing_groups(members).selectExpr(
+        "stack(2, item_a, item_b, item_b, item_a) AS (item, companion)", "shared"
+    )
+    casual = least_companions(members).withColumn("shared", F.lit(1))
+    nobody = members.select("item", F.lit(0).alias("shared"))
+    return regulars.unionByName(casual).unionByName(nobody, allowMissingColumns=True)
+
+
+def _best(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy("item").agg(
+        F.min_by("companion", F.struct(-F.col("shared"), "companion")).alias("companion"),
+        F.max("shared").alias("shared"),
+    )

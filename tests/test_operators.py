@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.analytics.baskets import best_partners
 from ordermill.operators.components import component_roots
 from ordermill.operators.overlap import items_sharing_groups, least_companions
 from ordermill.operators.ranks import ceiling_rank, values_at_ranks
@@ -111,6 +112,14 @@ def test_giant_groups_are_not_paired_up(spark):
     assert rows_of(found) == [("i1", "i2", 2), ("i99998", "i99999", 2)]
 
 
+def test_products_with_the_same_baskets_are_not_paired_up(spark):
+    """Pairing the products of these two equal baskets would take 200 million rows."""
+    twins = {f"i{n:05}" for n in range(20_000)}
+    found = dict(rows_of(best_partners(members_of(spark, [twins, twins, {"i00007", "i00009"}]))))
+    special = {"i00000": "i00001", "i00007": "i00009", "i00009": "i00007"}
+    assert found == dict.fromkeys(twins, "i00000") | special
+
+
 def test_least_companions(spark, groups):
     companions = defaultdict(set)
     for items in groups:
