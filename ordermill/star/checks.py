@@ -89,10 +89,8 @@ def repeats_per_batch(facts: DataFrame) -> DataFrame:
     A ``repeated_share`` near 1 marks a restart that read the topic again, and ``repeated_revenue``
     is what the batch added to the KPIs in error.
     """
-    loads = checkpointed(
-        facts.groupBy("order_id", "loaded_at").agg(
-            F.count("*").alias("rows"), money_sum("total_amount").alias("revenue")
-        )
+    loads = facts.groupBy("order_id", "loaded_at").agg(
+        F.count("*").alias("rows"), money_sum("total_amount").alias("revenue")
     )
     reloaded = (
         loads.groupBy("order_id")
