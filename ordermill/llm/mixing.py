@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.draws import Draws
 from ordermill.llm.frames import text_of, unused_name
 from ordermill.llm.words import WORD_PATTERN
-from ordermill.operators.running import sum_before, with_running
+from ordermill.operators.running import in_ranges, sum_before, with_running
 from ordermill.operators.skew import lookup
 from ordermill.session import checkpointed
 
@@ -58,9 +58,8 @@ def cycled_weights(cycle: Sequence[float]) -> Weights:
 
     def weigh(sources: DataFrame) -> DataFrame:
         order = ["is_null", "source"]
-        ranged = sources.withColumn("is_null", F.isnull("source")).repartitionByRange(*order)
-        parts = checkpointed(ranged.withColumn("part", F.spark_partition_id()))
-        ranked = with_running(parts, [], order, F.col("part"), place=sum_before(F.lit(1)))
+        ranged = in_ranges(sources.withColumn("is_null", F.isnull("source")), order)
+        ranked = with_running(ranged, [], order, F.col("range"), place=sum_before(F.lit(1)))
         turn = (F.col("place") % len(cycle)).cast("int")
         weight = F.get(F.lit([float(weight) for weight in cycle]), turn)
         return ranked.select(*sources.columns, weight.alias("weight"))
@@ -95,7 +94,7 @@ def with_copies(
     """Add each document's ``size`` and ``copies``, and its source's ``source_size`` and ``target``.
 
     The size counts words, so a null text has size 0. The rates reach the documents by a measured
-    broadcast or a salted join, and no source is ever gathered in one task.
+    broadcast, or else by a join in which the documents of large sources are not shuffled.
     """
     name, plan, own = (unused_name(docs, stem) for stem in ("source_name", "plan", "own"))
     rates = source_rates(docs, mixture, source, text).select(
