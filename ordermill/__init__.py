@@ -1,3 +1,3 @@
 """Order analytics for an online shop, in batch and as a stream, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

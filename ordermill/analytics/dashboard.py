@@ -62,13 +62,18 @@ def figures(totals: DataFrame) -> DataFrame:
 
 def tiles(orders: DataFrame) -> DataFrame:
     """Revenue, order count and average order value as display text; ``N/A`` without orders."""
+    return tiles_of(orders.agg(*order_totals()))
+
+
+def tiles_of(total: DataFrame) -> DataFrame:
+    """The ``tiles`` of one row of totals."""
     texts = {
         "total_revenue": dollars(F.zeroifnull("revenue")),
         "total_orders": F.col("order_count").cast("string"),
         "average_order_value": dollars(F.try_divide("revenue", "amount_count")),
     }
     has_orders = F.col("order_count") > 0
-    return orders.agg(*order_totals()).select(
+    return total.select(
         [F.when(has_orders, text).otherwise("N/A").alias(name) for name, text in texts.items()]
     )
 

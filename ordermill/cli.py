@@ -54,6 +54,7 @@ def build_parser() -> ArgumentParser:
     command("sql", commands.sql, _warehouse, _output).add_argument("statement")
     command("snapshot", commands.snapshot, _warehouse, _limit)
     command("move-cold", commands.move_cold, _warehouse, _limit)
+    command("purge", commands.purge_hot, _warehouse)
 
     merge = command("merge", commands.merge, _warehouse)
     merge.add_argument("folder", help="folder of message files")
@@ -68,7 +69,14 @@ def build_parser() -> ArgumentParser:
     command("adopt", commands.adopt, _warehouse, _data)
     command("load", commands.load, _warehouse, _external)
     command("export", commands.export, _warehouse, _external)
-    command("compact", commands.compact, _warehouse)
+
+    sync = command("sync", commands.sync, _warehouse)
+    sync.add_argument("--format", required=True, help="Spark data source, such as mongodb")
+    _settings(sync, "--option", "NAME=VALUE", "option of the data source; one must hold {table}")
+
+    compact = command("compact", commands.compact, _warehouse)
+    compact.add_argument("--rewrite", action="store_true", help="also lay out adopted data anew")
+    command("obsolete", commands.obsolete, _warehouse)
     return parser
 
 

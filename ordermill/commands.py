@@ -6,22 +6,23 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analytics import dashboard
-from ordermill.ingest import landing, publishing, quarantine, synthetic
+from ordermill.ingest import landing, publishing, quarantine, repairs, synthetic
 from ordermill.ingest.parsing import clean_messages, parse_messages
-from ordermill.lifecycle import cold, history, imports, manifest, snapshots
+from ordermill.lifecycle import cold, history, imports, manifest, purge, snapshots, totals
 from ordermill.plans.catalog import named_queries
-from ordermill.schema import ORDERS_LIVE, RETIRED_ORDER_IDS
+from ordermill.schema import DIMENSION_LOADS, KPI_CITY, ORDERS_LIVE, RETIRED_ORDER_IDS
 from ordermill.session import cached
 from ordermill.sources.connectors import ExternalTable
 from ordermill.sources.folders import Folder
 from ordermill.sources.parquet import table_path
 from ordermill.sources.topics import FileTopic, KafkaTopic, Topic
 from ordermill.sources.warehouse import Warehouse
-from ordermill.star import dimensions, loading, summaries, views
+from ordermill.star import dimensions, loading, serving, summaries, views
 from ordermill.streaming import customers, cycle, loaders, recent, retries, windows
 from ordermill.streaming.runner import UNTIL_DONE
 
 STREAMING_JOBS = {
+    "ingest": loaders.start_ingest,
     "star-schema": loaders.start_star_schema,
     "live-orders": loaders.start_live_orders,
     "live-kpis": loaders.start_live_kpis,
@@ -41,6 +42,7 @@ BATCH_JOBS = {
     "repair-dimensions": dimensions.repair_dimensions,
     "deduplicate-facts": loading.deduplicate_facts,
     "backfill-facts": loading.backfill_facts,
+    "replay-quarantine": repairs.replay_quarantine,
     "compact-archive": history.compact_all_archives,
 }
 # Per table: the job that merges a backlog into it, and whether it takes only clean messages.
@@ -55,16 +57,20 @@ TABLES = {
     spec.name: spec
     for spec in (
         *views.SQL_TABLES,
+        *DIMENSION_LOADS.values(),
         RETIRED_ORDER_IDS,
+        landing.LANDING_LOG,
+        landing.SKIPPED_DUPLICATES,
         quarantine.QUARANTINE,
         dimensions.CURRENT_PRODUCTS,
         summaries.DAILY_KPIS,
+        summaries.SUMMARISED_MESSAGES,
         manifest.MANIFEST,
         cold.COLD_ORDERS,
         cold.COMPACTED_ARCHIVE,
         imports.IMPORTED_ORDERS,
         imports.BROKEN_FILES,
-        loaders.LIVE_KPIS,
+        totals.LIVE_KPIS,
         recent.LANDED_ORDERS,
         recent.RECENT_ORDER_IDS,
         windows.MINUTE_KPIS,
@@ -75,6 +81,7 @@ TABLES = {
         retries.PAYMENT_ATTEMPTS,
         retries.PAYMENT_RETRIES,
         customers.CUSTOMER_PROFILES,
+        customers.PROFILED_MESSAGES,
         customers.CUSTOMER_SESSIONS,
     )
 }
@@ -127,6 +134,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
         for target in args.into:
             apply, takes_only_clean = MERGE_JOBS[target]
             apply(warehouse, clean_messages(parsed) if takes_only_clean else parsed)
+    _update_totals(warehouse)
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
@@ -135,14 +143,22 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 
 def show_dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Show the dashboard's totals and city charts for the hot table."""
-    totals = dashboard.snapshot(_warehouse(spark, args)[ORDERS_LIVE].read())
-    _deliver(dashboard.figures(totals).orderBy("metric", "position"), args)
+    """Show the dashboard: the all-time totals if a stream keeps them, or else the hot table's."""
+    warehouse = _warehouse(spark, args)
+    if warehouse[totals.LIVE_KPIS].exists():
+        current = totals.live_totals(warehouse)
+    else:
+        current = dashboard.snapshot(warehouse[ORDERS_LIVE].read())
+    with cached(current):
+        dashboard.tiles_of(current.where("scope = 'total'")).show(truncate=False)
+        _deliver(dashboard.figures(current).orderBy("metric", "position"), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL on the warehouse's tables and on the view wide_orders."""
-    views.register_views(_warehouse(spark, args), TABLES.values())
+    warehouse = _warehouse(spark, args)
+    views.register_views(warehouse, TABLES.values())
+    customers.whole_sessions(warehouse).createOrReplaceTempView(customers.CUSTOMER_SESSIONS.name)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -158,39 +174,71 @@ def move_cold(spark: SparkSession, args: Namespace) -> None:
     print(f"Moved {len(dates)} order dates")
 
 
+def purge_hot(spark: SparkSession, args: Namespace) -> None:
+    """Delete the hot orders that an archive holds in full."""
+    print(f"Deleted {purge.purge_archived(_warehouse(spark, args))} orders")
+
+
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Bring a range of order dates back from the archives into the hot table."""
-    restored = history.restore_dates(_warehouse(spark, args), args.first, args.last)
+    warehouse = _warehouse(spark, args)
+    restored = history.restore_dates(warehouse, args.first, args.last)
+    _update_totals(warehouse)
     print(f"Restored {restored.count()} orders")
 
 
 def import_files(spark: SparkSession, args: Namespace) -> None:
     """Import a folder of old snapshot files, each one JSON array of orders."""
-    imports.import_files(_warehouse(spark, args), imports.read_snapshot_files(spark, args.folder))
+    warehouse = _warehouse(spark, args)
+    imports.import_files(warehouse, imports.read_snapshot_files(spark, args.folder))
+    _update_totals(warehouse)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Append the rows of an external table, such as a MongoDB collection, to a table."""
-    spec = TABLES[args.table]
-    rows = ExternalTable(args.format, dict(args.option)).read(spark, spec)
-    _warehouse(spark, args)[spec].append(rows)
+    warehouse, spec = _warehouse(spark, args), TABLES[args.table]
+    warehouse[spec].append(ExternalTable(args.format, dict(args.option)).read(spark, spec))
+    _update_totals(warehouse)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Append the rows of a table to an external table."""
-    rows = _warehouse(spark, args)[TABLES[args.table]].read()
-    ExternalTable(args.format, dict(args.option)).append(rows)
+    """Copy a table to an external one. A summary replaces the rows there; other tables add to them."""
+    spec, target = TABLES[args.table], ExternalTable(args.format, dict(args.option))
+    is_summary = bool(spec.key) or spec in (KPI_CITY, totals.LIVE_KPIS)
+    send = target.replace if is_summary else target.append
+    send(_warehouse(spark, args)[spec].read())
+
+
+def sync(spark: SparkSession, args: Namespace) -> None:
+    """Send an outside store the facts and dimension rows that it lacks, and new city KPIs."""
+    store = serving.ServingStore(args.format, dict(args.option))
+    for spec, count in serving.sync_store(_warehouse(spark, args), store).items():
+        print(f"Sent {count} rows to {spec.name}")
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge each table's small writes, and print the folders that are no longer needed."""
+    """With the streams stopped, merge each table's writes and print the folders no longer needed."""
+    warehouse = _warehouse(spark, args)
+    for table in (warehouse[spec] for spec in TABLES.values()):
+        if args.rewrite and table.exists():
+            table.rewrite(lambda rows: rows)
+        table.compact()
+    obsolete(spark, args)
+
+
+def obsolete(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that are no longer needed. Streams may keep running."""
     warehouse = _warehouse(spark, args)
     for spec in TABLES.values():
-        warehouse[spec].compact()
         for folder in warehouse[spec].obsolete_folders():
             print(folder)
 
 
+def _update_totals(warehouse: Warehouse) -> None:
+    if warehouse[totals.LIVE_KPIS].exists():
+        totals.update_live_totals(warehouse)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, dict(args.location))
 

@@ -39,3 +39,8 @@ def json_number(marked_value: Column, sql_type: str) -> Column:
     # The parser hands on a bare NaN or Infinity in quotes of its own.
     digits = F.btrim(marked_value, F.lit('"'))
     return F.when(~marked_value.startswith(" "), digits.try_cast(sql_type))
+
+
+def json_text(value: Column, marked_value: Column) -> Column:
+    """A value as its text, from the document and the marked document. A bare NaN gets no quotes."""
+    return F.when(marked_value.startswith('"'), F.btrim(value, F.lit('"'))).otherwise(value)

@@ -1,5 +1,6 @@
 """Landing raw orders in the hot table, where the first arrival of an order id wins for good."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -7,24 +8,100 @@ from pyspark.sql import functions as F
 
 from ordermill.ingest.parsing import storable_messages
 from ordermill.operators.dedup import first_per_key, not_yet_stored
-from ordermill.schema import ARCHIVED_ORDERS, ORDER_FIELDS, ORDERS_LIVE, RETIRED_ORDER_IDS
+from ordermill.schema import (
+    ARCHIVED_ORDERS,
+    IMPORTED_ORDERS,
+    ORDER_FIELDS,
+    ORDERS_LIVE,
+    RETIRED_ORDER_IDS,
+    TableSpec,
+)
+from ordermill.session import run_together
 from ordermill.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
 
-def first_arrivals(parsed: DataFrame) -> DataFrame:
-    """Each order's storable message with the lowest offset, its whole payload as ``raw_json``."""
+OUTCOMES = ("stored", "duplicate", "rejected")
+
+# One row per batch. consumed_so_far counts the stored and duplicate messages up to and with it.
+LANDING_LOG = TableSpec(
+    "landing_log",
+    "batch_id BIGINT, consumed_so_far BIGINT, "
+    + ", ".join(f"{outcome}_count BIGINT, last_{outcome}_offset BIGINT" for outcome in OUTCOMES),
+)
+SKIPPED_DUPLICATES = TableSpec(
+    "skipped_duplicates", "batch_id BIGINT, msg_offset BIGINT, order_id STRING"
+)
+
+
+def as_hot_rows(parsed: DataFrame) -> DataFrame:
+    """The storable messages, each with its whole payload as ``raw_json``."""
     document = F.col("payload").cast("string").alias("raw_json")
-    rows = storable_messages(parsed).select(*ORDER_FIELDS, document, "msg_offset", "arrived_at")
-    return first_per_key(rows, "order_id", "msg_offset")
+    message = ("msg_offset", "arrived_at", "arrival")
+    return storable_messages(parsed).select(*ORDER_FIELDS, document, *message)
 
 
-def known_order_ids(warehouse: Warehouse) -> DataFrame:
-    """The ids of all orders that are, or once were, in the hot table."""
-    specs = (ORDERS_LIVE, RETIRED_ORDER_IDS, ARCHIVED_ORDERS)
-    return reduce(DataFrame.union, (warehouse[spec].read().select("order_id") for spec in specs))
+def known_order_ids(warehouse: Warehouse, near: DataFrame | None = None) -> DataFrame:
+    """The ids of all orders that are hot or archived, or of those stored ``near`` some ids."""
+    specs = (ORDERS_LIVE, RETIRED_ORDER_IDS, ARCHIVED_ORDERS, IMPORTED_ORDERS)
+    tables = [warehouse[spec] for spec in specs if spec == ORDERS_LIVE or warehouse[spec].exists()]
+    return reduce(DataFrame.union, (table.read(near=near).select("order_id") for table in tables))
 
 
 def land_orders(warehouse: Warehouse, parsed: DataFrame, label: str = "") -> None:
-    """Insert the first arrival of each unknown order. ``parsed`` is read twice, so cache it."""
-    new_orders = not_yet_stored(first_arrivals(parsed), known_order_ids(warehouse), ["order_id"])
-    warehouse[ORDERS_LIVE].append(new_orders, label)
+    """Insert the first arrival of each unknown order. ``parsed`` is read again, so cache it."""
+    first_arrivals = first_per_key(as_hot_rows(parsed), "order_id", "arrival")
+    known = known_order_ids(warehouse, near=parsed.select("order_id"))
+    warehouse[ORDERS_LIVE].append(not_yet_stored(first_arrivals, known, ["order_id"]), label)
+
+
+def report_landing(warehouse: Warehouse, parsed: DataFrame, batch_id: int, label: str) -> None:
+    """Store and log the outcome counts of a batch that has landed, and name each skipped order.
+
+    Outcomes are read off what was stored under ``label``, so a replay finds the original ones.
+    """
+    stored = warehouse[ORDERS_LIVE].read_write(label).selectExpr("msg_offset", "true AS is_stored")
+    outcome = F.when(F.col("is_stored"), "stored").when(F.isnull("order_id"), "rejected")
+    judged = parsed.join(stored, "msg_offset", "left").withColumns(
+        {"outcome": outcome.otherwise("duplicate"), "batch_id": F.lit(batch_id)}
+    )
+    run_together(
+        warehouse.spark,
+        lambda: warehouse[SKIPPED_DUPLICATES].append(judged.where("outcome = 'duplicate'"), label),
+        lambda: _log_counts(warehouse, judged, batch_id, label),
+    )
+
+
+def landing_totals(warehouse: Warehouse) -> DataFrame:
+    """Per ``outcome`` over all reported batches: messages, distinct orders and the last offset."""
+    skipped = warehouse[SKIPPED_DUPLICATES].read().select("order_id").distinct().count()
+    orders = {"stored": F.sum("stored_count"), "duplicate": F.lit(skipped), "rejected": F.lit(0)}
+    totals = (
+        F.struct(
+            F.lit(outcome).alias("outcome"),
+            F.zeroifnull(F.sum(f"{outcome}_count")).alias("message_count"),
+            F.zeroifnull(orders[outcome]).cast("long").alias("order_count"),
+            F.max(f"last_{outcome}_offset").alias("last_offset"),
+        )
+        for outcome in OUTCOMES
+    )
+    return warehouse[LANDING_LOG].read().agg(F.array(*totals).alias("all")).select(F.inline("all"))
+
+
+def _log_counts(warehouse: Warehouse, judged: DataFrame, batch_id: int, label: str) -> None:
+    table = warehouse[LANDING_LOG]
+    if table.labelled(label):
+        return
+    entry = {"batch_id": batch_id} | {f"{outcome}_count": 0 for outcome in OUTCOMES}
+    counts = judged.groupBy("outcome").agg(F.count("*"), F.max("msg_offset"))
+    for outcome, count, last_offset in counts.collect():
+        entry |= {f"{outcome}_count": count, f"last_{outcome}_offset": last_offset}
+    before = table.read().agg(F.max("consumed_so_far")).first()[0] if table.exists() else 0
+    entry["consumed_so_far"] = before + entry["stored_count"] + entry["duplicate_count"]
+    columns = {name: F.lit(value) for name, value in entry.items()}
+    table.append(warehouse.spark.range(0, 1, 1, 1).withColumns(columns), label)
+    log.info(
+        "Batch %(batch_id)d: %(stored_count)d stored, %(duplicate_count)d duplicates skipped, "
+        "%(rejected_count)d rejected; %(consumed_so_far)d consumed so far",
+        entry,
+    )

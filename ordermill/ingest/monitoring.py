@@ -21,13 +21,13 @@ def outcomes_by_hour(parsed: DataFrame) -> DataFrame:
     """
     arrivals = parsed.select(
         "order_id",
-        "msg_offset",
+        "arrival",
         period_start("arrived_at", HOUR).alias("hour"),
         F.col("order_id").isNotNull().alias("is_storable"),
     )
     # One pass gives a row per order, for the hour that stores it, and a row per hour with counts.
     groups = arrivals.groupingSets([["order_id"], ["hour"]], "order_id", "hour").agg(
-        F.min_by("hour", "msg_offset").alias("arrival_hour"),
+        F.min_by("hour", "arrival").alias("arrival_hour"),
         (F.count_if("is_storable") * F.grouping("order_id")).alias("storable"),
         (F.count_if(~F.col("is_storable")) * F.grouping("order_id")).alias("rejected"),
     )
@@ -48,8 +48,8 @@ def outcomes_by_hour(parsed: DataFrame) -> DataFrame:
 def skipped_duplicates(parsed: DataFrame) -> DataFrame:
     """Each resend of an order, with the first message's offset and the fields that differ."""
     compared = sorted(set(ORDER_FIELDS) - {"order_id"})
-    messages = checkpointed(storable_messages(parsed).select("msg_offset", *ORDER_FIELDS))
-    first = F.min_by(F.struct("msg_offset", *compared), "msg_offset")
+    messages = storable_messages(parsed)
+    first = F.min_by(F.struct("msg_offset", *compared), "arrival")
     resent = (
         messages.groupBy("order_id")
         .agg(F.count("*").alias("copies"), first.alias("first"))
@@ -59,7 +59,7 @@ def skipped_duplicates(parsed: DataFrame) -> DataFrame:
     changed = (F.expr(f"if({name} <=> first_{name}, NULL, '{name}')") for name in compared)
     return (
         lookup(messages, checkpointed(resent), "order_id")
-        .where(F.col("msg_offset") > F.col("first_msg_offset"))
+        .where(F.col("msg_offset") != F.col("first_msg_offset"))
         .select(
             "msg_offset",
             "order_id",

@@ -3,7 +3,8 @@
 A payload must be a UTF-8 JSON object. Single quotes, bare ``NaN`` or ``Infinity`` and text after
 the closing brace are tolerated. A field is *usable* if it is present, not null and of its type:
 any value for text, an unquoted 32-bit integer for the quantity, and an unquoted finite number
-under ``MONEY_LIMIT`` in size for money. Unusable fields become null.
+under ``MONEY_LIMIT`` in size for money. Unusable fields become null. A number in a text field
+is spelled in its shortest form, so ``7.50`` reads as ``7.5``.
 
 A *clean* message has 17 usable fields and becomes a fact. A *storable* one has an order id and
 may enter the hot table.
@@ -16,31 +17,33 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.documents import json_number, mark_strings, parse_json_object
+from ordermill.functions.documents import json_number, json_text, mark_strings, parse_json_object
 from ordermill.functions.money import MONEY_LIMIT
 from ordermill.schema import MONEY_FIELDS, ORDER_FIELDS, ORDER_TYPES, TEXT_FIELDS, order_ddl
+from ordermill.sources.topics import with_arrival
 
 NUMBER_FIELDS = ("quantity", *MONEY_FIELDS)
 
 # An order that may be faulty is read twice as text: its text fields from the document itself, and
 # its numbers from the marked document, in which names start with a space.
 TEXTS_DDL = order_ddl(TEXT_FIELDS)
-MARKED_NUMBERS_DDL = ", ".join(f"` {name}` STRING" for name in NUMBER_FIELDS)
+MARKED_DDL = ", ".join(f"` {name}` STRING" for name in ORDER_FIELDS)
 
 
 def usable_fields(texts: Column, marked: Column) -> list[Column]:
-    """The 17 typed fields, from structs of ``TEXTS_DDL`` and of ``MARKED_NUMBERS_DDL``."""
+    """The 17 typed fields, from structs of ``TEXTS_DDL`` and of ``MARKED_DDL``."""
     fields = _typed_fields(texts, marked)
     fields |= {name: F.when(_in_range(fields[name]), fields[name]) for name in MONEY_FIELDS}
     return [fields[name].alias(name) for name in ORDER_FIELDS]
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the 17 order fields and ``reason``, which is null for a clean message.
+    """Add ``arrival``, the 17 order fields and ``reason``, which is null for a clean message.
 
     The reason is the first that fits of ``empty``, ``malformed``, ``type_mismatch``,
     ``incomplete`` (a field is missing, null or NaN) and ``out_of_range``.
     """
+    messages = with_arrival(messages)
     # The one-row generator keeps Catalyst from copying the parsing into every later filter.
     return (
         messages.withColumn("typed", parse_json_object(_payload_text(), order_ddl()))
@@ -80,14 +83,15 @@ def _checked_order() -> Column:
     is_clean = ~_any(
         [
             typed["unparsed"].isNotNull(),
-            *(F.isnull(typed[name]) for name in ORDER_FIELDS),
+            *(F.isnull(typed[name]) for name in NUMBER_FIELDS),
+            *(~typed[name].startswith('"').eqNullSafe(False) for name in TEXT_FIELDS),
             *(~_in_range(typed[name]) for name in MONEY_FIELDS),
         ]
     )
     accepted = F.struct(*(f"typed.{name}" for name in ORDER_FIELDS), F.lit(None).alias("reason"))
     examined = F.zip_with(
         F.array(parse_json_object(_payload_text(), TEXTS_DDL)),
-        F.array(F.from_json(mark_strings(_payload_text()), MARKED_NUMBERS_DDL)),
+        F.array(F.from_json(mark_strings(_payload_text()), MARKED_DDL)),
         _examined_order,
     )
     return F.when(is_clean, accepted).otherwise(examined[0])
@@ -106,7 +110,7 @@ def _examined_order(texts: Column, marked: Column) -> Column:
 
 def _typed_fields(texts: Column, marked: Column) -> dict[str, Column]:
     numbers = {name: json_number(marked[f" {name}"], ORDER_TYPES[name]) for name in NUMBER_FIELDS}
-    return {name: texts[name] for name in TEXT_FIELDS} | numbers
+    return {name: json_text(texts[name], marked[f" {name}"]) for name in TEXT_FIELDS} | numbers
 
 
 def _fault(texts: Column, marked: Column) -> Column:

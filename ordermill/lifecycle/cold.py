@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import money_sum
 from ordermill.functions.times import is_among, order_date, order_time
 from ordermill.lifecycle.manifest import MANIFEST, describe_archives, record_archives
-from ordermill.lifecycle.sizing import HOT_LIMIT_MB, size_by_date
+from ordermill.lifecycle.sizing import HOT_LIMIT_MB, MIB, size_by_date
 from ordermill.lifecycle.snapshots import SNAPSHOTS, ArchiveMismatch
 from ordermill.operators.dedup import first_per_key, row_digest
 from ordermill.schema import (
@@ -29,7 +29,8 @@ COLD_ORDERS = TableSpec(
 )
 COMPACTED_ARCHIVE = TableSpec(
     "compacted_archive",
-    f"{ARCHIVED_ORDERS.ddl}, copies BIGINT, is_conflicting BOOLEAN, order_date DATE",
+    f"{ARCHIVED_ORDERS.ddl}, raw_json STRING, copies BIGINT, is_conflicting BOOLEAN, "
+    "order_date DATE",
     partition_by=("order_date",),
     format="json",
 )
@@ -37,8 +38,10 @@ COMPACTED_ARCHIVE = TableSpec(
 
 def copy_to_cold(warehouse: Warehouse, archived_at: datetime) -> None:
     """Archive every hot order that is not in the cold archive yet. The hot table is not changed."""
-    live = warehouse[ORDERS_LIVE].read()
-    _add_to_cold(warehouse, live, warehouse[COLD_ORDERS].read(), archived_at)
+    live, archive = warehouse[ORDERS_LIVE].read(derived=True), warehouse[COLD_ORDERS]
+    missing = _not_yet_cold(live, archive.read(), archived_at)
+    archive.append(_by_date(missing))
+    warehouse[RETIRED_ORDER_IDS].append(missing)
 
 
 def folder_report(archive: DataFrame) -> DataFrame:
@@ -51,56 +54,54 @@ def folder_report(archive: DataFrame) -> DataFrame:
     )
 
 
-def dates_to_move(live: DataFrame, budget_mb: float) -> list[str]:
+def dates_to_move(live: DataFrame, budget_mb: float, budget_share: float = 1.0) -> list[str]:
     """The ISO dates that don't fit when whole dates are kept, newest first, within the budget.
 
-    The newest date stays even if it alone is too large. Only one size per date is collected.
+    That is ``budget_mb`` or ``budget_share`` of the table, whichever is less. The newest date stays
+    even if it alone is too large. Only one size per date is collected.
     """
-    dated = size_by_date(live).where(F.col("order_date").isNotNull())
-    sizes = dated.select(F.unix_date("order_date"), F.expr("string(order_date)"), "retained_mb")
-    older = sorted(sizes.collect())[:-1]
-    return [day for _, day, retained_mb in older if retained_mb > budget_mb]
+    columns = "unix_date(order_date)", "string(order_date) AS day", "retained_mb", "size_bytes"
+    sizes = size_by_date(live).selectExpr(*columns).collect()
+    budget_mb = min(budget_mb, budget_share * sum(size.size_bytes for size in sizes) / MIB)
+    older = sorted(size for size in sizes if size.day)[:-1]
+    return [size.day for size in older if size.retained_mb > budget_mb]
 
 
 def move_to_cold(
-    warehouse: Warehouse, archived_at: datetime, budget_mb: float = HOT_LIMIT_MB
+    warehouse: Warehouse,
+    archived_at: datetime,
+    budget_mb: float = HOT_LIMIT_MB,
+    budget_share: float = 1.0,
 ) -> list[str]:
     """Move the oldest dates out of the hot table until it fits its budget, and return them.
 
-    The hot table changes last, in one step, after the archive has been read back and checked. A
-    stop before that leaves orders in both stores, and the next run finishes the move without
-    archiving them again. Orders without a readable time stay hot.
+    The dates are dropped last, in one step, after the archive has been read back and checked, and
+    the dates that stay are not touched. A stop before that leaves orders in both stores, and the
+    next run finishes the move without archiving them again. Orders without a readable time stay hot.
     """
     hot = warehouse[ORDERS_LIVE]
-    dates = dates_to_move(hot.read(), budget_mb)
-    is_leaving = F.coalesce(is_among(order_date(), dates), F.lit(False))
-
-    def archive_and_keep_the_rest(live: DataFrame) -> DataFrame:
-        _retire(warehouse, live.where(is_leaving), dates, archived_at)
-        return live.where(~is_leaving)
-
+    dates = dates_to_move(hot.read(derived=True), budget_mb, budget_share)
     if dates:
-        hot.rewrite(archive_and_keep_the_rest)
+        hot.drop_partitions(dates, lambda leaving: _retire(warehouse, leaving, dates, archived_at))
         log.info("Moved %d order dates, up to %s, to the cold archive", len(dates), dates[-1])
     return dates
 
 
-def compact_archive(warehouse: Warehouse, archived: DataFrame) -> None:
-    """Fold overlapping snapshots into an archive that holds the earliest copy of each order.
+def compact_archive(warehouse: Warehouse, archived: DataFrame, label: str = "") -> None:
+    """Fold overlapping snapshots into the archive that holds the earliest copy of each order.
 
     A record also says how many ``copies`` there were and whether any two of them differed.
     """
-    digest = row_digest(ORDER_FIELDS)
-    kept = first_per_key(
-        archived,
-        "order_id",
-        "archived_at",
-        F.count("*").alias("copies"),
-        (F.min(digest) != F.max(digest)).alias("is_conflicting"),
+    table, digest = warehouse[COMPACTED_ARCHIVE], row_digest(ORDER_FIELDS)
+    folded = table.read().drop("order_date").withColumnsRenamed(
+        {"copies": "folded_copies", "is_conflicting": "was_conflicting"}
     )
-    table = warehouse[COMPACTED_ARCHIVE]
-    table.replace(_by_date(kept))
-    verify_each_order_once(table.read(), archived)
+    copies = archived.unionByName(folded, allowMissingColumns=True)
+    differ = (F.min(digest) != F.max(digest)) | (F.count_if("was_conflicting") > 0)
+    counted = F.sum(F.coalesce("folded_copies", F.lit(1))).alias("copies")
+    kept = first_per_key(copies, "order_id", "archived_at", counted, differ.alias("is_conflicting"))
+    table.replace(_by_date(kept.select("*", order_date())), label)
+    verify_each_order_once(table.read(), copies)
 
 
 def compaction_report(compacted: DataFrame) -> DataFrame:
@@ -132,7 +133,8 @@ def _retire(
         rows = warehouse[COLD_ORDERS].read().where(is_among(F.col("order_date"), dates))
         return rows.select("order_id", "order_timestamp", "archived_at")
 
-    _add_to_cold(warehouse, leaving, archive_of_those_dates(), archived_at)
+    missing = _not_yet_cold(leaving, archive_of_those_dates(), archived_at)
+    warehouse[COLD_ORDERS].append(_by_date(missing))
     with cached(archive_of_those_dates()) as stored:
         verify_each_order_once(stored, leaving)
         # An interrupted run may have archived some of these dates without recording them.
@@ -141,17 +143,15 @@ def _retire(
         run_together(
             warehouse.spark,
             lambda: record_archives(warehouse, unrecorded),
-            lambda: warehouse[RETIRED_ORDER_IDS].append(leaving),
+            lambda: warehouse[RETIRED_ORDER_IDS].append(stored),
         )
 
 
-def _add_to_cold(
-    warehouse: Warehouse, live: DataFrame, stored: DataFrame, archived_at: datetime
-) -> None:
+def _not_yet_cold(live: DataFrame, stored: DataFrame, archived_at: datetime) -> DataFrame:
     missing = live.join(stored.select("order_id"), "order_id", "left_anti")
-    warehouse[COLD_ORDERS].append(_by_date(missing.withColumn("archived_at", F.lit(archived_at))))
+    return missing.withColumn("archived_at", F.lit(archived_at))
 
 
 def _by_date(orders: DataFrame) -> DataFrame:
     """Bring each date's rows together for writing. Spark splits a date that is too large."""
-    return orders.select("*", order_date()).hint("rebalance", "order_date")
+    return orders.hint("rebalance", "order_date")

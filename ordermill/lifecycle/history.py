@@ -4,42 +4,82 @@ Snapshots overlap each other and the hot table. The first stored version of an o
 that counts, so that archiving never changes a figure.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import money_sum, ratio, reported
 from ordermill.functions.times import order_date, timed
-from ordermill.lifecycle.cold import COLD_ORDERS, compact_archive
-from ordermill.lifecycle.imports import IMPORTED_ORDERS
+from ordermill.lifecycle.cold import COLD_ORDERS, COMPACTED_ARCHIVE, compact_archive
+from ordermill.lifecycle.manifest import MANIFEST, describe_archives
 from ordermill.lifecycle.snapshots import snapshot_names, snapshot_table
 from ordermill.operators.dedup import first_per_key
-from ordermill.schema import ARCHIVED_ORDERS, ORDER_FIELDS, ORDERS_LIVE
+from ordermill.schema import (
+    ARCHIVED_ORDERS,
+    IMPORTED_ORDERS,
+    ORDER_FIELDS,
+    ORDERS_LIVE,
+    RETIRED_ORDER_IDS,
+    TableSpec,
+)
 from ordermill.session import checkpointed
 from ordermill.sources.warehouse import Warehouse
 
-_AFTER_ALL_ARCHIVES = 2**63 - 1
+# The snapshots that the compacted archive stands for, written under the same label as it is.
+FOLDED_SNAPSHOTS = TableSpec("folded_snapshots", MANIFEST.ddl)
+ARCHIVE_TABLES = (
+    ARCHIVED_ORDERS,
+    IMPORTED_ORDERS,
+    COLD_ORDERS,
+    COMPACTED_ARCHIVE,
+    FOLDED_SNAPSHOTS,
+)
+
+# A copy imported from a file without a time in its name counts as later than all dated copies.
+_UNDATED, _HOT = 2**63 - 2, 2**63 - 1
+
+
+def has_archives(warehouse: Warehouse) -> bool:
+    """Whether anything was ever archived or imported."""
+    return any(warehouse[s].exists() for s in ARCHIVE_TABLES) or bool(snapshot_names(warehouse))
 
 
 def archived_copies(warehouse: Warehouse) -> DataFrame:
-    """Every archived copy of an order in the warehouse, with ``raw_json`` where it was kept."""
-    tables = [warehouse[spec] for spec in (ARCHIVED_ORDERS, COLD_ORDERS)]
+    """Every copy of an order in a snapshot, the cold archive or an imported file."""
+    tables = [warehouse[spec] for spec in (ARCHIVED_ORDERS, IMPORTED_ORDERS, COLD_ORDERS)]
     tables += [snapshot_table(warehouse, name) for name in snapshot_names(warehouse)]
-    imported = warehouse[IMPORTED_ORDERS].read().dropna(subset=["order_id", "archived_at"])
-    copies = reduce(
-        lambda rows, table: rows.unionByName(table.read(), allowMissingColumns=True),
-        tables,
-        imported,
-    )
-    return copies.select(*ORDER_FIELDS, "raw_json", "archived_at")
+    return _union(table.read() for table in tables).select(*ORDER_FIELDS, "archived_at")
+
+
+def archived_history(warehouse: Warehouse) -> DataFrame:
+    """All that is archived, with the compacted archive in place of the snapshots folded into it.
+
+    A row has its ``order_date``, on which filters skip folders, ``raw_json`` where that was kept,
+    and the number of ``copies`` that it stands for.
+    """
+    by_date = (warehouse[spec].read() for spec in (COMPACTED_ARCHIVE, COLD_ORDERS))
+    rows = _union([*by_date, _loose_copies(warehouse).select("*", order_date())])
+    copies = F.coalesce("copies", F.lit(1)).alias("copies")
+    return rows.select(*ORDER_FIELDS, "raw_json", "archived_at", "order_date", copies)
 
 
 def compact_all_archives(warehouse: Warehouse) -> None:
-    """Fold every archive of the warehouse into one that holds each order once."""
-    compact_archive(warehouse, archived_copies(warehouse).drop("raw_json"))
+    """Fold the new snapshots into the compacted archive. History then no longer reads them."""
+    label, snapshots = f"compaction-{uuid.uuid4()}", _unfolded_snapshots(warehouse)
+    entries = _folded_snapshots(warehouse).unionByName(describe_archives(snapshots))
+    warehouse[FOLDED_SNAPSHOTS].replace(entries, label)
+    earliest = snapshots.groupBy("order_id").agg(F.min("archived_at").alias("archived_at"))
+    warehouse[RETIRED_ORDER_IDS].append(earliest)
+    compact_archive(warehouse, snapshots, label)
+
+
+def earliest_copies(archived: DataFrame) -> DataFrame:
+    """Each order's copy with the earliest ``archived_at``."""
+    return first_per_key(archived, "order_id", _age_rank("archived_at"))
 
 
 def merged_history(
@@ -50,21 +90,18 @@ def merged_history(
     ``in_hot`` and ``archive_copies`` say where the order is stored. Name only the ``fields`` that
     are needed, since they all go through a shuffle.
     """
-    copies = archived.select("order_id", *fields, "archived_at").unionByName(
-        live.select("order_id", *fields), allowMissingColumns=True
-    )
-    return first_per_key(
-        copies,
-        "order_id",
-        F.coalesce(F.unix_micros("archived_at"), F.lit(_AFTER_ALL_ARCHIVES)),
-        F.bool_or(F.col("archived_at").isNull()).alias("in_hot"),
-        F.count("archived_at").alias("archive_copies"),
-    ).drop("archived_at")
+    weight = F.col("copies") if "copies" in archived.columns else F.lit(1)
+    copies = archived.select(
+        "order_id", *fields, _age_rank("archived_at").alias("rank"), weight.alias("copies")
+    ).union(live.select("order_id", *fields, F.lit(_HOT), F.lit(0)))
+    in_hot = (F.max("rank") == _HOT).alias("in_hot")
+    merged = first_per_key(copies, "order_id", "rank", in_hot, F.sum("copies").alias("archive_copies"))
+    return merged.drop("rank", "copies")
 
 
-def stored_history(warehouse: Warehouse) -> DataFrame:
+def stored_history(warehouse: Warehouse, fields: Sequence[str] = ORDER_FIELDS[1:]) -> DataFrame:
     """The ``merged_history`` of a warehouse's hot table and all its archives."""
-    return merged_history(warehouse[ORDERS_LIVE].read(), archived_copies(warehouse))
+    return merged_history(warehouse[ORDERS_LIVE].read(), archived_history(warehouse), fields)
 
 
 def revenue_trend(orders: DataFrame) -> DataFrame:
@@ -96,15 +133,46 @@ def restore_dates(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     An order is restored as its earliest copy, and only if that copy is in the range and the order
     is not hot. Where the archive kept no document, one is made from the order's fields.
     """
-    hot, copies = warehouse[ORDERS_LIVE], archived_copies(warehouse)
-    # Whole rows are shuffled only for the range. The rest of the archive adds just ids and times.
-    in_range = copies.where(order_date().between(first, last))
-    others = copies.selectExpr("order_id AS other_id", "archived_at AS other_archived_at")
+    hot = warehouse[ORDERS_LIVE]
+    # Whole rows are read only for the range. Earlier copies elsewhere are found by id and time.
+    in_range = archived_history(warehouse).where(F.col("order_date").between(first, last))
+    others = _union([warehouse[RETIRED_ORDER_IDS].read(), _loose_copies(warehouse)]).select(
+        F.col("order_id").alias("other_id"), _age_rank("archived_at").alias("other_rank")
+    )
+    is_earlier = F.col("other_rank") < _age_rank("archived_at")
     restored = checkpointed(
-        first_per_key(in_range, "order_id", "archived_at")
-        .join(others, F.expr("other_id = order_id AND other_archived_at < archived_at"), "anti")
+        earliest_copies(in_range)
+        .join(others, (F.col("other_id") == F.col("order_id")) & is_earlier, "anti")
         .join(hot.read().select("order_id"), "order_id", "anti")
     )
     document = F.coalesce("raw_json", F.to_json(F.struct(*ORDER_FIELDS)))
     hot.append(restored.withColumn("raw_json", document))
-    return restored.drop("raw_json")
+    return restored.select(*ORDER_FIELDS, "archived_at")
+
+
+def _age_rank(archived_at: str) -> Column:
+    return F.coalesce(F.unix_micros(archived_at), F.lit(_UNDATED))
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.where(F.col("order_id").isNotNull())
+
+
+def _folded_snapshots(warehouse: Warehouse) -> DataFrame:
+    compaction, table = warehouse[COMPACTED_ARCHIVE].last_revision(), warehouse[FOLDED_SNAPSHOTS]
+    if compaction is None:
+        return table.read().limit(0)
+    return table.read_write(compaction.label) if compaction.label else table.read()
+
+
+def _unfolded_snapshots(warehouse: Warehouse) -> DataFrame:
+    folded = _folded_snapshots(warehouse)
+    adopted = warehouse[ARCHIVED_ORDERS].read().join(folded, "archived_at", "left_anti")
+    names = {*snapshot_names(warehouse)} - {row[0] for row in folded.select("archive_name").collect()}
+    return _union([adopted, *(snapshot_table(warehouse, name).read() for name in sorted(names))])
+
+
+def _loose_copies(warehouse: Warehouse) -> DataFrame:
+    """The copies that are not filed by order date."""
+    return _union([_unfolded_snapshots(warehouse), warehouse[IMPORTED_ORDERS].read()])

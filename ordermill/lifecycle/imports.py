@@ -1,19 +1,17 @@
 """Importing old snapshot files, each of which should be one JSON array of orders."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.documents import mark_strings, parse_json_object
 from ordermill.functions.times import parse_iso_time
-from ordermill.ingest.parsing import MARKED_NUMBERS_DDL, TEXTS_DDL, usable_fields
+from ordermill.ingest.parsing import MARKED_DDL, TEXTS_DDL, usable_fields
 from ordermill.lifecycle.manifest import NAME_PREFIX
-from ordermill.schema import TableSpec, order_ddl
+from ordermill.schema import IMPORTED_ORDERS, TableSpec
 from ordermill.session import cached
 from ordermill.sources.warehouse import Warehouse
 
-IMPORTED_ORDERS = TableSpec(
-    "imported_orders", f"file_name STRING, position INT, archived_at TIMESTAMP, {order_ddl()}"
-)
 BROKEN_FILES = TableSpec(
     "broken_archive_files", "file_name STRING, reason STRING, file_bytes INT", key=("file_name",)
 )
@@ -22,9 +20,16 @@ _STAMPED_NAME = rf"^{NAME_PREFIX}(\d{{4}})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\.json\z
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder as ``file_name`` and ``file_text``. Spark skips those of zero bytes."""
+    """The files of a folder as ``file_name`` and ``file_text``.
+
+    Spark lists files of zero bytes but reads no row from them, so their names come from its listing.
+    """
     files = spark.read.text(path, wholetext=True)
-    return files.select("_metadata.file_name", F.col("value").alias("file_text"))
+    listed = pa.array([file.rpartition("/")[2] for file in files.inputFiles()], pa.string())
+    filled = spark.read.format("binaryFile").load(path).select("_metadata.file_name")
+    empty = spark.createDataFrame(pa.table({"file_name": listed})).subtract(filled)
+    texts = files.select("_metadata.file_name", F.col("value").alias("file_text"))
+    return texts.union(empty.withColumn("file_text", F.lit("")))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -36,7 +41,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         f"arrays ARRAY<ARRAY<STRUCT<{TEXTS_DDL}>>>, is_closed BOOLEAN",
     )
     texts = F.get("arrays", 0)
-    marked = F.from_json(mark_strings("file_text"), f"ARRAY<STRUCT<{MARKED_NUMBERS_DDL}>>")
+    marked = F.from_json(mark_strings("file_text"), f"ARRAY<STRUCT<{MARKED_DDL}>>")
     records = F.arrays_zip(texts.alias("texts"), marked.alias("marked"))
     is_whole = (
         F.col("is_closed")

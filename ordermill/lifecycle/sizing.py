@@ -1,4 +1,7 @@
-"""The size of the hot table. A row's size is the UTF-8 length of its stored document."""
+"""The size of the hot table. A row's size is the UTF-8 length of its stored document.
+
+Given the table's derived columns, these reports read the stored sizes and dates and no document.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ def size_verdict(live: DataFrame, threshold_mb: float = HOT_LIMIT_MB) -> DataFra
     """One row: the table's size, and whether it has rows and is strictly above the threshold."""
     size_mb = F.col("size_bytes") / MIB
     is_due = (F.col("row_count") > 0) & (size_mb > threshold_mb)
-    return live.agg(*_size()).withColumns({"size_mb": size_mb, "should_archive": is_due})
+    return live.agg(*_size(live)).withColumns({"size_mb": size_mb, "should_archive": is_due})
 
 
 def size_by_date(live: DataFrame) -> DataFrame:
@@ -24,9 +27,11 @@ def size_by_date(live: DataFrame) -> DataFrame:
     """
     newest_first = Window.orderBy(F.desc_nulls_last("order_date"))
     retained = F.when(F.col("order_date").isNotNull(), F.sum("size_bytes").over(newest_first))
-    return live.groupBy(order_date()).agg(*_size()).withColumn("retained_mb", retained / MIB)
+    day = "order_date" if "order_date" in live.columns else order_date()
+    return live.groupBy(day).agg(*_size(live)).withColumn("retained_mb", retained / MIB)
 
 
-def _size() -> list[Column]:
-    size_bytes = F.zeroifnull(F.sum(F.octet_length("raw_json")))
+def _size(live: DataFrame) -> list[Column]:
+    row_bytes = "size_bytes" if "size_bytes" in live.columns else F.octet_length("raw_json")
+    size_bytes = F.zeroifnull(F.sum(row_bytes))
     return [F.count("*").alias("row_count"), size_bytes.alias("size_bytes")]

@@ -39,6 +39,14 @@ def snapshot_names(warehouse: Warehouse) -> list[str]:
     return sorted(name for name in names if name.startswith(NAME_PREFIX))
 
 
+def has_current_snapshot(warehouse: Warehouse) -> bool:
+    """Whether the latest snapshot is in the manifest and shows the hot table as it still is."""
+    for name in snapshot_names(warehouse)[-1:]:
+        if snapshot_table(warehouse, name).labelled(_hot_version(warehouse)):
+            return not warehouse[MANIFEST].read().where(F.col("archive_name") == name).isEmpty()
+    return False
+
+
 def snapshot_if_large(
     warehouse: Warehouse, archived_at: datetime, threshold_mb: float = HOT_LIMIT_MB
 ) -> int:
@@ -46,7 +54,7 @@ def snapshot_if_large(
 
     The copy takes the place of a snapshot with the same name. The hot table is not changed.
     """
-    live = warehouse[ORDERS_LIVE].read()
+    version, live = _hot_version(warehouse), warehouse[ORDERS_LIVE].read(derived=True)
     size = size_verdict(live, threshold_mb).first()
     if not size.should_archive:
         log.info("The hot table holds %.2f of %s MiB; nothing to do", size.size_mb, threshold_mb)
@@ -55,10 +63,16 @@ def snapshot_if_large(
     name = archive_name(archived_at)
     snapshot = snapshot_table(warehouse, name)
     taken_at = F.lit(archived_at.replace(microsecond=0))
-    snapshot.replace(live.withColumn("archived_at", taken_at))
+    snapshot.replace(live.withColumn("archived_at", taken_at), version)
     record_archives(warehouse, describe_archives(snapshot.read()))
     entry = warehouse[MANIFEST].read().where(F.col("archived_at") == taken_at).first()
     if entry is None or entry.record_count != size.row_count:
         raise ArchiveMismatch(f"{name} does not hold the hot table's {size.row_count} records")
     log.info("Archived %d records as %s", entry.record_count, name)
     return entry.record_count
+
+
+def _hot_version(warehouse: Warehouse) -> str:
+    hot = warehouse[ORDERS_LIVE]
+    revision = hot.last_revision()
+    return f"hot-{hot.last_append()}-{revision.rank if revision else 0}"

@@ -10,8 +10,9 @@ from ordermill.ingest.landing import land_orders
 from ordermill.ingest.parsing import parse_messages
 from ordermill.ingest.publishing import publish
 from ordermill.ingest.quarantine import QUARANTINE, quarantine_backlog
+from ordermill.ingest.repairs import replay_quarantine
 from ordermill.plans.inputs import parsed_backlog, read_table, working_copy
-from ordermill.schema import ARCHIVED_ORDERS, FACT_ORDERS, ORDER_FIELDS, ORDERS_LIVE
+from ordermill.schema import ARCHIVED_ORDERS, FACT_FIELDS, FACT_ORDERS, ORDER_FIELDS, ORDERS_LIVE
 from ordermill.session import cached, new_work_folder
 from ordermill.sources.topics import FileTopic
 from ordermill.sources.warehouse import empty_warehouse
@@ -31,6 +32,13 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[QUARANTINE].read().select("msg_offset", "reason", "live_reason", size)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the quarantined messages that need no guessing, and return the facts they add."""
+    warehouse = working_copy(spark, data_dir, FACT_ORDERS)
+    quarantine_backlog(warehouse, parsed_backlog(spark, data_dir))
+    return replay_quarantine(warehouse).select("msg_offset", *FACT_FIELDS)
+
+
 def ingest_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages stored, skipped as duplicates and rejected per hour, with a running count."""
     return monitoring.outcomes_by_hour(parsed_backlog(spark, data_dir))

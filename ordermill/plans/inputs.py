@@ -5,12 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.ingest.parsing import clean_messages, parse_messages
-from ordermill.lifecycle.history import archived_copies, merged_history
-from ordermill.schema import ARCHIVED_ORDERS, FACT_ORDERS, ORDER_MESSAGES, ORDERS_LIVE, TableSpec
+from ordermill.lifecycle.history import (
+    ARCHIVE_TABLES,
+    archived_copies,
+    merged_history,
+    stored_history,
+)
+from ordermill.lifecycle.snapshots import SNAPSHOTS
+from ordermill.schema import (
+    ARCHIVED_ORDERS,
+    DIMENSION_LOADS,
+    FACT_ORDERS,
+    ORDER_MESSAGES,
+    ORDERS_LIVE,
+    RETIRED_ORDER_IDS,
+    TableSpec,
+)
+from ordermill.session import new_work_folder
 from ordermill.sources.folders import Folder
 from ordermill.sources.parquet import spread, table_path
 from ordermill.sources.topics import FileTopic
-from ordermill.sources.warehouse import Warehouse, empty_warehouse
+from ordermill.sources.warehouse import Warehouse
+from ordermill.star.dimensions import stated_values
+
+# Tables of a warehouse that are copied along with another.
+_COMPANIONS = {**DIMENSION_LOADS, ARCHIVED_ORDERS: RETIRED_ORDER_IDS}
 
 
 def read_table(
@@ -20,7 +39,7 @@ def read_table(
     if _is_in_warehouse(spark, data_dir, spec):
         warehouse = Warehouse(spark, data_dir)
         if spec == ARCHIVED_ORDERS:
-            return archived_copies(warehouse).drop("raw_json")
+            return archived_copies(warehouse)
         return warehouse[spec].read()
     path = table_path(data_dir, spec)
     rows = spark.read.schema(spec.ddl).parquet(path)
@@ -32,14 +51,35 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
     return [read_table(spark, data_dir, spec) for spec in specs]
 
 
+def read_stated(spark: SparkSession, data_dir: str, dimension: TableSpec) -> DataFrame:
+    """The customer or product dimension with a row for each load that stated a pair."""
+    if _is_in_warehouse(spark, data_dir, dimension):
+        return stated_values(Warehouse(spark, data_dir), dimension)
+    return read_table(spark, data_dir, dimension)
+
+
+def read_sized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot table, with its stored sizes and dates if it is in a warehouse."""
+    if _is_in_warehouse(spark, data_dir, ORDERS_LIVE):
+        return Warehouse(spark, data_dir)[ORDERS_LIVE].read(derived=True)
+    return read_table(spark, data_dir, ORDERS_LIVE)
+
+
 def working_copy(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
-    """A new warehouse with copies of some tables. Plain Parquet tables are copied on write."""
-    warehouse = empty_warehouse(spark)
-    for spec in specs:
-        if _is_in_warehouse(spark, data_dir, spec):
-            warehouse[spec].replace(read_table(spark, data_dir, spec))
-        else:
-            warehouse[spec].start_from(table_path(data_dir, spec))
+    """A new warehouse with copies of some tables. Plain Parquet tables are copied on write.
+
+    The archives of a warehouse are not copied but read in place; no query writes to them.
+    """
+    source = Warehouse(spark, str(data_dir))
+    stored = {spec for spec in specs if _is_in_warehouse(spark, data_dir, spec)}
+    shared = (*ARCHIVE_TABLES, SNAPSHOTS) if ARCHIVED_ORDERS in stored else ()
+    in_place = {spec.name: source.location(spec.name) for spec in shared}
+    warehouse = Warehouse(spark, new_work_folder(spark), in_place)
+    for spec in {*specs} - stored:
+        warehouse[spec].start_from(table_path(data_dir, spec))
+    companions = {_COMPANIONS[spec] for spec in stored if spec in _COMPANIONS}
+    for spec in (stored | companions) - {ARCHIVED_ORDERS}:
+        warehouse[spec].replace(source[spec].read())
     return warehouse
 
 
@@ -60,6 +100,8 @@ def clean_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_and_archived(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
     """Some fields of every hot or archived order, each order once."""
+    if _is_in_warehouse(spark, data_dir, ORDERS_LIVE):
+        return stored_history(Warehouse(spark, data_dir), fields)
     return merged_history(*read_tables(spark, data_dir, ORDERS_LIVE, ARCHIVED_ORDERS), fields)
 
 

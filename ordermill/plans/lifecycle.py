@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.analytics.kpis import kpis_by
-from ordermill.functions.times import order_date
-from ordermill.lifecycle import cold, history, imports, manifest, sizing, snapshots
-from ordermill.plans.inputs import hot_and_archived, read_table, working_copy
+from ordermill.lifecycle import cold, history, imports, manifest, purge, sizing, snapshots
+from ordermill.plans.inputs import hot_and_archived, read_sized, read_table, working_copy
 from ordermill.schema import ARCHIVE_FILES, ARCHIVED_ORDERS, ORDER_FIELDS, ORDERS_LIVE
 from ordermill.sources.warehouse import empty_warehouse
 
 
 def archive_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot table's size, and whether it has outgrown 300 MiB."""
-    return sizing.size_verdict(read_table(spark, data_dir, ORDERS_LIVE))
+    return sizing.size_verdict(read_sized(spark, data_dir))
 
 
 def hot_size_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the hot table's size is spread over order dates."""
-    return sizing.size_by_date(read_table(spark, data_dir, ORDERS_LIVE))
+    return sizing.size_by_date(read_sized(spark, data_dir))
 
 
 def archive_snapshot(
@@ -47,18 +46,24 @@ def archive_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_cold_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move old dates to the cold archive until half the hot table, or 300 MiB, is left."""
     warehouse = working_copy(spark, data_dir, ORDERS_LIVE)
-    size_mb = sizing.size_verdict(warehouse[ORDERS_LIVE].read()).first().size_mb
-    cold.move_to_cold(warehouse, datetime.now(UTC), min(sizing.HOT_LIMIT_MB, size_mb / 2))
+    cold.move_to_cold(warehouse, datetime.now(UTC), budget_share=0.5)
     hot_rows, cold_rows = (
-        warehouse[spec].read().select("order_id", day, F.lit(name).alias("storage"), "total_amount")
-        for name, spec, day in (
-            ("hot", ORDERS_LIVE, order_date()),
-            ("cold", cold.COLD_ORDERS, "order_date"),
-        )
+        warehouse[spec]
+        .read(derived=True)
+        .select("order_id", "order_date", F.lit(name).alias("storage"), "total_amount")
+        for name, spec in {"hot": ORDERS_LIVE, "cold": cold.COLD_ORDERS}.items()
     )
     return hot_rows.union(cold_rows)
 
 
+def hot_table_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the hot orders that the archive holds in full, and say why each of the others stays."""
+    warehouse = working_copy(spark, data_dir, ORDERS_LIVE, ARCHIVED_ORDERS)
+    purge.purge_archived(warehouse)
+    left = purge.with_keep_reasons(warehouse[ORDERS_LIVE].read(), history.archived_history(warehouse))
+    return left.select("order_id", "total_amount", "raw_json", "keep_reason")
+
+
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record each snapshot's time, record count and range of order times in the manifest."""
     warehouse = empty_warehouse(spark)

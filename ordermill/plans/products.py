@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analytics import baskets, products
-from ordermill.plans.inputs import hot_and_archived, read_table
+from ordermill.plans.inputs import hot_and_archived, read_stated, read_table
 from ordermill.schema import DIM_PRODUCTS, FACT_ORDERS
 from ordermill.star.dimensions import current_values
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units, revenue and average order value per current product category."""
-    categories = current_values(read_table(spark, data_dir, DIM_PRODUCTS), DIM_PRODUCTS)
+    categories = current_values(read_stated(spark, data_dir, DIM_PRODUCTS), DIM_PRODUCTS)
     return products.category_totals(read_table(spark, data_dir, FACT_ORDERS), categories)
 
 

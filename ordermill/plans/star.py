@@ -1,11 +1,14 @@
 """Queries that build, repair, check and join the star schema."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.plans.inputs import clean_backlog, read_table, read_tables, working_copy
+from ordermill.functions.money import EXACT_TOTAL, money_sum, reported
+from ordermill.plans.inputs import clean_backlog, read_stated, read_table, read_tables, working_copy
 from ordermill.schema import (
     ARCHIVED_ORDERS,
     DIM_CUSTOMERS,
@@ -15,10 +18,12 @@ from ordermill.schema import (
     DIM_TIME,
     FACT_FIELDS,
     FACT_ORDERS,
+    KPI_CITY,
     ORDERS_LIVE,
     TableSpec,
 )
-from ordermill.star import checks, dimensions, joins, loading, tiers, views
+from ordermill.session import checkpointed, new_work_folder
+from ordermill.star import checks, dimensions, joins, loading, serving, tiers, views
 
 
 def dim_customers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +73,8 @@ def fact_orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per fact, with current tier, current category and time parts."""
-    return joins.wide_facts(*read_tables(spark, data_dir, FACT_ORDERS, DIM_CUSTOMERS, DIM_PRODUCTS))
+    stated = (read_stated(spark, data_dir, spec) for spec in (DIM_CUSTOMERS, DIM_PRODUCTS))
+    return joins.wide_facts(read_table(spark, data_dir, FACT_ORDERS), *stated)
 
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +100,13 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's loyalty tiers, with the periods in which they held."""
-    return tiers.tier_history(read_table(spark, data_dir, DIM_CUSTOMERS))
+    return tiers.tier_history(read_stated(spark, data_dir, DIM_CUSTOMERS))
 
 
 def revenue_by_tier_at_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the tier that the customer held when the order was loaded."""
-    return tiers.revenue_by_tier_held(*read_tables(spark, data_dir, FACT_ORDERS, DIM_CUSTOMERS))
+    facts = read_table(spark, data_dir, FACT_ORDERS)
+    return tiers.revenue_by_tier_held(facts, read_stated(spark, data_dir, DIM_CUSTOMERS))
 
 
 def net_revenue_sql(
@@ -115,6 +122,37 @@ def net_revenue_sql(
     return views.sales_by(spark, by, where, having).withColumnRenamed("revenue", "net_revenue")
 
 
+def serving_store_sync(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime | None] = (datetime(2025, 5, 1, tzinfo=UTC), None, None),
+) -> DataFrame:
+    """Sync a new outside store up to May, in full and once more, and report each sync's effect."""
+    warehouse = working_copy(spark, data_dir, *serving.BATCHED_TABLES)
+    store = serving.ServingStore("parquet", {"path": f"{new_work_folder(spark)}/{{table}}"})
+    revenues = {
+        FACT_ORDERS: reported(money_sum("total_amount")),
+        KPI_CITY: reported(F.sum(F.col("revenue").cast(EXACT_TOTAL))),
+    }
+
+    def report(number: int, loaded_before: datetime | None) -> DataFrame:
+        tables = (
+            store[spec]
+            .read_or_empty(spark, spec)
+            .agg(
+                F.lit(number).alias("sync_number"),
+                F.lit(spec.name).alias("table_name"),
+                F.lit(sent).cast("long").alias("sent_rows"),
+                F.count("*").alias("stored_rows"),
+                F.lit(revenues.get(spec)).cast("double").alias("revenue"),
+            )
+            for spec, sent in serving.sync_store(warehouse, store, loaded_before).items()
+        )
+        return checkpointed(reduce(DataFrame.union, tables))
+
+    return reduce(DataFrame.union, [report(*sync) for sync in enumerate(cutoffs, start=1)])
+
+
 def _rebuilt(spark: SparkSession, data_dir: str, dimension: TableSpec) -> DataFrame:
     warehouse = working_copy(spark, data_dir, FACT_ORDERS)
     dimensions.rebuild_dimension(warehouse, dimension)

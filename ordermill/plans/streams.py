@@ -9,8 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.measures import order_kpis
 from ordermill.functions.money import EXACT_TOTAL, money_sum, reported
+from ordermill.ingest.landing import landing_totals
+from ordermill.lifecycle.totals import LIVE_KPIS
 from ordermill.plans.inputs import stored_topic, working_copy
 from ordermill.schema import (
+    ARCHIVED_ORDERS,
     DIM_CUSTOMERS,
     DIM_PRODUCTS,
     FACT_FIELDS,
@@ -24,7 +27,7 @@ from ordermill.schema import (
 )
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming import customers, cycle, drill, loaders, recent, retries, windows
-from ordermill.streaming.runner import UNTIL_DONE
+from ordermill.streaming.runner import UNTIL_DONE, run_in_batches
 
 
 def star_schema_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +68,14 @@ def live_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed(_after(loaders.start_live_orders, spark, data_dir)[ORDERS_LIVE].read())
 
 
+def landing_report_stream(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Land the messages batch by batch, and total the stored, skipped and rejected ones reported."""
+    warehouse = working_copy(spark, data_dir, ORDERS_LIVE, ARCHIVED_ORDERS)
+    backlog = stored_topic(data_dir).read(spark)
+    run_in_batches(loaders.start_live_orders, backlog, warehouse, batches)
+    return landing_totals(warehouse)
+
+
 def time_limited_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land orders while remembering their ids for only an hour of order time."""
     warehouse = _after(recent.start_time_limited_landing, spark, data_dir)
@@ -73,7 +84,7 @@ def time_limited_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep all-time dashboard KPIs, overall and per city, current while orders land."""
-    totals = _after(loaders.start_live_kpis, spark, data_dir)[loaders.LIVE_KPIS].read()
+    totals = _after(loaders.start_live_kpis, spark, data_dir)[LIVE_KPIS].read()
     return totals.select("scope", "city", *order_kpis())
 
 
@@ -106,14 +117,13 @@ def payment_retry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each customer's orders into sessions that end after 30 quiet minutes."""
     warehouse = _after(customers.start_customer_sessions, spark, data_dir)
-    sessions = warehouse[customers.CUSTOMER_SESSIONS].read()
-    return sessions.withColumn("spend", reported(F.col("spend")))
+    return customers.whole_sessions(warehouse).withColumn("spend", reported(F.col("spend")))
 
 
 def customer_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running profile of every customer, started from the stored facts."""
     warehouse = _after(customers.start_customer_profiles, spark, data_dir, FACT_ORDERS)
-    profiles = warehouse[customers.CUSTOMER_PROFILES].read().drop("last_offset")
+    profiles = warehouse[customers.CUSTOMER_PROFILES].read().drop("last_arrival")
     return profiles.withColumn("spend", reported(F.col("spend")))
 
 

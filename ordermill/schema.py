@@ -4,9 +4,16 @@ Tables are always read with the schema declared for them; nothing is inferred. A
 belongs to a single job is declared beside that job.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ordermill.functions.times import parse_iso_time, utc_date
+
+HASH_BUCKETS = 2**16
+
 # The fields of an order message and their types, in the order in which senders write them.
 ORDER_TYPES = {
     "order_id": "STRING",
@@ -56,13 +63,37 @@ def order_ddl(fields: Iterable[str] = ORDER_FIELDS) -> str:
     return ", ".join(f"{name} {ORDER_TYPES[name]}" for name in fields)
 
 
+@dataclass(frozen=True)
+class Derived:
+    """A column that a table computes from a ``source`` column as it writes, for layout or sizing."""
+
+    name: str
+    type: str
+    source: str
+    compute: Callable[[Column], Column]
+
+    def value(self) -> Column:
+        """The expression that computes it."""
+        return self.compute(F.col(self.source))
+
+
+def bucket_of(key: str) -> Derived:
+    """A hash ``bucket``. In a table sorted by it, a search for a few keys skips nearly all pages."""
+    return Derived("bucket", "INT", key, lambda value: F.pmod(F.hash(value), F.lit(HASH_BUCKETS)))
+
+
+def day_of(instant: str) -> Derived:
+    """The UTC ``day`` of an instant."""
+    return Derived("day", "DATE", instant, utc_date)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Name, columns and layout of a stored table.
 
     In a table with a ``key``, the rows of a write take the place of all earlier rows with the
     same key. In a table without one, writes add up. Filters on ``partition_by`` skip folders, and
-    filters on ``sort_by`` skip most of each file.
+    filters on ``sort_by`` skip most of each file. Both may name ``derived`` columns.
     """
 
     name: str
@@ -70,23 +101,51 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    derived: tuple[Derived, ...] = ()
     format: str = "parquet"
 
+    @property
+    def stored_ddl(self) -> str:
+        """The declared columns and then the derived ones."""
+        return ", ".join([self.ddl, *(f"{column.name} {column.type}" for column in self.derived)])
+
+
+def clustered_on(column: str, name: str, ddl: str, key: tuple[str, ...] = ()) -> TableSpec:
+    """A table that is laid out for looking up values of one ``column``."""
+    return TableSpec(name, ddl, key, sort_by=("bucket",), derived=(bucket_of(column),))
+
 
 ORDER_MESSAGES = TableSpec(
     "order_messages", "msg_offset BIGINT, arrived_at TIMESTAMP, payload BINARY"
 )
 
 # In the next two, msg_offset traces a row to its message. It is null for rows of other origin.
-ORDERS_LIVE = TableSpec("orders_live", f"{order_ddl()}, raw_json STRING, msg_offset BIGINT")
+ORDERS_LIVE = TableSpec(
+    "orders_live",
+    f"{order_ddl()}, raw_json STRING, msg_offset BIGINT",
+    partition_by=("order_date",),
+    sort_by=("bucket",),
+    derived=(
+        Derived("size_bytes", "INT", "raw_json", F.octet_length),
+        bucket_of("order_id"),
+        Derived("order_date", "DATE", "order_timestamp", lambda t: utc_date(parse_iso_time(t))),
+    ),
+)
 FACT_ORDERS = TableSpec(
     "fact_orders", f"{order_ddl(FACT_FIELDS)}, loaded_at TIMESTAMP, msg_offset BIGINT"
 )
 
-DIM_CUSTOMERS = TableSpec(
-    "dim_customers", "customer_id STRING, loyalty_tier STRING, loaded_at TIMESTAMP"
+DIM_CUSTOMERS = clustered_on(
+    "customer_id", "dim_customers", "customer_id STRING, loyalty_tier STRING, loaded_at TIMESTAMP"
+)
+DIM_PRODUCTS = clustered_on(
+    "product_id", "dim_products", "product_id STRING, category STRING, loaded_at TIMESTAMP"
 )
-DIM_PRODUCTS = TableSpec("dim_products", "product_id STRING, category STRING, loaded_at TIMESTAMP")
+# The two dimensions above hold a pair once. These tables hold it for every batch that stated it.
+DIMENSION_LOADS = {
+    DIM_CUSTOMERS: TableSpec("customer_tier_loads", DIM_CUSTOMERS.ddl),
+    DIM_PRODUCTS: TableSpec("product_category_loads", DIM_PRODUCTS.ddl),
+}
 DIM_TIME = TableSpec(
     "dim_time", "order_timestamp STRING, date DATE, hour INT, minute INT", sort_by=("date",)
 )
@@ -99,11 +158,21 @@ KPI_LOG = TableSpec(
     "kpis", f"batch_id BIGINT, loaded_at TIMESTAMP, city STRING, order_count BIGINT, {KPI_DDL}"
 )
 
-ARCHIVED_ORDERS = TableSpec("archived_orders", f"{order_ddl()}, archived_at TIMESTAMP")
+ARCHIVED_ORDERS = clustered_on(
+    "order_id", "archived_orders", f"{order_ddl()}, archived_at TIMESTAMP"
+)
+IMPORTED_ORDERS = clustered_on(
+    "order_id",
+    "imported_orders",
+    f"file_name STRING, position INT, archived_at TIMESTAMP, {order_ddl()}",
+)
 ARCHIVE_FILES = TableSpec("archive_files", "file_name STRING, file_text STRING")
 
-# Ids of the orders that were moved out of the hot table, so that a resend is still recognised.
-RETIRED_ORDER_IDS = TableSpec("retired_order_ids", "order_id STRING")
+# Which orders were moved, purged or folded into an archive, and the time of their copy there. With
+# it a resend is still recognised, and an earlier copy is found, without reading any JSON.
+RETIRED_ORDER_IDS = clustered_on(
+    "order_id", "retired_order_ids", "order_id STRING, archived_at TIMESTAMP"
+)
 
 STAR_TABLES = (
     DIM_CUSTOMERS,

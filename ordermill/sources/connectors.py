@@ -3,7 +3,9 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ordermill.schema import TableSpec
 
@@ -19,6 +21,19 @@ class ExternalTable:
         """The rows, with the declared columns of ``spec`` and no others."""
         return spark.read.format(self.format).schema(spec.ddl).options(**self.options).load()
 
+    def read_or_empty(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
+        """Like ``read``, but a folder that does not exist yet has no rows."""
+        try:
+            return self.read(spark, spec)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.range(0).select().to(StructType.fromDDL(spec.ddl))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. Whether a repeat doubles them is up to the data source and its options."""
-        rows.write.format(self.format).mode("append").options(**self.options).save()
+        rows.write.save(format=self.format, mode="append", **self.options)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the table's, by the data source's own overwrite."""
+        rows.write.save(format=self.format, mode="overwrite", **self.options)

@@ -1,5 +1,8 @@
 """Listing folders and keeping small notes in them, on any file system that Spark reaches."""
 
+from functools import cache
+
+from py4j.java_gateway import JavaClass, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +11,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = _java_class(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,11 +24,16 @@ class Folder:
         """Whether the path names a file and not a folder."""
         return self._files.isFile(self._root)
 
-    def names(self) -> list[str]:
-        """The names of the files and folders directly inside."""
-        if not self._files.exists(self._root):
+    def names(self, subfolder: str = ".") -> list[str]:
+        """The names of the files and folders directly inside, or inside a subfolder."""
+        path = self._new_path(self._root, subfolder)
+        if not self._files.exists(path):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
+        # As one text the listing crosses from the JVM in one call, and not in several per entry.
+        entries = self._files.listStatus(path)
+        paths = _java_class(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = _java_class(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{self._files.makeQualified(path).toString()}/")[1:]
 
     def files_and_bytes(self) -> tuple[int, int]:
         """The number and total size of the files at or below this path."""
@@ -50,3 +59,8 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)

@@ -5,69 +5,60 @@ a failed ``overwrite`` leaves neither the old table nor the new one. So each wri
 numbered folder, which counts once Spark has put ``_SUCCESS`` in it. No file is ever changed or
 removed; ``Table.obsolete_folders`` names what a retention policy may clear away.
 
-A table takes one job that appends and, at the same time, one that rewrites or compacts.
+A table takes one job that appends and, at the same time, one that rewrites or drops.
 """
 
-import math
-import re
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from itertools import chain, islice
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.schema import TableSpec
+from ordermill.sources import writes
 from ordermill.sources.folders import Folder
+from ordermill.sources.writes import ADDITIONS, APPEND, BASE, DROP, MERGE, REVISIONS, Write
 
-# The writes of a keyed table are merged before a reader has to reconcile more than this many.
-MAX_KEYED_WRITES = 32
+# This many writes of about one size are merged, so a reader meets only a few folders of each size.
+MERGE_FAN_IN = 16
+# A filter lists at most this many values. Beyond that it would skip little, and is left out.
+MAX_PRUNING_VALUES = 2_000
 
 _ORIGIN_NOTE = "_origin"
-_FOLDER_NAME = re.compile(r"write=(\d+)-(\d+)-from(\d+)-([\w-]*)")
+_DROPPED_NOTE = "_dropped"
 _FILE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
-class _Write(NamedTuple):
-    """A folder that stands for the appends ``first`` to ``last``, the origin being number 0.
-
-    An append has ``revision`` 0 and stands for itself. A later revision takes the others' place.
-    """
-
-    last: int
-    revision: int
-    first: int
-    label: str
-
-    @property
-    def name(self) -> str:
-        return f"write={self.last:010d}-{self.revision:010d}-from{self.first}-{self.label}"
-
-
 class _State(NamedTuple):
-    """A table at one moment: its folders, oldest first, and those of them that count."""
+    """A table at one moment. ``dropped`` gives a partition the last append that it is gone from."""
 
-    writes: list[_Write]
-    current: list[_Write]
     origin: str | None
+    writes: list[Write]
+    dropped: dict[str, int]
 
 
 class Table:
     """A Parquet or JSON table in a folder.
 
-    A write may carry a ``label`` of the form ``<job>-<batch>``. It is skipped if a complete write
-    with that label exists, which makes a replay harmless.
+    A write may carry a ``label`` of the form ``<job>-<batch>``. It is skipped if one of the last
+    few dozen writes is complete and has that label, which makes a replay harmless.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str) -> None:
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, path)
+        self._log = writes.WriteLog(self.folder)
         self._schema = StructType.fromDDL(spec.ddl)
-        self._known_complete: set[_Write] = set()
+        self._stored_schema = StructType.fromDDL(spec.stored_ddl)
 
     def start_from(self, origin: str) -> None:
         """Make this new table a copy-on-write copy of plain Parquet data, which stays untouched."""
@@ -77,109 +68,153 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has an origin or a complete write."""
-        state = self._state()
-        return bool(state.current or state.origin)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as of now; later writes don't change the result.
+        return bool(self._log.current()) or self.folder.holds(_ORIGIN_NOTE)
+
+    def last_append(self) -> int:
+        """The number of the latest complete append, 0 if there is none."""
+        return max((write.last for write in self._log.current()), default=0)
+
+    def last_revision(self) -> Write | None:
+        """The latest complete rewrite or drop."""
+        return next(filter(self._log.is_complete, self._log.newest_first(REVISIONS)), None)
+
+    def labelled(self, label: str) -> Write | None:
+        """The recent complete write with this label, if there is one."""
+        series = (self._log.newest_first(name) for name in (ADDITIONS, REVISIONS) if label)
+        recent = chain.from_iterable(islice(own, 2 * writes.GENERATION_SIZE) for own in series)
+        return next((w for w in recent if w.label == label and self._log.is_complete(w)), None)
+
+    def read(
+        self,
+        matching: DataFrame | None = None,
+        near: DataFrame | None = None,
+        derived: bool = False,
+    ) -> DataFrame:
+        """The rows as of now, with the ``derived`` columns if asked; later writes don't change them.
 
-        With ``matching``, only the rows that equal one of its rows in all its columns. For a keyed
-        table these must be key columns, and the other rows are dropped before any shuffle.
+        With ``near``, folders and parts of files are skipped that cannot hold a row equal to one of
+        its rows in all its columns. With ``matching``, only such rows are returned. For a keyed table
+        these must be key columns. Either is computed more than once, so cache it.
         """
-        state = self._state()
-        return self._rows(state.current, state.origin, matching)
+        state, keys = self._state(), near if matching is None else matching
+        is_near = self._is_near(keys) if keys is not None and state.writes else F.lit(True)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            close = rows.where(is_near)
+            return close if matching is None else _sifted(close, matching, "left_semi")
+
+        rows = self._rows(state, wanted)
+        return rows if derived else rows.selectExpr(*self._schema.names)
 
     def read_write(self, label: str) -> DataFrame:
         """The rows that the write with this label stored."""
-        write = self._labelled(self._state(), label)
+        write = self.labelled(label)
         if write is None:
             raise LookupError(f"{self.spec.name} has no complete write labelled {label!r}")
-        return self._rows([write])
+        return self._scan([write], {}).selectExpr(*self._schema.names)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows."""
-        state = self._state()
-        if not self._labelled(state, label):
-            number = 1 + max((write.last for write in state.writes), default=0)
-            self._save(rows, _Write(last=number, revision=0, first=number, label=label))
+        """Add rows. Earlier writes are merged first when enough have piled up."""
+        if not self.labelled(label):
+            self._merge_when_due()
+            latest = next(self._log.newest_first(ADDITIONS), None)
+            number = 1 + max(latest.last if latest else 0, self.last_append())
+            self._save(rows, Write(number, 1, APPEND, label))
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert rows with new keys, and put the others in place of the rows with their keys."""
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key")
-        if len(self._state().current) >= MAX_KEYED_WRITES:
-            self.compact()
-            if len(self._state().current) > MAX_KEYED_WRITES // 2:
-                self.rewrite(lambda stored: stored)
         self.append(rows, label)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Put ``rows`` in place of the whole table."""
-        self.rewrite(lambda _stored: rows, label)
+        if not self.labelled(label):
+            self._save(rows, self._next_revision(self.last_append(), BASE, label))
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], label: str = "") -> None:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Put ``change(rows)`` in place of the present rows. Rows appended meanwhile stay."""
         state = self._state()
-        if not self._labelled(state, label):
-            rows = change(self._rows(state.current, state.origin))
-            self._save(rows, _revision_of(state, first=0, label=label))
+        rows = change(self._rows(state).selectExpr(*self._schema.names))
+        self._save(rows, self._next_revision(_last_append(state), BASE))
+
+    def drop_partitions(self, values: Sequence[str], first: Callable[[DataFrame], None]) -> None:
+        """Hand the present rows of some partitions to ``first``, then drop them in one step.
+
+        No row is rewritten. Rows appended meanwhile or later stay, even in those partitions.
+        """
+        state, (column,) = self._state(), self.spec.partition_by
+        first(self._rows(state).where(self._is_among(column, values)))
+        path = self._next_revision(_last_append(state), DROP).path
+        self.folder.create_text(f"{path}/{_DROPPED_NOTE}", json.dumps(values))
+        self.folder.create_text(f"{path}/{writes.SUCCESS_MARKER}", "")
 
     def compact(self) -> None:
-        """Merge the appends since the last compaction into one folder of well-sized files."""
+        """Merge all that was added since the last rewrite into one folder of well-sized files."""
         state = self._state()
-        appends = [write for write in state.current if write.revision == 0]
-        if len(appends) < 2:
-            return
-        rows = self._rows(appends)
-        if self.spec.sort_by:
-            rows = rows.repartitionByRange(*self.spec.sort_by, *self._schema.names)
-        else:
-            rows = rows.hint("rebalance", *self.spec.partition_by)
-        self._save(rows, _revision_of(state, appends[0].first, label=""))
+        added = [write for write in state.writes if write.kind != BASE]
+        if len(added) > 1:
+            self._merge(added, state.dropped)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that neither a new reader nor a replay of a job's latest batch will need."""
-        state = self._state()
-        if not state.current:
-            return []
-        labelled = (write for write in state.writes if write.label and self._is_complete(write))
-        latest_per_job = {write.label.partition("-")[0]: write for write in labelled}
-        needed = {*state.current, *latest_per_job.values()}
-        earlier = (write for write in state.writes if write < state.current[-1])
-        return [self._path(write) for write in earlier if write not in needed]
+        state, obsolete = self._state(), []
+        current = self._log.current()
+        for series in (ADDITIONS, REVISIONS):
+            history = list(self._log.newest_first(series))[::-1]
+            complete = list(filter(self._log.is_complete, history))
+            replayable = {w.label.partition("-")[0]: w for w in complete if w.label}.values()
+            settled = history[: history.index(complete[-1]) + 1] if complete else []
+            for write in (write for write in settled if write not in replayable):
+                if write in current:
+                    obsolete += self._dropped_folders(write, state.dropped)
+                else:
+                    obsolete.append(self._path(write))
+        return obsolete
 
     def _state(self) -> _State:
-        names = self.folder.names()
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-        writes = sorted(_Write(*map(int, match.group(1, 2, 3)), match[4]) for match in matches)
-        current, covered_from = [], math.inf
-        for write in reversed(writes):
-            if write.last < covered_from and self._is_complete(write):
-                current.append(write)
-                if write.revision:
-                    covered_from = write.first
-        has_origin = covered_from > 0 and _ORIGIN_NOTE in names
+        current, dropped = self._log.current(), {}
+        for drop in (write for write in current if write.kind == DROP):
+            values = json.loads(self.folder.read_text(f"{drop.path}/{_DROPPED_NOTE}"))
+            dropped |= dict.fromkeys(values, drop.last)
+        has_origin = all(w.kind != BASE for w in current) and self.folder.holds(_ORIGIN_NOTE)
         origin = self.folder.read_text(_ORIGIN_NOTE) if has_origin else None
-        return _State(writes, current[::-1], origin)
-
-    def _is_complete(self, write: _Write) -> bool:
-        if write not in self._known_complete and self.folder.holds(f"{write.name}/_SUCCESS"):
-            self._known_complete.add(write)
-        return write in self._known_complete
-
-    def _labelled(self, state: _State, label: str) -> _Write | None:
-        attempts = (write for write in state.writes if label and write.label == label)
-        return next(filter(self._is_complete, attempts), None)
-
-    def _path(self, write: _Write) -> str:
-        return f"{self.folder.path}/{write.name}"
-
-    def _save(self, rows: DataFrame, write: _Write) -> None:
-        if not _FOLDER_NAME.fullmatch(write.name):
-            raise ValueError(f"A label has only letters, digits, '_' and '-': {write.label!r}")
-        rows = rows.to(self._schema)
+        return _State(origin, [write for write in current if write.kind != DROP], dropped)
+
+    def _next_revision(self, last: int, kind: str, label: str = "") -> Write:
+        latest = max((w.rank for w in islice(self._log.newest_first(REVISIONS), 1)), default=0)
+        return Write(last, latest + 1, kind, label)
+
+    def _merge_when_due(self) -> None:
+        latest = [w for w in self._log.current() if w.kind in (APPEND, MERGE)][-MERGE_FAN_IN:]
+        if len(latest) == MERGE_FAN_IN and latest[0].rank < MERGE_FAN_IN * latest[-1].rank:
+            self._merge(latest, self._state().dropped)
+            self._merge_when_due()
+
+    def _merge(self, parts: list[Write], dropped: dict[str, int]) -> None:
+        rows, spec = self._rows(_State(None, parts, dropped)), self.spec
+        if spec.sort_by:
+            rows = rows.repartitionByRange(*spec.partition_by, *spec.sort_by, rows.columns[0])
+        else:
+            rows = rows.hint("rebalance", *spec.partition_by)
+        last, before = parts[-1].last, parts[0].last - parts[0].rank
+        # A merge that failed has left its folder, which the next attempt must not reuse.
+        recent = islice(self._log.newest_first(ADDITIONS), writes.GENERATION_SIZE)
+        attempts = sum(write[:3] == (last, last - before, MERGE) for write in recent)
+        self._save(rows, Write(last, last - before, MERGE, f"retry-{attempts}" if attempts else ""))
+
+    def _path(self, write: Write) -> str:
+        return f"{self.folder.path}/{write.path}"
+
+    def _dropped_folders(self, write: Write, dropped: dict[str, int]) -> list[str]:
+        names = self.folder.names(write.path) if dropped else []
+        gone = (name for name in names if dropped.get(name.partition("=")[2], -1) >= write.last)
+        return [f"{self._path(write)}/{name}" for name in gone]
+
+    def _save(self, rows: DataFrame, write: Write) -> None:
+        rows = self._with_derived(rows.to(self._schema))
         if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*self.spec.sort_by)
+            rows = rows.sortWithinPartitions(*self.spec.partition_by, *self.spec.sort_by)
         rows.write.save(
             self._path(write),
             format=self.spec.format,
@@ -187,56 +222,80 @@ class Table:
             **_FILE_OPTIONS,
         )
 
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        known = (column for column in self.spec.derived if column.source in rows.columns)
+        return rows.withColumns({column.name: column.value() for column in known})
+
+    def _is_near(self, keys: DataFrame) -> Column:
+        """A filter on those of the table's layout columns whose values ``keys`` determine."""
+        keys, conditions = self._with_derived(keys), []
+        for name in (*self.spec.partition_by, *self.spec.sort_by):
+            if name in keys.columns:
+                distinct = keys.select(F.col(name).cast("string")).distinct()
+                values = [value for (value,) in distinct.take(MAX_PRUNING_VALUES + 1)]
+                if len(values) <= MAX_PRUNING_VALUES:
+                    conditions.append(self._is_among(name, values))
+        return reduce(and_, conditions, F.lit(True))
+
+    def _is_among(self, name: str, values: Iterable[str | None]) -> Column:
+        """Whether a layout column, a date or a number, has one of these values, given as text."""
+        kind = self._stored_schema[name].dataType.simpleString()
+        listed = ", ".join(f"{kind}('{value}')" for value in values if value is not None)
+        is_listed = f"{name} IN ({listed})" if listed else "false"
+        return F.expr(f"{is_listed} OR {name} IS NULL" if None in values else is_listed)
+
     def _rows(
-        self, writes: Sequence[_Write], origin: str | None = None, matching: DataFrame | None = None
+        self, state: _State, wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        """The rows that an origin and the writes after it add up to."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else _sifted(rows, matching, "left_semi")
-
-        if origin:
-            base, later = self.spark.read.schema(self._schema).parquet(origin), writes
-        elif self.spec.key:
-            base, later = self._scan(writes[:1]), writes[1:]
+        """The ``wanted`` rows that an origin and the writes after it add up to."""
+        names, later = self._stored_schema.names, state.writes
+        if state.origin:
+            plain = self.spark.read.schema(self._schema).parquet(state.origin)
+            base = self._undropped(self._with_derived(plain), state.dropped, F.lit(0))
         else:
-            base, later = self._scan(writes), []
-        base = wanted(base).selectExpr(*self._schema.names)
+            split = 1 if self.spec.key else len(later)
+            base, later = self._scan(later[:split], state.dropped), later[split:]
+        base = wanted(base).selectExpr(*names)
         if not later:
             return base
 
-        changes = wanted(self._scan(later))
+        changes = wanted(self._scan(later, state.dropped))
         if self.spec.key:
             # The base is usually by far the largest part, and is kept out of the ranking.
             base = _sifted(base, changes.select(*self.spec.key), "left_anti")
         if self.spec.key and len(later) > 1:
             newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("write"))
             changes = changes.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-        return base.union(changes.selectExpr(*self._schema.names))
+        return base.union(changes.selectExpr(*names))
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+    def _scan(self, folders: Sequence[Write], dropped: dict[str, int]) -> DataFrame:
         """The rows of these folders, each with its folder's name in the column ``write``."""
-        schema = StructType(list(self._schema)).add("write", "string")
-        if not writes:
+        schema = StructType(list(self._stored_schema)).add("write", "string")
+        if not folders:
             return self.spark.range(0).limit(0).select().to(schema)
-        return self.spark.read.load(
-            [self._path(write) for write in writes],
+        rows = self.spark.read.load(
+            [self._path(write) for write in folders],
             format=self.spec.format,
             schema=schema,
             basePath=self.folder.path,
             mode="FAILFAST",
             **_FILE_OPTIONS,
         )
+        return self._undropped(rows, dropped, F.expr("bigint(split_part(write, '-', 1))"))
+
+    def _undropped(self, rows: DataFrame, dropped: dict[str, int], number: Column) -> DataFrame:
+        if not dropped:
+            return rows
+        gone_up_to = F.from_json(F.lit(json.dumps(dropped)), "MAP<STRING, BIGINT>")
+        partition = F.col(self.spec.partition_by[0]).cast("string")
+        return rows.where(number > F.coalesce(gone_up_to[partition], F.lit(-1)))
+
+
+def _last_append(state: _State) -> int:
+    return state.writes[-1].last if state.writes else 0
 
 
 def _sifted(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all columns of ``keys``, in which null matches null."""
     same = [F.expr(f"stored.{name} <=> keys.{name}") for name in keys.columns]
     return rows.alias("stored").join(keys.alias("keys"), same, how)
-
-
-def _revision_of(state: _State, first: int, label: str) -> _Write:
-    """A folder that takes the place of all complete writes from number ``first`` on."""
-    last = state.current[-1].last if state.current else 0
-    revision = 1 + max((write.revision for write in state.writes), default=0)
-    return _Write(last, revision, first, label)

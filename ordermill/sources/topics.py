@@ -5,9 +5,10 @@ Either way a message is a row of ``msg_offset``, ``arrived_at`` and ``payload``.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.schema import ORDER_MESSAGES
@@ -15,6 +16,7 @@ from ordermill.sources.folders import Folder
 from ordermill.sources.parquet import spread
 
 MAX_KAFKA_PARTITIONS = 2**16
+ARRIVAL = "STRUCT<time: BIGINT, partition: INT, offset: BIGINT>"
 
 
 class Topic(Protocol):
@@ -52,16 +54,33 @@ class KafkaTopic:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Turn Kafka records into messages.
 
-    Kafka orders records only within a partition. Interleaving the partitions gives offsets that
-    are unique in the topic and keep the order of each partition.
+    Interleaving the partitions gives offsets that are unique in the topic. They do not tell which
+    of two partitions' records came first, so ``arrival`` does: by time, partition and offset.
     """
     return records.select(
         (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("msg_offset"),
         F.col("timestamp").alias("arrived_at"),
         F.col("value").alias("payload"),
+        _arrival(F.unix_micros("timestamp"), F.col("partition"), F.col("offset")),
     )
 
 
+def with_arrival(messages: DataFrame) -> DataFrame:
+    """Give messages the column ``arrival``, which sorts them as they came: by offset, if unknown."""
+    if "arrival" in messages.columns or "msg_offset" not in messages.columns:
+        return messages
+    return messages.select("*", _arrival(F.lit(0), F.lit(0), F.col("msg_offset")))
+
+
+def offset_ranges(messages: DataFrame, count: int) -> list[DataFrame]:
+    """Cut a backlog into ``count`` equally wide ranges of offsets, earliest first."""
+    offset = F.col("msg_offset")
+    first, last = messages.agg(F.zeroifnull(F.min(offset)), F.zeroifnull(F.max(offset))).first()
+    ends = [first + (last - first) * number // count for number in range(1, count + 1)]
+    later = (messages.where((offset > start) & (offset <= end)) for start, end in pairwise(ends))
+    return [messages.where(offset <= ends[0]), *later]
+
+
 @dataclass(frozen=True)
 class FileTopic:
     """A Parquet file of messages, or a folder into which such files arrive.
@@ -100,3 +119,7 @@ class FileTopic:
         if not Folder(spark, self.path).names():
             return 0
         return self.read(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
+
+
+def _arrival(time: Column, partition: Column, offset: Column) -> Column:
+    return F.struct(time, partition, offset).cast(ARRIVAL).alias("arrival")

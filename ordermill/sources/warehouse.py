@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from ordermill.schema import TableSpec
 from ordermill.session import new_work_folder
+from ordermill.sources.folders import Folder
 from ordermill.sources.tables import Table
 
 
@@ -37,6 +38,10 @@ class Warehouse:
         """The folder in which a streaming job records its progress."""
         return f"{self.location('checkpoints')}/{job}"
 
+    def has_run(self, job: str) -> bool:
+        """Whether a streaming job has a checkpoint here."""
+        return Folder(self.spark, self.location("checkpoints")).holds(job)
+
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A new warehouse in the session's shared folder."""

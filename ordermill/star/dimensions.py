@@ -9,14 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import (
-    is_among,
-    order_date,
-    order_time,
-    utc_date,
-    utc_hour,
-    utc_minute,
-)
+from ordermill.functions.times import order_time, utc_date, utc_hour, utc_minute
 from ordermill.operators.dedup import not_yet_stored
 from ordermill.schema import (
     DIM_CUSTOMERS,
@@ -24,6 +17,7 @@ from ordermill.schema import (
     DIM_PAYMENTS,
     DIM_PRODUCTS,
     DIM_TIME,
+    DIMENSION_LOADS,
     FACT_ORDERS,
     TableSpec,
 )
@@ -64,6 +58,11 @@ def dimension_rows(orders: DataFrame, dimension: TableSpec) -> DataFrame:
     )
 
 
+def stated_values(warehouse: Warehouse, dimension: TableSpec) -> DataFrame:
+    """Every load at which a customer's tier or a product's category was stated, returns included."""
+    return warehouse[dimension].read().union(warehouse[DIMENSION_LOADS[dimension]].read())
+
+
 def current_values(stored: DataFrame, dimension: TableSpec) -> DataFrame:
     """One row per customer or product: the value loaded last, and of several such the greatest."""
     key, value = DIMENSION_FIELDS[dimension]
@@ -75,18 +74,17 @@ def current_values(stored: DataFrame, dimension: TableSpec) -> DataFrame:
 def extend_dimension(
     warehouse: Warehouse, dimension: TableSpec, orders: DataFrame, label: str = ""
 ) -> None:
-    """Append the rows of ``orders`` that a dimension does not hold yet.
+    """Append the rows of cached ``orders`` that a dimension does not hold yet.
 
-    The time dimension grows with the facts, so it is searched only on the dates of these orders.
+    A large dimension is searched only on the dates, or in the hash buckets, of these orders.
     """
-    table = warehouse[dimension]
-    stored = table.read()
-    if dimension == DIM_TIME and table.exists():
-        dates = orders.select(order_date().cast("string")).distinct().collect()
-        is_touched = is_among(F.col("date"), (day for (day,) in dates if day))
-        stored = stored.where(is_touched | F.col("date").isNull())
-    rows = dimension_rows(orders, dimension)
-    table.append(not_yet_stored(rows, stored, DIMENSION_FIELDS[dimension]), label)
+    table, rows = warehouse[dimension], dimension_rows(orders, dimension)
+    table.append(not_yet_stored(rows, table.read(near=rows), DIMENSION_FIELDS[dimension]), label)
+
+
+def record_load(warehouse: Warehouse, dimension: TableSpec, orders: DataFrame, label: str) -> None:
+    """Note the tiers or categories that a batch of ``orders`` stated, known ones too."""
+    warehouse[DIMENSION_LOADS[dimension]].append(dimension_rows(orders, dimension), label)
 
 
 def rebuild_dimension(warehouse: Warehouse, dimension: TableSpec) -> None:
@@ -122,13 +120,13 @@ def stored_categories(warehouse: Warehouse) -> DataFrame:
     """The table of one category per product, which is started from the dimension on first use."""
     table = warehouse[CURRENT_PRODUCTS]
     if not table.exists():
-        table.replace(current_values(warehouse[DIM_PRODUCTS].read(), DIM_PRODUCTS))
+        table.replace(current_values(stated_values(warehouse, DIM_PRODUCTS), DIM_PRODUCTS))
     return table.read()
 
 
 def upsert_categories(warehouse: Warehouse, clean: DataFrame) -> None:
     """Give each product the category of its last clean message. Only changes are written."""
-    stated = clean.groupBy("product_id").agg(F.max_by("category", "msg_offset").alias("category"))
+    stated = clean.groupBy("product_id").agg(F.max_by("category", "arrival").alias("category"))
     changes = stated.join(stored_categories(warehouse), ["product_id", "category"], "left_anti")
     warehouse[CURRENT_PRODUCTS].upsert(changes)
 

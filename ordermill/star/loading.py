@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 from ordermill.analytics.kpis import kpis_by
 from ordermill.ingest.parsing import is_incomplete
 from ordermill.lifecycle.history import stored_history
-from ordermill.schema import FACT_FIELDS, FACT_ORDERS, KPI_LOG
+from ordermill.schema import DIMENSION_LOADS, FACT_FIELDS, FACT_ORDERS, KPI_LOG
 from ordermill.session import run_together
 from ordermill.sources.warehouse import Warehouse
-from ordermill.star.dimensions import DIMENSION_FIELDS, extend_dimension
+from ordermill.star.dimensions import DIMENSION_FIELDS, extend_dimension, record_load
 
 
 def load_batch(warehouse: Warehouse, clean: DataFrame, batch_id: int, label: str) -> None:
-    """Add cached clean messages, stamped with ``loaded_at``, to all seven tables.
+    """Add cached clean messages, stamped with ``loaded_at``, to the star schema.
 
     Dimensions go first, so that no reader meets a fact without its dimension rows. The KPI log
     goes last and so marks the batch as whole. Under the same ``label``, a second call makes only
     the writes that the first did not complete.
     """
     extensions = (partial(extend_dimension, warehouse, d, clean, label) for d in DIMENSION_FIELDS)
-    run_together(warehouse.spark, *extensions)
+    loads = (partial(record_load, warehouse, d, clean, label) for d in DIMENSION_LOADS)
+    run_together(warehouse.spark, *extensions, *loads)
     warehouse[FACT_ORDERS].append(clean, label)
     kpis = kpis_by(clean, "loaded_at", "city").withColumn("batch_id", F.lit(batch_id))
     warehouse[KPI_LOG].append(kpis, label)

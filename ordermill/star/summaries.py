@@ -6,19 +6,33 @@ from pyspark.sql import functions as F
 from ordermill.analytics.kpis import city_kpis, kpis_per_batch
 from ordermill.functions.measures import TOTALS, TOTALS_DDL, order_totals, sums_of
 from ordermill.functions.times import order_date
+from ordermill.operators.dedup import not_yet_stored, within_offsets_of
 from ordermill.schema import FACT_ORDERS, KPI_CITY, KPI_LOG, TableSpec
-from ordermill.session import checkpointed, shuffle_partitions
+from ordermill.session import cached, checkpointed, shuffle_partitions
 from ordermill.sources.warehouse import Warehouse
 
-# new_orders counts the orders added since the summary was built, and last_offset is the highest
-# message offset that a row includes.
+# Each change of the summary has a number. first_change is that of its last rebuild, last_change that
+# of a row's latest change, and new_orders counts the orders added since the rebuild.
 DAILY_KPIS = TableSpec(
     "daily_kpis",
     f"order_date DATE, city STRING, {TOTALS_DDL}, units BIGINT, new_orders BIGINT, "
-    "last_offset BIGINT",
+    "first_change BIGINT, last_change BIGINT",
     key=("order_date", "city"),
     partition_by=("order_date",),
 )
+# The messages that each change counted.
+SUMMARISED_MESSAGES = TableSpec(
+    "summarised_messages", "msg_offset BIGINT, change BIGINT", sort_by=("msg_offset",)
+)
+
+_SUMMARISED_FIELDS = (
+    "order_timestamp",
+    "city",
+    "quantity",
+    "total_amount",
+    "payment_status",
+    "order_status",
+)
 
 
 def refresh_city_kpis(warehouse: Warehouse) -> None:
@@ -33,35 +47,54 @@ def rebuild_kpi_log(warehouse: Warehouse) -> None:
 
 def rebuild_daily_kpis(warehouse: Warehouse) -> None:
     """Replace the daily summary with the totals of all facts per order date and city."""
-    totals = _daily_totals(warehouse[FACT_ORDERS].read()).withColumn("new_orders", F.lit(0))
-    warehouse[DAILY_KPIS].replace(_one_file_per_date(totals))
+    facts, change = warehouse[FACT_ORDERS].read(), _settled_changes(warehouse).stop
+    counted = facts.where(F.col("msg_offset").isNotNull())
+    warehouse[SUMMARISED_MESSAGES].append(counted.withColumn("change", F.lit(change)))
+    totals = _daily_totals(facts).withColumn("new_orders", F.lit(0))
+    warehouse[DAILY_KPIS].replace(_one_file_per_date(_numbered(totals, change, change)))
 
 
 def add_to_daily_kpis(warehouse: Warehouse, clean: DataFrame) -> None:
     """Add a backlog of clean messages to the daily summary, rewriting only the rows it touches.
 
-    The summary is built from the facts on first use. Backlogs must come in offset order: messages
-    up to the summary's highest offset are counted already, so one may repeat or overlap the last.
+    The summary is built from the facts on first use. Every counted message is recorded, so
+    backlogs may repeat, overlap and come in any order.
     """
-    table = warehouse[DAILY_KPIS]
+    table, record = warehouse[DAILY_KPIS], warehouse[SUMMARISED_MESSAGES]
     if not table.exists():
         rebuild_daily_kpis(warehouse)
-    applied = table.read().agg(F.max("last_offset")).first()[0]
-    unread = clean if applied is None else clean.where(F.col("msg_offset") > applied)
-    added = checkpointed(_daily_totals(unread).withColumn("new_orders", F.col("order_count")))
+    changes = _settled_changes(warehouse)
+    with cached(clean.select("msg_offset", *_SUMMARISED_FIELDS)) as backlog:
+        is_counted = within_offsets_of(backlog) & (F.col("change") >= changes.start)
+        unread = not_yet_stored(backlog, record.read().where(is_counted), ["msg_offset"])
+        added = checkpointed(_daily_totals(unread).withColumn("new_orders", F.col("order_count")))
+        record.append(unread.withColumn("change", F.lit(changes.stop)))
     merged = (
         table.read(matching=added.select(*DAILY_KPIS.key))
-        .unionByName(added)
+        .unionByName(added, allowMissingColumns=True)
         .groupBy(*DAILY_KPIS.key)
-        .agg(*sums_of(*TOTALS, "units", "new_orders"), F.max("last_offset").alias("last_offset"))
+        .agg(*sums_of(*TOTALS, "units", "new_orders"))
     )
-    table.upsert(_one_file_per_date(merged))
+    table.upsert(_one_file_per_date(_numbered(merged, changes.start, changes.stop)))
+
+
+def _settled_changes(warehouse: Warehouse) -> range:
+    """The changes that the summary includes. The record of one that never reached it is undone."""
+    numbers = F.zeroifnull(F.max("first_change")), F.zeroifnull(F.max("last_change"))
+    first, last = warehouse[DAILY_KPIS].read().agg(*numbers).first()
+    record, is_settled = warehouse[SUMMARISED_MESSAGES], F.col("change") <= last
+    if not record.read().where(~is_settled).isEmpty():
+        record.rewrite(lambda messages: messages.where(is_settled))
+    return range(first, last + 1)
 
 
 def _daily_totals(orders: DataFrame) -> DataFrame:
-    return orders.groupBy(order_date(), "city").agg(
-        *order_totals(), F.sum("quantity").alias("units"), F.max("msg_offset").alias("last_offset")
-    )
+    days = orders.groupBy(order_date(), "city")
+    return days.agg(*order_totals(), F.sum("quantity").alias("units"))
+
+
+def _numbered(totals: DataFrame, first: int, last: int) -> DataFrame:
+    return totals.withColumns({"first_change": F.lit(first), "last_change": F.lit(last)})
 
 
 def _one_file_per_date(totals: DataFrame) -> DataFrame:

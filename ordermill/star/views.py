@@ -5,10 +5,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.money import EXACT_AMOUNT
+from ordermill.lifecycle.history import archived_copies
 from ordermill.schema import (
     ARCHIVED_ORDERS,
-    DIM_CUSTOMERS,
-    DIM_PRODUCTS,
+    DIMENSION_LOADS,
     FACT_ORDERS,
     KPI_CITY,
     ORDERS_LIVE,
@@ -16,6 +16,7 @@ from ordermill.schema import (
     TableSpec,
 )
 from ordermill.sources.warehouse import Warehouse
+from ordermill.star.dimensions import stated_values
 from ordermill.star.joins import with_current_values, with_time_parts
 
 SQL_TABLES = (*STAR_TABLES, KPI_CITY, ORDERS_LIVE, ARCHIVED_ORDERS)
@@ -38,12 +39,15 @@ def register_views(warehouse: Warehouse, tables: Iterable[TableSpec] = SQL_TABLE
 
     Joining facts straight to the customer or product dimension multiplies them. So the view
     ``wide_orders`` offers each fact once, with its time parts and with the current tier and
-    category from whichever of those two dimensions are among ``tables``.
+    category from whichever of those two dimensions are among ``tables``. The view
+    ``archived_orders`` holds the copies of all archives.
     """
     stored = {spec: warehouse[spec].read() for spec in {FACT_ORDERS, *tables}}
+    if ARCHIVED_ORDERS in stored:
+        stored[ARCHIVED_ORDERS] = archived_copies(warehouse)
     for spec, rows in stored.items():
         rows.createOrReplaceTempView(spec.name)
-    joined = {spec: stored[spec] for spec in (DIM_CUSTOMERS, DIM_PRODUCTS) if spec in stored}
+    joined = {spec: stated_values(warehouse, spec) for spec in DIMENSION_LOADS if spec in stored}
     wide = with_time_parts(with_current_values(stored[FACT_ORDERS], joined))
     wide.createOrReplaceTempView(WIDE_VIEW)
 

@@ -4,34 +4,46 @@ The stored table is the state of these jobs. Each batch is first reduced to a fe
 customer, merged with those customers' stored rows, and written back under the batch's label.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.measures import sums_of
 from ordermill.functions.money import EXACT_TOTAL, money_sum
-from ordermill.functions.times import micros_in, order_time, period_number
+from ordermill.functions.times import micros_in, order_time, period_number, utc_date
 from ordermill.ingest.parsing import clean_messages, parse_messages
-from ordermill.schema import FACT_ORDERS, TableSpec
+from ordermill.operators.dedup import within_offsets_of
+from ordermill.schema import FACT_ORDERS, TableSpec, bucket_of, clustered_on
 from ordermill.session import cached
+from ordermill.sources.topics import ARRIVAL
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import DEFAULT_PERIOD, Batch, start_job, timed_orders
 
-CUSTOMER_PROFILES = TableSpec(
+CUSTOMER_PROFILES = clustered_on(
+    "customer_id",
     "customer_profiles",
     f"customer_id STRING, order_count BIGINT, spend {EXACT_TOTAL}, last_order_ts TIMESTAMP, "
-    "streamed_tier STRING, last_offset BIGINT",
+    f"streamed_tier STRING, last_arrival {ARRIVAL}",
     key=("customer_id",),
 )
+# The messages behind the facts that the profiles were started from.
+PROFILED_MESSAGES = TableSpec("profiled_messages", "msg_offset BIGINT", sort_by=("msg_offset",))
+# Sessions are stored cut at UTC midnight, so that a batch touches only its own days even for an
+# account that never pauses. ``whole_sessions`` puts the parts together.
 CUSTOMER_SESSIONS = TableSpec(
     "customer_sessions",
     "customer_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, order_count BIGINT, "
-    f"spend {EXACT_TOTAL}",
-    key=("customer_id",),
+    f"spend {EXACT_TOTAL}, day DATE",
+    key=("customer_id", "day"),
+    partition_by=("day",),
+    sort_by=("bucket",),
+    derived=(bucket_of("customer_id"),),
 )
+SESSION_GAP = timedelta(minutes=30)
 
 
 def start_customer_profiles(
@@ -39,15 +51,17 @@ def start_customer_profiles(
 ) -> StreamingQuery:
     """Keep each customer's order count, spend, last order time and last streamed tier.
 
-    The first run starts the profiles from the facts that did not come from the topic. Those that
-    did are counted when the stream, which begins at the earliest message, reaches them.
+    The first run starts the profiles from all stored facts. If the stream then meets a message that
+    one of those facts came from, it takes only its tier.
     """
     profiles = warehouse[CUSTOMER_PROFILES]
     if not profiles.exists():
-        older_facts = warehouse[FACT_ORDERS].read().where(F.col("msg_offset").isNull())
-        profiles.replace(_profiles(older_facts.withColumn("loyalty_tier", F.lit(None))))
+        facts = warehouse[FACT_ORDERS].read()
+        warehouse[PROFILED_MESSAGES].replace(facts.where(F.col("msg_offset").isNotNull()))
+        unstreamed = {"loyalty_tier": F.lit(None), "arrival": F.lit(None).cast(ARRIVAL)}
+        profiles.replace(_profiles(facts.withColumns(unstreamed), is_new=F.lit(True)))
     clean = clean_messages(parse_messages(messages)).select(
-        "customer_id", "order_timestamp", "total_amount", "loyalty_tier", "msg_offset"
+        "customer_id", "order_timestamp", "total_amount", "loyalty_tier", "msg_offset", "arrival"
     )
     return start_job(CUSTOMER_PROFILES.name, clean, warehouse, _update_profiles, every)
 
@@ -56,7 +70,7 @@ def start_customer_sessions(
     messages: DataFrame,
     warehouse: Warehouse,
     every: timedelta | None = DEFAULT_PERIOD,
-    gap: timedelta = timedelta(minutes=30),
+    gap: timedelta = SESSION_GAP,
 ) -> StreamingQuery:
     """Keep each customer's sessions: stretches of orders no more than ``gap`` apart.
 
@@ -67,56 +81,72 @@ def start_customer_sessions(
     return start_job(CUSTOMER_SESSIONS.name, orders, warehouse, update, every)
 
 
-def _profiles(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("customer_id").agg(
-        F.count("*").alias("order_count"),
+def whole_sessions(warehouse: Warehouse, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The stored sessions, with those that run across midnight as one row."""
+    parts = warehouse[CUSTOMER_SESSIONS].read()
+    earliest = F.timestamp_micros(F.unix_micros("session_start") - micros_in(gap))
+    latest = F.timestamp_micros(F.unix_micros("session_end") + micros_in(gap))
+    may_go_on = utc_date(earliest) != utc_date(latest)
+    joined = _joined_up(parts.where(may_go_on), ["customer_id"], gap)
+    return joined.unionByName(parts.where(~may_go_on).drop("day"))
+
+
+def _profiles(orders: DataFrame, is_new: Column) -> DataFrame:
+    new_amounts = orders.withColumn("total_amount", F.when(is_new, F.col("total_amount")))
+    return new_amounts.groupBy("customer_id").agg(
+        F.count_if(is_new).alias("order_count"),
         money_sum("total_amount").alias("spend"),
         F.max(order_time()).alias("last_order_ts"),
-        F.max_by("loyalty_tier", "msg_offset").alias("streamed_tier"),
-        F.max("msg_offset").alias("last_offset"),
+        F.max_by("loyalty_tier", "arrival").alias("streamed_tier"),
+        F.max("arrival").alias("last_arrival"),
     )
 
 
 def _update_profiles(warehouse: Warehouse, batch: Batch) -> None:
     table = warehouse[CUSTOMER_PROFILES]
-    with cached(_profiles(batch.rows)) as added:
-        parts = table.read(matching=added.select("customer_id")).unionByName(added)
+    with cached(batch.rows) as orders:
+        profiled = warehouse[PROFILED_MESSAGES].read().where(within_offsets_of(orders)).distinct()
+        marked = orders.join(profiled.withColumn("is_profiled", F.lit(True)), "msg_offset", "left")
+        added = _profiles(marked, is_new=F.isnull("is_profiled"))
+        parts = table.read(matching=orders.select("customer_id")).unionByName(added)
         merged = parts.groupBy("customer_id").agg(
             *sums_of("order_count", "spend"),
             F.max("last_order_ts").alias("last_order_ts"),
-            F.max_by("streamed_tier", "last_offset").alias("streamed_tier"),
-            F.max("last_offset").alias("last_offset"),
+            F.max_by("streamed_tier", "last_arrival").alias("streamed_tier"),
+            F.max("last_arrival").alias("last_arrival"),
         )
         table.upsert(merged, batch.label)
 
 
 def _update_sessions(warehouse: Warehouse, batch: Batch, gap: timedelta) -> None:
     # Orders in one slot as long as the gap are surely in one session. Summing them first leaves
-    # even the busiest account with one row per slot of the calendar.
-    slots = batch.rows.groupBy("customer_id", period_number("order_ts", gap).alias("slot")).agg(
+    # even the busiest account with one row per slot of a day.
+    table, key = warehouse[CUSTOMER_SESSIONS], CUSTOMER_SESSIONS.key
+    orders = batch.rows.withColumn("day", utc_date("order_ts"))
+    slots = orders.groupBy(*key, period_number("order_ts", gap).alias("slot")).agg(
         F.min("order_ts").alias("session_start"),
         F.max("order_ts").alias("session_end"),
         F.count("*").alias("order_count"),
         money_sum("total_amount").alias("spend"),
     )
-    table = warehouse[CUSTOMER_SESSIONS]
     with cached(slots.drop("slot")) as added:
-        stored = table.read(matching=added.select("customer_id"))
-        table.upsert(_joined_up(stored.unionByName(added), gap), batch.label)
+        stored = table.read(matching=added.select(*key))
+        table.upsert(_joined_up(stored.unionByName(added), key, gap), batch.label)
 
 
-def _joined_up(stretches: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge each customer's stretches of orders that overlap or lie within ``gap``."""
-    in_order = Window.partitionBy("customer_id").orderBy("session_start")
+def _joined_up(stretches: DataFrame, key: Sequence[str], gap: timedelta) -> DataFrame:
+    """Merge the stretches of orders with one ``key`` that overlap or lie within ``gap``."""
+    in_order = Window.partitionBy(*key).orderBy("session_start")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     is_break = F.unix_micros("session_start") - F.unix_micros(reach) > micros_in(gap)
     return (
         stretches.withColumn("is_break", is_break)
         .withColumn("session", F.count_if("is_break").over(in_order))
-        .groupBy("customer_id", "session")
+        .groupBy(*key, "session")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             *sums_of("order_count", "spend"),
         )
+        .drop("session")
     )

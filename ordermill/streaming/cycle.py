@@ -1,16 +1,19 @@
 """One bounded refresh of the whole warehouse, for a scheduler to run every minute or so."""
 
 import logging
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.lifecycle.sizing import HOT_LIMIT_MB
-from ordermill.lifecycle.snapshots import snapshot_if_large
+from ordermill.lifecycle.snapshots import has_current_snapshot, snapshot_if_large
 from ordermill.session import run_together
 from ordermill.sources.warehouse import Warehouse
 from ordermill.star.summaries import refresh_city_kpis
-from ordermill.streaming.loaders import start_live_orders, start_star_schema
+from ordermill.streaming import loaders
 from ordermill.streaming.runner import UNTIL_DONE
 
 log = logging.getLogger(__name__)
@@ -21,15 +24,21 @@ def run_cycle(
 ) -> None:
     """Ingest the unread messages, recompute the city KPIs, and archive if the hot table is large.
 
-    A stage that fails ends the cycle with its error. The two loads use the checkpoints of the
-    continuous jobs, so a cycle resumes after whichever of them read the topic last.
+    A stage that fails ends the cycle with its error. The loads use the checkpoints of the continuous
+    jobs, so a cycle resumes after whichever read the topic last. It parses the topic once, unless
+    the warehouse has been fed by two separate jobs. An unchanged hot table is not archived again.
     """
+
+    def load(start: Callable[..., StreamingQuery]) -> None:
+        start(messages, warehouse, UNTIL_DONE).awaitTermination()
+
     log.info("Loading unread messages into the hot table and the star schema")
-    run_together(
-        warehouse.spark,
-        lambda: start_live_orders(messages, warehouse, UNTIL_DONE).awaitTermination(),
-        lambda: start_star_schema(messages, warehouse, UNTIL_DONE).awaitTermination(),
-    )
+    if loaders.has_separate_loads(warehouse):
+        starts = loaders.start_live_orders, loaders.start_star_schema
+        run_together(warehouse.spark, *(partial(load, start) for start in starts))
+    else:
+        load(loaders.start_ingest)
     log.info("Recomputing city KPIs")
     refresh_city_kpis(warehouse)
-    snapshot_if_large(warehouse, datetime.now(UTC), threshold_mb)
+    if not has_current_snapshot(warehouse):
+        snapshot_if_large(warehouse, datetime.now(UTC), threshold_mb)

@@ -5,10 +5,9 @@ from contextlib import suppress
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermill.schema import KPI_LOG, STAR_TABLES
-from ordermill.sources.topics import FileTopic
+from ordermill.sources.topics import FileTopic, offset_ranges
 from ordermill.sources.warehouse import Warehouse, empty_warehouse
 from ordermill.streaming.loaders import start_star_schema
 from ordermill.streaming.runner import UNTIL_DONE
@@ -30,16 +29,15 @@ def rehearse_recovery(backlog: DataFrame) -> Warehouse:
     warehouse = empty_warehouse(spark)
     during_outage = Warehouse(spark, warehouse.root, {KPI_LOG.name: _UNREACHABLE})
     inbox = FileTopic(warehouse.location("inbox"))
-    lowest, highest = backlog.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-    is_early = F.col("msg_offset") <= ((lowest or 0) + (highest or 0)) // 2
+    earlier, later = offset_ranges(backlog, 2)
 
     def load(target: Warehouse) -> None:
         start_star_schema(inbox.stream(spark), target, UNTIL_DONE).awaitTermination()
 
-    backlog.where(is_early).write.parquet(inbox.path)
+    earlier.write.parquet(inbox.path)
     load(warehouse)
 
-    backlog.where(~is_early).write.mode("append").parquet(inbox.path)
+    later.write.mode("append").parquet(inbox.path)
     log.info("Cutting off the KPI log; the stream error that follows is part of the drill")
     with suppress(StreamingQueryException):
         load(during_outage)
@@ -54,6 +52,6 @@ def rehearse_recovery(backlog: DataFrame) -> Warehouse:
 def _expect_batches(warehouse: Warehouse, in_kpi_log: int, elsewhere: int) -> None:
     for spec in STAR_TABLES:
         expected = in_kpi_log if spec == KPI_LOG else elsewhere
-        found = len(warehouse[spec].folder.names())
+        found = warehouse[spec].last_append()
         if found != expected:
             raise RuntimeError(f"The drill failed: {spec.name} has {found} writes, not {expected}")

@@ -7,36 +7,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.analytics import dashboard
-from ordermill.functions.measures import TOTALS, TOTALS_DDL, sums_of
 from ordermill.functions.times import MINUTE
-from ordermill.ingest.landing import land_orders
+from ordermill.ingest.landing import land_orders, report_landing
 from ordermill.ingest.parsing import clean_messages, parse_messages
 from ordermill.ingest.quarantine import QUARANTINE, rejections
-from ordermill.schema import ORDERS_LIVE, TableSpec
-from ordermill.session import cached
+from ordermill.lifecycle.totals import LIVE_KPIS, update_live_totals
+from ordermill.session import cached, run_together
 from ordermill.sources.warehouse import Warehouse
 from ordermill.star.loading import load_batch
 from ordermill.streaming.runner import DEFAULT_PERIOD, Batch, start_job
 
-LIVE_KPIS = TableSpec("live_kpis", f"scope STRING, city STRING, {TOTALS_DDL}")
+_STAR_JOB, _LANDING_JOB, _JOINT_JOB = "star_schema", "live_orders", "ingest"
 
 
 def start_star_schema(
     messages: DataFrame, warehouse: Warehouse, every: timedelta | None = DEFAULT_PERIOD
 ) -> StreamingQuery:
     """Load each batch's clean messages into five dimensions, the facts and the KPI log."""
-    clean = clean_messages(_counted(parse_messages(messages))).drop("payload")
-    # In a stream this is the batch's time, which the checkpoint keeps the same for a replay.
-    stamped = clean.withColumn("loaded_at", F.current_timestamp())
-    return start_job("star_schema", stamped, warehouse, _load_star_schema, every)
+    _refuse_after(warehouse, _JOINT_JOB)
+    clean = clean_messages(_parsed(messages)).drop("payload", "arrival")
+    return start_job(_STAR_JOB, clean, warehouse, _load_star_schema, every)
 
 
 def start_live_orders(
     messages: DataFrame, warehouse: Warehouse, every: timedelta | None = DEFAULT_PERIOD
 ) -> StreamingQuery:
-    """Land the first arrival of each order in the hot table, and quarantine faulty messages."""
-    return start_job("live_orders", _counted(parse_messages(messages)), warehouse, _land, every)
+    """Land each order's first arrival in the hot table, quarantine faults, and report outcomes."""
+    _refuse_after(warehouse, _JOINT_JOB)
+    return start_job(_LANDING_JOB, _parsed(messages), warehouse, _land, every)
 
 
 def start_live_kpis(
@@ -44,21 +42,45 @@ def start_live_kpis(
 ) -> StreamingQuery:
     """Land orders like ``start_live_orders``, and keep the dashboard's all-time totals current.
 
-    Run one job or the other; they share a checkpoint. The totals start from the hot table as it is,
-    and once they exist either job keeps them current.
+    Run one job or the other; they share a checkpoint. The totals start from the stored orders, and
+    once they exist every job that lands orders keeps them current.
     """
+    _refuse_after(warehouse, _JOINT_JOB)
     land = partial(_land, start_totals=True)
-    return start_job("live_orders", _counted(parse_messages(messages)), warehouse, land, every)
+    return start_job(_LANDING_JOB, _parsed(messages), warehouse, land, every)
+
+
+def start_ingest(
+    messages: DataFrame, warehouse: Warehouse, every: timedelta | None = DEFAULT_PERIOD
+) -> StreamingQuery:
+    """Do the work of ``start_live_orders`` and ``start_star_schema`` on one reading of the topic.
+
+    A warehouse is fed by this job or by those two, since each reads the topic from its start.
+    """
+    _refuse_after(warehouse, _STAR_JOB, _LANDING_JOB)
+    return start_job(_JOINT_JOB, _parsed(messages), warehouse, _land_and_load, every)
 
 
-def _counted(parsed: DataFrame) -> DataFrame:
-    """Report each batch's message counts in the query's progress, as the metric ``messages``."""
-    return parsed.observe(
+def has_separate_loads(warehouse: Warehouse) -> bool:
+    """Whether the star schema or the hot table has been fed by a job of its own."""
+    return warehouse.has_run(_STAR_JOB) or warehouse.has_run(_LANDING_JOB)
+
+
+def _refuse_after(warehouse: Warehouse, *rivals: str) -> None:
+    for job in filter(warehouse.has_run, rivals):
+        raise ValueError(f"The job {job} feeds this warehouse; this one would load the topic again")
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Parse and stamp messages, and report their counts in the query's progress as ``messages``."""
+    counted = parse_messages(messages).observe(
         "messages",
         F.count("*").alias("received"),
         F.count("order_id").alias("storable"),
         F.count_if(F.col("reason").isNull()).alias("clean"),
     )
+    # In a stream this is the batch's time, which the checkpoint keeps the same for a replay.
+    return counted.withColumn("loaded_at", F.current_timestamp())
 
 
 def _load_star_schema(warehouse: Warehouse, batch: Batch) -> None:
@@ -68,13 +90,24 @@ def _load_star_schema(warehouse: Warehouse, batch: Batch) -> None:
 
 
 def _land(warehouse: Warehouse, batch: Batch, start_totals: bool = False) -> None:
+    with cached(batch.rows):
+        _land_cached(warehouse, batch, start_totals)
+
+
+def _land_and_load(warehouse: Warehouse, batch: Batch) -> None:
     with cached(batch.rows) as parsed:
-        warehouse[QUARANTINE].append(rejections(parsed), batch.label)
-        land_orders(warehouse, parsed, batch.label)
-
-    hot, totals = warehouse[ORDERS_LIVE], warehouse[LIVE_KPIS]
-    if totals.exists():
-        parts = totals.read().unionByName(dashboard.snapshot(hot.read_write(batch.label)))
-        totals.replace(parts.groupBy("scope", "city").agg(*sums_of(*TOTALS)), batch.label)
-    elif start_totals:
-        totals.replace(dashboard.snapshot(hot.read()), batch.label)
+        parsed.count()
+        run_together(
+            warehouse.spark,
+            lambda: _land_cached(warehouse, batch),
+            lambda: load_batch(warehouse, clean_messages(parsed), batch.number, batch.label),
+        )
+
+
+def _land_cached(warehouse: Warehouse, batch: Batch, start_totals: bool = False) -> None:
+    warehouse[QUARANTINE].append(rejections(batch.rows), batch.label)
+    land_orders(warehouse, batch.rows, batch.label)
+    follow_ups = [partial(report_landing, warehouse, batch.rows, batch.number, batch.label)]
+    if start_totals or warehouse[LIVE_KPIS].exists():
+        follow_ups.append(partial(update_live_totals, warehouse, batch.label))
+    run_together(warehouse.spark, *follow_ups)

@@ -3,8 +3,10 @@
 The hot table checks every arrival against all stored ids. This job checks only against a small
 table of recent ids, at the price that a resend after ``memory`` lands a second time.
 
-``dropDuplicatesWithinWatermark`` bounds its state in the same way, but it discards late orders
-and keeps an arbitrary one of the copies in a batch. Here every order lands, as its first copy.
+Time is told by a *clock*: the latest order time among a message and all that arrived before it. A
+message lands unless its id was last seen at most ``memory`` ago by that clock. So late and undated
+orders land too, and the result does not depend on how the stream is cut into batches.
+``dropDuplicatesWithinWatermark`` would discard late orders and keep an arbitrary copy.
 """
 
 from datetime import timedelta
@@ -15,13 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.times import HOUR, micros_in, order_time
-from ordermill.ingest.landing import first_arrivals
+from ordermill.ingest.landing import as_hot_rows
 from ordermill.ingest.parsing import parse_messages
+from ordermill.operators.running import in_ranges, max_before, sum_before, with_running
 from ordermill.schema import ORDERS_LIVE, TableSpec
+from ordermill.session import cached, checkpointed
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import DEFAULT_PERIOD, Batch, start_job
 
 LANDED_ORDERS = TableSpec("landed_orders", f"{ORDERS_LIVE.ddl}, arrived_at TIMESTAMP")
+# seen_at is null for as long as no order has had a readable time.
 RECENT_ORDER_IDS = TableSpec("recent_order_ids", "order_id STRING, seen_at TIMESTAMP")
 
 
@@ -32,23 +37,45 @@ def start_time_limited_landing(
     memory: timedelta = HOUR,
 ) -> StreamingQuery:
     """Land storable messages, skipping the ids seen in the last ``memory`` of order time."""
-    land = partial(_land_and_forget, memory=memory)
-    return start_job(LANDED_ORDERS.name, parse_messages(messages), warehouse, land, every)
+    land = partial(_land_and_forget, memory=micros_in(memory))
+    orders = as_hot_rows(parse_messages(messages))
+    return start_job(LANDED_ORDERS.name, orders, warehouse, land, every)
 
 
-def _land_and_forget(warehouse: Warehouse, batch: Batch, memory: timedelta) -> None:
-    landed, recent = warehouse[LANDED_ORDERS], warehouse[RECENT_ORDER_IDS]
-    remembered = recent.read()
-    landed.append(first_arrivals(batch.rows).join(remembered, "order_id", "left_anti"), batch.label)
+def _land_and_forget(warehouse: Warehouse, batch: Batch, memory: int) -> None:
+    recent = warehouse[RECENT_ORDER_IDS]
+    remembered = recent.read().select("order_id", F.unix_micros("seen_at").alias("time"))
+    with cached(batch.rows) as orders:
+        sightings = _with_clock(remembered, orders)
+        scans = {"before": sum_before(F.lit(1)), "last_seen": max_before(F.col("clock"))}
+        traced = with_running(sightings, ["order_id"], ["arrival"], F.col("range"), **scans)
+        is_new = (F.col("before") == 0) | (F.col("clock") - F.col("last_seen") > memory)
+        landing = orders.join(traced.where(is_new), "msg_offset", "left_semi")
+        warehouse[LANDED_ORDERS].append(landing, batch.label)
 
-    # An order's time is taken to be no later than its arrival, or one wrong clock would wipe the
-    # memory. A late or undated order counts as seen now, so that its resends are caught too.
-    order_clock = F.when(order_time().isNotNull(), F.least(order_time(), "arrived_at"))
-    seen_at = F.greatest(order_clock, F.timestamp_micros(F.lit(_latest_micros(remembered))))
-    known = remembered.union(landed.read_write(batch.label).select("order_id", seen_at))
-    horizon = _latest_micros(known) - micros_in(memory)
-    recent.replace(known.where(F.unix_micros("seen_at") >= horizon), batch.label)
+    now = sightings.agg(F.max("clock")).first()[0]
+    fresh = sightings if now is None else sightings.where(F.col("clock") >= now - memory)
+    seen_at = F.timestamp_micros(F.max("clock")).alias("seen_at")
+    recent.replace(fresh.groupBy("order_id").agg(seen_at), batch.label)
 
 
-def _latest_micros(ids: DataFrame) -> int:
-    return ids.agg(F.max(F.unix_micros("seen_at"))).first()[0] or 0
+def _with_clock(remembered: DataFrame, orders: DataFrame) -> DataFrame:
+    """Earlier sightings and then those of a batch, in ``range`` and ``arrival`` order, on the clock.
+
+    Those that come before the first readable order time count as made at that time.
+    """
+    # An order's time is taken to be no later than its arrival, or one wrong date would wipe the memory.
+    time = F.unix_micros(F.when(order_time().isNotNull(), F.least(order_time(), "arrived_at")))
+    arrivals = orders.select("order_id", "msg_offset", "arrival", time.alias("time"))
+    latest = max_before(F.col("time"))
+    start = remembered.agg(F.max("time")).first()[0]
+    clocked = checkpointed(
+        with_running(in_ranges(arrivals, ["arrival"]), [], ["arrival"], F.col("range"), clock=latest)
+        .withColumn("clock", F.greatest("clock", "time", F.lit(start)))
+        .unionByName(
+            remembered.select("order_id", F.col("time").alias("clock"), F.lit(-1).alias("range")),
+            allowMissingColumns=True,
+        )
+    )
+    first = clocked.agg(F.min("clock")).first()[0]
+    return clocked.withColumn("clock", F.coalesce("clock", F.lit(first)))

@@ -13,20 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.measures import is_failed
-from ordermill.functions.times import HOUR, MICROS_PER_SECOND, micros_in, order_time, period_number
+from ordermill.functions.times import HOUR, MICROS_PER_SECOND, micros_in, order_time, period_start
 from ordermill.ingest.parsing import clean_messages, parse_messages
 from ordermill.operators.dedup import first_per_key, not_yet_stored
 from ordermill.operators.running import min_after, minutes_of_hot_keys, with_running
-from ordermill.schema import TableSpec
+from ordermill.schema import TableSpec, bucket_of, day_of
 from ordermill.session import cached
+from ordermill.sources.topics import ARRIVAL
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import DEFAULT_PERIOD, Batch, start_job
 
-# The first clean message of each order. slot numbers the periods as long as the retry window.
+# The first clean message of each order. slot starts its period, one retry window long.
 PAYMENT_ATTEMPTS = TableSpec(
     "payment_attempts",
     "order_id STRING, customer_id STRING, product_id STRING, payment_status STRING, "
-    "order_ts TIMESTAMP, slot BIGINT, msg_offset BIGINT",
+    f"order_ts TIMESTAMP, slot TIMESTAMP, arrival {ARRIVAL}",
+    partition_by=("day",),
+    sort_by=("bucket",),
+    derived=(bucket_of("order_id"), day_of("slot")),
 )
 PAYMENT_RETRIES = TableSpec(
     "payment_retries",
@@ -46,7 +50,7 @@ def start_payment_retries(
 ) -> StreamingQuery:
     """Keep one row per failed order, with its retry, whichever of the two arrives first."""
     attempts = clean_messages(parse_messages(messages)).select(
-        "order_id", *_PURCHASE, "payment_status", order_time().alias("order_ts"), "msg_offset"
+        "order_id", *_PURCHASE, "payment_status", order_time().alias("order_ts"), "arrival"
     )
     update = partial(_update_retries, within=within)
     return start_job(PAYMENT_RETRIES.name, attempts, warehouse, update, every)
@@ -56,7 +60,7 @@ def match_retries(attempts: DataFrame, within: timedelta = HOUR) -> DataFrame:
     """Give each failed attempt ``retry_order_id`` and ``wait_seconds``, null without a retry.
 
     The retry is the earliest success of that customer and product that is strictly later, by at
-    most ``within``. Of simultaneous successes, the one with the lowest offset is taken.
+    most ``within``. Of simultaneous successes, the one that arrived first is taken.
     """
     is_success = F.col("payment_status") == "success"
     # At one instant successes come first, so that they are not after its failures.
@@ -65,7 +69,7 @@ def match_retries(attempts: DataFrame, within: timedelta = HOUR) -> DataFrame:
         keys=_PURCHASE,
         order=["order_ts", "is_failed"],
         block=minutes_of_hot_keys(attempts, "customer_id", "order_ts"),
-        retry=min_after(F.when(is_success, F.struct("order_ts", "msg_offset", "order_id"))),
+        retry=min_after(F.when(is_success, F.struct("order_ts", "arrival", "order_id"))),
     )
     wait = F.unix_micros("retry.order_ts") - F.unix_micros("order_ts")
     is_in_time = wait <= micros_in(within)
@@ -78,12 +82,14 @@ def match_retries(attempts: DataFrame, within: timedelta = HOUR) -> DataFrame:
 
 def _update_retries(warehouse: Warehouse, batch: Batch, within: timedelta) -> None:
     attempts = warehouse[PAYMENT_ATTEMPTS]
-    firsts = first_per_key(batch.rows, "order_id", "msg_offset")
-    with cached(firsts.withColumn("slot", period_number("order_ts", within))) as arrived:
-        attempts.append(not_yet_stored(arrived, attempts.read(), ["order_id"]), batch.label)
+    firsts = first_per_key(batch.rows, "order_id", "arrival")
+    with cached(firsts.withColumn("slot", period_start("order_ts", within))) as arrived:
+        known = attempts.read(near=arrived.select("order_id"))
+        attempts.append(not_yet_stored(arrived, known, ["order_id"]), batch.label)
 
         def slots_from_previous_to(ahead: int) -> DataFrame:
-            slots = F.sequence(F.col("slot") - 1, F.col("slot") + ahead)
+            starts = (F.unix_micros("slot") + n * micros_in(within) for n in range(-1, ahead + 1))
+            slots = F.array(*map(F.timestamp_micros, starts))
             return arrived.select(*_PURCHASE, F.explode(slots).alias("slot")).distinct()
 
         # An order affects the failures of its slot and the one before. Their retries lie in those

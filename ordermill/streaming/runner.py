@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.times import interval, timed
 from ordermill.ingest.parsing import clean_messages, parse_messages
+from ordermill.sources.topics import FileTopic, offset_ranges
 from ordermill.sources.warehouse import Warehouse
 
 DEFAULT_PERIOD = timedelta(seconds=10)
@@ -51,6 +52,16 @@ def start_job(
     )
 
 
+def run_in_batches(
+    start: Callable[..., StreamingQuery], backlog: DataFrame, warehouse: Warehouse, batches: int
+) -> None:
+    """Have a job work off a backlog in offset order, range by range, through the warehouse's inbox."""
+    inbox = FileTopic(warehouse.location("inbox"))
+    for part in offset_ranges(backlog, batches):
+        part.write.mode("append").parquet(inbox.path)
+        start(inbox.stream(warehouse.spark), warehouse, UNTIL_DONE).awaitTermination()
+
+
 def timed_orders(messages: DataFrame) -> DataFrame:
     """The clean messages that have a readable order time."""
     return timed(clean_messages(parse_messages(messages)))

@@ -16,7 +16,7 @@ from ordermill.analytics.kpis import kpi_trend
 from ordermill.functions.measures import is_failed, orders_and_revenue
 from ordermill.functions.times import HOUR, MINUTE, interval, period_start
 from ordermill.ingest.parsing import clean_messages, parse_messages
-from ordermill.schema import KPI_DDL, TableSpec
+from ordermill.schema import KPI_DDL, TableSpec, day_of
 from ordermill.session import cached
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import DEFAULT_PERIOD, Batch, start_job, timed_orders
@@ -39,6 +39,8 @@ HOURLY_DEMAND = TableSpec(
     "hourly_demand",
     "hour_start TIMESTAMP, product_id STRING, units BIGINT, order_count BIGINT",
     key=("hour_start", "product_id"),
+    partition_by=("day",),
+    derived=(day_of("hour_start"),),
 )
 TRENDING_PRODUCTS = TableSpec(
     "trending_products",

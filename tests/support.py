@@ -2,19 +2,22 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordermill import schema
 from ordermill.plans.catalog import expand_sql
+from ordermill.sources.tables import Table
 
 INPUT_TABLES = (
     schema.ORDER_MESSAGES,
@@ -99,6 +102,21 @@ def write_data_folder(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+@contextmanager
+def failing_writes(table_name: str) -> Iterator[None]:
+    """Expect the block to stop because the writes to one table fail."""
+    save = Table._save
+
+    def save_or_stop(table: Table, *arguments) -> None:
+        if table.spec.name == table_name:
+            raise OSError("disk gone")
+        save(table, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="disk gone"):
+        patch.setattr(Table, "_save", save_or_stop)
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL, which may use the shared parts, over the tables of a data folder."""
     with duckdb.connect() as connection:

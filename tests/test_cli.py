@@ -1,5 +1,7 @@
 """The command line, from generating orders to archiving them."""
 
+import re
+
 import pytest
 
 from ordermill.cli import main
@@ -28,13 +30,22 @@ def test_from_generated_orders_to_reports(run, warehouse, tmp_path):
     run("generate", *topic, "--count", 200, "--seed", 1)
     run("refresh", *topic, *store)
     assert warehouse[KPI_CITY].read().count() == 4
-    assert "500.0" in run("dashboard", *store)
-    assert "fact_orders/write=" in run("compact", *store)
+    assert re.search(r"(?s)\|\$[\d,]+\.\d\d *\|500 .*500\.0", run("dashboard", *store))
+    assert "fact_orders/generation=" in run("compact", *store) == run("obsolete", *store)
     assert "|500|" in run("sql", "SELECT count(category) AS n FROM wide_orders", *store)
     assert "Lahore" in run("query", "dim_location_build", "--data", warehouse.root)
     assert run("snapshot", *store) == "Archived 0 records\n"
     assert run("snapshot", *store, "--limit-mb", 0) == "Archived 500 records\n"
 
+    outside = ("--format", "json", "--option", f"path={tmp_path / 'kpi_city'}")
+    for _ in range(2):
+        run("export", "kpi_city", *outside, *store)
+    assert warehouse.spark.read.json(str(tmp_path / "kpi_city")).count() == 4
+    served = ("--format", "json", "--option", f"path={tmp_path}/served/{{table}}")
+    for count in (500, 0):
+        assert f"Sent {count} rows to fact_orders" in run("sync", *served, *store)
+    assert run("purge", *store) == "Deleted 500 orders\n"
+
 
 def test_maintaining_adopted_tables(spark, run, warehouse, awkward_data, tmp_path):
     def count(sql):
@@ -53,6 +64,7 @@ def test_maintaining_adopted_tables(spark, run, warehouse, awkward_data, tmp_pat
         assert warehouse[spec].read().count() == count(sql)
 
     run("move-cold", *store, "--limit-mb", 0)
+    run("compact", *store, "--rewrite")
     hot, cold = (warehouse[spec].read().count() for spec in (ORDERS_LIVE, COLD_ORDERS))
     assert 0 < cold == count("FROM orders_live") - hot
     run("query", "history_city_kpis", "--data", warehouse.root, "--output", tmp_path / "kpis")

@@ -1,6 +1,8 @@
 """Archiving, moving, restoring and importing raw orders."""
 
 import json
+import re
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -8,11 +10,13 @@ import pytest
 
 from ordermill.ingest.landing import land_orders
 from ordermill.ingest.parsing import parse_messages
-from ordermill.lifecycle import cold, history, imports, manifest, snapshots
+from ordermill.lifecycle import cold, history, imports, manifest, purge, snapshots
 from ordermill.lifecycle.sizing import MIB
-from ordermill.schema import ORDER_FIELDS, ORDER_MESSAGES, ORDERS_LIVE
-from ordermill.sources.tables import Table
-from tests.support import at, frame, live_order, messages, order, rows_of
+from ordermill.schema import ARCHIVED_ORDERS, ORDER_FIELDS, ORDER_MESSAGES, ORDERS_LIVE
+from ordermill.sources.folders import Folder
+from ordermill.sources.writes import SUCCESS_MARKER
+from ordermill.star.views import register_views
+from tests.support import at, failing_writes, frame, live_order, messages, order, rows_of
 
 TAKEN_AT = datetime(2025, 6, 3, 4, 5, 6, tzinfo=UTC)
 ROW_MB = 100 / MIB
@@ -58,7 +62,7 @@ def test_copying_to_the_cold_archive_twice_doubles_nothing(warehouse, hot):
     for hours in (0, 1):
         cold.copy_to_cold(warehouse, TAKEN_AT + timedelta(hours=hours))
     assert rows_of(warehouse[cold.COLD_ORDERS].read(), *WHOLE_ROW) == rows_of(hot, *WHOLE_ROW)
-    (file,) = Path(warehouse.root).glob("cold_orders/*/order_date=2025-05-29/*.json")
+    (file,) = Path(warehouse.root).glob("cold_orders/*/*/order_date=2025-05-29/*.json")
     assert json.loads(file.read_text())["order_id"] == "c"
 
 
@@ -67,20 +71,25 @@ def test_whole_dates_stay_while_they_fit_and_the_newest_always(hot, rows, days):
     assert cold.dates_to_move(hot, rows * ROW_MB) == [f"2025-05-{day}" for day in days]
 
 
+@contextmanager
+def failing_drop():
+    def create_or_stop(folder, name, text):
+        if name.endswith(SUCCESS_MARKER):
+            raise OSError("disk gone")
+        create(folder, name, text)
+
+    create = Folder.create_text
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="disk gone"):
+        patch.setattr(Folder, "create_text", create_or_stop)
+        yield
+
+
 @pytest.mark.parametrize(
     "stop_at", [None, "cold_orders", "archive_manifest", "retired_order_ids", "orders_live"]
 )
-def test_a_stopped_move_loses_nothing_and_is_completed(warehouse, hot, monkeypatch, stop_at):
-    save = Table._save
-
-    def save_or_stop(table, *arguments):
-        if table.spec.name == stop_at:
-            raise OSError("disk gone")
-        save(table, *arguments)
-
+def test_a_stopped_move_loses_nothing_and_is_completed(warehouse, hot, stop_at):
     if stop_at:
-        with monkeypatch.context() as patch, pytest.raises(OSError, match="disk gone"):
-            patch.setattr(Table, "_save", save_or_stop)
+        with failing_drop() if stop_at == ORDERS_LIVE.name else failing_writes(stop_at):
             cold.move_to_cold(warehouse, TAKEN_AT, ROW_MB)
         assert ids_in(warehouse, ORDERS_LIVE) == "abcdu"
 
@@ -90,6 +99,15 @@ def test_a_stopped_move_loses_nothing_and_is_completed(warehouse, hot, monkeypat
     assert cold.move_to_cold(warehouse, TAKEN_AT + timedelta(hours=2), ROW_MB) == []
 
 
+def test_a_move_does_not_rewrite_the_dates_that_stay(warehouse, hot):
+    folder = Path(warehouse.location(ORDERS_LIVE.name))
+    files = set(folder.rglob("*.parquet"))
+    cold.move_to_cold(warehouse, TAKEN_AT, ROW_MB)
+    assert set(folder.rglob("*.parquet")) == files
+    obsolete = sorted(Path(path).name for path in warehouse[ORDERS_LIVE].obsolete_folders())
+    assert obsolete == ["order_date=2025-05-28", "order_date=2025-05-29"]
+
+
 def test_nothing_leaves_the_hot_table_if_the_archive_is_short(warehouse, hot, monkeypatch):
     archive = warehouse[cold.COLD_ORDERS]
     append = archive.append
@@ -123,6 +141,7 @@ def test_files_are_imported_once_and_broken_ones_are_listed(spark, warehouse, tm
         "archive_20251399000000.json": "[{}]",
         "none.json": "[]",
         "blank.json": " \n",
+        "absent.json": "",
         "cut.json": whole[:-5],
         "object.json": json.dumps(order()),
         "trailing.json": f"{whole} and more",
@@ -142,6 +161,78 @@ def test_files_are_imported_once_and_broken_ones_are_listed(spark, warehouse, tm
         (None, 1, None, None, None),
     ]
     assert rows_of(warehouse[imports.BROKEN_FILES].read(), "file_name", "reason") == [
+        ("absent.json", "empty"),
         ("blank.json", "empty"),
         *((f"{name}.json", "malformed") for name in ("cut", "object", "trailing", "twice")),
     ]
+
+
+def test_imported_orders_are_known_and_in_history_even_without_a_time(spark, warehouse):
+    files = [
+        ("notes.json", json.dumps([order("a", quantity=9), order("b")])),
+        ("archive_20250412093000.json", json.dumps([order("a")])),
+    ]
+    imports.import_files(warehouse, frame(spark, "file_name STRING, file_text STRING", files))
+    resends = frame(spark, ORDER_MESSAGES.ddl, messages(map(order, "abc")))
+    land_orders(warehouse, parse_messages(resends))
+    found = rows_of(history.stored_history(warehouse, ["quantity"]))
+    assert found == [("a", 2, False, 2), ("b", 2, False, 1), ("c", 2, True, 0)]
+    register_views(warehouse)
+    assert spark.table(ARCHIVED_ORDERS.name).count() == 3
+    assert history.restore_dates(warehouse, date(2025, 5, 30), date(2025, 5, 30)).count() == 2
+
+
+def test_history_reads_the_compacted_archive_and_later_snapshots(warehouse, hot, capsys):
+    def snapshot(hours):
+        snapshots.snapshot_if_large(warehouse, TAKEN_AT + timedelta(hours=hours), 0)
+
+    for hours in range(2):
+        snapshot(hours)
+        history.compact_all_archives(warehouse)
+    snapshot(2)
+    with failing_writes(cold.COMPACTED_ARCHIVE.name):
+        history.compact_all_archives(warehouse)
+    stored = history.stored_history(warehouse)
+    assert rows_of(stored, "order_id", "archive_copies") == [(name, 3) for name in "abcdu"]
+    read = {name for file in stored.inputFiles() for name in re.findall(r"archive_\d+", file)}
+    assert read == {"archive_20250603060506"}
+
+    cold.move_to_cold(warehouse, TAKEN_AT + timedelta(hours=3), ROW_MB)
+    history.archived_history(warehouse).where("order_date = DATE '2025-05-29'").explain("formatted")
+    assert len(re.findall(r"PartitionFilters: .*2025-05-29", capsys.readouterr().out)) == 2
+    history.restore_dates(warehouse, date(2025, 5, 1), date(2025, 5, 31))
+    assert rows_of(warehouse[ORDERS_LIVE].read(), *WHOLE_ROW) == rows_of(hot, *WHOLE_ROW)
+
+
+def test_an_order_whose_earliest_copy_has_another_date_is_not_restored(spark, warehouse, hot):
+    earliest = order("c", order_timestamp=at(days=-9), archived_at=TAKEN_AT - timedelta(days=1))
+    warehouse[ARCHIVED_ORDERS].append(frame(spark, ARCHIVED_ORDERS.ddl, [earliest]))
+    history.compact_all_archives(warehouse)
+    cold.move_to_cold(warehouse, TAKEN_AT, ROW_MB)
+    history.restore_dates(warehouse, date(2025, 5, 28), date(2025, 5, 29))
+    assert ids_in(warehouse, ORDERS_LIVE) == "abdu"
+
+
+def test_a_purge_deletes_only_what_the_earliest_copy_can_restore(spark, warehouse):
+    live = [
+        live_order("same", city=None, tax=-0.0),
+        live_order("new"),
+        live_order("changed"),
+        live_order("extra", gift=None),
+        live_order("list", raw_json="[{}]"),
+    ]
+    later = TAKEN_AT + timedelta(hours=1)
+    copies = [order(name, archived_at=later) for name in ("same", "changed", "extra", "list")]
+    copies += [order(name, archived_at=TAKEN_AT, city=None, tax=0.0) for name in ("same", "changed")]
+    warehouse[ORDERS_LIVE].append(frame(spark, ORDERS_LIVE.ddl, live))
+    warehouse[ARCHIVED_ORDERS].append(frame(spark, ARCHIVED_ORDERS.ddl, copies))
+    with failing_writes(ORDERS_LIVE.name):
+        purge.purge_archived(warehouse)
+    assert [purge.purge_archived(warehouse) for _ in range(2)] == [1, 0]
+    left = purge.with_keep_reasons(*(warehouse[s].read() for s in (ORDERS_LIVE, ARCHIVED_ORDERS)))
+    assert dict(rows_of(left, "order_id", "keep_reason")) == {
+        "new": "not_archived",
+        "changed": "differs",
+        "extra": "extra_content",
+        "list": "extra_content",
+    }

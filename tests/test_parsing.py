@@ -11,8 +11,16 @@ from ordermill.ingest.parsing import parse_messages
 from ordermill.ingest.publishing import encode_orders
 from ordermill.ingest.quality import extra_fields
 from ordermill.ingest.quarantine import QUARANTINE, quarantine_backlog, rejections
-from ordermill.schema import MONEY_FIELDS, ORDER_FIELDS, ORDER_MESSAGES, TEXT_FIELDS, order_ddl
-from tests.support import frame, messages, order, rows_of
+from ordermill.ingest.repairs import replay_quarantine
+from ordermill.schema import (
+    FACT_ORDERS,
+    MONEY_FIELDS,
+    ORDER_FIELDS,
+    ORDER_MESSAGES,
+    TEXT_FIELDS,
+    order_ddl,
+)
+from tests.support import failing_writes, frame, messages, order, rows_of
 
 TEXT = json.dumps(order())
 NOTHING = dict.fromkeys(ORDER_FIELDS)
@@ -30,6 +38,9 @@ CASES = {
     "nested order field": (order(billing={"city": "Elsewhere"}), None, None, {}),
     "member named like the error column": (order(unparsed="x"), None, None, {}),
     "number as text": (order(city=7), None, None, {"city": "7"}),
+    "decimal as text": (followed_by('"city": 7.50'), None, None, {"city": "7.5"}),
+    "bare NaN as text": (order(city=float("nan")), None, None, {"city": "NaN"}),
+    "text in quotes": (order(city='"NaN"'), None, None, {"city": '"NaN"'}),
     "boolean as text": (order(city=True), None, None, {"city": "true"}),
     "empty text": (order(""), None, None, {"order_id": ""}),
     "escapes": (order(city=' é\n"😀\\ '), None, None, {"city": ' é\n"😀\\ '}),
@@ -155,3 +166,30 @@ def test_extra_fields_are_top_level_and_take_their_last_value(spark):
         ("code", "number", 2),
         ("code", "string", 1),
     ]
+
+
+def test_only_messages_that_need_no_guessing_are_recovered_and_only_once(spark, warehouse):
+    repairable = [
+        f" [ {TEXT} ]",
+        order(quantity="-3", tax="007.5"),
+        order(quantity=4.0),
+        json.dumps([order(quantity="5.00", tax="-1")]),
+    ]
+    hopeless = [
+        *(order(tax=text) for text in (" 1", "1 ", "1.", ".5", "1.234", "+1", "1e2", "١", "1\n")),
+        *(order(quantity=value) for value in (2.5, "2.5", 2.0**31, float("nan"))),
+        *(f"[{inner}]" for inner in (f"{TEXT}, {TEXT}", f"[{TEXT}]", json.dumps(TEXT), "")),
+        order(tax="1" + "0" * 16),
+        order(quantity="2", city=None),
+        f"[{TEXT}",
+        None,
+    ]
+    backlog = frame(spark, ORDER_MESSAGES.ddl, messages([*repairable, *hopeless, TEXT]))
+    quarantine_backlog(warehouse, parse_messages(backlog))
+    with failing_writes(QUARANTINE.name):
+        replay_quarantine(warehouse)
+    for _ in range(2):
+        assert replay_quarantine(warehouse).count() == 0
+    facts = rows_of(warehouse[FACT_ORDERS].read(), "msg_offset", "quantity", "tax")
+    assert facts == [(0, 2, 0.8), (1, -3, 7.5), (2, 4, 0.8), (3, 5, -1.0)]
+    assert rows_of(warehouse[QUARANTINE].read(), *backlog.columns) == rows_of(backlog)[4:-1]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ordermill.analytics.kpis import city_kpis
 from ordermill.lifecycle.cold import COLD_ORDERS, copy_to_cold
+from ordermill.operators import skew
 from ordermill.operators.dedup import not_yet_stored
-from ordermill.operators.skew import lookup, salted_join, tiled_join
+from ordermill.operators.skew import lookup, split_join, tiled_join
 from ordermill.plans.catalog import named_queries
 from ordermill.plans.inputs import clean_backlog, parsed_backlog, read_table, working_copy
 from ordermill.schema import FACT_ORDERS, ORDER_MESSAGES, ORDERS_LIVE
@@ -63,6 +64,12 @@ def test_a_date_of_the_daily_summary_is_read_alone(spark, sample_data, plan_of):
     assert re.search(r"PartitionFilters: .*2025-05-01", plan_of(day))
 
 
+def test_sizing_a_stored_hot_table_reads_one_integer_column(spark, warehouse, plan_of):
+    warehouse[ORDERS_LIVE].append(spark.sql("SELECT 'a' AS order_id, '{}' AS raw_json"))
+    plan = plan_of(QUERIES["archive_decision"](spark, warehouse.root))
+    assert "ReadSchema: struct<size_bytes:int>" in plan
+
+
 def test_one_large_message_file_is_parsed_by_all_cores(spark, large_sample_data):
     messages = read_table(spark, large_sample_data, ORDER_MESSAGES, for_json=True)
     tasks = messages.select(F.spark_partition_id()).distinct().count()
@@ -72,8 +79,21 @@ def test_one_large_message_file_is_parsed_by_all_cores(spark, large_sample_data)
 def test_a_table_is_broadcast_only_within_the_limit(spark, plan_of):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS key")
     table = spark.range(100).selectExpr("id AS key", "id AS value")
-    assert "salt" not in plan_of(lookup(rows, table, "key"))
-    assert "salt" in plan_of(lookup(rows, table, "key", broadcast_limit=1000))
+    assert "Union" not in plan_of(lookup(rows, table, "key"))
+    assert "Union" in plan_of(lookup(rows, table, "key", broadcast_limit=1000))
+
+
+def test_filters_reach_the_facts_when_a_dimension_is_too_large_to_broadcast(
+    spark, sample_data, plan_of, monkeypatch
+):
+    monkeypatch.setattr(skew, "size_in_bytes", lambda _table: skew.BROADCAST_LIMIT_BYTES + 1)
+    plan = plan_of(QUERIES["net_revenue_sql"](spark, sample_data))
+    pushed = re.findall(r"PushedFilters: .*payment_status,failed.*order_status,cancelled", plan)
+    assert len(pushed) == plan.count("fact_orders.parquet") == 2
+
+
+def test_frequent_values_are_not_merged_by_one_task(spark, sample_data, plan_of):
+    assert "SinglePartition" not in plan_of(QUERIES["approx_heavy_hitters"](spark, sample_data))
 
 
 def test_a_small_batch_narrows_the_stored_keys_before_they_are_shuffled(spark, plan_of):
@@ -96,9 +116,9 @@ def rows_per_task(rows):
     return [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
-def test_a_salted_join_spreads_even_identical_rows(shuffling):
+def test_a_split_join_spreads_even_identical_rows(shuffling):
     rows = shuffling.range(0, 48_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key")
-    loads = rows_per_task(salted_join(rows, shuffling.range(48_000).toDF("key"), "key", hot=[0]))
+    loads = rows_per_task(split_join(rows, shuffling.range(48_000).toDF("key"), "key", hot=[0]))
     assert sum(loads) == 48_000
     assert max(loads) < 48_000 / 6
 

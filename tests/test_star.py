@@ -16,8 +16,8 @@ from ordermill.schema import (
     ORDERS_LIVE,
     order_ddl,
 )
-from ordermill.star import dimensions, loading, summaries, views
-from tests.support import NOON, at, frame, live_order, messages, order, rows_of
+from ordermill.star import dimensions, loading, serving, summaries, views
+from tests.support import NOON, at, failing_writes, frame, live_order, messages, order, rows_of
 
 FAILED, CANCELLED = {"payment_status": "failed"}, {"order_status": "cancelled"}
 ORDERS = [
@@ -118,6 +118,34 @@ def test_repeated_and_overlapping_backlogs_count_once_in_the_daily_summary(spark
     ]
 
 
+def test_backlogs_in_any_order_and_after_a_stop_equal_a_recomputation(spark, star):
+    def counted():
+        return star[summaries.DAILY_KPIS].read().groupBy().sum("order_count").first()[0]
+
+    topic = backlog(spark, *[order()] * 6)
+    summaries.add_to_daily_kpis(star, topic.where("msg_offset IN (1, 5)"))
+    with failing_writes(summaries.DAILY_KPIS.name):
+        summaries.add_to_daily_kpis(star, topic)
+    summaries.add_to_daily_kpis(star, topic.where("msg_offset < 3"))
+    assert counted() == 6 + 4
+
+    star[FACT_ORDERS].append(topic.where("msg_offset IN (2, 4)"))
+    summaries.rebuild_daily_kpis(star)
+    summaries.add_to_daily_kpis(star, topic)
+    assert counted() == 6 + 6
+
+
+def test_a_sync_completes_a_batch_that_arrived_in_part(spark, star, orders, tmp_path):
+    store = serving.ServingStore("parquet", {"path": f"{tmp_path}/served/{{table}}"})
+    star[FACT_ORDERS].append(orders)
+    store[FACT_ORDERS].append(star[FACT_ORDERS].read().where("order_id = 'o1'").limit(1))
+    sent = [serving.sync_store(star, store, end) for end in (NOON + timedelta(hours=2), None, None)]
+    assert [list(counts.values()) for counts in sent] == [[2, 2, 3, 1], [4, 4, 8, 3], [0, 0, 0, 3]]
+    summaries.refresh_city_kpis(star)
+    for spec in (*serving.BATCHED_TABLES, KPI_CITY):
+        assert rows_of(store[spec].read(spark, spec)) == rows_of(star[spec].read())
+
+
 def test_deduplicating_facts_again_removes_nothing(star, orders):
     before = rows_of(star[FACT_ORDERS].read())
     star[FACT_ORDERS].append(orders)

@@ -1,15 +1,22 @@
 """Streaming jobs across batch cuts, restarts and replays."""
 
 import os
-from datetime import datetime, timedelta
+import re
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ordermill.ingest import landing
+from ordermill.ingest.parsing import parse_messages
 from ordermill.ingest.quarantine import QUARANTINE
+from ordermill.lifecycle.cold import move_to_cold
+from ordermill.lifecycle.history import restore_dates
 from ordermill.lifecycle.snapshots import snapshot_names
+from ordermill.lifecycle.totals import LIVE_KPIS, live_totals
+from ordermill.plans import products, star
 from ordermill.plans.inputs import stored_topic
 from ordermill.schema import (
     DIM_TIME,
@@ -20,6 +27,7 @@ from ordermill.schema import (
     ORDERS_LIVE,
     STAR_TABLES,
 )
+from ordermill.sources.tables import Table
 from ordermill.sources.topics import FileTopic
 from ordermill.sources.warehouse import Warehouse
 from ordermill.star.dimensions import DIMENSION_FIELDS
@@ -27,12 +35,17 @@ from ordermill.streaming import customers, loaders, recent, retries, windows
 from ordermill.streaming.cycle import run_cycle
 from ordermill.streaming.runner import UNTIL_DONE
 from tests.awkward_shop import awkward_tables
-from tests.support import arrow_table, at, frame, live_order, messages, order, rows_of
+from tests.support import NOON, arrow_table, at, frame, live_order, messages, order, rows_of
 
 # The jobs whose tables must not depend on how the stream is cut.
 JOBS = {
     "star schema": (loaders.start_star_schema, [*DIMENSION_FIELDS, FACT_ORDERS]),
-    "live kpis": (loaders.start_live_kpis, [ORDERS_LIVE, QUARANTINE, loaders.LIVE_KPIS]),
+    "live kpis": (loaders.start_live_kpis, [ORDERS_LIVE, QUARANTINE, LIVE_KPIS]),
+    "ingest": (loaders.start_ingest, [ORDERS_LIVE, FACT_ORDERS]),
+    "time-limited landing": (
+        recent.start_time_limited_landing,
+        [recent.LANDED_ORDERS, recent.RECENT_ORDER_IDS],
+    ),
     "minute kpis": (windows.start_minute_kpis, [windows.MINUTE_KPIS]),
     "payment alerts": (windows.start_payment_alerts, [windows.PAYMENT_ALERTS]),
     "trending products": (windows.start_trending_products, [windows.TRENDING_PRODUCTS]),
@@ -83,6 +96,12 @@ def shop(spark, tmp_path):
     return Shop(spark, tmp_path)
 
 
+def plan_text(rows) -> str:
+    """A formatted plan as text, which unlike a printed one can be taken in several threads."""
+    explainer = rows.sparkSession._jvm.PythonSQLUtils
+    return explainer.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def time_at(**offset):
     return datetime.fromisoformat(at(**offset))
 
@@ -153,7 +172,105 @@ def test_live_totals_start_from_the_hot_table_and_either_job_keeps_them(spark, s
     shop.run(loaders.start_live_kpis)
     shop.deliver(order("b"))
     shop.run(loaders.start_live_orders)
-    assert shop.rows(loaders.LIVE_KPIS, "city", "order_count") == [("Avon", 2), (None, 3)]
+    assert shop.rows(LIVE_KPIS, "city", "order_count") == [("Avon", 2), (None, 3)]
+
+
+def test_live_totals_count_merged_and_restored_orders_once(spark, shop):
+    def total(totals):
+        return totals.where("scope = 'total'").first().order_count
+
+    shop.deliver(order("old", order_timestamp=at(days=-1)), order("new"))
+    shop.run(loaders.start_live_kpis)
+    move_to_cold(shop.warehouse, NOON, budget_mb=0)
+    merged = frame(spark, ORDER_MESSAGES.ddl, messages([order("merged")], first_offset=99))
+    landing.land_orders(shop.warehouse, parse_messages(merged))
+    assert total(live_totals(shop.warehouse)) == 3
+    restore_dates(shop.warehouse, date(2025, 5, 29), date(2025, 5, 29))
+    shop.deliver(order("last"))
+    shop.run(loaders.start_live_orders)
+    assert total(shop.warehouse[LIVE_KPIS].read()) == 4
+    assert all(LIVE_KPIS.name in file for file in live_totals(shop.warehouse).inputFiles())
+
+
+def test_a_replayed_batch_is_reported_once_with_its_original_outcomes(shop):
+    shop.deliver(order("a"), order("a"), "not an order")
+    shop.run(loaders.start_live_orders)
+    shop.deliver(order("b"), order("a"))
+    with pytest.raises(StreamingQueryException):
+        shop.run(loaders.start_live_orders, landing_log="unreachable://outage")
+    shop.run(loaders.start_live_orders)
+    assert shop.rows(landing.LANDING_LOG) == [(0, 2, 1, 0, 1, 1, 1, 2), (1, 4, 1, 3, 1, 4, 0, None)]
+    assert shop.rows(landing.SKIPPED_DUPLICATES) == [(0, 1, "a"), (1, 4, "a")]
+
+
+def test_a_tier_or_category_that_comes_back_is_current_again(spark, shop):
+    for tier, category in (("gold", "Home"), ("silver", "Toys"), ("gold", "Home")):
+        shop.deliver(order(loyalty_tier=tier, category=category))
+    shop.run(loaders.start_star_schema)
+
+    def report(query, *columns, **options):
+        return rows_of(query(spark, str(shop.root), **options), *columns)
+
+    assert [len(shop.rows(spec)) for spec in STAR_TABLES[:2]] == [2, 2]
+    assert report(star.star_join, "loyalty_tier", "category") == [("gold", "Home")] * 3
+    assert report(products.category_performance, "category") == [("Home",)]
+    assert report(star.net_revenue_sql, "category", having="true") == [("Home",)]
+    periods = report(star.customer_tier_history, "version", "loyalty_tier")
+    assert periods == [(1, "gold"), (2, "silver"), (3, "gold")]
+    by_tier = report(star.revenue_by_tier_at_load, "loyalty_tier", "order_count")
+    assert by_tier == [("gold", 2), ("silver", 1)]
+
+
+def test_profiles_count_facts_whose_messages_have_expired(shop):
+    shop.deliver(order(), order())
+    shop.deliver(order(), order(customer_id="other", loyalty_tier="silver"))
+    shop.run(loaders.start_star_schema)
+    (shop.inbox / "0.parquet").unlink()
+    shop.deliver(order())
+    shop.run(customers.start_customer_profiles)
+    profiles = shop.rows(customers.CUSTOMER_PROFILES, "order_count", "spend", "streamed_tier")
+    assert [(n, float(spend), tier) for n, spend, tier in profiles] == [
+        (1, 24.8, "silver"),
+        (4, 99.2, "gold"),
+    ]
+
+
+BY_DAY, BY_BUCKET = r"PartitionFilters: .*day#.*2025-05-30", r"PushedFilters: .*\(bucket,"
+
+
+@pytest.mark.parametrize(
+    ("job", "skips"),
+    [
+        ("ingest", {"orders_live": BY_BUCKET, "dim_customers": BY_BUCKET}),
+        ("payment retries", {"payment_attempts": f"(?s){BY_BUCKET}.*{BY_DAY}"}),
+        ("trending products", {"hourly_demand": BY_DAY}),
+        ("profiles", {"customer_profiles": BY_BUCKET}),
+        ("sessions", {"customer_sessions": BY_DAY}),
+    ],
+)
+def test_a_batch_reads_only_the_stored_rows_near_its_own(shop, monkeypatch, job, skips):
+    plans, read = dict.fromkeys(skips, ""), Table.read
+
+    def recording(table, **options):
+        rows = read(table, **options)
+        if table.spec.name in plans:
+            plans[table.spec.name] += plan_text(rows)
+        return rows
+
+    monkeypatch.setattr(Table, "read", recording)
+    for name in "ab":
+        shop.deliver(order(name))
+    shop.run(JOBS[job][0])
+    assert [name for name in skips if not re.search(skips[name], plans[name])] == []
+
+
+def test_a_session_runs_on_across_midnight(shop):
+    for minutes in (-10, 20):
+        shop.deliver(order(order_timestamp=at(hours=12, minutes=minutes)))
+    shop.run(customers.start_customer_sessions)
+    assert [row[1:4] for row in rows_of(customers.whole_sessions(shop.warehouse))] == [
+        (time_at(hours=12, minutes=-10), time_at(hours=12, minutes=20), 2)
+    ]
 
 
 def test_a_minute_is_published_once_after_an_hour_and_never_changes(shop):
@@ -221,6 +338,16 @@ def test_ids_are_remembered_for_an_hour_and_no_order_is_lost(shop):
     assert landed == [(0, "a"), (2, "b"), (3, "late"), (4, "undated"), (8, "c"), (9, "a")]
 
 
+@pytest.mark.parametrize("cuts", [[6], [1, 5], [1, 1, 2, 2]])
+def test_the_hour_applies_within_a_batch_and_to_an_undated_first_order(shop, cuts):
+    undated, later = order("undated", order_timestamp=""), order("c", order_timestamp=at(hours=3))
+    waiting = iter([undated, order("a"), undated, later, order("a"), order("a")])
+    for size in cuts:
+        shop.deliver(*(next(waiting) for _ in range(size)))
+    shop.run(recent.start_time_limited_landing)
+    assert shop.rows(recent.LANDED_ORDERS, "msg_offset") == [(0,), (1,), (3,), (4,)]
+
+
 def test_cycles_resume_after_what_was_read_and_archive_only_when_large(shop):
     shop.deliver(order("a"), order("a"), order("b", city=None))
     for _ in range(2):
@@ -237,4 +364,9 @@ def test_cycles_resume_after_what_was_read_and_archive_only_when_large(shop):
     run_cycle(shop.stream(), shop.warehouse, threshold_mb=0)
     assert shop.rows(KPI_CITY) == [("Avon", 60.0, 20.0, 0, 0)]
     assert shop.rows(ORDERS_LIVE, "order_id") == [("a",), ("b",), ("c",)]
+    archived = set(shop.root.glob("snapshots/**/*.json"))
+    run_cycle(shop.stream(), shop.warehouse, threshold_mb=0)
     assert len(snapshot_names(shop.warehouse)) == 1
+    assert set(shop.root.glob("snapshots/**/*.json")) == archived
+    with pytest.raises(ValueError, match="load the topic again"):
+        shop.run(loaders.start_star_schema)

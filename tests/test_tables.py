@@ -1,24 +1,32 @@
 """Stored tables, topics and the shared folder."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ordermill.ingest.landing import land_orders
+from ordermill.ingest.parsing import parse_messages
 from ordermill.ingest.publishing import publish
 from ordermill.plans.ingest import publish_orders
-from ordermill.schema import ORDER_FIELDS, TableSpec, order_ddl
+from ordermill.schema import ORDER_FIELDS, ORDERS_LIVE, TableSpec, order_ddl
 from ordermill.session import CHECKPOINT_SETTING, new_work_folder, shared_folder
-from ordermill.sources import tables
-from ordermill.sources.topics import FileTopic, from_kafka_records
+from ordermill.sources import tables, writes
+from ordermill.sources.folders import Folder
+from ordermill.sources.topics import FileTopic, KafkaTopic, from_kafka_records
 from ordermill.sources.warehouse import Warehouse
+from ordermill.star.dimensions import stored_categories, upsert_categories
 from tests.support import NOON, frame, order, rows_of, run_sql
 
 LOG = TableSpec("log", "name STRING, amount INT")
 KEYED = TableSpec("keyed", LOG.ddl, key=("name",))
+PARTITIONED = TableSpec("partitioned", LOG.ddl, partition_by=("amount",))
+KAFKA_RECORDS = "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
 
 
 @pytest.fixture
@@ -60,7 +68,7 @@ def test_a_failed_write_changes_nothing_and_can_be_retried(warehouse, rows, oper
 def test_files_without_the_success_marker_are_not_read(spark, warehouse, rows):
     warehouse[LOG].append(rows(("a", 1)))
     warehouse[LOG].replace(rows(("b", 2)))
-    max(Path(warehouse.location(LOG.name)).glob("*/_SUCCESS")).unlink()
+    max(Path(warehouse.location(LOG.name)).glob("*/*/_SUCCESS")).unlink()
     assert rows_of(Warehouse(spark, warehouse.root)[LOG].read()) == [("a", 1)]
 
 
@@ -100,7 +108,7 @@ def test_a_copy_leaves_its_origin_untouched(warehouse, rows, tmp_path):
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_KEYED_WRITES", 2)
+    monkeypatch.setattr(tables, "MERGE_FAN_IN", 2)
     table = warehouse[KEYED]
     table.upsert(rows(("a", 1), ("a", 2), ("b", 3), (None, 4)))
     table.upsert(rows(("a", 5), ("c", 6), ("c", 7)))
@@ -118,8 +126,76 @@ def test_compaction_keeps_the_rows_and_the_last_label(warehouse, rows):
         if number % 2:
             table.compact()
     assert rows_of(table.read()) == [("a", number) for number in range(4)]
-    assert len(table.read().inputFiles()) == 2
-    assert [path[-7:] for path in table.obsolete_folders()] == ["batch-0", "batch-1", "batch-2"]
+    assert len(table.read().inputFiles()) == 1
+    obsolete = [path[-7:] for path in table.obsolete_folders()]
+    assert obsolete == ["batch-0", "batch-1", "-merge-", "batch-2"]
+
+
+def test_appends_are_merged_in_tiers_as_they_pile_up(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FAN_IN", 3)
+    monkeypatch.setattr(writes, "GENERATION_SIZE", 4)
+    for number in range(14):
+        warehouse[LOG].append(rows(("a", number)))
+    stored = Warehouse(spark, warehouse.root)[LOG].read()
+    assert rows_of(stored) == [("a", number) for number in range(14)]
+    assert len(stored.inputFiles()) == len([9, 3, 1, 1])
+
+
+def test_a_days_superseded_writes_are_never_listed(spark, warehouse, rows, monkeypatch):
+    root = Path(warehouse.location(LOG.name))
+    for number in range(1, 8_641):
+        (root / writes.Write(number, 1, writes.APPEND).path).mkdir(parents=True)
+    rows(("a", 1)).write.parquet(str(root / writes.Write(8_640, 8_640, writes.MERGE).path))
+    listed, names = set(), Folder.names
+
+    def recording(*arguments):
+        listed.update(found := names(*arguments))
+        return found
+
+    monkeypatch.setattr(Folder, "names", recording)
+    warehouse[LOG].append(rows(("b", 2)), "batch-8640")
+    assert rows_of(warehouse[LOG].read()) == [("a", 1), ("b", 2)]
+    assert len(listed) < 300
+
+
+def test_a_merge_that_races_a_rewrite_does_not_undo_it(warehouse, rows):
+    table = warehouse[LOG]
+    table.append(rows(("a", 1), ("b", 2)))
+
+    def drop_a(stored):
+        table.append(rows(("a", 3)))
+        table.compact()
+        return stored.where("name != 'a'")
+
+    table.rewrite(drop_a)
+    assert rows_of(table.read()) == [("a", 3), ("b", 2)]
+
+
+def test_a_failed_merge_can_be_repeated(spark, warehouse, rows):
+    for number in range(2):
+        warehouse[LOG].append(rows(("a", number)))
+    Path(warehouse.location(LOG.name), writes.Write(2, 2, writes.MERGE).path).mkdir()
+    warehouse[LOG].compact()
+    assert rows_of(warehouse[LOG].read()) == [("a", 0), ("a", 1)]
+    assert len(warehouse[LOG].read().inputFiles()) == 1
+
+
+def test_a_dropped_partition_keeps_later_rows_and_stays_dropped(warehouse, rows, tmp_path):
+    rows(("adopted", 1), ("adopted", 2)).write.parquet(str(tmp_path / "origin"))
+    table, handed = warehouse[PARTITIONED], []
+    table.start_from(str(tmp_path / "origin"))
+    table.append(rows(("early", 1), ("early", None)))
+
+    def archive(leaving):
+        handed.extend(rows_of(leaving))
+        table.append(rows(("meanwhile", 1)))
+
+    table.drop_partitions(["1"], archive)
+    assert handed == [("adopted", 1), ("early", 1)]
+    assert [Path(path).name for path in table.obsolete_folders()] == ["amount=1"]
+    for change in (table.exists, table.compact, lambda: table.rewrite(lambda stored: stored)):
+        change()
+        assert rows_of(table.read()) == [("adopted", 2), ("early", None), ("meanwhile", 1)]
 
 
 def test_a_table_can_live_outside_the_root(spark, rows, tmp_path):
@@ -154,12 +230,39 @@ def test_a_missing_topic_is_an_error(spark, tmp_path):
 
 def test_kafka_offsets_become_unique_and_keep_each_partitions_order(spark):
     records = [(0, 0, NOON, b"a"), (1, 0, NOON, b"b"), (0, 1, NOON, b"c"), (1, 5, NOON, None)]
-    ddl = "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
-    found = rows_of(from_kafka_records(frame(spark, ddl, records)), "msg_offset", "payload")
+    converted = from_kafka_records(frame(spark, KAFKA_RECORDS, records))
+    found = rows_of(converted, "msg_offset", "payload")
     assert len({offset for offset, _ in found}) == 4
     assert [payload for _, payload in found] == [b"a", b"b", b"c", None]
 
 
+def test_kafka_records_are_ordered_by_time_across_uneven_partitions(spark, warehouse):
+    original, resend = (json.dumps(order(category=name)).encode() for name in ("Home", "Toys"))
+    records = [(0, 900, NOON, original), (1, 3, NOON + timedelta(minutes=5), resend)]
+    parsed = parse_messages(from_kafka_records(frame(spark, KAFKA_RECORDS, records)))
+    land_orders(warehouse, parsed)
+    upsert_categories(warehouse, parsed)
+    assert rows_of(warehouse[ORDERS_LIVE].read(), "category") == [("Home",)]
+    assert rows_of(stored_categories(warehouse), "category") == [("Toys",)]
+
+
+def test_a_kafka_topic_hands_its_settings_to_the_connector(spark, monkeypatch):
+    calls = []
+
+    def record(*_writer, **options):
+        calls.append(options)
+        return frame(spark, KAFKA_RECORDS, [(0, 0, NOON, b"a")])
+
+    monkeypatch.setattr(DataFrameWriter, "save", record)
+    topic = KafkaTopic("broker:9092", "orders", {"kafka.client.id": "shop"})
+    topic.publish(topic.stream(SimpleNamespace(readStream=SimpleNamespace(load=record))))
+    both = {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "kafka.client.id": "shop"}
+    assert calls == [
+        both | {"subscribe": "orders", "startingOffsets": "earliest"},
+        both | {"topic": "orders", "mode": "append"},
+    ]
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
     return SimpleNamespace(conf=settings, sparkContext=context)
