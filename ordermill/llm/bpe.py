@@ -13,7 +13,8 @@ import re
 import struct
 from collections.abc import Callable, Hashable, Sequence
 from functools import cached_property
-from itertools import accumulate, pairwise
+from itertools import accumulate, repeat
+from operator import add
 from pathlib import Path
 
 import ahocorasick
@@ -26,11 +27,14 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import offsets_of, to_lists
 from ordermill.llm.frames import Columns, text_of, with_computed
-from ordermill.llm.words import python_strings, utf8_bytes
+from ordermill.llm.words import utf8_bytes, valid_utf8
 
 # The public GPT-2 split: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The known words are hashed anew for each slice, so slices are large.
+SLICE_BYTES = 5 * 2**20
+
 # The letters and numbers added after Unicode 16, which tiktoken still splits off as other signs.
 _NEWER_CODE_POINTS = """
     558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
@@ -44,9 +48,13 @@ _NEWER_CHARACTERS = re.compile(
     re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), f"[{_NEWER_CODE_POINTS}]")
 )
 
+# The first UTF-8 bytes of all white space characters.
+_WHITE_SPACE_FIRST_BYTES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xC2, 0xE1, 0xE2, 0xE3)
+
 _MOST_TOKENS = 2**22
-_MEMO_ENTRIES = 300_000
-_MEMO_PIECE_CHARS = 64
+_NO_TOKEN = -1
+_MEMO_PAIRS = 600_000
+_MEMO_STRETCH_BYTES = 36 * 2**20
 
 
 class Tokenizer:
@@ -76,9 +84,10 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, and the texts' offsets among them."""
-        encoded = [self._encoder.packed_ids(text) for text in python_strings(texts)]
-        lengths = np.fromiter(map(len, encoded), np.int64) // 4
-        return np.frombuffer(b"".join(encoded), "<i4"), offsets_of(lengths)
+        data, offsets = utf8_bytes(valid_utf8(texts))
+        cuts = _piece_borders(data, offsets) if self.pattern == SPLIT_PATTERN else offsets
+        ids, ends = utf8_bytes(self._encoder.packed_ids(_binary(data, cuts)))
+        return ids.view("<i4"), ends[np.searchsorted(cuts, offsets)] // 4
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The bytes of each row of ids. An id outside the vocabulary stands for no bytes."""
@@ -106,7 +115,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFra
     def encode_texts(texts: pa.Array) -> Columns:
         return {"token_ids": to_lists(*shared.value.encode(texts))}
 
-    return with_computed(docs, text_of(text), encode_texts, "token_ids array<int>")
+    return with_computed(docs, text_of(text), encode_texts, "token_ids array<int>", SLICE_BYTES)
 
 
 def decode(docs: DataFrame, tokenizer: Tokenizer, token_ids: str = "token_ids") -> DataFrame:
@@ -136,7 +145,7 @@ def round_trip(
         return {"token_ids": token_ids, "decoded": shared.value.decode(ids, offsets)}
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, decoded binary"
-    return with_computed(docs, text_of(text), encode_and_decode, schema)
+    return with_computed(docs, text_of(text), encode_and_decode, schema, SLICE_BYTES)
 
 
 def share_tokenizer(docs: DataFrame, tokenizer: Tokenizer) -> Broadcast:
@@ -150,93 +159,119 @@ def _binary(data: np.ndarray, byte_offsets: np.ndarray) -> pa.Array:
     return rows.cast(pa.binary())
 
 
+def _piece_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ends of texts, and places at which ``SPLIT_PATTERN`` is sure to start a piece.
+
+    These are a space that no white space follows, and an ASCII non-letter after an ASCII letter.
+    The stretches between them are mostly single words, which repeat.
+    """
+    before, after = data[:-1], data[1:]
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[1:-1] = is_letter[:-1] & ~is_letter[1:] & (after < 0x80)
+    spaces = np.flatnonzero(before == ord(" "))
+    is_border[spaces[~np.isin(after[spaces], _WHITE_SPACE_FIRST_BYTES)]] = True
+    is_border[offsets] = True
+    return np.flatnonzero(is_border)
+
+
 class _Memo(dict):
-    """Results of a function for short keys, forgotten all at once when there are too many."""
+    """Results of a function, forgotten all at once when there are too many."""
 
     def __init__(self, compute: Callable) -> None:
         self._compute = compute
 
     def __missing__(self, key: Hashable) -> object:
-        value = self._compute(key)
-        if len(self) >= _MEMO_ENTRIES:
+        if len(self) >= _MEMO_PAIRS:
             self.clear()
-        if len(key) <= _MEMO_PIECE_CHARS:
-            self[key] = value
+        value = self[key] = self._compute(key)
         return value
 
 
 class _BacktrackingEncoder:
-    """The search tables and memos of one vocabulary. Tokens are Latin-1 strings."""
+    """The search tables and memos of one vocabulary. Tokens are known by their ids."""
 
     def __init__(self, tokens: Sequence[bytes], pattern: str) -> None:
         self._splitter = regex.compile(pattern)
         if self._splitter.groups:
             raise ValueError("The split pattern must not have capturing groups")
-        self._ranks = {token.decode("latin-1"): rank for rank, token in enumerate(tokens) if token}
-        self._next_shorter = {token: self._longest_prefix(token[:-1]) for token in self._ranks}
+        self._spellings = [*(token.decode("latin-1") for token in tokens), ""]
+        self._lengths = list(map(len, self._spellings))
+        self._ranks = {token: rank for rank, token in enumerate(self._spellings) if token}
+        self._next_shorter = [self._longest_prefix(token[:-1]) for token in self._spellings]
         # An automaton reports matches by their end, so it reads backwards to find them by start.
         self._automaton = ahocorasick.Automaton()
-        for token in self._ranks:
-            self._automaton.add_word(token[::-1], token)
+        for token, rank in self._ranks.items():
+            self._automaton.add_word(token[::-1], rank)
         self._automaton.make_automaton()
         self._compatible = _Memo(self._merges_back)
-        self._pieces = _Memo(self._encode_piece)
-
-    def packed_ids(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit integers."""
-        return b"".join(map(self._pieces.__getitem__, self._split(text)))
-
-    def _split(self, text: str) -> list[str]:
-        is_latin = len(text.encode("latin-1", errors="ignore")) == len(text)
-        masked = text if is_latin else _NEWER_CHARACTERS.sub("�", text)
-        pieces = self._splitter.findall(masked)
-        if masked == text:
-            return pieces
-        return [text[a:b] for a, b in pairwise(accumulate(map(len, pieces), initial=0))]
-
-    def _encode_piece(self, piece: str) -> bytes:
-        raw = piece.encode().decode("latin-1")
-        tokens = [raw] if raw in self._ranks else self._backtrack(raw)
-        return struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
-
-    def _backtrack(self, raw: str) -> list[str]:
-        longest, compatible = self._longest_matches(raw), self._compatible
-        dead_end = bytearray(len(raw) + 1)
-        chosen, position, token = [""], 0, longest[0]
-        while position < len(raw):
-            if not token:
-                dead_end[position] = True
-                position -= len(chosen[-1])
+        self._known = self._known_ids = pa.array([], pa.binary())
+
+    def packed_ids(self, stretches: pa.Array) -> pa.Array:
+        """The ids of each stretch of text as little-endian 32-bit integers. Only new ones cost time."""
+        if self._known.nbytes + self._known_ids.nbytes > _MEMO_STRETCH_BYTES:
+            # Common words are met first, so the older half is the better one to keep.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        count = len(self._known)
+        numbered = pa.concat_arrays([self._known, stretches]).dictionary_encode()
+        self._known = numbered.dictionary
+        new_ids = list(map(self._encode, self._known[count:].to_numpy(zero_copy_only=False)))
+        self._known_ids = pa.concat_arrays([self._known_ids, pa.array(new_ids, pa.binary())])
+        return self._known_ids.take(numbered.indices[count:])
+
+    def _encode(self, text: bytes) -> bytes:
+        ids = []
+        for piece in self._latin_pieces(text):
+            ids += (self._ranks[piece],) if piece in self._ranks else self._backtrack(piece)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _latin_pieces(self, raw: bytes) -> list[str]:
+        text = raw.decode()
+        if raw.isascii():
+            return self._splitter.findall(text)
+        masked = self._splitter.finditer(_NEWER_CHARACTERS.sub("\N{REPLACEMENT CHARACTER}", text))
+        return [text[piece.start() : piece.end()].encode().decode("latin-1") for piece in masked]
+
+    def _backtrack(self, piece: str) -> list[int]:
+        longest, lengths, compatible = self._longest_matches(piece), self._lengths, self._compatible
+        chosen, dead_ends, position, token = [_NO_TOKEN], set(), 0, longest[0]
+        while position < len(piece):
+            end = position + lengths[token]
+            if token == _NO_TOKEN:
+                dead_ends.add(position)
+                position -= lengths[chosen[-1]]
                 token = self._next_shorter[chosen.pop()]
-            elif not dead_end[position + len(token)] and compatible[chosen[-1], token]:
+            elif end not in dead_ends and compatible[chosen[-1] * _MOST_TOKENS + token]:
                 chosen.append(token)
-                position += len(token)
-                token = longest[position]
+                position, token = end, longest[end]
             else:
                 token = self._next_shorter[token]
         return chosen[1:]
 
-    def _longest_matches(self, raw: str) -> list[str]:
+    def _longest_matches(self, piece: str) -> list[int]:
         """The longest token that starts at each position, and no token at the end."""
-        longest, last_end = [""], -1
-        for end, token in self._automaton.iter(raw[::-1]):
+        longest, last_end = [_NO_TOKEN], -1
+        for end, token in self._automaton.iter(piece[::-1]):
             if end != last_end:
                 longest.append(token)
                 last_end = end
         return longest[::-1]
 
-    def _longest_prefix(self, raw: str) -> str:
-        while raw and raw not in self._ranks:
-            raw = raw[:-1]
-        return raw
+    def _longest_prefix(self, spelling: str) -> int:
+        while spelling and spelling not in self._ranks:
+            spelling = spelling[:-1]
+        return self._ranks.get(spelling, _NO_TOKEN)
 
-    def _merges_back(self, pair: tuple[str, str]) -> bool:
+    def _merges_back(self, pair: int) -> bool:
         """Whether merges by rank turn the bytes of two tokens into these. The first may be none."""
-        parts = list("".join(pair))
-        while len(parts) > 1:
-            ranks = [self._ranks.get(a + b, _MOST_TOKENS) for a, b in zip(parts, parts[1:])]
-            at = ranks.index(min(ranks))
-            if ranks[at] == _MOST_TOKENS:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [token for token in pair if token]
+        first, second = (self._spellings[token] for token in divmod(pair, _MOST_TOKENS))
+        parts, rank_of = list(first + second), self._ranks.get
+        ranks = [*map(rank_of, map(add, parts, parts[1:]), repeat(_MOST_TOKENS)), _MOST_TOKENS]
+        while (lowest := min(ranks)) < _MOST_TOKENS:
+            at = ranks.index(lowest)
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            for left in range(max(at - 1, 0), min(at + 1, len(parts) - 1)):
+                ranks[left] = rank_of(parts[left] + parts[left + 1], _MOST_TOKENS)
+        return parts == ([first, second] if first else [second])

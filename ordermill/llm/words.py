@@ -21,6 +21,14 @@ def python_strings(texts: pa.Array) -> list[str]:
     return [raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def valid_utf8(texts: pa.Array) -> pa.Array:
+    """Texts without nulls, with U+FFFD in place of any bytes that are not UTF-8."""
+    try:
+        return texts.cast(pa.large_binary()).cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array(python_strings(texts), pa.large_string())
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of texts without nulls, and their offsets."""
     strings = python_strings(texts)
