@@ -202,7 +202,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Copy a table to an external one. A summary replaces the rows there; other tables add to them."""
+    """Copy a table to an external one. A summary replaces the rows there; others add to them."""
     spec, target = TABLES[args.table], ExternalTable(args.format, dict(args.option))
     is_summary = bool(spec.key) or spec in (KPI_CITY, totals.LIVE_KPIS)
     send = target.replace if is_summary else target.append
@@ -217,7 +217,7 @@ def sync(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """With the streams stopped, merge each table's writes and print the folders no longer needed."""
+    """With the streams stopped, merge each table's writes and print the obsolete folders."""
     warehouse = _warehouse(spark, args)
     for table in (warehouse[spec] for spec in TABLES.values()):
         if args.rewrite and table.exists():

@@ -26,8 +26,8 @@ _QUOTED_NUMBER = r"^ (-?[0-9]+(?:\.[0-9]{1,2})?)\z"
 def repaired_orders(rejected: DataFrame) -> DataFrame:
     """``msg_offset`` and the order fields of the messages that are clean after three repairs.
 
-    An array of one object becomes that object, a quoted plain number with up to two decimals becomes
-    the number, and a whole quantity such as ``2.0`` becomes an integer.
+    An array of one object becomes that object, a quoted plain number with up to two decimals
+    becomes the number, and a whole quantity such as ``2.0`` becomes an integer.
     """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     unwrapped = F.when(F.json_array_length(text) == 1, F.regexp_replace(text, r"^\s*\[", ""))
@@ -47,7 +47,8 @@ def repaired_orders(rejected: DataFrame) -> DataFrame:
 def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     """Move the repairable messages from the quarantine to the facts, and return the new facts.
 
-    A fact names its message, so a run that stopped before it cleared the quarantine doubles nothing.
+    A fact names its message, so a run that stopped before it cleared the quarantine doubles
+    nothing.
     """
     facts, label = warehouse[FACT_ORDERS], f"replay-{uuid.uuid4()}"
 

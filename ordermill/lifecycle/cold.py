@@ -77,7 +77,8 @@ def move_to_cold(
 
     The dates are dropped last, in one step, after the archive has been read back and checked, and
     the dates that stay are not touched. A stop before that leaves orders in both stores, and the
-    next run finishes the move without archiving them again. Orders without a readable time stay hot.
+    next run finishes the move without archiving them again. Orders without a readable time stay
+    hot.
     """
     hot = warehouse[ORDERS_LIVE]
     dates = dates_to_move(hot.read(derived=True), budget_mb, budget_share)

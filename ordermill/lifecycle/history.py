@@ -95,8 +95,8 @@ def merged_history(
         "order_id", *fields, _age_rank("archived_at").alias("rank"), weight.alias("copies")
     ).union(live.select("order_id", *fields, F.lit(_HOT), F.lit(0)))
     in_hot = (F.max("rank") == _HOT).alias("in_hot")
-    merged = first_per_key(copies, "order_id", "rank", in_hot, F.sum("copies").alias("archive_copies"))
-    return merged.drop("rank", "copies")
+    counted = F.sum("copies").alias("archive_copies")
+    return first_per_key(copies, "order_id", "rank", in_hot, counted).drop("rank", "copies")
 
 
 def stored_history(warehouse: Warehouse, fields: Sequence[str] = ORDER_FIELDS[1:]) -> DataFrame:
@@ -169,8 +169,9 @@ def _folded_snapshots(warehouse: Warehouse) -> DataFrame:
 def _unfolded_snapshots(warehouse: Warehouse) -> DataFrame:
     folded = _folded_snapshots(warehouse)
     adopted = warehouse[ARCHIVED_ORDERS].read().join(folded, "archived_at", "left_anti")
-    names = {*snapshot_names(warehouse)} - {row[0] for row in folded.select("archive_name").collect()}
-    return _union([adopted, *(snapshot_table(warehouse, name).read() for name in sorted(names))])
+    done = {name for (name,) in folded.select("archive_name").collect()}
+    names = (name for name in snapshot_names(warehouse) if name not in done)
+    return _union([adopted, *(snapshot_table(warehouse, name).read() for name in names)])
 
 
 def _loose_copies(warehouse: Warehouse) -> DataFrame:

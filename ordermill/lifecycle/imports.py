@@ -22,7 +22,8 @@ _STAMPED_NAME = rf"^{NAME_PREFIX}(\d{{4}})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\.json\z
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
     """The files of a folder as ``file_name`` and ``file_text``.
 
-    Spark lists files of zero bytes but reads no row from them, so their names come from its listing.
+    Spark lists files of zero bytes but reads no row from them, so their names come from its
+    listing.
     """
     files = spark.read.text(path, wholetext=True)
     listed = pa.array([file.rpartition("/")[2] for file in files.inputFiles()], pa.string())

@@ -5,7 +5,6 @@ appends they cover, so orders that came in by any other way than a landing are n
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermill.analytics import dashboard
 from ordermill.functions.measures import TOTALS, TOTALS_DDL, sums_of

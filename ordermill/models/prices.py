@@ -70,7 +70,8 @@ def _moments(bars: DataFrame) -> DataFrame:
     for digit in squares:
         carried, divisor = f"(rest * {_BASE} + {digit})", "greatest(n - 1, 1)"
         quotient = F.expr(f"CAST(spread AS {_WIDE}) * {_BASE} + {carried} div {divisor}")
-        moments = moments.withColumns({"spread": quotient, "rest": F.expr(f"{carried} % {divisor}")})
+        remainder = F.expr(f"{carried} % {divisor}")
+        moments = moments.withColumns({"spread": quotient, "rest": remainder})
     is_settled = (_is_usual("lowest") & _is_usual("highest")).alias("is_settled")
     return moments.select("product_id", "n", "centre", "excess", "spread", "rest", is_settled)
 

@@ -27,8 +27,8 @@ _BEST_SELLERS = "best sellers"
 def recommend_products(facts: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
     """Suggest ``count`` products that each customer had not ordered before ``cutoff``, best first.
 
-    A product scores its popularity plus the confidence of the best rule that leads to it from one of
-    the customer's own. Ties go to the least id. The result is that of scoring all products.
+    A product scores its popularity plus the confidence of the best rule that leads to it from one
+    of the customer's own. Ties go to the least id. The result is that of scoring all products.
     """
     past = timed(facts).where(F.col("order_date") < cutoff)
     owned = checkpointed(past.select("customer_id", "product_id").distinct())

@@ -57,10 +57,11 @@ def hot_cold_move(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_table_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the hot orders that the archive holds in full, and say why each of the others stays."""
+    """Delete the hot orders that the archive holds in full, and say why the others stay."""
     warehouse = working_copy(spark, data_dir, ORDERS_LIVE, ARCHIVED_ORDERS)
     purge.purge_archived(warehouse)
-    left = purge.with_keep_reasons(warehouse[ORDERS_LIVE].read(), history.archived_history(warehouse))
+    archived = history.archived_history(warehouse)
+    left = purge.with_keep_reasons(warehouse[ORDERS_LIVE].read(), archived)
     return left.select("order_id", "total_amount", "raw_json", "keep_reason")
 
 

@@ -69,7 +69,7 @@ def live_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_report_stream(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Land the messages batch by batch, and total the stored, skipped and rejected ones reported."""
+    """Land the messages in batches, and total those reported stored, skipped and rejected."""
     warehouse = working_copy(spark, data_dir, ORDERS_LIVE, ARCHIVED_ORDERS)
     backlog = stored_topic(data_dir).read(spark)
     run_in_batches(loaders.start_live_orders, backlog, warehouse, batches)

@@ -65,7 +65,7 @@ def order_ddl(fields: Iterable[str] = ORDER_FIELDS) -> str:
 
 @dataclass(frozen=True)
 class Derived:
-    """A column that a table computes from a ``source`` column as it writes, for layout or sizing."""
+    """A column that a table computes from a ``source`` column as it writes."""
 
     name: str
     type: str
@@ -78,7 +78,7 @@ class Derived:
 
 
 def bucket_of(key: str) -> Derived:
-    """A hash ``bucket``. In a table sorted by it, a search for a few keys skips nearly all pages."""
+    """A hash ``bucket``. In a table sorted by it, a search for a few keys skips most pages."""
     return Derived("bucket", "INT", key, lambda value: F.pmod(F.hash(value), F.lit(HASH_BUCKETS)))
 
 

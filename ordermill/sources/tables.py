@@ -90,11 +90,11 @@ class Table:
         near: DataFrame | None = None,
         derived: bool = False,
     ) -> DataFrame:
-        """The rows as of now, with the ``derived`` columns if asked; later writes don't change them.
+        """The rows as of now, whatever is written later, with the ``derived`` columns if asked.
 
         With ``near``, folders and parts of files are skipped that cannot hold a row equal to one of
-        its rows in all its columns. With ``matching``, only such rows are returned. For a keyed table
-        these must be key columns. Either is computed more than once, so cache it.
+        its rows in all its columns. With ``matching``, only such rows are returned. For a keyed
+        table these must be key columns. Either is computed more than once, so cache it.
         """
         state, keys = self._state(), near if matching is None else matching
         is_near = self._is_near(keys) if keys is not None and state.writes else F.lit(True)

@@ -66,7 +66,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def with_arrival(messages: DataFrame) -> DataFrame:
-    """Give messages the column ``arrival``, which sorts them as they came: by offset, if unknown."""
+    """Give messages an ``arrival`` that sorts them as they came: by offset, if they lack one."""
     if "arrival" in messages.columns or "msg_offset" not in messages.columns:
         return messages
     return messages.select("*", _arrival(F.lit(0), F.lit(0), F.col("msg_offset")))

@@ -59,7 +59,7 @@ def dimension_rows(orders: DataFrame, dimension: TableSpec) -> DataFrame:
 
 
 def stated_values(warehouse: Warehouse, dimension: TableSpec) -> DataFrame:
-    """Every load at which a customer's tier or a product's category was stated, returns included."""
+    """The customer or product dimension with a row for every load that stated a pair."""
     return warehouse[dimension].read().union(warehouse[DIMENSION_LOADS[dimension]].read())
 
 

@@ -20,7 +20,7 @@ BATCHED_TABLES = (FACT_ORDERS, DIM_CUSTOMERS, DIM_PRODUCTS)
 
 @dataclass(frozen=True)
 class ServingStore:
-    """A data source's ``format`` and ``options``, in which ``{table}`` stands for a table's name."""
+    """A data source's ``format`` and ``options``, in which ``{table}`` is a table's name."""
 
     format: str
     options: Mapping[str, str]

@@ -11,8 +11,8 @@ from ordermill.schema import FACT_ORDERS, KPI_CITY, KPI_LOG, TableSpec
 from ordermill.session import cached, checkpointed, shuffle_partitions
 from ordermill.sources.warehouse import Warehouse
 
-# Each change of the summary has a number. first_change is that of its last rebuild, last_change that
-# of a row's latest change, and new_orders counts the orders added since the rebuild.
+# Each change of the summary has a number. first_change is that of its last rebuild, last_change
+# that of a row's latest change, and new_orders counts the orders added since the rebuild.
 DAILY_KPIS = TableSpec(
     "daily_kpis",
     f"order_date DATE, city STRING, {TOTALS_DDL}, units BIGINT, new_orders BIGINT, "

@@ -24,9 +24,10 @@ def run_cycle(
 ) -> None:
     """Ingest the unread messages, recompute the city KPIs, and archive if the hot table is large.
 
-    A stage that fails ends the cycle with its error. The loads use the checkpoints of the continuous
-    jobs, so a cycle resumes after whichever read the topic last. It parses the topic once, unless
-    the warehouse has been fed by two separate jobs. An unchanged hot table is not archived again.
+    A stage that fails ends the cycle with its error. The loads use the checkpoints of the
+    continuous jobs, so a cycle resumes after whichever read the topic last. It parses the topic
+    once, unless the warehouse has been fed by two separate jobs. An unchanged hot table is not
+    archived again.
     """
 
     def load(start: Callable[..., StreamingQuery]) -> None:

@@ -60,17 +60,17 @@ def _land_and_forget(warehouse: Warehouse, batch: Batch, memory: int) -> None:
 
 
 def _with_clock(remembered: DataFrame, orders: DataFrame) -> DataFrame:
-    """Earlier sightings and then those of a batch, in ``range`` and ``arrival`` order, on the clock.
+    """Old and new sightings, with their ``clock``, ordered by ``range`` and ``arrival``.
 
     Those that come before the first readable order time count as made at that time.
     """
-    # An order's time is taken to be no later than its arrival, or one wrong date would wipe the memory.
+    # An order counts as no later than its arrival, or one wrong date would wipe the memory.
     time = F.unix_micros(F.when(order_time().isNotNull(), F.least(order_time(), "arrived_at")))
     arrivals = orders.select("order_id", "msg_offset", "arrival", time.alias("time"))
-    latest = max_before(F.col("time"))
+    ranged = in_ranges(arrivals, ["arrival"])
     start = remembered.agg(F.max("time")).first()[0]
     clocked = checkpointed(
-        with_running(in_ranges(arrivals, ["arrival"]), [], ["arrival"], F.col("range"), clock=latest)
+        with_running(ranged, [], ["arrival"], F.col("range"), clock=max_before(F.col("time")))
         .withColumn("clock", F.greatest("clock", "time", F.lit(start)))
         .unionByName(
             remembered.select("order_id", F.col("time").alias("clock"), F.lit(-1).alias("range")),

@@ -55,7 +55,7 @@ def start_job(
 def run_in_batches(
     start: Callable[..., StreamingQuery], backlog: DataFrame, warehouse: Warehouse, batches: int
 ) -> None:
-    """Have a job work off a backlog in offset order, range by range, through the warehouse's inbox."""
+    """Have a job work off a backlog in ranges of offsets, through the warehouse's inbox."""
     inbox = FileTopic(warehouse.location("inbox"))
     for part in offset_ranges(backlog, batches):
         part.write.mode("append").parquet(inbox.path)

@@ -223,7 +223,7 @@ def test_a_purge_deletes_only_what_the_earliest_copy_can_restore(spark, warehous
     ]
     later = TAKEN_AT + timedelta(hours=1)
     copies = [order(name, archived_at=later) for name in ("same", "changed", "extra", "list")]
-    copies += [order(name, archived_at=TAKEN_AT, city=None, tax=0.0) for name in ("same", "changed")]
+    copies += [order(n, archived_at=TAKEN_AT, city=None, tax=0.0) for n in ("same", "changed")]
     warehouse[ORDERS_LIVE].append(frame(spark, ORDERS_LIVE.ddl, live))
     warehouse[ARCHIVED_ORDERS].append(frame(spark, ARCHIVED_ORDERS.ddl, copies))
     with failing_writes(ORDERS_LIVE.name):

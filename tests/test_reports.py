@@ -142,8 +142,8 @@ def test_cohort_weeks_start_on_monday_and_quiet_weeks_are_absent(report):
 
 
 def test_equal_customers_get_equal_scores_in_exact_cents(report):
-    orders = [("a", 0, 0.1), ("a", -9, 0.2), ("b", 0, 0.3), ("c", -2, 0.29)]
-    facts = [loaded(customer_id=c, order_timestamp=at(days=d), total_amount=m) for c, d, m in orders]
+    sales = [("a", 0, 0.1), ("a", -9, 0.2), ("b", 0, 0.3), ("c", -2, 0.29)]
+    facts = [loaded(customer_id=c, order_timestamp=at(days=d), total_amount=m) for c, d, m in sales]
     assert report("customer_rfm_scores", fact_orders=facts) == [
         ("a", 0, 2, 0.3, 2, 4, 2),
         ("b", 0, 1, 0.3, 2, 1, 2),
@@ -255,9 +255,9 @@ def test_only_loads_after_an_orders_first_batch_are_repeats(report):
 
 
 def test_spellings_differ_in_case_spaces_or_form_but_not_in_accents(report):
-    cities = ["Éze", "Éze", "Éze", " éze", "Eze"]
+    cities = ["Éze", "Éze", "E\u0301ze", " éze", "Eze"]
     facts = [loaded(city=city) for city in cities] + [loaded(city="éze", country="Austra")]
     assert report("city_spelling_variants", fact_orders=facts) == [
         ("Borealia", " éze", "Éze", 1, 24.8),
-        ("Borealia", "Éze", "Éze", 1, 24.8),
+        ("Borealia", "E\u0301ze", "Éze", 1, 24.8),
     ]
