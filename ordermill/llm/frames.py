@@ -94,11 +94,11 @@ def with_computed(
 def with_results_by_text(rows: DataFrame, text: str, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has one row per text ``digest``.
 
-    This is a left join with nothing after it that needs its partitioning, which is the case in
-    which Spark splits the partition of a much-copied text over many tasks.
+    The results are stored first. That leaves a plain left join of two scans, in which Spark splits
+    the partition of a much-copied text over many tasks.
     """
     digest, result = unused_name(rows, "digest"), unused_name(rows, "result")
-    packed = results.select(
+    packed = stored(results).select(
         F.col("digest").alias(digest), F.struct(*results.drop("digest").columns).alias(result)
     )
     keyed = rows.withColumn(digest, text_digest(text))
