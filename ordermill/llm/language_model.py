@@ -8,6 +8,7 @@ interpolated in the manner of Witten and Bell. Tokens are those of ``unigrams``.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ BROADCAST_LIMIT_BYTES = 256 * 2**20
 
 _EMPTY_SHARD = bytes(8)
 _BLOCK_BYTES = 8 * 2**20
+_SHARD_ROW = -1
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class ModelShape:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The filter as a table of ``shards`` (``bucket``, ``bits``), and the exact token counts."""
+    """The filter as a table of ``shards`` (``bucket``, ``bits``, ``size``), and exact token counts."""
 
     shape: ModelShape
     shards: DataFrame
@@ -83,15 +85,15 @@ def train_language_model(
         counts = arrays.row_sums(arrays.flattened(rows["counts"])[order].astype(np.int64), offsets)
         levels = shape.scale.levels(counts)
         bits = build_shard(keys[order[offsets[:-1]]], levels, shape.bits_per_entry)
-        return pa.table({"bucket": rows["bucket"][:1], "bits": [bits]})
+        return pa.table({"bucket": rows["bucket"][:1], "bits": [bits], "size": [len(bits)]})
 
     shards = frames.stored(
         docs.select(frames.text_of(text))
         .mapInArrow(tally_ngrams, "bucket long, keys array<long>, counts array<int>")
         .groupBy("bucket")
-        .applyInArrow(fill_shard, "bucket long, bits binary")
+        .applyInArrow(fill_shard, "bucket long, bits binary, size long")
     )
-    filter_bytes = shards.agg(F.sum(F.length("bits"))).first()[0] or 0
+    filter_bytes = shards.agg(F.sum("size")).first()[0] or 0
     return LanguageModel(shape, shards, shard_count, filter_bytes, tokens)
 
 
@@ -173,10 +175,21 @@ class _Scorer:
         return arrays.row_sums(np.log10(chances[1:]), ngrams.offsets)
 
 
+def _every_shard(model: LanguageModel) -> DataFrame:
+    buckets = model.shards.sparkSession.range(model.shard_count).toDF("bucket")
+    shards = buckets.join(model.shards, "bucket", "left")
+    return shards.withColumn("bits", F.coalesce("bits", F.lit(_EMPTY_SHARD)))
+
+
 def _whole_filter(model: LanguageModel) -> LogFrequencyFilter:
-    shards = dict(model.shards.toLocalIterator())
-    in_order = (shards.pop(bucket, _EMPTY_SHARD) for bucket in range(model.shard_count))
-    return LogFrequencyFilter.of_shards(in_order)
+    """Fetch the shards a few at a time into their places, so that the filter is held only once."""
+    lengths = np.ones(model.shard_count, np.int64)
+    for bucket, size in model.shards.select("bucket", "size").collect():
+        lengths[bucket] = size // 8
+    whole = LogFrequencyFilter(np.zeros(lengths.sum(), np.uint64), arrays.offsets_of(lengths))
+    for bucket, bits in model.shards.select("bucket", "bits").toLocalIterator():
+        whole.words[slice(*whole.offsets[bucket : bucket + 2])] = np.frombuffer(bits, np.uint64)
+    return whole
 
 
 def _routed_scores(docs: DataFrame, model: LanguageModel, scorer: _Scorer, text: str) -> DataFrame:
@@ -184,7 +197,7 @@ def _routed_scores(docs: DataFrame, model: LanguageModel, scorer: _Scorer, text:
     frames.prepare_workers(docs.sparkSession)
     texts = docs.select(frames.text_digest(text), frames.text_of(text)).toDF("digest", "text")
     blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BLOCK_BYTES + 1
-    block = F.pmod(F.xxhash64("digest"), F.lit(blocks))
+    block, shard_count = F.pmod(F.xxhash64("digest"), F.lit(blocks)), model.shard_count
     texts = frames.stored(texts.distinct().withColumn("block", block))
 
     def ask(own: pa.Table) -> pa.Table:
@@ -195,16 +208,17 @@ def _routed_scores(docs: DataFrame, model: LanguageModel, scorer: _Scorer, text:
         return questions.append_column("block", pa.repeat(own["block"][0], len(questions)))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = LogFrequencyFilter.of_shards([_EMPTY_SHARD])
+        """Rows come shard by shard: first the shard itself and then the questions to it."""
+        shard = None
         for batch in batches:
-            for start, end in _stretches(batch["bucket"].to_numpy(), batch["block"].to_numpy() < 0):
-                rows = batch[start:end]
-                if rows["bits"][0].is_valid:
-                    shard = LogFrequencyFilter.of_shards(rows["bits"].to_pylist())
+            is_shard = batch["block"].to_numpy() == _SHARD_ROW
+            for start, end in pairwise(arrays.run_offsets(batch["bucket"].to_numpy(), is_shard)):
+                if is_shard[start]:
+                    shard = LogFrequencyFilter.of_shards([batch["bits"][start].as_py()])
                     continue
-                levels = shard.levels(arrays.flattened(rows["keys"]).view(np.uint64), scorer.top)
-                offsets = arrays.offsets_of(rows["keys"].value_lengths().to_numpy())
-                asked = rows.select(["block", "keys"])
+                asked = batch[start:end].select(["block", "keys"])
+                levels = shard.levels(arrays.flattened(asked["keys"]).view(np.uint64), scorer.top)
+                offsets = arrays.offsets_of(asked["keys"].value_lengths().to_numpy())
                 yield asked.append_column("levels", arrays.to_lists(levels, offsets))
 
     def score(own: pa.Table, answers: pa.Table) -> pa.Table:
@@ -215,11 +229,7 @@ def _routed_scores(docs: DataFrame, model: LanguageModel, scorer: _Scorer, text:
         scores = [scorer.scores(part, lambda keys: arrays.look_up(keys, *known)) for part in parts]
         return pa.table({"digest": own["digest"], "score": np.concatenate(scores)})
 
-    shard_count = model.shard_count
-    buckets = docs.sparkSession.range(shard_count).toDF("bucket")
-    shards = buckets.join(model.shards, "bucket", "left").select(
-        "bucket", F.lit(-1).alias("block"), F.coalesce("bits", F.lit(_EMPTY_SHARD)).alias("bits")
-    )
+    shards = _every_shard(model).select("bucket", "bits", F.lit(_SHARD_ROW).alias("block"))
     answers = (
         texts.groupBy("block")
         .applyInArrow(ask, "bucket long, keys array<long>, block long")
@@ -230,8 +240,3 @@ def _routed_scores(docs: DataFrame, model: LanguageModel, scorer: _Scorer, text:
     )
     together = texts.groupBy("block").cogroup(answers.groupBy("block"))
     return together.applyInArrow(score, "digest binary, score double")
-
-
-def _stretches(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
-    offsets = arrays.run_offsets(*columns).tolist()
-    return zip(offsets, offsets[1:])
