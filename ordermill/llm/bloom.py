@@ -14,8 +14,10 @@ import numpy as np
 
 from ordermill.llm.arrays import mix, offsets_of
 
-# The bits of one entry all lie in one 64-bit word, so that a probe reads memory once.
-_BITS_SET_PER_ENTRY = 5
+# An entry sets one of these patterns of five bits in one 64-bit word, so a probe reads memory once.
+_PATTERNS = np.bitwise_or.reduce(
+    np.uint64(1) << (mix(np.arange(5 * 2**16, dtype=np.uint64)) & 63).reshape(5, -1)
+)
 
 
 @dataclass(frozen=True)
@@ -65,10 +67,11 @@ class LogFrequencyFilter:
         starts, sizes = self.offsets[shard], np.diff(self.offsets).view(np.uint64)[shard]
         levels, rising = np.zeros(len(keys), np.int32), np.arange(len(keys))
         for level in range(1, highest + 1):
-            word, bits = _entry(keys[rising], level, sizes[rising])
-            rising = rising[self.words[starts[rising] + word] & bits == bits]
-            if not len(rising):
+            word, bits = _entry(keys, level, sizes)
+            found = np.flatnonzero(self.words.take(starts + word) & bits == bits)
+            if not len(found):
                 break
+            keys, starts, sizes, rising = (own.take(found) for own in (keys, starts, sizes, rising))
             levels[rising] = level
         return levels
 
@@ -87,8 +90,5 @@ def build_shard(keys: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> by
 def _entry(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The word of its shard, and the bits in it, that record a key at a level."""
     hashes = mix(keys + level)
-    pattern, bits = mix(hashes), np.zeros(len(keys), np.uint64)
-    for _ in range(_BITS_SET_PER_ENTRY):
-        bits |= np.uint64(1) << (pattern & 63)
-        pattern >>= 6
-    return (hashes % sizes).view(np.int64), bits
+    word = (hashes >> 32) * sizes >> 32
+    return word.view(np.int64), _PATTERNS.take(hashes.astype(np.uint16))
