@@ -22,7 +22,7 @@ _PATTERNS = np.bitwise_or.reduce(
 
 @dataclass(frozen=True)
 class LogScale:
-    """Levels whose least counts are 1 and the powers of ``base``, rounded up. Level 0 is count 0."""
+    """Levels whose least counts are the powers of ``base``, rounded up. Level 0 is count 0."""
 
     base: float
 
@@ -47,7 +47,7 @@ class LogScale:
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """The 64-bit ``words`` of all shards, and the shards' ``offsets``. Key k is in shard k mod n."""
+    """The 64-bit ``words`` of n shards, and the shards' ``offsets``. Key k is in shard k mod n."""
 
     words: np.ndarray
     offsets: np.ndarray

@@ -13,7 +13,7 @@ import re
 import struct
 from collections.abc import Callable, Hashable, Sequence
 from functools import cached_property
-from itertools import accumulate, repeat
+from itertools import repeat
 from operator import add
 from pathlib import Path
 
@@ -135,7 +135,8 @@ def round_trip(
 ) -> DataFrame:
     """``encode`` and ``decode`` in one pass, which spares the ids a journey through the JVM.
 
-    With ``packed``, ``token_ids`` is binary, as in a training file: four bytes per id, lowest first.
+    With ``packed``, ``token_ids`` is binary, as in a training file: four bytes per id, lowest
+    first.
     """
     shared = share_tokenizer(docs, tokenizer)
 
@@ -208,7 +209,7 @@ class _BacktrackingEncoder:
         self._known = self._known_ids = pa.array([], pa.binary())
 
     def packed_ids(self, stretches: pa.Array) -> pa.Array:
-        """The ids of each stretch of text as little-endian 32-bit integers. Only new ones cost time."""
+        """Each stretch's ids as little-endian 32-bit integers. Only new stretches cost time."""
         if self._known.nbytes + self._known_ids.nbytes > _MEMO_STRETCH_BYTES:
             # Common words are met first, so the older half is the better one to keep.
             half = len(self._known) // 2

@@ -104,9 +104,9 @@ def format_turns(
 ) -> DataFrame:
     """For rows of ``conv_id``, ``turn``, ``role`` and ``text``, one formatted row each.
 
-    It has ``conv_id``, ``position`` from 0, ``role``, ``segments`` of ``text`` and ``loss``, and the
-    machine's verdicts: ``in_order``, and ``may_close`` if the conversation can end here. Turns out
-    of order are flagged and still formatted. Other input columns are ignored.
+    It has ``conv_id``, ``position`` from 0, ``role``, ``segments`` of ``text`` and ``loss``, and
+    the machine's verdicts: ``in_order``, and ``may_close`` if the conversation can end here. Turns
+    out of order are flagged and still formatted. Other input columns are ignored.
 
     A null role or text is empty, and the null ``conv_id`` is one conversation. Null turn numbers
     come last, and equal ones are ordered by role and then text. Repeated rows all stay.

@@ -8,7 +8,7 @@ Todor, 2020). Each order serves two rounds, which is what a star needs.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.frames import stored
@@ -46,6 +46,9 @@ def contracted(links: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("first"))
-    return ends.groupBy("node").agg(F.min_by("first.node", "first.col1").alias("component"))
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    first = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
+    return ends.groupBy("node").agg(F.min_by("first", rank("first")).alias("component"))

@@ -90,7 +90,7 @@ def parse(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _collapse_runs(symbols: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Turn each run of a symbol into one new symbol, since coin tossing needs unequal neighbours."""
+    """Turn each run of a symbol into one new symbol, as coin tossing needs unequal neighbours."""
     offsets = arrays.run_offsets(symbols, owners)
     symbols, lengths = symbols[offsets[:-1]], np.diff(offsets).view(np.uint64)
     runs = np.flatnonzero(lengths > 1)

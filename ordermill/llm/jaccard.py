@@ -222,8 +222,8 @@ def _pairs_across_components(prefixes: DataFrame, similarity: Similarity) -> Dat
     """All pairs of different components that may link.
 
     The smaller set ``y`` of a link could also link with a set of its own size. Such rows are summed
-    up in *cells* of one run, component and size. A row ``x`` meets the cells first and their members
-    only then, so the members of a large component are never tried against each other.
+    up in *cells* of one run, component and size. A row ``x`` meets the cells first and their
+    members only then, so the members of a large component are never tried against each other.
     """
     cell = ["run", "component", "size"]
     smaller = prefixes.where(similarity.is_reached(F.col("remaining"), *[F.col("size")] * 2))

@@ -35,10 +35,11 @@ _SHARD_ROW = -1
 
 @dataclass(frozen=True)
 class ModelShape:
-    """The n-gram ``order``, the ``scale`` of counts, and the filter's bits per entry and shard size.
+    """The n-gram ``order``, the ``scale`` of counts, and the sizes of an entry and of a shard.
 
     Witten and Bell weigh the shorter context by the number of different tokens that follow the
-    longer one. By Heaps' law that is taken as ``novelty * count ** 0.75``, so it need not be stored.
+    longer one. By Heaps' law that is taken as ``novelty * count ** 0.75``, so it need not be
+    stored.
     """
 
     order: int = 2
@@ -54,7 +55,7 @@ class ModelShape:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The filter as a table of ``shards`` (``bucket``, ``bits``, ``size``), and exact token counts."""
+    """The filter's ``shards`` (``bucket``, ``bits``, ``size``), and the exact token counts."""
 
     shape: ModelShape
     shards: DataFrame

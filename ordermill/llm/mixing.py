@@ -37,7 +37,7 @@ class Mixture:
 
     def __post_init__(self) -> None:
         if self.volume < 0 or self.max_rate <= 0:
-            raise ValueError("The volume must not be negative and the highest rate must be positive")
+            raise ValueError("The volume must be at least 0 and the highest rate above 0")
 
 
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weights:

@@ -92,7 +92,7 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    """Each query's ``k`` best distinct findings. Spark already drops the others before its shuffle."""
+    """Each query's ``k`` best distinct findings. Spark drops the others before its shuffle."""
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.dense_rank().over(best_first)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", *found.columns[1:]).distinct()
@@ -163,6 +163,7 @@ def _search_tiles(askers: DataFrame, members: DataFrame, k: int) -> DataFrame:
         return F.when(asks, of_asker).otherwise(of_member)
 
     own, other = F.pmod(F.xxhash64("id"), by_side(asker_strips, member_strips)), F.col("other")
+    opposite_strips = F.sequence(F.lit(0), by_side(member_strips, asker_strips) - 1)
     tile = F.xxhash64("bucket", by_side(own, other), by_side(other, own))
 
     def search_cell(cell: pa.Table) -> pa.Table:
@@ -180,7 +181,7 @@ def _search_tiles(askers: DataFrame, members: DataFrame, k: int) -> DataFrame:
     return (
         lookup(visits, crowds, "bucket")
         .where(F.col("askers").isNotNull())
-        .withColumn("other", F.explode(F.sequence(F.lit(0), by_side(member_strips, asker_strips) - 1)))
+        .withColumn("other", F.explode(opposite_strips))
         .select(F.pmod(tile, F.lit(cells)).alias("cell"), tile.alias("tile"), asks, "id", "vector")
         .groupBy("cell")
         .applyInArrow(search_cell, _FOUND)

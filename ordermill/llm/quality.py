@@ -29,7 +29,7 @@ _REPEAT_MARK = 2
 
 @dataclass(frozen=True)
 class Subwords:
-    """What is embedded in ``2 ** bits`` rows: words, word pairs and character n-grams, as written."""
+    """What is embedded in ``2 ** bits`` rows: words, word pairs and character n-grams."""
 
     char_widths: tuple[int, ...] = (3, 4)
     bits: int = 18

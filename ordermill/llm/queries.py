@@ -77,8 +77,7 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every line of every document. One that spans lines goes by majority."""
     docs = read_corpus_table(spark, data_dir, "documents")
     counted = with_section_tokens(docs, corpus_tokenizer(), lines_of("text"), Rule.MAJORITY)
-    lines = counted.select("doc_id", "n_tokens", F.posexplode_outer("sections").alias("line", "own"))
-    return lines.select(
+    return counted.select("*", F.posexplode_outer("sections").alias("line", "own")).select(
         "doc_id",
         "line",
         F.col("own.start").alias("start_char"),

@@ -26,7 +26,7 @@ _TALLY_KEYS = 3_000_000
 
 @dataclass(frozen=True)
 class TokenCounts:
-    """A ``table`` of ``token`` and ``count``, with the ``total`` and ``distinct`` number of tokens."""
+    """A ``table`` of ``token`` and ``count``, and the numbers of all and distinct tokens."""
 
     table: DataFrame
     total: int
@@ -114,7 +114,7 @@ def with_unigram_scores(
 
 
 def _commonest(table: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted tokens and their counts, down to the lowest power of two that keeps within ``limit``."""
+    """Sorted tokens and their counts, down to the lowest power of two within ``limit``."""
     octave = F.floor(F.log2("count"))
     kept, octaves = 0, []
     for number, tokens in sorted(table.groupBy(octave).agg(F.count("*")).collect(), reverse=True):

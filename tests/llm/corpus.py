@@ -40,7 +40,7 @@ def odd_rows() -> list[tuple]:
         (3, " \t\n\x0b\x0c\r", "a"),
         (4, "One two", "b"),
         (4, "One two", "b"),
-        (5, "one TWO É é 😀 \x00 \x1c 漢字\r\n\n  it's 12", "é"),
+        (5, "one\u00a0TWO É é 😀 \x00 \x1c 漢字\r\n\n  it's 12", "é"),
         (5, "ONE  two\n", ""),
         (None, "one two three four five six", "a"),
         (None, None, None),

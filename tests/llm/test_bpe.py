@@ -9,6 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ordermill.llm import bpe
 from ordermill.llm.bpe import Tokenizer, decode, encode, round_trip
 from ordermill.llm.queries import token_digests
 from tests.llm.corpus import assert_clashes_survive, odd_rows, sample_rows, with_clashes
@@ -21,7 +22,7 @@ def ids_of(tokenizer, text):
     return tokenizer.encode(pa.array([text]))[0].tolist()
 
 
-@given(st.text(" \n\t\r\x1c\x85  ​'stlSé漢😀٣1.=<|>", max_size=60))
+@given(st.text(" \n\t\r\x1c\x85\u00a0\u2003\u200b'stlSé漢😀٣1.=<|>", max_size=60))
 @settings(deadline=None, max_examples=300)
 def test_odd_texts_get_the_ids_of_tiktoken(tokenizer, library_tokenizer, text):
     assert ids_of(tokenizer, text) == library_tokenizer.encode_ordinary(text)
@@ -51,6 +52,14 @@ def test_one_very_long_piece(tokenizer, library_tokenizer, unit):
     assert ids_of(tokenizer, unit * 20_001) == library_tokenizer.encode_ordinary(unit * 20_001)
 
 
+def test_forgetting_words_and_pairs_changes_no_id(dice, tokenizer, library_tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMO_STRETCH_BYTES", 500)
+    monkeypatch.setattr(bpe, "_MEMO_PAIRS", 5)
+    for _ in range(30):
+        text = "".join(dice.choices("the ,é", k=300))
+        assert ids_of(tokenizer, text) == library_tokenizer.encode_ordinary(text)
+
+
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="256 bytes"):
         Tokenizer(BYTES[1:])
@@ -75,7 +84,7 @@ def test_null_and_unknown_ids_decode_to_nothing(spark):
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     # The broken text is made up for this test.
     broken = spark.sql("SELECT string(X'61FF') AS text")
-    assert round_trip(broken, Tokenizer(BYTES)).select("decoded").first()[0] == "a�".encode()
+    assert rows_of(round_trip(broken, Tokenizer(BYTES)), "decoded") == [("a\ufffd".encode(),)]
 
 
 def test_an_empty_table_has_no_tokens(no_docs):

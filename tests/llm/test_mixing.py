@@ -45,7 +45,7 @@ def one_document_each(spark, sizes):
 
 
 def test_excess_is_reshared_until_no_source_is_above_its_limit(spark, dice):
-    names = [None, "", "B", "a", "é", "￿", "😀", *(f"s{n}" for n in range(30))]
+    names = [None, "", "B", "a", "é", "\uffff", "😀", *(f"s{n}" for n in range(30))]
     sizes = {name: int(1.3 ** dice.randrange(30)) - 1 for name in names}
     found = rows_of(source_rates(one_document_each(spark, sizes), MIXTURE), "source", "target")
     assert dict(found) == pytest.approx(targets_by_hand(sizes))
@@ -77,7 +77,8 @@ def test_odd_rows_are_emitted_unchanged_as_often_as_planned(odd_docs, monkeypatc
     planned, mixed = with_copies(docs, MIXTURE), mix_sources(docs, MIXTURE)
     assert_clashes_survive(planned)
     rows = rows_of(planned, *odd_docs.columns, "size", "copies")
-    assert Counter(row[:4] for row in rows) == Counter((*r, len(words_of(r[1]))) for r in odd_rows())
+    sized = [(*row, len(words_of(row[1]))) for row in odd_rows()]
+    assert Counter(row[:4] for row in rows) == Counter(sized)
     assert mixed.dtypes == docs.dtypes
     assert rows_of(mixed, *odd_docs.columns) == [row[:3] for row in rows for _ in range(row[4])]
 

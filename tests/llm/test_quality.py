@@ -47,7 +47,8 @@ def test_unlabelled_junk_is_dropped_and_good_text_stays_unchanged(docs, labels):
 def test_partitioning_repeats_and_unusable_labels_do_not_change_the_model(spark, docs, labels):
     unusable = frame(spark, LABELS, [(None, 0), (370, None), (372, 2), (999, 0)])
     plain = train_quality_model(docs, labels)
-    other = train_quality_model(docs.union(docs).repartition(7), labels.union(labels.union(unusable)))
+    more_labels = labels.union(labels).union(unusable)
+    other = train_quality_model(docs.union(docs).repartition(7), more_labels)
     assert np.array_equal(plain.embeddings, other.embeddings)
 
 

@@ -42,7 +42,7 @@ def test_only_the_overfull_group_is_cut(skewed):
     shards_of = defaultdict(set)
     for text, shard in rows_of(result, "text", "shard"):
         shards_of[text].add(shard)
-    assert [text for text, shards in shards_of.items() if len(shards) > 1] == ["a text copied often"]
+    assert [text for text in shards_of if len(shards_of[text]) > 1] == ["a text copied often"]
     assert rows_of(result) == rows_of(sharded(skewed.repartition(7), 12))
 
 

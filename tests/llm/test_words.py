@@ -9,7 +9,7 @@ from ordermill.llm.shingles import shingle_sets
 from ordermill.llm.words import word_hashes
 from tests.llm.corpus import words_of
 
-TEXTS = st.lists(st.text("aAbZ[@é É\t\n\r\x08\x0e\x00 ", max_size=40), max_size=6)
+TEXTS = st.lists(st.text("aAbZ[@é É\t\n\r\x08\x0e\x00\u00a0", max_size=40), max_size=6)
 
 
 @given(TEXTS)
