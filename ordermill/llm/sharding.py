@@ -85,17 +85,17 @@ def _balanced_ranges(records: DataFrame, wanted: int) -> list[Row]:
         overfull = [part for part in ranges if part.size > max(2 * step, largest)]
         if not overfull:
             return ranges
-        splitters = sorted({*splitters, *_subdivide(ranged, overfull, step)})
+        splitters = sorted({*splitters, *_subdivide(ranged, overfull, step, seed=len(splitters))})
 
 
-def _subdivide(ranged: DataFrame, overfull: Sequence[Row], step: float) -> set[int]:
+def _subdivide(ranged: DataFrame, overfull: Sequence[Row], step: float, seed: int) -> set[int]:
     """New splitters around the keys at every ``step`` of size in a sample of each overfull range.
 
     They set apart the key's whole group, or the key alone if its range is one group already. A
     range's highest key is always among them, so each round makes progress.
     """
     sample_step = step / _SAMPLES_PER_RANGE
-    drawn = Draws(0, F.col("key")).uniform("splitter") * sample_step < F.col("size")
+    drawn = Draws(seed, F.col("key")).uniform("splitter") * sample_step < F.col("size")
     stands_for = F.greatest("size", F.lit(sample_step))
     reached = F.sum(stands_for).over(Window.partitionBy("range").orderBy("key"))
     quantiles = (

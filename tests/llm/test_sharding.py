@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.llm import sharding
 from ordermill.llm.queries import document_shards
 from ordermill.llm.sharding import RANGES_PER_SHARD, with_shards, write_shards
 from tests.llm.corpus import assert_clashes_survive, documents, odd_rows, sample_rows, with_clashes
@@ -46,6 +47,19 @@ def test_only_the_overfull_group_is_cut(skewed):
     assert rows_of(result) == rows_of(sharded(skewed.repartition(7), 12))
 
 
+def test_many_small_records_are_balanced_in_a_few_rounds(spark, monkeypatch):
+    rounds, subdivide = [], sharding._subdivide
+
+    def counting(*arguments, seed):
+        rounds.append(seed)
+        return subdivide(*arguments, seed)
+
+    monkeypatch.setattr(sharding, "_subdivide", counting)
+    monkeypatch.setattr(sharding, "_SAMPLES_PER_RANGE", 4)
+    sharded(spark.range(100_000).selectExpr("id AS doc_id", "string(id) AS text"), 2)
+    assert 2 <= len(rounds) <= 4
+
+
 def test_written_files_hold_the_slots_in_order(skewed, tmp_path):
     write_shards(sharded(skewed, 2), str(tmp_path / "shards"))
     counts = []
