@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet under ``spark.checkpoint.dir`` and read back by the next, so the loss
 of an executor never repeats an earlier stage.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.llm import queries
@@ -13,6 +17,7 @@ from ordermill.llm.frames import stored
 from ordermill.llm.jaccard import drop_near_duplicates
 from ordermill.llm.mixing import mix_sources
 from ordermill.llm.quality import drop_low_quality
+from ordermill.session import open_session
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents, as Parquet")
+    args = parser.parse_args()
+    run(open_session("ordermill corpus"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
