@@ -3,10 +3,11 @@
 Every record has a key: a hash of its group, followed by a hash of its id. Quantiles of a sample of
 keys, drawn in proportion to size, cut the keys into ranges much smaller than a shard. The ranges
 are measured, the overfull ones are sampled and cut again, and consecutive ranges make up a shard.
-The hashes also shuffle the corpus. What the driver holds grows with the shards, not with the rows.
+The hashes also shuffle the corpus. What is collected grows with the shards, not with the rows.
 """
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.draws import Draws
 from ordermill.llm.frames import stored, unused_name
+from ordermill.operators.running import in_ranges, sum_before, with_running
 
 RANGES_PER_SHARD = 64
 
@@ -94,15 +96,17 @@ def _subdivide(ranged: DataFrame, overfull: Sequence[Row], step: float, seed: in
     They set apart the key's whole group, or the key alone if its range is one group already. A
     range's highest key is always among them, so each round makes progress.
     """
-    sample_step = step / _SAMPLES_PER_RANGE
+    sample_step = math.ceil(step / _SAMPLES_PER_RANGE)
     drawn = Draws(seed, F.col("key")).uniform("splitter") * sample_step < F.col("size")
-    stands_for = F.greatest("size", F.lit(sample_step))
-    reached = F.sum(stands_for).over(Window.partitionBy("range").orderBy("key"))
+    is_overfull = F.array_contains(_longs([part.range for part in overfull]), F.col("range"))
+    sample = ranged.where(drawn & is_overfull).select(
+        F.col("range").alias("number"), "key", F.greatest("size", F.lit(sample_step)).alias("size")
+    )
+    blocks, before = in_ranges(sample, ["key"]), sum_before(F.col("size"))
     quantiles = (
-        ranged.where(drawn & F.array_contains(_longs([p.range for p in overfull]), F.col("range")))
-        .withColumn("is_quantile", F.floor(reached / step) > F.floor((reached - stands_for) / step))
-        .where("is_quantile")
-        .select("range", "key")
+        with_running(blocks, ["number"], ["key"], F.col("range"), before=before)
+        .where(F.floor((F.col("before") + F.col("size")) / step) > F.floor(F.col("before") / step))
+        .select("number", "key")
         .collect()
     )
     units = {
