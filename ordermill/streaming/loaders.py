@@ -90,7 +90,8 @@ def _load_star_schema(warehouse: Warehouse, batch: Batch) -> None:
 
 
 def _land(warehouse: Warehouse, batch: Batch, start_totals: bool = False) -> None:
-    with cached(batch.rows):
+    with cached(batch.rows) as parsed:
+        parsed.count()
         _land_cached(warehouse, batch, start_totals)
 
 
@@ -105,8 +106,11 @@ def _land_and_load(warehouse: Warehouse, batch: Batch) -> None:
 
 
 def _land_cached(warehouse: Warehouse, batch: Batch, start_totals: bool = False) -> None:
-    warehouse[QUARANTINE].append(rejections(batch.rows), batch.label)
-    land_orders(warehouse, batch.rows, batch.label)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse[QUARANTINE].append(rejections(batch.rows), batch.label),
+        lambda: land_orders(warehouse, batch.rows, batch.label),
+    )
     follow_ups = [partial(report_landing, warehouse, batch.rows, batch.number, batch.label)]
     if start_totals or warehouse[LIVE_KPIS].exists():
         follow_ups.append(partial(update_live_totals, warehouse, batch.label))
