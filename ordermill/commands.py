@@ -220,7 +220,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     """With the streams stopped, merge each table's writes and print the obsolete folders."""
     warehouse = _warehouse(spark, args)
     for table in (warehouse[spec] for spec in TABLES.values()):
-        if args.rewrite and table.exists():
+        if args.rewrite and table.reads_origin():
             table.rewrite(lambda rows: rows)
         table.compact()
     obsolete(spark, args)

@@ -161,9 +161,9 @@ def _union(parts: Iterable[DataFrame]) -> DataFrame:
 
 def _folded_snapshots(warehouse: Warehouse) -> DataFrame:
     compaction, table = warehouse[COMPACTED_ARCHIVE].last_revision(), warehouse[FOLDED_SNAPSHOTS]
-    if compaction is None:
-        return table.read().limit(0)
-    return table.read_write(compaction.label) if compaction.label else table.read()
+    if compaction and compaction.label:
+        return table.read_write(compaction.label)
+    return table.read().limit(0)
 
 
 def _unfolded_snapshots(warehouse: Warehouse) -> DataFrame:

@@ -70,6 +70,10 @@ class Table:
         """Whether the table has an origin or a complete write."""
         return bool(self._log.current()) or self.folder.holds(_ORIGIN_NOTE)
 
+    def reads_origin(self) -> bool:
+        """Whether the table still rests on adopted data, which lacks its layout."""
+        return self._state().origin is not None
+
     def last_append(self) -> int:
         """The number of the latest complete append, 0 if there is none."""
         return max((write.last for write in self._log.current()), default=0)
