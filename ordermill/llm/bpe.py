@@ -33,7 +33,7 @@ from ordermill.llm.words import utf8_bytes, valid_utf8
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The known words are hashed anew for each slice, so slices are large.
-SLICE_BYTES = 5 * 2**20
+SLICE_BYTES = 3 * 2**20
 
 # The letters and numbers added after Unicode 16, which tiktoken still splits off as other signs.
 _NEWER_CODE_POINTS = """
@@ -54,7 +54,7 @@ _WHITE_SPACE_FIRST_BYTES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xC2, 0xE1, 0xE2
 _MOST_TOKENS = 2**22
 _NO_TOKEN = -1
 _MEMO_PAIRS = 600_000
-_MEMO_STRETCH_BYTES = 36 * 2**20
+_MEMO_STRETCH_BYTES = 18 * 2**20
 
 
 class Tokenizer:
@@ -219,6 +219,7 @@ class _BacktrackingEncoder:
         self._known = numbered.dictionary
         new_ids = list(map(self._encode, self._known[count:].to_numpy(zero_copy_only=False)))
         self._known_ids = pa.concat_arrays([self._known_ids, pa.array(new_ids, pa.binary())])
+        pa.default_memory_pool().release_unused()
         return self._known_ids.take(numbered.indices[count:])
 
     def _encode(self, text: bytes) -> bytes:
