@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import arrays
-from ordermill.llm.bpe import Tokenizer, share_tokenizer
+from ordermill.llm.bpe import SLICE_BYTES, Tokenizer, share_tokenizer
 from ordermill.llm.frames import Columns, text_of, with_computed
 from ordermill.llm.words import utf8_bytes
 
@@ -45,7 +45,7 @@ def fields_of(columns: Sequence[str], separator: str = "\n") -> Column:
 def with_section_tokens(
     docs: DataFrame, tokenizer: Tokenizer, parts: Column, rule: Rule = Rule.MAJORITY
 ) -> DataFrame:
-    """Add ``n_tokens`` and ``sections`` for documents that are the concatenation of their ``parts``.
+    """Add ``n_tokens`` and ``sections`` for documents that are their ``parts`` put together.
 
     There is one section per part, with its ``start`` and ``end`` in code points, the ``tokens``
     allocated to it, and the number of tokens ``crossing`` its borders. A null part is an empty
@@ -74,21 +74,24 @@ def with_section_tokens(
 
     listed = F.coalesce(parts, F.array().cast("array<string>"))
     clean = F.transform(listed, lambda part: F.make_valid_utf8(F.coalesce(part, F.lit(""))))
-    return with_computed(docs, clean, count_section_tokens, f"n_tokens long, sections {_SECTIONS}")
+    schema = f"n_tokens long, sections {_SECTIONS}"
+    return with_computed(docs, clean, count_section_tokens, schema, SLICE_BYTES)
 
 
 def allocate(
     starts: np.ndarray, ends: np.ndarray, borders: np.ndarray, rule: Rule
 ) -> tuple[np.ndarray, np.ndarray]:
     """Join token spans with the sections between ``borders``: their tokens and crossing tokens."""
-    first = np.searchsorted(borders, starts, side="right") - 1
-    touched = np.searchsorted(borders, ends, side="left") - first
-    crosses, section_count = touched > 1, len(borders) - 1
-    inside = np.bincount(first[~crosses], minlength=section_count)
-
-    offsets = arrays.offsets_of(touched[crosses])
-    token, section = arrays.row_numbers(offsets), arrays.ranges(first[crosses], touched[crosses])
-    start, end = starts[crosses][token], ends[crosses][token]
+    opening = np.searchsorted(starts, borders)
+    closed = np.searchsorted(ends, borders, side="right")
+    inside, section_count = np.maximum(closed[1:] - opening[:-1], 0), len(borders) - 1
+    crossing = np.unique(arrays.ranges(closed, opening - closed))
+
+    first = np.searchsorted(borders, starts[crossing], side="right") - 1
+    touched = np.searchsorted(borders, ends[crossing]) - first
+    offsets = arrays.offsets_of(touched)
+    token, section = np.repeat(crossing, touched), arrays.ranges(first, touched)
+    start, end = starts[token], ends[token]
     overlap = np.minimum(end, borders[section + 1]) - np.maximum(start, borders[section])
     shares = np.zeros(len(section))
     match rule:
@@ -107,6 +110,6 @@ def allocate(
 def _character_spans(texts: pa.Array, token_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The characters that each token touches, counted through all the texts."""
     data, _ = utf8_bytes(texts)
-    character = np.cumsum(data & 0xC0 != 0x80) - 1
+    character = np.cumsum(data & 0xC0 != 0x80, dtype=np.int32) - 1
     offsets = arrays.offsets_of(token_bytes)
     return character[offsets[:-1]], character[offsets[1:] - 1] + 1
