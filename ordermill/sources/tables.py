@@ -217,6 +217,9 @@ class Table:
 
     def _save(self, rows: DataFrame, write: Write) -> None:
         rows = self._with_derived(rows.to(self._schema))
+        if write.kind != MERGE and {*self.spec.partition_by} - {*self._schema.names}:
+            # Callers cannot group rows by a derived column, so each task would write every date.
+            rows = rows.hint("rebalance", *self.spec.partition_by)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*self.spec.partition_by, *self.spec.sort_by)
         rows.write.save(
