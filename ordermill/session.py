@@ -21,12 +21,22 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream builds the same few dozen plans in every batch. These keep their compiled code from
+    # batch to batch, and spare each column expression the calls that record where it was written.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def open_session(app_name: str) -> SparkSession:
-    """Open a session with the web UI off. The cluster's settings win over ``SESSION_DEFAULTS``."""
+    """Open a session with the web UI off. The cluster's settings win over ``SESSION_DEFAULTS``.
+
+    Spark clears each table that this session has ``checkpointed`` once no DataFrame refers to it,
+    so the working data of a stream does not pile up from batch to batch.
+    """
     wanted = SparkConf().setAppName(app_name).set("spark.ui.enabled", "false")
+    wanted.set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     given = SparkContext.getOrCreate(wanted).getConf()
     unset = {name: value for name, value in SESSION_DEFAULTS.items() if not given.contains(name)}
     return SparkSession.builder.config(map=unset).getOrCreate()
