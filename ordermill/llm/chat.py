@@ -9,14 +9,16 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.frames import text_of
-from ordermill.operators.running import max_before, sum_before, with_running
+from ordermill.llm.frames import stored, text_of
+from ordermill.operators.skew import BROADCAST_LIMIT_BYTES, lookup
 
 TURNS_PER_BLOCK = 1_024
 
+_TURN_ORDER = ("unnumbered", "turn", "role")
+
 
 @dataclass(frozen=True)
 class TurnOrder:
@@ -101,6 +103,7 @@ def format_turns(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     turns_per_block: int = TURNS_PER_BLOCK,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """For rows of ``conv_id``, ``turn``, ``role`` and ``text``, one formatted row each.
 
@@ -110,17 +113,29 @@ def format_turns(
 
     A null role or text is empty, and the null ``conv_id`` is one conversation. Null turn numbers
     come last, and equal ones are ordered by role and then text. Repeated rows all stay.
+
+    Texts are shuffled once, in blocks of turn numbers, and not at all if they come partitioned by
+    ``conv_id``. The state that a block inherits is broadcast up to ``broadcast_limit`` bytes in
+    all, and joined beyond that.
     """
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
+        F.coalesce(F.floor(F.col("turn") / turns_per_block), F.lit(2**63 - 1)).alias("block"),
         F.isnull("turn").alias("unnumbered"),
         "turn",
         text_of("role").alias("role"),
         text_of("text").alias("text"),
     )
-    order = ["unnumbered", "turn", "role"]
-    block = F.coalesce(F.floor(F.col("turn") / turns_per_block), F.lit(2**63 - 1))
-    scans = {"position": sum_before(F.lit(1)), "previous": max_before(F.struct(*order))}
+    in_block = Window.partitionBy("conv_id", "block").orderBy(*_TURN_ORDER, "text")
+    scanned = rows.select(
+        "*",
+        _block_name(),
+        (F.row_number().over(in_block) - 1).alias("place"),
+        F.lag("role").over(in_block).alias("previous"),
+    )
+    states, names = _inherited_states(rows), rows.select(_block_name())
+    placed = lookup(scanned, states, "block_name", broadcast_limit, keys_from=names)
+
     role = F.col("role")
     trained = role.isin(*template.trained_roles)
     header = F.concat(F.lit(template.opening), template.escape(role), F.lit(template.separator))
@@ -130,12 +145,12 @@ def format_turns(
         (F.lit(template.closing), trained & F.lit(template.train_on_closing)),
     )
     as_structs = (F.struct(text.alias("text"), loss.alias("loss")) for text, loss in segments)
-    return with_running(rows, ["conversation"], [*order, "text"], block, **scans).select(
-        "conversation.conv_id",
-        "position",
+    return placed.select(
+        "conv_id",
+        (F.zeroifnull("turns_before") + F.col("place")).alias("position"),
         role,
         F.array(*as_structs).alias("segments"),
-        template.order.allows(F.col("previous.role"), role).alias("in_order"),
+        template.order.allows(F.coalesce("previous", "role_before"), role).alias("in_order"),
         role.isin(*template.order.close).alias("may_close"),
     )
 
@@ -150,3 +165,22 @@ def conversation_verdicts(formatted: DataFrame) -> DataFrame:
         F.min(F.when(~F.col("in_order"), F.col("position"))).alias("first_misplaced"),
         (F.every("in_order") & F.max_by("may_close", "position")).alias("accepted"),
     )
+
+
+def _block_name() -> Column:
+    """A join key for a conversation's block that is never null."""
+    return F.concat_ws(":", "block", F.col("conv_id").cast("string")).alias("block_name")
+
+
+def _inherited_states(rows: DataFrame) -> DataFrame:
+    """For every block but a conversation's first, the turns before it and the last one's role."""
+    blocks = rows.groupBy("conv_id", "block").agg(
+        F.count("*").alias("turns"), F.max(F.struct(*_TURN_ORDER))["role"].alias("last_role")
+    )
+    onward = Window.partitionBy("conv_id").orderBy("block")
+    states = blocks.select(
+        _block_name(),
+        (F.sum("turns").over(onward) - F.col("turns")).alias("turns_before"),
+        F.lag("last_role").over(onward).alias("role_before"),
+    )
+    return stored(states.where("turns_before > 0"))

@@ -65,7 +65,8 @@ def test_the_machine_accepts_what_its_regular_expression_does(spark, turns_per_b
     assert rows_of(conversation_verdicts(formatted)) == expected
 
 
-def test_nulls_ties_repeats_and_long_texts(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_nulls_ties_repeats_and_long_texts(spark, broadcast_limit):
     in_order = [
         (None, -5, None, None),
         (None, 2, "assistant", "z"),
@@ -76,12 +77,18 @@ def test_nulls_ties_repeats_and_long_texts(spark):
         (None, None, "assistant", "last"),
     ]
     turns = with_clashes(frame(spark, TURNS, in_order[::-1]), "position", "segments", "previous")
-    formatted = format_turns(turns)
+    formatted = format_turns(turns, broadcast_limit=broadcast_limit)
     assert rows_of(formatted, "conv_id", "position") == [(None, n) for n in range(7)]
     read = ChatTemplate().read_turns(text for text, _ in segments_of(formatted))
     assert list(read) == [(role or "", text or "") for *_, role, text in in_order]
 
 
+def test_turns_that_come_by_conversation_are_not_shuffled_again(spark, capsys):
+    turns = frame(spark, TURNS, [(n % 3, n, "user", "hi") for n in range(30)])
+    format_turns(turns.repartition("conv_id"), turns_per_block=10).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert conversation_verdicts(format_turns(frame(spark, TURNS, []))).collect() == []
 
