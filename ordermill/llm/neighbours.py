@@ -61,7 +61,7 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("At least one neighbour must be asked for")
     prepare_workers(candidates.sparkSession)
-    members = stored(_usable(candidates, key, vector))
+    members = _usable(candidates, key, vector)
     lengths = members.groupBy(F.size("vector").alias("length")).count()
     dimensions, population = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     members = members.where(F.size("vector") == dimensions)
@@ -78,13 +78,13 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
+    """One valid ``vector`` per ``id``. Ids are counted alone, since hardly any of them repeat."""
     is_finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return (
-        rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
-        .where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0))
-        .groupBy("id")
-        .agg(F.min("vector").alias("vector"))
-    )
+    named = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
+    valid = named.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0))
+    repeated = stored(named.groupBy("id").count().where("count > 1").select("id"))
+    least = valid.join(repeated, "id").groupBy("id").agg(F.min("vector"))
+    return valid.join(repeated, "id", "left_anti").union(least)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
