@@ -5,6 +5,7 @@ with that one, in both directions, and the links of a basket weigh 1 together. S
 counts, learning is linear in the orders, and a shared account's huge baskets do not drown the rest.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,14 +14,17 @@ from pyspark.sql import functions as F
 from ordermill.analytics.baskets import basket_members
 from ordermill.functions.times import timed
 from ordermill.operators.running import in_ranges, sum_before, with_running
-from ordermill.operators.skew import lookup
-from ordermill.session import checkpointed, shuffle_partitions
+from ordermill.operators.skew import dealt_join, lookup
+from ordermill.session import checkpointed
 
 # What a product's share of all purchases adds to its score.
 POPULARITY_WEIGHT = 2
 # Added to the weight of a product's links, so that one chance meeting makes no confident rule.
 _PRIOR_WEIGHT = 20
-_RANKS_PER_ROW = 1_000
+_RANKS_PER_ROW = 32
+_CANDIDATES_PER_TASK = 1_000_000
+# The candidates of a customer who reads deeper into the lists than this are shared among tasks.
+_DEPTH_FOR_ONE_TASK = 200
 _BEST_SELLERS = "best sellers"
 
 
@@ -43,14 +47,19 @@ def recommend_products(facts: DataFrame, cutoff: date, count: int = 5) -> DataFr
 
     # A customer with n products finds ``count`` new ones among the first n + ``count`` of any list.
     needs = checkpointed(owned.groupBy("customer_id").agg((F.count("*") + count).alias("wanted")))
+    purchases = lookup(owned, needs, "customer_id")
     requests = needs.withColumn("list", F.lit(_BEST_SELLERS)).union(
-        lookup(owned, needs, "customer_id").select(*needs.columns, _list_after("product_id"))
+        purchases.select(*needs.columns, _list_after("product_id"))
     )
+    candidates, tasks = _heads(requests, lists)
+    is_shared = F.isnull("customer_id") | (F.col("wanted") > _DEPTH_FOR_ONE_TASK)
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        _heads(requests, lists)
-        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
+        purchases.withColumn("is_owned", F.lit(True))
+        .unionByName(candidates, allowMissingColumns=True)
+        .withColumn("part", F.when(is_shared, F.hash("product_id")))
+        .repartition(tasks, "customer_id", "part")
+        .groupBy("customer_id", "part", "product_id")
         .agg(F.max("score").alias("score"), F.count("is_owned").alias("owned"))
         .where("owned = 0")
         .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
@@ -81,24 +90,31 @@ def _rules(members: DataFrame) -> DataFrame:
     return lookup(links, totals, "source").withColumn("confidence", confidence)
 
 
-def _heads(requests: DataFrame, lists: DataFrame) -> DataFrame:
-    """For each request, the ``wanted`` best products of its ``list``.
+def _heads(requests: DataFrame, lists: DataFrame) -> tuple[DataFrame, int]:
+    """For each request the ``wanted`` best products of its ``list``, and how many tasks they fill.
 
-    A long head is dealt out in stretches before it is spelled out, so no task gets all of it.
+    Heads are fetched in short stretches and spelled out last. They are counted beforehand, so that
+    more of them make more tasks and not larger ones.
     """
-    order, entry = ["cost", "product_id"], F.concat_ws(" ", "rank", "list").alias("entry")
+    order = ["cost", "product_id"]
+    stretch = F.concat_ws(" ", F.floor(F.col("rank") / _RANKS_PER_ROW), "list").alias("stretch")
     ranged = in_ranges(lists.withColumn("cost", -F.col("score")), ["list", *order])
     ranked = with_running(ranged, ["list"], order, F.col("range"), rank=sum_before(F.lit(1)))
+    entries = F.sort_array(F.collect_list(F.struct("rank", "product_id", "score")))
+    stretches = checkpointed(ranked.groupBy(stretch).agg(entries.alias("entries")))
     lengths = checkpointed(ranged.groupBy("list").count())
 
-    last = F.least("wanted", "count") - 1
-    ranks = F.sequence("first", F.least(last, F.col("first") + _RANKS_PER_ROW - 1))
-    wanted = (
+    depth = F.least("wanted", "count")
+    taken = F.least(depth - F.col("rank"), F.lit(_RANKS_PER_ROW)).cast("int").alias("taken")
+    fetches = checkpointed(
         lookup(requests, lengths, "list")
         .where("count > 0")
-        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW))))
-        .repartition(shuffle_partitions(lists.sparkSession), "customer_id", "list", "first")
-        .withColumn("rank", F.explode(ranks))
-        .select("customer_id", entry)
+        .withColumn("rank", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(_RANKS_PER_ROW))))
+        .select("customer_id", "wanted", stretch, taken)
     )
-    return lookup(wanted, checkpointed(ranked.select(entry, "product_id", "score")), "entry")
+    total = fetches.agg(F.zeroifnull(F.sum("taken"))).first()[0]
+    cores = lists.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total / _CANDIDATES_PER_TASK))
+    head = F.inline(F.slice("entries", 1, F.col("taken")))
+    heads = dealt_join(fetches, stretches, "stretch", tasks).select("customer_id", "wanted", head)
+    return heads.drop("rank"), tasks

@@ -9,6 +9,7 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 TILE_ROWS = 1_000
 
 _BYTES_PER_CELL = 16
+_MAX_HOT_KEYS = 10_000
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
@@ -25,7 +26,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
     There are at most 10,000 of them. Callers use them to choose a route, never to choose a result.
     """
-    partitions = min(max(shuffle_partitions(rows.sparkSession), 50), 10_000)
+    partitions = min(max(shuffle_partitions(rows.sparkSession), 50), _MAX_HOT_KEYS)
     leaders = frequent_values(rows, key, 1 / partitions).collect()
     return [value for value, _ in leaders if value is not None]
 
@@ -66,6 +67,20 @@ def split_join(rows: DataFrame, table: DataFrame, key: str, hot: list) -> DataFr
     return crowded.union(rows.where(~is_hot).join(table, key, "left"))
 
 
+def dealt_join(rows: DataFrame, table: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Inner join to a ``table`` with one row per ``key``, with ``rows`` dealt out to ``tasks``.
+
+    Spark sizes a join's tasks by its input, which leaves too few where each row then becomes many.
+    The table's rows are broadcast for the keys that would fill half a task. Both sides are read
+    more than once, so pass them checkpointed.
+    """
+    leaders = frequent_values(rows, key, 1 / min(2 * tasks, _MAX_HOT_KEYS)).collect()
+    is_hot = F.col(key).isin([value for value, _ in leaders if value is not None])
+    crowded = rows.where(is_hot).repartition(tasks, *rows.columns)
+    others = rows.where(~is_hot).repartition(tasks, key)
+    return crowded.join(F.broadcast(table.where(is_hot)), key).union(others.join(table, key))
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:

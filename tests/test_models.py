@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import order_date
+from ordermill.models import recommendations
 from ordermill.models.forecast import forecast_city_demand
 from ordermill.models.logistic import fit_probability
 from ordermill.models.payment_failures import score_payment_failures
@@ -209,6 +210,34 @@ def test_a_customer_who_has_nearly_everything_is_offered_the_rest(spark):
     assert rows_of(suggestions, "customer_id", "product_id") == [("most", "P0"), ("most", "P1")]
 
 
+def test_candidates_beyond_a_tasks_share_make_more_tasks_and_the_same_suggestions(
+    spark, monkeypatch
+):
+    dice = random.Random(5)
+    rows = [
+        order(customer_id=customer, product_id=product, order_timestamp=at(hours=n // 3))
+        for customer in (None, *(f"C{n}" for n in range(40)))
+        for n, product in enumerate(dice.sample([None, *(f"P{n}" for n in range(30))], 12))
+    ]
+    facts, context = frame(spark, FACT_ORDERS.ddl, rows), spark.sparkContext
+    expected = rows_of(recommend_products(facts, date(2025, 6, 1)))
+
+    limits = {"_CANDIDATES_PER_TASK": 200, "_DEPTH_FOR_ONE_TASK": 10, "_RANKS_PER_ROW": 3}
+    for name, value in limits.items():
+        monkeypatch.setitem(vars(recommendations), name, value)
+    suggestions = recommend_products(facts, date(2025, 6, 1))
+    context.setLocalProperty("spark.jobGroup.id", "suggestions")
+    try:
+        assert rows_of(suggestions) == expected and len(expected) == 41 * 5
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("suggestions"))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) >= 30
+
+
 def assert_same_predictions(first, second, outcome):
     pairs = zip(rows_of(first.drop(outcome)), rows_of(second.drop(outcome)), strict=True)
     assert [one == pytest.approx(other, abs=1e-9) for one, other in pairs].count(False) == 0

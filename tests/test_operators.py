@@ -12,7 +12,7 @@ from ordermill.operators.components import component_roots
 from ordermill.operators.overlap import items_sharing_groups, least_companions
 from ordermill.operators.ranks import ceiling_rank, values_at_ranks
 from ordermill.operators.running import max_before, min_after, sum_before, with_running
-from ordermill.operators.skew import hot_keys, lookup, tiled_join
+from ordermill.operators.skew import dealt_join, hot_keys, lookup, tiled_join
 from tests.support import frame, rows_of
 
 
@@ -87,6 +87,14 @@ def test_values_at_ranks_are_exact(spark, dice):
     )
 
 
+def test_a_dealt_join_is_exact_and_even_in_spite_of_a_hot_key(spark):
+    rows = spark.range(4000).selectExpr("if(id < 2000, 0, nullif(id % 500, 7)) AS key", "id")
+    table = spark.range(450).selectExpr("id AS key", "-id AS value")
+    joined = dealt_join(rows, table, "key", tasks=20)
+    assert rows_of(joined) == rows_of(rows.join(table, "key"))
+    assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 2 * 4000 / 20
+
+
 def members_of(spark, groups):
     rows = [(f"g{n}", item) for n, items in enumerate(groups) for item in items]
     return frame(spark, "group STRING, item STRING", rows)
