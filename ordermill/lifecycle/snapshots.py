@@ -20,8 +20,11 @@ from ordermill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Each snapshot is a table of its own, in a folder named after it.
-SNAPSHOTS = TableSpec("snapshots", f"{ORDERS_LIVE.ddl}, archived_at TIMESTAMP", format="json")
+# Each snapshot is a table of its own, in a folder named after it. Every line spells its order out
+# twice, as fields and as the raw document, so plain text would be several times the hot table.
+SNAPSHOTS = TableSpec(
+    "snapshots", f"{ORDERS_LIVE.ddl}, archived_at TIMESTAMP", format="json", gzipped=True
+)
 
 
 class ArchiveMismatch(RuntimeError):

@@ -93,7 +93,8 @@ class TableSpec:
 
     In a table with a ``key``, the rows of a write take the place of all earlier rows with the
     same key. In a table without one, writes add up. Filters on ``partition_by`` skip folders, and
-    filters on ``sort_by`` skip most of each file. Both may name ``derived`` columns.
+    filters on ``sort_by`` skip most of each file. Both may name ``derived`` columns. A JSON
+    table may be written ``gzipped``; it reads plain and gzipped files alike.
     """
 
     name: str
@@ -103,6 +104,7 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
     derived: tuple[Derived, ...] = ()
     format: str = "parquet"
+    gzipped: bool = False
 
     @property
     def stored_ddl(self) -> str:

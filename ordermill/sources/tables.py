@@ -35,6 +35,8 @@ _FILE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# A gzip file is read by one task, so none may grow large.
+_GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "100000"}
 
 
 class _State(NamedTuple):
@@ -227,6 +229,7 @@ class Table:
             format=self.spec.format,
             partitionBy=list(self.spec.partition_by) or None,
             **_FILE_OPTIONS,
+            **(_GZIP_OPTIONS if self.spec.gzipped else {}),
         )
 
     def _with_derived(self, rows: DataFrame) -> DataFrame:

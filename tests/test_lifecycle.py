@@ -1,8 +1,10 @@
 """Archiving, moving, restoring and importing raw orders."""
 
+import gzip
 import json
 import re
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -58,6 +60,27 @@ def test_a_snapshot_replaces_one_of_its_name_and_leaves_the_hot_table(spark, war
     assert manifest_of(warehouse) == [("archive_20250603040506", 6)]
 
 
+def test_a_snapshot_is_whole_json_in_a_fraction_of_its_documents_size(spark, warehouse):
+    rows = [live_order(f"o{n}", total_amount=n / 4) for n in range(500)]
+    warehouse[ORDERS_LIVE].append(frame(spark, ORDERS_LIVE.ddl, rows))
+    assert snapshots.snapshot_if_large(warehouse, TAKEN_AT, 0) == 500
+
+    files = list(Path(warehouse.root).glob("snapshots/**/part-*"))
+    documents = sorted(row["raw_json"] for row in rows)
+    assert sum(file.stat().st_size for file in files) < sum(map(len, documents)) / 4
+    lines = (line for file in files for line in gzip.decompress(file.read_bytes()).splitlines())
+    assert sorted(json.loads(line)["raw_json"] for line in lines) == documents
+
+
+def test_a_snapshot_in_plain_json_is_still_read(warehouse, hot):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(snapshots, "SNAPSHOTS", replace(snapshots.SNAPSHOTS, gzipped=False))
+        snapshots.snapshot_if_large(warehouse, TAKEN_AT, 0)
+    assert list(Path(warehouse.root).glob("snapshots/**/*.json"))
+    stored = snapshots.snapshot_table(warehouse, "archive_20250603040506").read()
+    assert rows_of(stored, *WHOLE_ROW) == rows_of(hot, *WHOLE_ROW)
+
+
 def test_copying_to_the_cold_archive_twice_doubles_nothing(warehouse, hot):
     for hours in (0, 1):
         cold.copy_to_cold(warehouse, TAKEN_AT + timedelta(hours=hours))

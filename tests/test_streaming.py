@@ -364,9 +364,10 @@ def test_cycles_resume_after_what_was_read_and_archive_only_when_large(shop):
     run_cycle(shop.stream(), shop.warehouse, threshold_mb=0)
     assert shop.rows(KPI_CITY) == [("Avon", 60.0, 20.0, 0, 0)]
     assert shop.rows(ORDERS_LIVE, "order_id") == [("a",), ("b",), ("c",)]
-    archived = set(shop.root.glob("snapshots/**/*.json"))
+    archived = set(shop.root.glob("snapshots/**/*.json.gz"))
+    assert archived
     run_cycle(shop.stream(), shop.warehouse, threshold_mb=0)
     assert len(snapshot_names(shop.warehouse)) == 1
-    assert set(shop.root.glob("snapshots/**/*.json")) == archived
+    assert set(shop.root.glob("snapshots/**/*.json.gz")) == archived
     with pytest.raises(ValueError, match="load the topic again"):
         shop.run(loaders.start_star_schema)
