Compute a large batch once when looking for new keys (refresh_cycle)

Symptom: refresh_cycle scanned, grouped and shuffled each batch twice for the hot table and twice for each of the customer and product dimensions.
Evidence: not_yet_stored always narrowed the stored keys with a semi join. That saves a shuffle only when the batch is broadcast; on 250,396 messages it added three scans of the batch, three shuffles and three sort-merge joins.
Fix: Narrow the stored keys only when Spark would broadcast the batch's keys. A larger batch takes one plain anti join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 858 -> 772 s, shuffle 2.10 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 29.87 -> 19.99 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 321 -> 247 MB; at 6 GB of input CPU 3224 -> 2903 s, shuffle 12.63 -> 11.29 GB, spill 4.22 -> 4.42 GB, read 179.37 -> 120.07 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 554 -> 520 MB; with hot keys, at 1 GB of input CPU 844 -> 855 s, shuffle 2.10 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 29.87 -> 19.99 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 321 -> 247 MB.

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.session import fits_broadcast
+
 
 def first_per_key(rows: DataFrame, key: str, order: Column | str, *extra: Column) -> DataFrame:
     """For each key, the whole row with the least ``order``, and any ``extra`` aggregates.
@@ -36,9 +38,11 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     """The rows of ``batch``, which is unique on ``key``, whose key is not in ``stored``.
 
     A plain anti join can only hash its right side, so it would shuffle every stored key for every
-    batch. Here the stored keys are first narrowed to those of the batch. Spark does that during the
-    scan if the batch is small enough to broadcast, and otherwise after collapsing repeated keys.
+    batch. A batch that is small enough to broadcast therefore narrows them during the scan. With a
+    larger one they are shuffled either way, and narrowing would only compute the batch twice.
     """
     key = list(key)
-    known = stored.select(key).distinct().join(batch.select(key), key, "left_semi")
+    known, wanted = stored.select(key).distinct(), batch.select(key)
+    if fits_broadcast(wanted):
+        known = known.join(wanted, key, "left_semi")
     return batch.join(known, key, "left_anti")

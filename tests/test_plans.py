@@ -16,7 +16,7 @@ from ordermill.plans.inputs import clean_backlog, parsed_backlog, read_table, wo
 from ordermill.schema import FACT_ORDERS, ORDER_MESSAGES, ORDERS_LIVE
 from ordermill.sources.warehouse import Warehouse
 from ordermill.star.summaries import DAILY_KPIS, rebuild_daily_kpis
-from tests.support import NOON
+from tests.support import NOON, frame, rows_of
 
 QUERIES = named_queries()
 
@@ -102,6 +102,31 @@ def test_a_small_batch_narrows_the_stored_keys_before_they_are_shuffled(spark, p
     assert "- Exchange" not in tree.partition("BroadcastHashJoin LeftSemi")[2] != ""
 
 
+def test_a_large_batch_is_computed_once_to_find_its_new_keys(spark, plan_of):
+    stored = spark.range(10**9).selectExpr("id % 99999999 AS key")
+    batch = spark.range(10**8).groupBy(F.expr("id div 2").alias("key")).count()
+    tree = plan_of(not_yet_stored(batch, stored, ["key"])).split("\n\n")[0]
+    assert [tree.count(node) for node in ("Range", "Exchange", "Join")] == [2, 2, 1]
+    partial_and_final_on_each_side = 4
+    assert tree.count("HashAggregate") == partial_and_final_on_each_side
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_new_keys_are_the_same_with_and_without_a_broadcast(spark, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+
+    def new_rows(*sides):
+        frames = (frame(session, "id STRING, tier STRING", rows) for rows in sides)
+        return rows_of(not_yet_stored(*frames, ["id", "tier"]))
+
+    batch = [("", ""), ("a", "gold"), ("a", "silver"), ("b", None), (None, "gold")]
+    stored = [("", ""), ("a", "gold"), ("a", "gold"), ("A", "silver"), ("b", None), (None, "gold")]
+    assert new_rows(batch, stored) == [("a", "silver"), ("b", None), (None, "gold")]
+    assert new_rows(batch, []) == batch
+    assert new_rows([], stored) == []
+
+
 @pytest.fixture
 def shuffling(spark):
     """A session that shuffles every join into 16 tasks, as a large one would into thousands."""
