Work out a landed batch's outcomes once (landing_report_stream)

Symptom: After each batch, landing_report_stream read the rows it had just stored twice and joined them to the whole batch twice.
Evidence: The list of skipped duplicates and the outcome counts were separate actions on the same join. On 250,396 messages in two batches, the second action took eight stages and read 233,952 stored rows again.
Fix: Count the outcomes with an Observation on the write of the skipped duplicates. A replay that finds that write done counts them with a plain aggregate, still from the rows stored the first time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 618 -> 576 s, shuffle 2.30 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 11.59 -> 5.00 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 278 -> 210 MB; at 6 GB of input CPU 1692 -> 1751 s, shuffle 13.75 -> 12.51 GB, spill 0.50 -> 0.68 GB, read 69.52 -> 29.97 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 633 -> 646 s, shuffle 2.30 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 11.59 -> 5.00 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 278 -> 210 MB.

@@ -1,9 +1,10 @@
 """Landing raw orders in the hot table, where the first arrival of an order id wins for good."""
 
 import logging
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.ingest.parsing import storable_messages
@@ -16,7 +17,6 @@ from ordermill.schema import (
     RETIRED_ORDER_IDS,
     TableSpec,
 )
-from ordermill.session import run_together
 from ordermill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -59,17 +59,23 @@ def report_landing(warehouse: Warehouse, parsed: DataFrame, batch_id: int, label
     """Store and log the outcome counts of a batch that has landed, and name each skipped order.
 
     Outcomes are read off what was stored under ``label``, so a replay finds the original ones.
+    They are counted while the skipped orders are written, and apart only if that write is done.
     """
+    skipped = warehouse[SKIPPED_DUPLICATES]
     stored = warehouse[ORDERS_LIVE].read_write(label).selectExpr("msg_offset", "true AS is_stored")
     outcome = F.when(F.col("is_stored"), "stored").when(F.isnull("order_id"), "rejected")
-    judged = parsed.join(stored, "msg_offset", "left").withColumns(
-        {"outcome": outcome.otherwise("duplicate"), "batch_id": F.lit(batch_id)}
-    )
-    run_together(
-        warehouse.spark,
-        lambda: warehouse[SKIPPED_DUPLICATES].append(judged.where("outcome = 'duplicate'"), label),
-        lambda: _log_counts(warehouse, judged, batch_id, label),
+    judged = (
+        parsed.select("msg_offset", "order_id")
+        .join(stored, "msg_offset", "left")
+        .withColumns({"outcome": outcome.otherwise("duplicate"), "batch_id": F.lit(batch_id)})
     )
+    if not skipped.labelled(label):
+        counts = Observation()
+        counted = judged.observe(counts, *_outcome_counts())
+        skipped.append(counted.where("outcome = 'duplicate'"), label)
+        _log_counts(warehouse, counts.get, batch_id, label)
+    elif not warehouse[LANDING_LOG].labelled(label):
+        _log_counts(warehouse, judged.agg(*_outcome_counts()).first().asDict(), batch_id, label)
 
 
 def landing_totals(warehouse: Warehouse) -> DataFrame:
@@ -88,14 +94,18 @@ def landing_totals(warehouse: Warehouse) -> DataFrame:
     return warehouse[LANDING_LOG].read().agg(F.array(*totals).alias("all")).select(F.inline("all"))
 
 
-def _log_counts(warehouse: Warehouse, judged: DataFrame, batch_id: int, label: str) -> None:
+def _outcome_counts() -> Iterator[Column]:
+    for outcome in OUTCOMES:
+        has_outcome = F.col("outcome") == outcome
+        yield F.count_if(has_outcome).alias(f"{outcome}_count")
+        yield F.max(F.when(has_outcome, F.col("msg_offset"))).alias(f"last_{outcome}_offset")
+
+
+def _log_counts(warehouse: Warehouse, counts: dict, batch_id: int, label: str) -> None:
     table = warehouse[LANDING_LOG]
     if table.labelled(label):
         return
-    entry = {"batch_id": batch_id} | {f"{outcome}_count": 0 for outcome in OUTCOMES}
-    counts = judged.groupBy("outcome").agg(F.count("*"), F.max("msg_offset"))
-    for outcome, count, last_offset in counts.collect():
-        entry |= {f"{outcome}_count": count, f"last_{outcome}_offset": last_offset}
+    entry = {"batch_id": batch_id} | counts
     before = table.read().agg(F.max("consumed_so_far")).first()[0] if table.exists() else 0
     entry["consumed_so_far"] = before + entry["stored_count"] + entry["duplicate_count"]
     columns = {name: F.lit(value) for name, value in entry.items()}

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ordermill.ingest import landing
 from ordermill.ingest.parsing import parse_messages
@@ -203,6 +204,48 @@ def test_a_replayed_batch_is_reported_once_with_its_original_outcomes(shop):
     assert shop.rows(landing.SKIPPED_DUPLICATES) == [(0, 1, "a"), (1, 4, "a")]
 
 
+def test_a_report_reads_the_landed_rows_once(spark, shop, monkeypatch):
+    rows_read, read_write = spark.sparkContext.accumulator(0), Table.read_write
+
+    def note_row():
+        rows_read.add(1)
+        return True
+
+    noted = F.udf(note_row, "boolean").asNondeterministic()
+    monkeypatch.setattr(Table, "read_write", lambda *given: read_write(*given).where(noted()))
+    shop.deliver(order("a"), order("a"), order("b"), "not an order")
+    shop.run(loaders.start_live_orders)
+    assert shop.rows(landing.LANDING_LOG) == [(0, 3, 2, 2, 1, 1, 1, 3)]
+    assert rows_read.value == 2
+
+
+def test_batches_that_store_nothing_are_reported_too(shop):
+    shop.deliver(order(""), order("a"))
+    # The broken payloads are made up for the test.
+    shop.deliver(None, "", b"\xff", order(None), order(None))
+    shop.deliver(order("a"), order(""), order("a", city=None))
+    shop.run(loaders.start_live_orders)
+    shop.deliver()
+    shop.run(loaders.start_live_orders)
+    assert shop.rows(landing.LANDING_LOG) == [
+        (0, 2, 2, 1, 0, None, 0, None),
+        (1, 2, 0, None, 0, None, 5, 6),
+        (2, 5, 0, None, 3, 9, 0, None),
+        (3, 5, 0, None, 0, None, 0, None),
+    ]
+    assert shop.rows(landing.SKIPPED_DUPLICATES) == [(2, 7, "a"), (2, 8, ""), (2, 9, "a")]
+
+
+@pytest.mark.parametrize("missing", ["landing_log", "skipped_duplicates"])
+def test_a_replay_writes_only_the_missing_half_of_a_report(shop, tmp_path, missing):
+    shop.deliver(order("a"), order("a"), order(None))
+    shop.run(loaders.start_live_orders, **{missing: str(tmp_path / "elsewhere")})
+    shop.forget_last_commit()
+    shop.run(loaders.start_live_orders)
+    assert shop.rows(landing.LANDING_LOG) == [(0, 2, 1, 0, 1, 1, 1, 2)]
+    assert shop.rows(landing.SKIPPED_DUPLICATES) == [(0, 1, "a")]
+
+
 def test_a_tier_or_category_that_comes_back_is_current_again(spark, shop):
     for tier, category in (("gold", "Home"), ("silver", "Toys"), ("gold", "Home")):
         shop.deliver(order(loyalty_tier=tier, category=category))
