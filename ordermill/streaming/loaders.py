Let the quarantine write fill a batch's cache (live_orders_stream)

Symptom: live_orders_stream counted every batch only to fill its cache, threw the count away, and scanned the batch again for the quarantine.
Evidence: On 250,396 messages the count took three of the query's 14 stages and one of its four scans of the cached batch. The quarantine write reads every partition of the batch anyway.
Fix: Write the quarantine first, so that one stage parses, caches and sets faulty messages aside. A replay that finds that write done still fills the cache with a count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 470 -> 367 s, shuffle 1.83 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 4.05 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 1561 -> 1526 s, shuffle 11.02 -> 10.31 GB, spill 4.29 -> 4.32 GB, read 54.04 -> 24.35 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 473 -> 421 s, shuffle 1.83 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 4.05 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -90,14 +90,14 @@ def _load_star_schema(warehouse: Warehouse, batch: Batch) -> None:
 
 
 def _land(warehouse: Warehouse, batch: Batch, start_totals: bool = False) -> None:
-    with cached(batch.rows) as parsed:
-        parsed.count()
+    with cached(batch.rows):
+        _quarantine_and_fill_cache(warehouse, batch)
         _land_cached(warehouse, batch, start_totals)
 
 
 def _land_and_load(warehouse: Warehouse, batch: Batch) -> None:
     with cached(batch.rows) as parsed:
-        parsed.count()
+        _quarantine_and_fill_cache(warehouse, batch)
         run_together(
             warehouse.spark,
             lambda: _land_cached(warehouse, batch),
@@ -105,12 +105,17 @@ def _land_and_load(warehouse: Warehouse, batch: Batch) -> None:
         )
 
 
+def _quarantine_and_fill_cache(warehouse: Warehouse, batch: Batch) -> None:
+    """Make the first pass over a batch alone, so that later ones find it parsed and measured."""
+    quarantine = warehouse[QUARANTINE]
+    if quarantine.labelled(batch.label):
+        batch.rows.count()
+    else:
+        quarantine.append(rejections(batch.rows), batch.label)
+
+
 def _land_cached(warehouse: Warehouse, batch: Batch, start_totals: bool = False) -> None:
-    run_together(
-        warehouse.spark,
-        lambda: warehouse[QUARANTINE].append(rejections(batch.rows), batch.label),
-        lambda: land_orders(warehouse, batch.rows, batch.label),
-    )
+    land_orders(warehouse, batch.rows, batch.label)
     follow_ups = [partial(report_landing, warehouse, batch.rows, batch.number, batch.label)]
     if start_totals or warehouse[LIVE_KPIS].exists():
         follow_ups.append(partial(update_live_totals, warehouse, batch.label))

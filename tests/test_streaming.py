@@ -167,6 +167,33 @@ def test_a_timed_job_keeps_running_and_reports_its_message_counts(shop):
     assert counts.asDict() == {"received": 4, "storable": 3, "clean": 2}
 
 
+@pytest.mark.parametrize("start", [loaders.start_live_orders, loaders.start_ingest])
+def test_the_first_pass_over_a_batch_already_writes_a_table(spark, shop, monkeypatch, start):
+    context, jobs_before, append = spark.sparkContext, {}, Table.append
+
+    def recording(table, *given):
+        run = context.getLocalProperty("spark.jobGroup.id")
+        jobs_before[table.spec] = len(context.statusTracker().getJobIdsForGroup(run))
+        append(table, *given)
+
+    monkeypatch.setattr(Table, "append", recording)
+    shop.deliver(order("a"), order("b"))
+    shop.run(start)
+    assert jobs_before[QUARANTINE] == 0 < jobs_before[landing.LANDING_LOG]
+
+
+@pytest.mark.parametrize("start", [loaders.start_live_orders, loaders.start_ingest])
+def test_messages_are_parsed_once_in_a_batch_and_once_in_its_replay(shop, start):
+    shop.deliver(order("a"), order("a", city=None), order(None), None, "")
+    for _ in ("batch", "replay"):
+        (progress,) = shop.run(start).recentProgress
+        counts = progress.observedMetrics["messages"]
+        assert counts.asDict() == {"received": 5, "storable": 2, "clean": 1}
+        assert shop.rows(ORDERS_LIVE, "order_id", "msg_offset") == [("a", 0)]
+        assert shop.rows(QUARANTINE, "msg_offset") == [(1,), (2,), (3,), (4,)]
+        shop.forget_last_commit()
+
+
 def test_live_totals_start_from_the_hot_table_and_either_job_keeps_them(spark, shop):
     shop.warehouse[ORDERS_LIVE].append(frame(spark, ORDERS_LIVE.ddl, [live_order("stored")]))
     shop.deliver(order("stored"), order("a", city=None))
